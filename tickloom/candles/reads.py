@@ -10,6 +10,7 @@ from tickloom.functions.times import interval_length, slot
 from tickloom.market import CANDLE_KEY, CANDLE_VERSION, OFFICIAL, RECONCILED, SERIES
 from tickloom.operators.chunks import ordinal, span_offsets, span_sizes
 from tickloom.operators.ranking import latest_per_key, top_per_key
+from tickloom.operators.reuse import broadcast_if_small
 from tickloom.schemas import CANDLES
 from tickloom.sources.datasets import within
 
@@ -116,4 +117,5 @@ def _with_spans(candles: DataFrame) -> DataFrame:
 
 def _located(spanned: DataFrame, sizes: DataFrame) -> DataFrame:
     """The current candles of the listed spans. The join key includes the span, so it is never hot."""
-    return current_candles(spanned.join(span_offsets(sizes, SOURCE_SERIES), [*SOURCE_SERIES, "_span"]))
+    spans = broadcast_if_small(span_offsets(sizes, SOURCE_SERIES))
+    return current_candles(spanned.join(spans, [*SOURCE_SERIES, "_span"]))

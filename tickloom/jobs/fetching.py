@@ -62,18 +62,25 @@ def run_backfills(store: Store, requests: DataFrame, fetched: DataFrame, now: da
 
 
 def backfill(
-    store: Store, fetched: DataFrame, now: datetime, symbols: Sequence[str], interval: str, start: str, end: str = ""
+    store: Store,
+    fetched: DataFrame,
+    now: datetime,
+    symbols: Sequence[str],
+    interval: str,
+    start: datetime,
+    end: datetime | None = None,
 ) -> Backfill:
-    """Run one request. ``start`` and ``end`` are ISO-8601 dates or times; the end defaults to now."""
-    values = {
-        "request_id": 0,
-        "symbols_param": ",".join(symbols),
-        "bar_interval": interval,
-        "start_date": start,
-        "end_date": end,
-        "requested_at": now,
-    }
-    request = store.spark.range(1, numPartitions=1).select(*named(**{k: literal(v) for k, v in values.items()}))
+    """Run a single request. Without an end, it runs up to now."""
+    request = store.spark.range(1, numPartitions=1).select(
+        *named(
+            request_id="id",
+            symbols_param=literal(",".join(symbols)),
+            bar_interval=literal(interval),
+            start_date=literal(start.isoformat()),
+            end_date=literal(end and end.isoformat()),
+            requested_at=literal(now),
+        )
+    )
     return run_backfills(store, conform(request, BACKFILL_REQUESTS), fetched, now)
 
 

@@ -6,7 +6,7 @@ from tickloom.functions.sql import all_of, exprs, literal, named
 from tickloom.functions.times import read_time
 from tickloom.market import TICK_TOPIC
 from tickloom.messages.formats import TICK, Field, Format
-from tickloom.messages.parsing import WELL_FORMED, field_as, field_kind, parse_payloads
+from tickloom.messages.parsing import WELL_FORMED, field_as, field_type, is_type, parse_payloads
 from tickloom.operators.reuse import evaluate_once
 
 
@@ -24,22 +24,23 @@ def validate(messages: DataFrame, message_format: Format, *, allow_extra: bool =
     * ``valid``: there is no breach;
     * ``strictly_valid``: it is valid and all its times are readable, so it can be stored.
     """
-    kinds = {field: f"_kind_{field.name}" for field in message_format}
-    typed = evaluate_once(parse_payloads(messages), **{kind: field_kind(field.name) for field, kind in kinds.items()})
+    types = {field: f"_type_{field.name}" for field in message_format}
+    typed = evaluate_once(parse_payloads(messages), **{found: field_type(field.name) for field, found in types.items()})
     raw = evaluate_once(
-        typed, **{field.column: field_as(field.name, _json_kind(field), kind) for field, kind in kinds.items()}
+        typed, **{field.column: field_as(field.name, _json_kind(field), found) for field, found in types.items()}
     )
-    breaches = f"array({', '.join(_breach(field, kind) for field, kind in kinds.items())})"
+    breaches = f"array({', '.join(_breach(field, found) for field, found in types.items())})"
     if not allow_extra:
         known = ", ".join(literal(field.name) for field in message_format)
+        known_count = " + ".join(f"int({found} IS NOT NULL)" for found in types.values())
         extras = f"transform(array_except(map_keys(_fields), array({known})), name -> concat(name, ':extra'))"
-        breaches = f"concat({breaches}, {extras})"
+        breaches = f"concat({breaches}, if(size(_fields) > {known_count}, {extras}, array()))"
     checked = evaluate_once(raw, errors=f"if({WELL_FORMED}, concat_ws(',', sort_array({breaches})), 'malformed')")
     readable = (f"{field.column} IS NOT NULL" for field in message_format if field.kind == "time")
     return (
         _with_times(checked, message_format)
         .withColumns(exprs(valid="errors = ''", strictly_valid=all_of(["errors = ''", *readable])))
-        .drop("_fields", *kinds.values())
+        .drop("_fields", *types.values())
     )
 
 
@@ -69,16 +70,16 @@ def _with_times(rows: DataFrame, message_format: Format) -> DataFrame:
     return evaluate_once(rows.withColumnsRenamed(texts), **instants).drop(*texts.values())
 
 
-def _breach(field: Field, kind: str) -> str:
+def _breach(field: Field, found: str) -> str:
     """The one rule that the field breaks, or null."""
 
     def broken(rule: str) -> str:
         return literal(f"{field.name}:{rule}")
 
-    cases = [f"WHEN {kind} IS NULL THEN {broken('required') if field.required else 'NULL'}"]
+    cases = [f"WHEN {found} IS NULL THEN {broken('required') if field.required else 'NULL'}"]
     if field.nullable:
-        cases.append(f"WHEN {kind} = 'null' THEN NULL")
-    cases.append(f"WHEN {kind} <> '{_json_kind(field)}' THEN {broken('type')}")
+        cases.append(f"WHEN {is_type(found, 'null')} THEN NULL")
+    cases.append(f"WHEN NOT {is_type(found, _json_kind(field))} THEN {broken('type')}")
     if field.rule:
         cases.append(f"WHEN NOT {field.rule.holds(f'`{field.column}`')} THEN {broken(field.rule.name)}")
     return f"CASE {' '.join(cases)} END"

@@ -7,10 +7,11 @@ from tickloom.functions.sql import exprs, literal, lookup, named
 from tickloom.functions.symbols import event_id
 from tickloom.market import ERROR_TOPIC, OFFICIAL, TICK_TOPIC
 from tickloom.messages.encoding import error_payload, payload_of
-from tickloom.messages.formats import TICK
-from tickloom.messages.parsing import WELL_FORMED, field_as, field_kind, field_value, parse_payloads
+from tickloom.messages.formats import TICK, Field
+from tickloom.messages.parsing import WELL_FORMED, field_as, field_type, field_value, is_type, parse_payloads
 from tickloom.operators.reuse import evaluate_once
 
+WHOLE_MILLIS_TEXT = r"\A\d{1,14}\z"
 EPOCH_MILLIS_TEXT = r"\A\d+(\.\d+)?\z"
 YEAR_10000_MILLIS = 253_402_300_800_000
 
@@ -29,41 +30,36 @@ def read_frames(frames: DataFrame) -> DataFrame:
 
     The outcome is ``tick``, ``heartbeat`` for a frame without a price, or a key of ``REJECTIONS``.
     """
-    kinds = {name: f"_kind_{name}" for name in ("id", "symbol", "time", *NUMBERS)}
-    typed = evaluate_once(parse_payloads(frames), **{kind: field_kind(name) for name, kind in kinds.items()})
+    types = {name: f"_type_{name}" for name in ("id", "symbol", "time", *NUMBERS)}
+    typed = evaluate_once(parse_payloads(frames), **{found: field_type(name) for name, found in types.items()})
 
-    vendor_id = field_as("id", "text", kinds["id"])
-    lacks_id = f"coalesce({kinds['id']}, 'null') = 'null' OR {vendor_id} = ''"
+    def is_blank(name: str) -> str:
+        return f"({is_type(types[name], 'null')}) IS NOT FALSE"
+
+    def fault(field: Field) -> str:
+        excused = is_blank(field.name) if field.nullable else "FALSE"
+        return f"if({field.rule.holds(field.column)} OR {excused}, NULL, {literal(field.name)})"
+
+    vendor_id = field_as("id", "text", types["id"])
     values = evaluate_once(
         typed,
-        symbol=f"if({lacks_id}, {field_as('symbol', 'text', kinds['symbol'])}, {vendor_id})",
-        ts=_frame_time(kinds["time"]),
-        **{name: field_as(name, "number", kinds[name]) for name in NUMBERS},
+        symbol=f"if({vendor_id} = '' OR {is_blank('id')}, {field_as('symbol', 'text', types['symbol'])}, {vendor_id})",
+        _millis=f"try_cast({field_value('time')} AS STRING)",
+        **{name: field_as(name, "number", types[name]) for name in NUMBERS},
     )
-
-    def is_blank(name: str) -> str:
-        return f"coalesce({kinds[name]}, 'null') = 'null'"
-
-    faults = [
-        f"if({field.rule.holds(field.column)} OR {is_blank(field.name) if field.nullable else 'FALSE'}, "
-        f"NULL, {literal(field.name)})"
-        for field in TICK
-        if field.name in kinds
-    ]
+    faults = ", ".join(fault(field) for field in TICK if field.name in types)
+    judged = evaluate_once(values, ts=_frame_time("_millis", types["time"]), _faults=f"concat_ws(', ', {faults})")
     outcome = f"""CASE WHEN NOT {WELL_FORMED} THEN 'malformed'
                        WHEN ts IS NULL THEN 'time'
                        WHEN {is_blank("price")} THEN 'heartbeat'
                        WHEN _faults <> '' THEN 'schema'
                        ELSE 'tick' END"""
-    judged = evaluate_once(values, _faults=f"concat_ws(', ', {', '.join(faults)})").withColumns(exprs(outcome=outcome))
-    return judged.withColumns(
-        exprs(
-            reason=f"concat({lookup('outcome', REJECTIONS)}, if(outcome = 'schema', _faults, ''))",
-            event_id=event_id(),
-            ingestion_timestamp="received_at",
-            source=literal(OFFICIAL),
-        )
-    ).drop("_fields", "_faults", *kinds.values())
+    reason = f"concat({lookup('outcome', REJECTIONS)}, if(outcome = 'schema', _faults, ''))"
+    return (
+        judged.withColumns(exprs(outcome=outcome))
+        .withColumns(exprs(reason=reason, event_id=event_id(), ingestion_timestamp="received_at", source=literal(OFFICIAL)))
+        .drop("_fields", "_millis", "_faults", *types.values())
+    )
 
 
 def carried_ticks(read: DataFrame) -> DataFrame:
@@ -93,12 +89,12 @@ def outgoing_messages(read: DataFrame) -> DataFrame:
     )
 
 
-def _frame_time(kind: str) -> str:
+def _frame_time(text: str, found: str) -> str:
     """The frame's epoch milliseconds as an instant. Decimals keep the microseconds exact."""
-    text = f"try_cast({field_value('time')} AS STRING)"
     millis = f"try_cast({text} AS DECIMAL(33, 18))"
-    is_numeric = f"({kind} = 'number' OR {kind} = 'text' AND {text} RLIKE {literal(EPOCH_MILLIS_TEXT)})"
+    is_numeric = f"({is_type(found, 'number')} OR {text} RLIKE {literal(EPOCH_MILLIS_TEXT)})"
     micros = f"least(bigint(round({millis} * 1000)), {YEAR_10000_MILLIS * 1000 - 1})"
     return f"""timestamp_micros(CASE
-        WHEN {kind} IS NULL THEN 0
+        WHEN {found} IS NULL THEN 0
+        WHEN {text} RLIKE {literal(WHOLE_MILLIS_TEXT)} THEN bigint({text}) * 1000
         WHEN {is_numeric} AND try_cast({text} AS DOUBLE) >= 0 AND {millis} < {YEAR_10000_MILLIS} THEN {micros} END)"""

@@ -11,8 +11,17 @@ from tickloom.operators.reuse import evaluate_once
 
 WELL_FORMED = "_fields IS NOT NULL"
 
-# A number needs an exponent of three digits, or over 200 digits, to be too large for a double.
-MAYBE_HUGE_NUMBER = r"\d(?:[eE]\+?\d{3}|\d{200})"
+# How ``schema_of_variant`` names the JSON types; numbers are BIGINT, DECIMAL or DOUBLE.
+TYPE_TESTS = {
+    "text": "{0} = 'STRING'",
+    "number": "({0} = 'BIGINT' OR startswith({0}, 'D'))",
+    "object": "startswith({0}, 'OBJECT')",
+    "null": "{0} = 'VOID'",
+}
+
+# Only a number with a long exponent, or with 300 digits, can be too large for a double.
+LONG_EXPONENT = r"[eE]\+?\d\d"
+MANY_DIGITS = 300
 STRING_OR_NUMBER = r'"(?:[^"\\]++|\\.)*+"|(\d[\d.eE+-]*+)'
 
 
@@ -25,9 +34,7 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     seal = "string(xxhash64(payload))"
     sealed = f"""concat('[', payload, ',{{"', {seal}, '":0}}]')"""
     parsed = evaluate_once(messages, _list=f"try_cast(try_parse_json({sealed}) AS ARRAY<MAP<STRING, VARIANT>>)")
-    overflows = f"""payload RLIKE {literal(MAYBE_HUGE_NUMBER)} AND array_contains(
-        try_cast(regexp_extract_all(payload, {literal(STRING_OR_NUMBER)}) AS ARRAY<DOUBLE>), double('Infinity'))"""
-    is_object = f"size(_list) = 2 AND map_contains_key(get(_list, 1), {seal}) AND ({overflows}) IS NOT TRUE"
+    is_object = f"size(_list) = 2 AND map_contains_key(get(_list, 1), {seal}) AND ({_overflows()}) IS NOT TRUE"
     return evaluate_once(parsed, _fields=f"if({is_object}, get(_list, 0), NULL)").drop("_list")
 
 
@@ -36,15 +43,25 @@ def field_value(name: str) -> str:
     return f"_fields[{literal(name)}]"
 
 
-def field_kind(name: str) -> str:
-    """A field's JSON type as ``text``, ``number``, ``object``, ``null`` or ``other``; null if absent."""
-    return f"""element_at(
-        map('STR', 'text', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
-            'OBJ', 'object', 'VOI', 'null', 'BOO', 'other', 'ARR', 'other'),
-        left(schema_of_variant({field_value(name)}), 3))"""
+def field_type(name: str) -> str:
+    """A field's type, to be tested with ``is_type``; null if it is absent."""
+    return f"schema_of_variant({field_value(name)})"
+
+
+def is_type(found: str, kind: str) -> str:
+    """Whether a ``field_type`` is the JSON type ``text``, ``number``, ``object`` or ``null``."""
+    return TYPE_TESTS[kind].format(found)
 
 
-def field_as(name: str, kind: str, found_kind: str | None = None) -> str:
+def field_as(name: str, kind: str, found: str | None = None) -> str:
     """A field's value if it is of the JSON type ``kind``, else null. Objects come as JSON text."""
     sql_type = "DOUBLE" if kind == "number" else "STRING"
-    return f"if({found_kind or field_kind(name)} = '{kind}', try_cast({field_value(name)} AS {sql_type}), NULL)"
+    return f"if({is_type(found or field_type(name), kind)}, try_cast({field_value(name)} AS {sql_type}), NULL)"
+
+
+def _overflows() -> str:
+    """Whether the payload has a number beyond a double. Cheap tests spare most payloads the search."""
+    may_overflow = f"""payload RLIKE {literal(LONG_EXPONENT)}
+        OR octet_length(payload) > {MANY_DIGITS} AND payload RLIKE '[0-9]{{{MANY_DIGITS}}}'"""
+    numbers = f"try_cast(regexp_extract_all(payload, {literal(STRING_OR_NUMBER)}) AS ARRAY<DOUBLE>)"
+    return f"({may_overflow}) AND array_contains({numbers}, double('Infinity'))"

@@ -48,5 +48,7 @@ def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
     The optimizer copies an ordinary column's expression into every filter that mentions it.
     Columns that come out of a generator are computed once per row and then only referred to.
     """
-    fields = ", ".join(f"{sql} AS `{name}`" for name, sql in expressions.items())
-    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+    computed = rows.selectExpr("*", *(f"{sql} AS `_once_{name}`" for name, sql in expressions.items()))
+    fields = ", ".join(f"`_once_{name}` AS `{name}`" for name in expressions)
+    originals = ", ".join(f"`_once_{name}`" for name in expressions)
+    return computed.selectExpr(f"* EXCEPT ({originals})", f"inline(array(struct({fields})))")

@@ -1 +1 @@
-upper(regexp_replace($1, '^[[:space:]]+|[[:space:]]+$', '', 'g'))
+upper(replace(regexp_replace($1, '^[[:space:]]+|[[:space:]]+$', '', 'g'), 'ß', 'SS'))

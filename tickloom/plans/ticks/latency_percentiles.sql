@@ -3,3 +3,4 @@ SELECT if(grouping(t.symbol) = 1, 'all', 'symbol') AS scope, coalesce(t.symbol,
        max({{latency}}) AS max_seconds, p95_seconds <= 5 AS passed
 FROM market_ticks t
 GROUP BY ROLLUP (t.symbol)
+HAVING tick_count > 0

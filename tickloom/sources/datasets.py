@@ -91,6 +91,10 @@ class Dataset:
         rows = self.spark.read.schema(ddl(self.schema)).parquet(self.path)
         return rows.withColumns(exprs(**{name: sql for name, sql in self.folders.items() if name not in rows.columns}))
 
+    def stream(self) -> DataFrame:
+        """All rows, and those that are appended later."""
+        return self.spark.readStream.schema(ddl(self.schema)).option("recursiveFileLookup", True).parquet(f"{self.path}/*=*")
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -124,9 +128,17 @@ class KeyedTable:
         """Rewrite the table without its superseded versions."""
         self.replace(self._current(self.versions()))
 
+    def exists(self) -> bool:
+        """Whether anything was ever written."""
+        return files.exists(self.spark, self.path)
+
+    def version_log(self) -> Dataset:
+        """The files of the current generation, for reading."""
+        return self._dataset(f"generation={self._generation()}")
+
     def versions(self) -> DataFrame:
         """Every stored version, unresolved."""
-        return self._dataset(f"generation={self._generation()}").read().drop("writer")
+        return self.version_log().read().drop("writer")
 
     def read(self) -> DataFrame:
         """The current row of each key."""
@@ -134,7 +146,7 @@ class KeyedTable:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys. Only the months and times among them are read."""
-        if not files.exists(self.spark, self.path):
+        if not self.exists():
             return no_rows(self.spark, self.schema)
         versions = self.versions()
         if self.time_column:

@@ -39,6 +39,15 @@ class Store:
         """A new, empty store in the session's shared scratch area."""
         return cls(spark, scratch_folder(spark))
 
+    def inputs(self) -> dict[str, Dataset]:
+        """The stored tables that can stand in for the input tables of these names."""
+        return {
+            "market_ticks": self.ticks,
+            "market_candles": self.candles.version_log(),
+            "market_features": self.features,
+            "market_signals": self.signals,
+        }
+
     def candle_lake(self, source: str) -> LakeArea:
         """The lake area for the candles of a source."""
         schema = {**schemas.CANDLES, **ORIGIN}

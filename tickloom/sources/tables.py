@@ -11,7 +11,7 @@ from tickloom.schemas import TABLES, ddl
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spread_payloads(spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -20,7 +20,21 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{name}[.]parquet")
+    return spread_payloads(reader.parquet(f"{data_dir}/{name}[.]parquet"))
+
+
+def spread_payloads(source: DataFrame) -> DataFrame:
+    """Deal a source's JSON messages out evenly where its own partitions would leave cores idle.
+
+    Parsing costs many times more than moving a message. A stream's partitions follow the message
+    key, so one may hold most of a batch. A table with enough splits is left as it is.
+    """
+    if "payload" not in source.columns:
+        return source
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    if source.isStreaming or 2 * source.rdd.getNumPartitions() <= cores:
+        return source.repartition("message_id")
+    return source
 
 
 def configured_symbols(watchlists: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.sql import exprs, literal, named, one_of
 from tickloom.schemas import MESSAGES, ddl
 from tickloom.sources.datasets import Dataset
+from tickloom.sources.tables import spread_payloads
 
 MAX_KAFKA_PARTITIONS = 1 << 16
 
@@ -52,7 +53,7 @@ class FolderTopics:
             .withColumns(exprs(topic=literal(topic)))
             for topic in topics
         )
-        return reduce(DataFrame.unionByName, streams).select(*MESSAGES)
+        return spread_payloads(reduce(DataFrame.unionByName, streams).select(*MESSAGES))
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,7 @@ class KafkaTopics:
         options = {**self._options(topics), "startingOffsets": self.starting_offsets}
         if self.messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+        return spread_payloads(from_kafka_records(self.spark.readStream.format("kafka").options(**options).load()))
 
     def _options(self, topics: tuple[str, ...]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "subscribe": ",".join(topics)}

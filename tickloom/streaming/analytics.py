@@ -11,21 +11,21 @@ from tickloom.candles.reads import IS_RECONCILED, of_intervals
 from tickloom.candles.reconciliation import STATUS, WINNER, pair_sides
 from tickloom.features.indicators import HISTORY_BARS, moving_averages, price_features, volume_features
 from tickloom.functions.sql import exprs, literal, named, one_of, struct_of, window_spec
-from tickloom.market import BAR_KEY, CALCULATED_TOPIC, LIVE_INTERVALS, OFFICIAL_TOPIC, OHLCV, SERIES
+from tickloom.market import BAR_KEY, CALCULATED_TOPIC, CANDLE_VERSION, LIVE_INTERVALS, OFFICIAL_TOPIC, OHLCV, SERIES
 from tickloom.messages.decoding import validate
 from tickloom.messages.formats import CANDLE
 from tickloom.operators.ranking import latest_per_key, top_per_key
 from tickloom.operators.reuse import cached
-from tickloom.schemas import BAR_NUMBERS, CANDLE_VERSIONS, ddl
-from tickloom.sources.datasets import KeyedTable
+from tickloom.schemas import BAR_NUMBERS, CANDLES, ddl
+from tickloom.sources.datasets import KeyedTable, conform
 from tickloom.sources.store import Store
 from tickloom.streaming.service import Batch, Service, upsert_batch
 
 SIDE_VERSION = ("created_at", "message_id")
 SIDE = {"created_at": "timestamp", "message_id": "bigint", **BAR_NUMBERS}
 
-BAR_VERSION = ("created_at", "ingest_seq")
-KEPT_BAR = {column: CANDLE_VERSIONS[column] for column in ("ts", *OHLCV, *BAR_VERSION)}
+KEPT_BAR = {"ts": "timestamp", **BAR_NUMBERS, "created_at": "timestamp", "revision": "bigint", "ingest_seq": "bigint"}
+SERIES_COLUMNS = dict.fromkeys(SERIES, "string")
 LIVE_INDICATORS = {
     "ts": "timestamp",
     "close": "double",
@@ -71,7 +71,7 @@ def indicator_keeper(store: Store, candles: DataFrame) -> Service:
             stored = table.lookup(arrived.select(*SERIES)).selectExpr(*SERIES, "inline(bars)")
             upsert_batch(table, batch._replace(rows=_series_rows(_newest_bars(arrived.unionByName(stored)))))
 
-    reconciled = candles.where(IS_RECONCILED).select(*SERIES, *KEPT_BAR)
+    reconciled = conform(candles.where(IS_RECONCILED), {**SERIES_COLUMNS, **KEPT_BAR})
     return Service("indicator_keeper", reconciled, merge, store.checkpoints)
 
 
@@ -81,18 +81,18 @@ def live_indicators(store: Store) -> DataFrame:
 
 
 def _reconciled_table(store: Store) -> KeyedTable:
-    columns = {column: CANDLE_VERSIONS[column] for column in (*BAR_KEY, *OHLCV, "reconciliation_status")}
+    columns = {column: CANDLES[column] for column in (*BAR_KEY, *OHLCV, "reconciliation_status")}
     sides = dict.fromkeys(("official", "calculated"), f"struct<{ddl(SIDE)}>")
     return store.table("live_reconciled", {**columns, **sides}, BAR_KEY, "ts")
 
 
 def _indicator_table(store: Store) -> KeyedTable:
-    schema = {**dict.fromkeys(SERIES, "string"), **LIVE_INDICATORS, "bars": f"array<struct<{ddl(KEPT_BAR)}>>"}
+    schema = {**SERIES_COLUMNS, **LIVE_INDICATORS, "bars": f"array<struct<{ddl(KEPT_BAR)}>>"}
     return store.table("live_indicators", schema, SERIES)
 
 
 def _newest_bars(bars: DataFrame) -> DataFrame:
-    return top_per_key(latest_per_key(bars, BAR_KEY, BAR_VERSION), SERIES, ["ts DESC"], HISTORY_BARS)
+    return top_per_key(latest_per_key(bars, BAR_KEY, CANDLE_VERSION), SERIES, ["ts DESC"], HISTORY_BARS)
 
 
 def _series_rows(bars: DataFrame) -> DataFrame:

@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.candles.building import as_calculated, per_interval, tick_summary
 from tickloom.functions.sql import exprs, named
-from tickloom.functions.times import SECOND, floor_time, shifted
+from tickloom.functions.times import floor_time, shifted
 from tickloom.market import ALLOWED_LATENESS_SECONDS, LIVE_INTERVALS, SERIES
 from tickloom.messages.decoding import priced_ticks
 from tickloom.messages.encoding import candle_messages
 from tickloom.sources.store import Store
 from tickloom.streaming.service import Batch, Service
+from tickloom.streaming.windows import with_closing_time
 
 
 def closed_candles(
@@ -20,22 +20,20 @@ def closed_candles(
 ) -> DataFrame:
     """A stream, for append mode, of the candles whose windows the watermark has passed.
 
-    ``window`` has one fixed length, which would take a query, and a read of the topic, per interval.
-    Instead, each tick is grouped by the end of its bar, and that column inherits the watermark.
+    All intervals share one read of the topic and one aggregate.
     """
     ticks = priced_ticks(messages).withWatermark("ts", f"{lateness_seconds} seconds")
-    # A new stream's watermark starts at 1970, so older bars must not count as ended before that.
-    bar_end = F.expr(f"greatest({shifted('bar_start', 'bar_micros')}, timestamp_micros({SECOND}))")
+    placed = per_interval(ticks, intervals).withColumns(
+        exprs(bar_start=floor_time("ts", "bar_micros"), micros="unix_micros(ts)")
+    )
     bars = (
-        per_interval(ticks, intervals)
-        .withColumns(exprs(bar_start=floor_time("ts", "bar_micros"), micros="unix_micros(ts)"))
-        .select("*", bar_end.alias("bar_end", metadata=ticks.schema["ts"].metadata))
-        .groupBy(*SERIES, "bar_start", "bar_end")
+        with_closing_time(placed, shifted("bar_start", "bar_micros"), "ts")
+        .groupBy(*SERIES, "bar_start", "closes_at")
         .agg(*named(**tick_summary(("micros", "message_id"))))
+        .withColumnRenamed("bar_start", "ts")
+        .drop("closes_at")
     )
-    return as_calculated(bars.withColumnRenamed("bar_start", "ts").drop("bar_end")).withColumns(
-        exprs(created_at="current_timestamp()")
-    )
+    return as_calculated(bars).withColumns(exprs(created_at="current_timestamp()"))
 
 
 def candle_builder(

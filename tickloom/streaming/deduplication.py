@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tickloom.functions.sql import exprs, named, one_of
-from tickloom.functions.times import SECOND
 from tickloom.market import SIDES, TICK_IDENTITY
 from tickloom.messages.decoding import priced_ticks
 from tickloom.schemas import TICKS
 from tickloom.sources.datasets import Dataset, KeyedTable
 from tickloom.sources.store import Store
 from tickloom.streaming.service import Batch, Service, upsert_batch
+from tickloom.streaming.windows import after_first_watermark
 from tickloom.trading.records import COMMISSION, signed
 
 REDELIVERY_HORIZON = timedelta(days=1)
@@ -32,7 +32,7 @@ def tick_deduplicator(store: Store, messages: DataFrame, horizon: timedelta = RE
     """
     ticks = (
         priced_ticks(messages)
-        .select(*TICK_IDENTITY, *named(seen_at=f"greatest(published_at, timestamp_micros({SECOND}))"))
+        .select(*TICK_IDENTITY, *named(seen_at=after_first_watermark("published_at")))
         .withWatermark("seen_at", f"{int(horizon.total_seconds())} seconds")
     )
 

@@ -4,20 +4,20 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickloom.functions.sql import literal, named
-from tickloom.functions.times import HOUR, floor_time, seconds_between
+from tickloom.functions.sql import exprs, literal, named
+from tickloom.functions.times import HOUR, MINUTE, floor_time, seconds_between, shifted
 from tickloom.market import ERROR_TOPIC, LATENCY_TARGET_SECONDS, TICK_FRESHNESS_SECONDS
 from tickloom.messages.parsing import field_as, parse_payloads
 from tickloom.sources.datasets import KeyedTable
 from tickloom.sources.store import Store
 from tickloom.streaming.service import Service, upsert_batch
+from tickloom.streaming.windows import with_closing_time
 from tickloom.ticks.latency import LATENCY_SECONDS
 from tickloom.ticks.prices import ORDERED_TICK
 
-LATENCY_WINDOW = "5 minutes"
-LATENCY_STEP = "1 minute"
+LATENCY_WINDOW = 5 * MINUTE
+LATENCY_STEP = MINUTE
 
 # How long after their arrival ticks may still show up in the archive.
 ARCHIVE_DELAY = "10 minutes"
@@ -77,10 +77,14 @@ def latency_windows(store: Store) -> KeyedTable:
 def latency_monitor(store: Store, ticks: DataFrame, archive_delay: str = ARCHIVE_DELAY) -> Service:
     """Flag the sliding windows in which a symbol misses the latency target. Old windows leave the state."""
     slow_ticks = f"count_if(latency > {LATENCY_TARGET_SECONDS})"
+    arrivals = ticks.select("symbol", *named(arrival="ingestion_timestamp", latency=LATENCY_SECONDS)).withWatermark(
+        "arrival", archive_delay
+    )
+    starts = (shifted(floor_time("arrival", LATENCY_STEP), -back) for back in range(0, LATENCY_WINDOW, LATENCY_STEP))
+    placed = arrivals.withColumns(exprs(window_start=f"explode(array({', '.join(starts)}))"))
     windows = (
-        ticks.select("symbol", "ingestion_timestamp", *named(latency=LATENCY_SECONDS))
-        .withWatermark("ingestion_timestamp", archive_delay)
-        .groupBy("symbol", F.window("ingestion_timestamp", LATENCY_WINDOW, LATENCY_STEP))
+        with_closing_time(placed, shifted("window_start", LATENCY_WINDOW), "arrival")
+        .groupBy("symbol", "window_start", "closes_at")
         .agg(
             *named(
                 tick_count="count(*)",
@@ -89,7 +93,6 @@ def latency_monitor(store: Store, ticks: DataFrame, archive_delay: str = ARCHIVE
                 breached=f"{TICKS_PER_SLOW_TICK} * {slow_ticks} > count(*)",
             )
         )
-        .select("*", *named(window_start="window.start"))
     )
     save = partial(upsert_batch, latency_windows(store))
     return Service("latency_monitor", windows, save, store.checkpoints, "update")

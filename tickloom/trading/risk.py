@@ -150,7 +150,7 @@ def _decide(days: DataFrame, limits: RiskLimits) -> DataFrame:
     """One row per candidate with the position ``held`` before it, what is ``bought``, and any refusal."""
 
     def is_halted(candidate: str) -> str:
-        return f"struct({candidate}ts, {candidate}event_id) >= struct(halt.ts, halt.event_id)"
+        return f"halt IS NOT NULL AND struct({candidate}ts, {candidate}event_id) >= struct(halt.ts, halt.event_id)"
 
     held = "coalesce(try_element_at(done, -1).held + try_element_at(done, -1).bought, opening)"
     room = f"greatest(double(floor({literal(limits.max_position_value)} / next.price - abs({held}))), 0D)"
