@@ -1,17 +1,76 @@
-"""Comparing results with their SQL definitions."""
+"""Writing small input tables, and comparing results with their SQL definitions."""
 
 import math
+import uuid
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.market import RECONCILED
+from tickloom.plans.definitions import sql_definition
 from tickloom.schemas import TABLES
 
 RELATIVE_ERROR = 1e-9
 ABSOLUTE_ERROR = 1e-9
 SHOWN_DIFFERENCES = 5
 
+START = datetime(2026, 1, 5, 15, 0, tzinfo=UTC)
+
+ARROW_TYPES = {"string": pa.string(), "double": pa.float64(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
+
+
+def arrow_table(name: str, rows: list[dict]) -> pa.Table:
+    """Rows of an input table; columns that they leave out are null."""
+    return pa.Table.from_pylist(rows, pa.schema({column: ARROW_TYPES[kind] for column, kind in TABLES[name].items()}))
+
+
+def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Rows of an input table as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def rows_of(result: DataFrame, *order: str) -> list[dict]:
+    """A result as dictionaries with UTC times, sorted by the given columns."""
+    table = result.toArrow()
+    return (table.sort_by([(column, "ascending") for column in order]) if order else table).to_pylist()
+
+
+def at(seconds: float) -> datetime:
+    """A time counted from ``START``."""
+    return START + timedelta(seconds=seconds)
+
+
+def candle(minute: int, close: float = 100.5, **overrides) -> dict:
+    """A sound, reconciled 1-minute candle."""
+    return {
+        "ingest_seq": minute,
+        "event_id": f"bar-{minute}",
+        "symbol": "TEST",
+        "bar_interval": "1m",
+        "ts": at(60 * minute),
+        "open": close - 0.5,
+        "high": close + 0.5,
+        "low": close - 1.5,
+        "close": close,
+        "volume": 1000.0,
+        "source": RECONCILED,
+        "created_at": at(60 * minute + 5),
+        **overrides,
+    }
+
+
+def write_table(folder: Path, name: str, rows: list[dict]) -> None:
+    """Add a file with the rows to an input table in the folder."""
+    path = folder / f"{name}.parquet"
+    path.mkdir(parents=True, exist_ok=True)
+    hidden = path / f".{uuid.uuid4().hex}.parquet"
+    pq.write_table(arrow_table(name, rows), hidden)
+    hidden.rename(hidden.with_name(hidden.name[1:]))
+
 
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each input table in the folder."""
@@ -24,6 +83,15 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def assert_as_defined(result: DataFrame, query: str, data_dir: str | Path) -> None:
+    """Check a result against the query's SQL definition over the tables in the folder."""
+    with open_tables(str(data_dir)) as database:
+        expected = database.sql(sql_definition(query)).to_arrow_table()
+    assert expected.num_rows > 0
+    found = differences(result.toArrow(), expected)
+    assert not found, "\n".join(found)
+
+
 def differences(actual: pa.Table, expected: pa.Table) -> list[str]:
     """How two tables differ, apart from row order and rounding. Empty if they don't."""
     if actual.column_names != expected.column_names:
