@@ -104,7 +104,9 @@ class AwkwardTables:
         return self.pick(*(ODD_SYMBOLS if self.rarely() else SYMBOLS))
 
     def price(self) -> float:
-        return self.pick(0.0, -3.0, 130.0, 900.0, 1e5) if self.rarely(0.04) else self.number(100.0, 100.01, 100.02, 99.4)
+        if self.rarely(0.04):
+            return self.pick(0.0, -3.0, 130.0, 900.0, 1e5)
+        return self.number(100.0, 100.01, 100.02, 99.4)
 
     def moment(self) -> datetime:
         if self.rarely(0.03):
@@ -148,7 +150,17 @@ class AwkwardTables:
         rows = []
         for _ in range(600):
             millis = int(self.moment().timestamp() * 1000)
-            odd_times = (f"{millis}.25", millis + 0.5, f"{millis}.", "1e3", 1e3, " 5", -0.0001, 253402300800000, "0" * 40)
+            odd_times = (
+                f"{millis}.25",
+                millis + 0.5,
+                f"{millis}.",
+                "1e3",
+                1e3,
+                " 5",
+                -0.0001,
+                253402300800000,
+                "0" * 40,
+            )
             fields = {
                 self.pick("id", "id", "symbol"): self.symbol()[:20],
                 self.pick("symbol", "exchange"): self.symbol()[:20],
@@ -207,7 +219,10 @@ class AwkwardTables:
                     "symbol": self.symbol()[:20],
                     "bar_interval": self.pick("1m", "1m", "5m", "1d", "2m"),
                     "bar_time": None if self.rarely(0.02) else self.time_text(self.bar_start()),
-                    **{name: self.pick(None, NAN, INF) if self.rarely(0.02) else value for name, value in numbers.items()},
+                    **{
+                        name: self.pick(None, NAN, INF) if self.rarely(0.02) else value
+                        for name, value in numbers.items()
+                    },
                     "fetched_at": NOW - timedelta(minutes=self.pick(0, 1)),
                 }
             )
@@ -261,9 +276,13 @@ class AwkwardTables:
                     for back in reversed(range(self.pick(*lengths))):
                         close = round(close + self.pick(0, 0, 0.3, -0.3), 2)
                         ts = anchor - timedelta(minutes=back * minutes, seconds=7 if self.rarely(0.05) else 0)
-                        rows += [self.candle(symbol, interval, ts, source, close) for source in sources if not self.rarely()]
+                        rows += [
+                            self.candle(symbol, interval, ts, source, close) for source in sources if not self.rarely()
+                        ]
         revised = self.random.choices(rows, k=len(rows) // 4)
-        rows += [self.candle(row["symbol"], row["bar_interval"], row["ts"], row["source"], row["close"]) for row in revised]
+        rows += [
+            self.candle(row["symbol"], row["bar_interval"], row["ts"], row["source"], row["close"]) for row in revised
+        ]
         return self.numbered("ingest_seq", self.with_copies(rows))
 
     def candle(self, symbol: str, interval: str, ts: datetime, source: str, close: float) -> dict:

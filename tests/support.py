@@ -20,7 +20,12 @@ SHOWN_DIFFERENCES = 5
 
 START = datetime(2026, 1, 5, 15, 0, tzinfo=UTC)
 
-ARROW_TYPES = {"string": pa.string(), "double": pa.float64(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
+ARROW_TYPES = {
+    "string": pa.string(),
+    "double": pa.float64(),
+    "bigint": pa.int64(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:

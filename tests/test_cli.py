@@ -24,7 +24,9 @@ def test_queries_can_be_listed_and_written(spark, run, tiny_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).selectExpr("min(ts) >= timestamp'2026-11-03 00:00:00Z'").first()[0]
 
 
-@pytest.mark.parametrize("arguments", [["reconcile"], ["query", "latest_positions"], ["orders", "--limit", "unknown=1"]])
+@pytest.mark.parametrize(
+    "arguments", [["reconcile"], ["query", "latest_positions"], ["orders", "--limit", "unknown=1"]]
+)
 def test_missing_or_wrong_options_are_usage_errors(run, arguments):
     with pytest.raises(SystemExit, match="2"):
         run(*arguments)
@@ -42,7 +44,14 @@ def test_the_health_gate_sets_the_exit_status(run, tmp_path):
 
 def test_an_installation_runs_on_its_own_store(run, store, tiny_dir, tmp_path):
     """Only the vendor's and the broker's tables are given; every other input is an earlier command's output."""
-    for name in ("feed_messages", "fetched_bars", "watchlists", "backfill_requests", "market_trades", "market_positions"):
+    for name in (
+        "feed_messages",
+        "fetched_bars",
+        "watchlists",
+        "backfill_requests",
+        "market_trades",
+        "market_positions",
+    ):
         (tmp_path / f"{name}.parquet").symlink_to(f"{tiny_dir}/{name}.parquet")
 
     def command(*arguments, status=0):

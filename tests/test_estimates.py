@@ -26,7 +26,11 @@ def test_hourly_latency(spark, data_dir):
     )
     for row, hour in zip(rows_of(approx_latency_percentiles(spark, data_dir), "hour_start"), hours, strict=True):
         values = hour["latencies"]
-        assert (row["hour_start"], row["tick_count"], row["max_seconds"]) == (hour["hour_start"], len(values), values[-1])
+        assert (row["hour_start"], row["tick_count"], row["max_seconds"]) == (
+            hour["hour_start"],
+            len(values),
+            values[-1],
+        )
         for percent in (50, 95, 99):
             assert_near_rank(row[f"p{percent}_seconds"], values, percent / 100, 0.002)
 
@@ -38,7 +42,9 @@ def test_feed_cardinality(spark, data_dir):
                   count(DISTINCT symbol) AS approx_symbols, count(DISTINCT (symbol, ts, price, volume)) AS approx_ticks
            FROM (SELECT *, unnest(['hour', 'day']) AS grain FROM market_ticks) GROUP BY 1, 2 ORDER BY 1, 2""",
     )
-    for row, period in zip(rows_of(approx_feed_cardinality(spark, data_dir), "grain", "period_start"), periods, strict=True):
+    for row, period in zip(
+        rows_of(approx_feed_cardinality(spark, data_dir), "grain", "period_start"), periods, strict=True
+    ):
         for name, value in period.items():
             assert abs(row[name] - value) <= max(2, 0.05 * value) if name.startswith("approx") else row[name] == value
 
@@ -47,7 +53,8 @@ def test_feature_quantiles(spark, data_dir):
     days = exact(
         data_dir,
         """SELECT bar_interval, feature_name, ts::DATE AS bar_date, list_sort(list(newest)) AS sorted
-           FROM (SELECT symbol, bar_interval, ts, feature_name, last(feature_value ORDER BY computed_at, feature_value) AS newest
+           FROM (SELECT symbol, bar_interval, ts, feature_name,
+                        last(feature_value ORDER BY computed_at, feature_value) AS newest
                  FROM market_features GROUP BY ALL)
            WHERE isfinite(newest) GROUP BY ALL ORDER BY ALL""",
     )

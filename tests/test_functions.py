@@ -16,7 +16,9 @@ def evaluate(spark):
     return lambda expression: rows_of(spark.sql(f"SELECT {expression} AS value"))[0]["value"]
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash", "\\'", "${env:HOME}", "line\nbreak", "é%_", 0.1, -7, True, None])
+@pytest.mark.parametrize(
+    "value", ["it's", "back\\slash", "\\'", "${env:HOME}", "line\nbreak", "é%_", 0.1, -7, True, None]
+)
 def test_literal_survives_the_round_trip(evaluate, value):
     assert evaluate(f"array({literal(value)})") == [value]
 
@@ -48,7 +50,9 @@ def test_times_before_1970_are_floored_downwards(evaluate):
     assert evaluate(floor_time(moment, MINUTE)) == datetime(1969, 12, 31, 23, 59, tzinfo=UTC)
 
 
-@pytest.mark.parametrize(("text", "valid"), [("BRK.B", True), ("BTC-USD", True), ("spy", False), ("SPY\n", False), ("", False)])
+@pytest.mark.parametrize(
+    ("text", "valid"), [("BRK.B", True), ("BTC-USD", True), ("spy", False), ("SPY\n", False), ("", False)]
+)
 def test_symbols_must_match_as_a_whole(evaluate, text, valid):
     assert evaluate(is_symbol(literal(text))) is valid
 

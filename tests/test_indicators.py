@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tests.support import START, assert_as_defined, at, candle, differences, frame, rows_of
-from tickloom.candles.reads import trusted_bars
+from tickloom.candles.reads import newest_trusted, trusted_bars
 from tickloom.features import indicators
 from tickloom.features.history import indicator_history, macd
 from tickloom.features.live import feature_rows, newest_indicators
@@ -14,7 +14,23 @@ from tickloom.sources.tables import read_table
 from tickloom.trading.strategies import STRATEGIES
 
 # The worked example that is commonly published with Wilder's RSI.
-TEXTBOOK_CLOSES = [44.34, 44.09, 44.15, 43.61, 44.33, 44.83, 45.10, 45.42, 45.84, 46.08, 45.89, 46.03, 45.61, 46.28, 46.28]
+TEXTBOOK_CLOSES = [
+    44.34,
+    44.09,
+    44.15,
+    43.61,
+    44.33,
+    44.83,
+    45.10,
+    45.42,
+    45.84,
+    46.08,
+    45.89,
+    46.03,
+    45.61,
+    46.28,
+    46.28,
+]
 
 
 def series(symbol, closes, **overrides):
@@ -41,7 +57,8 @@ def features(session):
         *series("QQQ", [0, 5]),
     ]
     found = {}
-    for row in rows_of(feature_rows(newest_indicators(frame(session, "market_candles", candles)), START)):
+    newest = newest_trusted(frame(session, "market_candles", candles), indicators.HISTORY_BARS)
+    for row in rows_of(feature_rows(newest_indicators(newest), START)):
         found.setdefault(row["symbol"], {})[row["feature_name"]] = row["feature_value"]
     return found
 

@@ -11,13 +11,20 @@ from tickloom import schemas
 from tickloom.candles.reads import IS_RECONCILED
 from tickloom.features.indicators import FEATURE_NAMES
 from tickloom.jobs import analytics, chains, fetching, maintenance, reconciling, signalling
-from tickloom.market import CALCULATED, ERROR_TOPIC, OFFICIAL, OFFICIAL_TOPIC, RECONCILED, RECONCILED_TOPIC, SIGNAL_TOPIC
+from tickloom.market import (
+    CALCULATED,
+    ERROR_TOPIC,
+    OFFICIAL,
+    OFFICIAL_TOPIC,
+    RECONCILED,
+    RECONCILED_TOPIC,
+    SIGNAL_TOPIC,
+)
 from tickloom.messages.decoding import validate
 from tickloom.messages.formats import CANDLE, SIGNAL
 from tickloom.plans.features.queries import feed_to_features
 from tickloom.plans.snapshot import NOW
 from tickloom.sources.tables import configured_symbols, listed_symbols, read_table, stream_table
-from tickloom.trading.strategies import vwap_reversion
 
 
 def assert_published(store, topic, message_format, count):
@@ -32,7 +39,9 @@ def error_reasons(store):
 
 def test_recent_reconciliation_reaches_table_lake_and_topic(spark, store):
     official = [candle(minute, source=OFFICIAL, event_id="official") for minute in (-1, 0, 1, 2, 10)]
-    calculated = [candle(minute, close, source=CALCULATED) for minute, close in ((0, 100.51), (1, 110.0), (3, 7.0), (4, -1.0))]
+    calculated = [
+        candle(minute, close, source=CALCULATED) for minute, close in ((0, 100.51), (1, 110.0), (3, 7.0), (4, -1.0))
+    ]
     candles = frame(spark, "market_candles", official + calculated)
 
     run = reconciling.reconcile_recent(store, candles, at(600))
@@ -44,7 +53,9 @@ def test_recent_reconciliation_reaches_table_lake_and_topic(spark, store):
     assert [row["folder"] for row in rows_of(store.candle_lake(RECONCILED).read())] == [folder] * 4
 
     reconciling.reconcile_recent(store, candles, at(660))
-    stored = [(row["event_id"], row["close"], row["reconciliation_status"]) for row in rows_of(store.candles.read(), "ts")]
+    stored = [
+        (row["event_id"], row["close"], row["reconciliation_status"]) for row in rows_of(store.candles.read(), "ts")
+    ]
     assert stored == [
         ("official", 100.5, "matched"),
         ("official", 100.5, "corrected"),
@@ -86,7 +97,9 @@ def test_a_backfill_says_why_it_refuses_a_request(spark, store, awkward_dir):
 
 
 def test_signals_are_published_with_distinct_ids(spark, store, awkward_dir):
-    signals = rows_of(signalling.publish_signals(store, read_table(spark, awkward_dir, "market_candles"), vwap_reversion))
+    signals = rows_of(
+        signalling.publish_signals(store, read_table(spark, awkward_dir, "market_candles"), "vwap_reversion")
+    )
     assert_published(store, SIGNAL_TOPIC, SIGNAL, len({signal["event_id"] for signal in signals}))
     assert error_reasons(store)
 
@@ -100,7 +113,12 @@ def test_a_failed_check_does_not_block_features(spark, store):
     ]
     candles, symbols = frame(spark, "market_candles", candles), listed_symbols(spark, [*ages, "none"])
     summary = rows_of(analytics.hourly_run(store, candles, symbols, at(0)), "symbol")
-    assert [tuple(row.values()) for row in summary] == [("JUST", True, 8), ("LIMIT", True, 8), ("NONE", False, 0), ("STALE", False, 8)]
+    assert [tuple(row.values()) for row in summary] == [
+        ("JUST", True, 8),
+        ("LIMIT", True, 8),
+        ("NONE", False, 0),
+        ("STALE", False, 8),
+    ]
     assert store.features.read().count() == 24
     assert spark.read.parquet(f"{store.root}/tables/quality_reports").count() == 4
     assert rows_of(analytics.generate_features(store, candles, at(0)).fallback_symbols) == [{"symbol": "STALE"}]
@@ -141,6 +159,8 @@ def test_the_whole_chain_resumes_and_serves_the_features_of_its_candles(spark, s
 
     write_table(tmp_path, "market_candles", rows_of(store.candles.read()))
     write_table(tmp_path, "watchlists", tables["watchlists"])
-    assert_as_defined(resumed.select("symbol", "all_passed", "features_written"), "hourly_quality_and_features", tmp_path)
+    assert_as_defined(
+        resumed.select("symbol", "all_passed", "features_written"), "hourly_quality_and_features", tmp_path
+    )
     for row in rows_of(resumed):
         assert sum(row[name] is not None for name in FEATURE_NAMES) == row["features_written"]

@@ -14,7 +14,13 @@ BARS = 2 * CHUNK_ROWS + 500
 
 def trade(number, side, quantity, price=100.0, symbol="SPY"):
     values = {"side": side, "quantity": quantity, "price": price, "commission": 0.1}
-    return {"trade_id": f"{symbol}{number:05d}", "order_id": "o", "symbol": symbol, "ts": at(number // 2 * 200), **values}
+    return {
+        "trade_id": f"{symbol}{number:05d}",
+        "order_id": "o",
+        "symbol": symbol,
+        "ts": at(number // 2 * 200),
+        **values,
+    }
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +35,10 @@ def long_dir(tmp_path_factory):
     write_table(folder, "market_candles", candles)
     write_table(folder, "market_signals", [{**signal, "event_id": bar["event_id"], "ts": bar["ts"]} for bar in candles])
     sides = chance.choices(("BUY", "SELL"), k=5000)
-    trades = [trade(number, side, chance.choice((0.1, 1.0, 7.0)), chance.uniform(90, 110)) for number, side in enumerate(sides)]
+    trades = [
+        trade(number, side, chance.choice((0.1, 1.0, 7.0)), chance.uniform(90, 110))
+        for number, side in enumerate(sides)
+    ]
     write_table(folder, "market_trades", trades)
     return str(folder)
 

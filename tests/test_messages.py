@@ -61,7 +61,11 @@ CASES = {
     "order": (
         formats.ORDER,
         {**DEAL, "order_type": "MARKET", "status": "PENDING", "strategy": ""},
-        [({"quantity": ABSENT}, "quantity:required"), ({"status": "LATER"}, "status:enum"), ({"quantity": -10}, "quantity:range")],
+        [
+            ({"quantity": ABSENT}, "quantity:required"),
+            ({"status": "LATER"}, "status:enum"),
+            ({"quantity": -10}, "quantity:range"),
+        ],
     ),
     "trade": (
         formats.TRADE,
@@ -71,7 +75,10 @@ CASES = {
     "position": (
         formats.POSITION,
         {**HOLDING, "symbol": "NVDA", "updated_at": TIME},
-        [({"average_entry_price": ABSENT}, "average_entry_price:required"), ({"current_price": -1}, "current_price:range")],
+        [
+            ({"average_entry_price": ABSENT}, "average_entry_price:required"),
+            ({"current_price": -1}, "current_price:range"),
+        ],
     ),
 }
 
@@ -99,7 +106,18 @@ def test_an_unreadable_time_is_valid_but_cannot_be_stored(spark):
 
 def test_only_one_strict_object_is_well_formed(spark):
     good = ["{}", ' {"a": 1}\n', '{"a": "1e999"}', '{"a": 1e308}', json.dumps({"a": '\\"' * 50_000, "b": 1e30})]
-    bad = [None, "", "[]", "7", '{"a":1} x', '{"a":1}]', '{"a":1},{"b":1}', '{"a":1,"a":1}', '{"a":NaN}', '{"a":{"b":1e999}}']
+    bad = [
+        None,
+        "",
+        "[]",
+        "7",
+        '{"a":1} x',
+        '{"a":1}]',
+        '{"a":1},{"b":1}',
+        '{"a":1,"a":1}',
+        '{"a":NaN}',
+        '{"a":{"b":1e999}}',
+    ]
     decoded = rows_of(decode(messages(spark, good + bad), formats.TICK), "message_id")
     assert [row["well_formed"] for row in decoded] == [True] * len(good) + [False] * len(bad)
 
@@ -111,7 +129,9 @@ def test_frames_become_ticks_errors_or_nothing(spark):
         '{"id": "spy", "price": 1, "bid": "1"}',
         None,
     ]
-    tick, broken, empty = rows_of(outgoing_messages(read_frames(messages(spark, payloads, "feed_messages"))), "message_id")
+    tick, broken, empty = rows_of(
+        outgoing_messages(read_frames(messages(spark, payloads, "feed_messages"))), "message_id"
+    )
     assert (tick["topic"], tick["message_key"]) == ("market.ticks", "SPY")
     assert json.loads(tick["payload"]) == {
         "event_id": "SPY99991231235959",
@@ -141,7 +161,10 @@ def test_published_candles_parse_back_exactly(spark, data_dir):
         row.update(timestamp=ts, created_at=created_at, interval=row.pop("bar_interval"), store_month=None)
         assert json.loads(message["payload"]) == {name: value for name, value in row.items() if value is not None}
         assert (message["wire_timestamp"], message["wire_created_at"]) == (ts, created_at)
-        assert (message["topic"], message["message_key"]) == (topics.get(row["source"], "market.candles.raw"), row["symbol"])
+        assert (message["topic"], message["message_key"]) == (
+            topics.get(row["source"], "market.candles.raw"),
+            row["symbol"],
+        )
 
 
 def test_kafka_records_get_distinct_ids_in_partition_order(spark):

@@ -38,7 +38,9 @@ def log_loss(pairs):
 
 
 def zigzag(spark, minutes, flat_from=None):
-    closes = [100.0 + (0 if flat_from and minute >= flat_from else (0, 1, 2, 1)[minute % 4]) for minute in range(minutes)]
+    closes = [
+        100.0 + (0 if flat_from and minute >= flat_from else (0, 1, 2, 1)[minute % 4]) for minute in range(minutes)
+    ]
     candles = frame(spark, "market_candles", [candle(minute, close) for minute, close in enumerate(closes)])
     return model.labelled_examples(trusted_minutes(candles))
 
@@ -81,7 +83,9 @@ def test_rules_are_scored_on_the_same_bars_as_the_model(spark, sample_dir):
     examples = plain_examples(spark, sample_dir)
     report = rows_of(model_against_rules(spark, sample_dir))
     database = open_tables(sample_dir)
-    signals = {name: database.sql(sql_definition(f"{name}_signals")).to_arrow_table().to_pylist() for name in STRATEGIES}
+    signals = {
+        name: database.sql(sql_definition(f"{name}_signals")).to_arrow_table().to_pylist() for name in STRATEGIES
+    }
     assert {row["strategy"] for row in report} == {"baseline_model", *STRATEGIES}
     for row in report:
         fold = {key: example for key, example in examples.items() if key[1].date() == row["fold_start"].date()}

@@ -11,7 +11,7 @@ import pytest
 from tests.support import at, rows_of
 from tickloom.functions.sql import BEFORE_THIS_ROW, exprs
 from tickloom.functions.times import MINUTE, SECOND, slot
-from tickloom.operators.chunks import in_chunks, on_grid, span_offsets, span_sizes
+from tickloom.operators.chunks import in_chunks, locate, on_grid, span_offsets, span_sizes
 from tickloom.operators.clipping import ClipRule, clipped_rows
 from tickloom.operators.percentiles import exact_percentiles
 from tickloom.operators.recurrences import decayed_sums, state_before
@@ -26,7 +26,10 @@ def events(seed, count=400, steps=(0, 0.5, 1, 7, 60, 5000)):
     rows = []
     for key, size in (("hot", count), ("lone", 1), ("warm", count // 8)):
         seconds = accumulate(chance.choices(steps, k=size))
-        rows += [{"key": key, "id": len(rows) + n, "ts": at(s), "value": chance.uniform(-5, 5)} for n, s in enumerate(seconds)]
+        rows += [
+            {"key": key, "id": len(rows) + n, "ts": at(s), "value": chance.uniform(-5, 5)}
+            for n, s in enumerate(seconds)
+        ]
     return rows
 
 
@@ -69,8 +72,8 @@ def test_as_of_finds_the_nearest_fact_across_any_gap(spark, forward):
 @pytest.mark.parametrize(("reach", "chunk_rows", "ahead"), [(1, 1, False), (5, 5, False), (9, 32, False), (6, 8, True)])
 def test_chunks_see_their_neighbours(spark, reach, chunk_rows, ahead):
     rows = events(4, steps=(1, 1, 1, 1, 1, 1, 2, 5000))
-    spanned = shuffled(spark, rows).withColumns(exprs(_span=slot("ts", MINUTE)))
-    located = spanned.join(span_offsets(span_sizes(spanned, ["key"]), ["key"]), ["key", "_span"])
+    table = shuffled(spark, rows)
+    located = locate(table, span_offsets(span_sizes(table, ["key"], SECOND), ["key"]), ["key"], SECOND)
 
     def step(chunk, series):
         return chunk.withColumns(exprs(other=f"{'lead' if ahead else 'lag'}(id, {reach}) OVER ({series})"))
@@ -89,7 +92,9 @@ def test_rows_off_the_grid_do_not_separate_neighbours(spark):
     times = {(row["key"], row["ts"]) for row in rows}
 
     def step(chunk, grid):
-        return chunk.withColumns(exprs(gap=f"unix_seconds(lead(ts) OVER ({grid})) - unix_seconds(lag(ts) OVER ({grid}))"))
+        return chunk.withColumns(
+            exprs(gap=f"unix_seconds(lead(ts) OVER ({grid})) - unix_seconds(lag(ts) OVER ({grid}))")
+        )
 
     gaps = column(on_grid(shuffled(spark, rows), ["key"], MINUTE, 1, step, chunk_rows=3), "gap")
     expected = [all((row["key"], row["ts"] + timedelta(minutes=side)) in times for side in (-1, 1)) for row in rows]
@@ -105,7 +110,10 @@ def test_decayed_sums_remember_a_spike_over_many_blocks(spark):
             row["place"] = place
     sums = decayed_sums(shuffled(spark, rows), ["key"], "place", "value", fast=0.5, slow=0.98)
     for name, factor in (("fast", 0.5), ("slow", 0.98)):
-        folds = (accumulate((row["value"] for row in group), lambda total, x, d=factor: total * d + x) for group in by_key(rows))
+        folds = (
+            accumulate((row["value"] for row in group), lambda total, x, d=factor: total * d + x)
+            for group in by_key(rows)
+        )
         assert column(sums, name) == pytest.approx([total for fold in folds for total in fold], rel=1e-10, abs=1e-11)
 
 
@@ -136,7 +144,9 @@ def test_percentiles_are_exact(spark):
     found = rows_of(exact_percentiles(shuffled(spark, rows), ["key"], "value", **quantiles), "key")
     for row, values in zip(found, groups.values(), strict=True):
         assert (row["row_count"], row["maximum"]) == (len(values), max(values))
-        assert [row[name] for name in quantiles] == pytest.approx(np.quantile(values, list(quantiles.values())), rel=1e-15)
+        assert [row[name] for name in quantiles] == pytest.approx(
+            np.quantile(values, list(quantiles.values())), rel=1e-15
+        )
 
 
 @pytest.mark.parametrize("short_run", [0, 60, 10_000])
@@ -167,7 +177,7 @@ def test_clipping_in_one_step_and_pass_by_pass(spark, small_group):
             expected += [(key, value, number) for value in kept[wild]]
             kept = kept[~wild]
     rows = [{"key": key, "value": value} for key, values in groups.items() for value in values]
-    removed = rows_of(clipped_rows(shuffled(spark, rows), ["key"], "value", ClipRule(), small_group))
+    removed = rows_of(clipped_rows(shuffled(spark, rows), ["key"], "value", ClipRule(4.0, 0.01, 10), small_group))
     assert sorted((row["key"], row["value"], row["clip_round"]) for row in removed) == sorted(expected)
     assert max(number for *_, number in expected) == 10
 

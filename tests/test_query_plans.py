@@ -13,7 +13,9 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPa
 @pytest.fixture
 def plan_of(spark, tiny_dir, capsys):
     def explain(name):
-        with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        with scoped_settings(
+            spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+        ):
             ready_made_queries()[name](spark, tiny_dir).explain()
         return capsys.readouterr().out
 
@@ -42,7 +44,13 @@ def test_no_pairwise_joins_and_no_python(plan_of, name):
 
 def test_all_intervals_take_one_narrow_scan(plan_of):
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of("candles_all_intervals"))
-    assert [column.partition(":")[0] for column in columns.split(",")] == ["symbol", "ts", "ingestion_timestamp", "price", "volume"]
+    assert [column.partition(":")[0] for column in columns.split(",")] == [
+        "symbol",
+        "ts",
+        "ingestion_timestamp",
+        "price",
+        "volume",
+    ]
 
 
 def test_pairing_takes_one_shuffle_and_filters_at_the_scan(plan_of):
@@ -57,7 +65,9 @@ def test_payloads_are_parsed_once(plan_of):
 
 def test_newest_rows_are_cut_before_each_shuffle(plan_of):
     plan = plan_of("latest_candles")
-    assert len(re.findall(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)) == plan.count("Exchange") == 2
+    below_shuffles = re.findall(r"\bExchange.*\n(.*)", plan)
+    assert len(below_shuffles) == 2
+    assert all(re.search("WindowGroupLimit.*Partial", operator) for operator in below_shuffles)
 
 
 @pytest.mark.parametrize("name", ["momentum_feature_history", "macd_history", "signal_forward_returns"])

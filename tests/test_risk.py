@@ -27,7 +27,11 @@ class Day:
         self.held = Counter({symbol: row["quantity"] for symbol, row in opening.items()})
         self.gross = sum(abs(row["quantity"]) * row["current_price"] for row in opening.values())
         self.halt = None
-        today = [(row["ts"].replace(second=0, microsecond=0) + MINUTE, row["profit"]) for row in booked if row["ts"].date() == date]
+        today = [
+            (row["ts"].replace(second=0, microsecond=0) + MINUTE, row["profit"])
+            for row in booked
+            if row["ts"].date() == date
+        ]
         losing = (end for end, _ in today if sum(profit for by, profit in today if by <= end) <= -limits.max_daily_loss)
         self.lost_at = min(losing, default=None)
 
@@ -54,7 +58,9 @@ def decide_in_order(signals, snapshots, booked, bars, limits):
     days, last_candidate, decisions = {}, {}, {}
     for signal in signals:
         symbol, ts = signal["symbol"], signal["ts"]
-        closes = [bar["close"] for bar in bars if bar["symbol"] == symbol and bar["ts"] + MINUTE <= ts and bar["close"] > 0]
+        closes = [
+            bar["close"] for bar in bars if bar["symbol"] == symbol and bar["ts"] + MINUTE <= ts and bar["close"] > 0
+        ]
         price = closes[-1] if closes else signal["price"]
         if price <= 0:
             decision = 0, "no_price"
@@ -76,7 +82,9 @@ def decide_in_order(signals, snapshots, booked, bars, limits):
     [
         (
             "sample_dir",
-            RiskLimits(max_position_value=25_000, max_gross_exposure=700_000, max_open_positions=22, max_daily_loss=1e9),
+            RiskLimits(
+                max_position_value=25_000, max_gross_exposure=700_000, max_open_positions=22, max_daily_loss=1e9
+            ),
             {"trade_frequency", "position_size", "open_positions"},
         ),
         ("sample_dir", RiskLimits(max_gross_exposure=700_000, max_daily_loss=1e9), {"exposure"}),
@@ -89,7 +97,9 @@ def decide_in_order(signals, snapshots, booked, bars, limits):
 )
 def test_decisions_equal_a_single_pass(spark, store, request, folder, limits, refusals):
     names = ("signals", "positions", "trades", "candles")
-    signals, positions, trades, candles = (read_table(spark, request.getfixturevalue(folder), f"market_{name}") for name in names)
+    signals, positions, trades, candles = (
+        read_table(spark, request.getfixturevalue(folder), f"market_{name}") for name in names
+    )
     orders = rows_of(publish_orders(store, signals, positions, trades, candles, limits))
     expected = decide_in_order(
         rows_of(directed_signals(signals), "ts", "event_id"),

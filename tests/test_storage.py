@@ -18,7 +18,9 @@ DAY = 86_400
 
 
 def ticks(spark, *entries):
-    return frame(spark, "market_ticks", [{"symbol": symbol, "ts": at(seconds), "price": 1.0} for symbol, seconds in entries])
+    return frame(
+        spark, "market_ticks", [{"symbol": symbol, "ts": at(seconds), "price": 1.0} for symbol, seconds in entries]
+    )
 
 
 def closes(table):
@@ -49,7 +51,9 @@ def test_compaction_keeps_the_rows_and_sorts_the_files(spark, store):
 def test_an_interrupted_compaction_is_never_read(spark, store):
     store.candles.upsert(frame(spark, "market_candles", [candle(0, 1.0), candle(50_000, 2.0)]))
     table = Path(store.candles.path)
-    shutil.copytree(table / "generation=0/writer=main/store_month=202601", table / "generation=1/writer=base/store_month=202601")
+    shutil.copytree(
+        table / "generation=0/writer=main/store_month=202601", table / "generation=1/writer=base/store_month=202601"
+    )
     assert closes(store.candles.read()) == [1.0, 2.0]
     store.candles.compact()
     assert closes(store.candles.versions()) == [1.0, 2.0]
@@ -64,7 +68,9 @@ def test_a_retry_adds_only_what_is_missing(spark, store):
 def test_what_a_crashed_write_staged_is_not_published_by_the_next(spark, store):
     store.ticks.append(ticks(spark, ("A", 1)))
     table = Path(store.ticks.path)
-    shutil.copytree(table / "store_month=202601", table / "_temporary/0/task_202601050000_0001_m_000000/store_month=202602")
+    shutil.copytree(
+        table / "store_month=202601", table / "_temporary/0/task_202601050000_0001_m_000000/store_month=202602"
+    )
     store.ticks.append(ticks(spark, ("B", 2)))
     assert store.ticks.read().count() == 2
 

@@ -16,7 +16,15 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_as_defined, at, rows_of, write_table
 from tickloom import schemas
 from tickloom.jobs.maintenance import archived_candles
-from tickloom.market import CALCULATED, CALCULATED_TOPIC, ERROR_TOPIC, OFFICIAL, OFFICIAL_TOPIC, TICK_IDENTITY, TICK_TOPIC
+from tickloom.market import (
+    CALCULATED,
+    CALCULATED_TOPIC,
+    ERROR_TOPIC,
+    OFFICIAL,
+    OFFICIAL_TOPIC,
+    TICK_IDENTITY,
+    TICK_TOPIC,
+)
 from tickloom.messages.decoding import decode
 from tickloom.messages.formats import TICK
 from tickloom.plans.snapshot import NOW
@@ -51,7 +59,11 @@ SERVICES = {
     ),
     "stream_reconciliation": ("topic_messages", analytics.reconciler, analytics.live_reconciled),
     "stream_feature_updates": ("market_candles", analytics.indicator_keeper, analytics.live_indicators),
-    "stream_error_monitor": ("topic_messages", monitors.error_monitor, lambda store: monitors.error_counts(store).read()),
+    "stream_error_monitor": (
+        "topic_messages",
+        monitors.error_monitor,
+        lambda store: monitors.error_counts(store).read(),
+    ),
     "stream_latency_monitor": (
         "market_ticks",
         lambda store, ticks: monitors.latency_monitor(store, ticks, "30000 days"),
@@ -60,6 +72,16 @@ SERVICES = {
 }
 
 
+def crash_after_writing(service):
+    def handle(batch):
+        service.handle(batch)
+        if batch.number > 0:
+            raise OSError("made-up crash before the batch is committed")
+
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        replace(service, handle=handle).drain()
+
+
 def run_in_two_parts(store, data_dir, inbox, table, make_service):
     """Deliver the table in two random halves. The second half's first attempt crashes after writing."""
     rows = pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
@@ -69,15 +91,10 @@ def run_in_two_parts(store, data_dir, inbox, table, make_service):
     def service():
         return make_service(store, stream_table(store.spark, str(inbox), table))
 
-    def write_and_crash(batch):
-        service().handle(batch)
-        raise OSError("made-up crash before the batch is committed")
-
     write_table(inbox, table, rows[:half])
     service().drain()
     write_table(inbox, table, rows[half:])
-    with pytest.raises(StreamingQueryException, match="made-up crash"):
-        replace(service(), handle=write_and_crash).drain()
+    crash_after_writing(service())
     service().drain()
 
 
@@ -122,7 +139,9 @@ def test_open_windows_survive_a_restart_and_closed_ones_stay_final(spark, store,
         deliver_ticks(tmp_path, *ticks)
         progress = candle_builder(store, stream_table(spark, str(tmp_path), "topic_messages")).drain()
         candles = (json.loads(row["payload"]) for row in rows_of(store.topics.read(CALCULATED_TOPIC)))
-        return progress, sorted((c["interval"], c["timestamp"][11:16], c["open"], c["close"], c["volume"]) for c in candles)
+        return progress, sorted(
+            (c["interval"], c["timestamp"][11:16], c["open"], c["close"], c["volume"]) for c in candles
+        )
 
     first_minute = ("1m", "15:00", 1, 2, 0)
     assert run((30, 2), (10, 1), (70, 4)) == ((3, 0), [first_minute])
@@ -130,6 +149,15 @@ def test_open_windows_survive_a_restart_and_closed_ones_stay_final(spark, store,
     assert run((310, 6)) == ((1, 0), [first_minute, ("1m", "15:01", 3, 4, 0), ("5m", "15:00", 9, 4, 0)])
 
 
+def test_a_crash_never_publishes_a_candle_twice(spark, store, tmp_path):
+    deliver_ticks(tmp_path, (10, 1), (70, 2))
+    builder = candle_builder(store, stream_table(spark, str(tmp_path), "topic_messages"))
+    crash_after_writing(builder)
+    assert store.topics.read(CALCULATED_TOPIC).count() == 1
+    builder.drain()
+    assert store.topics.read(CALCULATED_TOPIC).count() == 1
+
+
 def test_the_deduplicator_forgets_ticks_beyond_its_horizon(spark, store, tmp_path):
     counts = []
     for tick, published in (((0, 1), 0), ((0, 1), 30), ((-9000, 2), 500), ((0, 1), 510)):
@@ -142,7 +170,9 @@ def test_the_deduplicator_forgets_ticks_beyond_its_horizon(spark, store, tmp_pat
 
 def test_a_live_service_writes_what_is_pending_before_it_stops(spark, store, tmp_path):
     def deliver(number):
-        write_table(tmp_path, "feed_messages", [{"message_id": number, "received_at": at(0), "payload": '{"id":"A","price":1}'}])
+        write_table(
+            tmp_path, "feed_messages", [{"message_id": number, "received_at": at(0), "payload": '{"id":"A","price":1}'}]
+        )
 
     deliver(1)
     stop = Event()

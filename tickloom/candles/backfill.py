@@ -76,7 +76,9 @@ def with_bar_counts(chunks: DataFrame, fetched: DataFrame) -> DataFrame:
     bars = evaluate_once(fetched, ts=read_time("bar_time")).where("ts IS NOT NULL").select(*BAR_KEY).distinct()
     edges = chunks.selectExpr("*", "stack(2, chunk_start, -1, chunk_end, 1) AS (ts, _side)")
     timeline = edges.unionByName(bars, allowMissingColumns=True)
-    counted = running(timeline, SERIES, SWEEP_SPAN, ["ts", "_side NULLS LAST"], _bars=Fold("sum", "nvl2(_side, 0L, 1L)"))
+    counted = running(
+        timeline, SERIES, SWEEP_SPAN, ["ts", "_side NULLS LAST"], _bars=Fold("sum", "nvl2(_side, 0L, 1L)")
+    )
     return counted.where("_side IS NOT NULL").groupBy(*chunks.columns).agg(*named(bar_count="sum(_side * _bars)"))
 
 

@@ -5,18 +5,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.sql import exprs, literal, named, one_of, struct_of, window_spec
-from tickloom.functions.times import interval_length, slot
-from tickloom.market import CANDLE_KEY, CANDLE_VERSION, OFFICIAL, RECONCILED, SERIES
-from tickloom.operators.chunks import ordinal, span_offsets, span_sizes
+from tickloom.functions.sql import exprs, literal, named, one_of, window_spec
+from tickloom.functions.times import interval_length
+from tickloom.market import CANDLE_KEY, CANDLE_VERSION, OFFICIAL, RECONCILED, SERIES, SOURCE_SERIES
+from tickloom.operators.chunks import locate, ordinal, span_offsets, span_sizes
 from tickloom.operators.ranking import latest_per_key, top_per_key
-from tickloom.operators.reuse import broadcast_if_small
-from tickloom.schemas import CANDLES
 from tickloom.sources.datasets import within
 
-SOURCE_SERIES = (*SERIES, "source")
-BARS_PER_SPAN = 60
-
 IS_OFFICIAL = f"source = {literal(OFFICIAL)}"
 IS_RECONCILED = f"source = {literal(RECONCILED)}"
 
@@ -38,14 +33,13 @@ def current_candles(candles: DataFrame) -> DataFrame:
 
 def newest_candles(candles: DataFrame, limit: int) -> DataFrame:
     """The newest current candles of each symbol, interval and source, numbered in ``recency``."""
-    return top_per_key(current_candles(candles), SOURCE_SERIES, ["ts DESC"], limit)
+    return _newest(candles, _spans(candles), limit)
 
 
 def candles_between(candles: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """All current candles with ``start <= ts < end``, numbered oldest first in ``ordinal``."""
-    spanned = _with_spans(within(candles, start, end))
-    located = _located(spanned, span_sizes(spanned, SOURCE_SERIES))
-    return located.select(*candles.columns, *named(ordinal=ordinal(SOURCE_SERIES)))
+    inside = within(candles, start, end)
+    return _located(inside, _spans(inside)).select(*candles.columns, *named(ordinal=ordinal(SOURCE_SERIES)))
 
 
 def newest_trusted(candles: DataFrame, limit: int) -> DataFrame:
@@ -54,14 +48,14 @@ def newest_trusted(candles: DataFrame, limit: int) -> DataFrame:
     A series is read from its reconciled candles if it has any at all, and else from the official
     ones. The two are never mixed, and calculated candles are never used on their own.
     """
-    newest = newest_candles(_trustworthy(candles), limit)
-    return _of_best_source(newest).withColumns(exprs(fallback=IS_OFFICIAL))
+    usable = _trustworthy(candles)
+    return _newest(usable, _trusted_spans(usable), limit).withColumns(exprs(fallback=IS_OFFICIAL))
 
 
 def trusted_bars(candles: DataFrame) -> DataFrame:
     """The whole history of each series' trusted source, located for ``operators.chunks``."""
-    spanned = _with_spans(_trustworthy(candles))
-    return _located(spanned, _of_best_source(span_sizes(spanned, SOURCE_SERIES)))
+    usable = _trustworthy(candles)
+    return _located(usable, _trusted_spans(usable))
 
 
 def trusted_minutes(candles: DataFrame) -> DataFrame:
@@ -69,53 +63,26 @@ def trusted_minutes(candles: DataFrame) -> DataFrame:
     return trusted_bars(of_intervals(candles, ["1m"]))
 
 
-def merge_candles(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The current candles after an upsert, each with its ``outcome``.
-
-    Incoming candles are ordered by ``(created_at, message_id)`` and replace a stored one unless that
-    is strictly newer. The outcome is ``inserted``, ``replaced``, ``kept`` or ``untouched``.
-    """
-    tiebreak = [column for column in version_columns(stored) if column != "created_at"]
-    details = [column for column in CANDLES if column not in CANDLE_KEY]
-    both = stored.select(*CANDLES, *tiebreak, *named(_incoming="FALSE")).unionByName(
-        incoming.select(*CANDLES, "message_id", *named(_incoming="TRUE")), allowMissingColumns=True
-    )
-    order = ["_incoming", "message_id", *tiebreak]
-    outcome = """CASE WHEN _all_incoming THEN 'inserted' WHEN winner._incoming THEN 'replaced'
-                      WHEN _any_incoming THEN 'kept' ELSE 'untouched' END"""
-    revision = "coalesce(winner.message_id, winner.revision)" if "revision" in tiebreak else "winner.message_id"
-    return (
-        both.groupBy(*CANDLE_KEY)
-        .agg(
-            *named(
-                winner=f"max_by({struct_of(*details, *order)}, {struct_of('created_at', *order)})",
-                _any_incoming="bool_or(_incoming)",
-                _all_incoming="bool_and(_incoming)",
-            )
-        )
-        .select(
-            *CANDLE_KEY,
-            *(f"winner.{column}" for column in (*details, *tiebreak) if column != "revision"),
-            *named(revision=revision, outcome=outcome),
-        )
-    )
-
-
 def _trustworthy(candles: DataFrame) -> DataFrame:
     return candles.where(one_of("source", (RECONCILED, OFFICIAL)))
 
 
-def _of_best_source(reduced: DataFrame) -> DataFrame:
-    """Keep each series' trusted source, among rows that are already cut down or summarised."""
+def _spans(candles: DataFrame) -> DataFrame:
+    return span_offsets(span_sizes(candles, SOURCE_SERIES, interval_length()), SOURCE_SERIES)
+
+
+def _trusted_spans(candles: DataFrame) -> DataFrame:
     has_reconciled = f"bool_or({IS_RECONCILED}) OVER ({window_spec(SERIES)})"
-    return reduced.withColumns(exprs(_best=f"({IS_RECONCILED}) = {has_reconciled}")).where("_best").drop("_best")
+    sizes = span_sizes(candles, SOURCE_SERIES, interval_length())
+    chosen = sizes.withColumns(exprs(trusted=f"({IS_RECONCILED}) = {has_reconciled}")).where("trusted")
+    return span_offsets(chosen.drop("trusted"), SOURCE_SERIES)
 
 
-def _with_spans(candles: DataFrame) -> DataFrame:
-    return candles.withColumns(exprs(_span=slot("ts", f"{BARS_PER_SPAN} * {interval_length()}")))
+def _located(candles: DataFrame, spans: DataFrame) -> DataFrame:
+    return current_candles(locate(candles, spans, SOURCE_SERIES, interval_length()))
 
 
-def _located(spanned: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The current candles of the listed spans. The join key includes the span, so it is never hot."""
-    spans = broadcast_if_small(span_offsets(sizes, SOURCE_SERIES))
-    return current_candles(spanned.join(spans, [*SOURCE_SERIES, "_span"]))
+def _newest(candles: DataFrame, spans: DataFrame, limit: int) -> DataFrame:
+    """Only the last few spans of a series are resolved and ranked; its history is never shuffled."""
+    recent = _located(candles, spans.where(f"_rows_after < {limit}")).select(*candles.columns)
+    return top_per_key(recent, SOURCE_SERIES, ["ts DESC"], limit)

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tickloom.candles.reads import IS_OFFICIAL, version_columns
+from tickloom.candles.reads import IS_OFFICIAL, IS_RECONCILED, version_columns
 from tickloom.functions.ohlc import allowed_difference, candles_agree
 from tickloom.functions.sql import exprs, literal, named, one_of, struct_of
 from tickloom.functions.times import utc_date
@@ -96,12 +96,39 @@ def discrepancies(pairs: DataFrame) -> DataFrame:
     )
 
 
+def backlog(candles: DataFrame) -> DataFrame:
+    """Per series and date, the bars that were never reconciled or got a newer input since."""
+    bars = candles.groupBy(*BAR_KEY).agg(
+        *named(
+            input_at=f"max(created_at) FILTER (WHERE {one_of('source', (OFFICIAL, CALCULATED))})",
+            reconciled_at=f"max(created_at) FILTER (WHERE {IS_RECONCILED})",
+        )
+    )
+    return (
+        bars.where("input_at > reconciled_at OR input_at IS NOT NULL AND reconciled_at IS NULL")
+        .groupBy(*SERIES, *named(bar_date=utc_date("ts")))
+        .agg(
+            *named(
+                never_reconciled="count_if(reconciled_at IS NULL)",
+                outdated="count(reconciled_at)",
+                first_ts="min(ts)",
+                last_ts="max(ts)",
+            )
+        )
+    )
+
+
 def replay_agreement(replayed: DataFrame, candles: DataFrame) -> DataFrame:
     """Per series and date, how many stored calculated candles a replay from ticks reproduces."""
     stored = candles.where(f"source = {literal(CALCULATED)}").withColumns(exprs(_replayed="FALSE"))
     both = stored.unionByName(replayed.withColumns(exprs(_replayed="TRUE")), allowMissingColumns=True)
     pairs = pair_sides(both, "_replayed", version_columns(candles), OHLCV)
-    counted = {"agreeing": "matched", "differing": "corrected", "replay_only": "raw_only", "stored_only": "calculated_only"}
+    counted = {
+        "agreeing": "matched",
+        "differing": "corrected",
+        "replay_only": "raw_only",
+        "stored_only": "calculated_only",
+    }
     return (
         pairs.withColumns(exprs(status=STATUS))
         .groupBy(*SERIES, *named(bar_date=utc_date("ts")))

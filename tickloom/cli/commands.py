@@ -18,7 +18,6 @@ from tickloom.streaming.candle_builder import candle_builder
 from tickloom.streaming.service import Service
 from tickloom.trading.model import labelled_examples
 from tickloom.trading.risk import RiskLimits
-from tickloom.trading.strategies import STRATEGIES
 
 SERVICES: dict[str, Callable[[Context], Service]] = {
     "tick-ingestor": lambda run: ingestion.tick_ingestor(run.store, run.stream("feed_messages")),
@@ -75,7 +74,9 @@ def backfill(run: Context) -> None:
     """Publish official candles of a past range, or without --start, of all stored backfill requests."""
     options, bars = run.options, run.table("fetched_bars")
     if options.start and options.symbols:
-        result = fetching.backfill(run.store, bars, run.now, options.symbols, options.interval, options.start, options.end)
+        result = fetching.backfill(
+            run.store, bars, run.now, options.symbols, options.interval, options.start, options.end
+        )
     elif options.start or options.symbols:
         raise UsageError("a single backfill needs both --symbols and --start")
     else:
@@ -167,7 +168,7 @@ def dedup_ticks(run: Context) -> None:
 
 def signals(run: Context) -> None:
     """Publish a rule-based strategy's signals."""
-    run.deliver(signalling.publish_signals(run.store, run.table("market_candles"), STRATEGIES[run.options.strategy]))
+    run.deliver(signalling.publish_signals(run.store, run.table("market_candles"), run.options.strategy))
 
 
 def orders(run: Context) -> None:

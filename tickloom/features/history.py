@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickloom.features.indicators import HISTORY_BARS, ema_decay, with_previous_close
+from tickloom.features.indicators import HISTORY_BARS, ema_weight, with_previous_close
 from tickloom.functions.sql import exprs, literal, named
 from tickloom.market import BAR_KEY, SERIES
 from tickloom.operators.chunks import CHUNK_ROWS, WindowStep, in_chunks, ordinal
@@ -32,7 +32,7 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
     """
     if signal in (fast, slow):
         raise ValueError("the signal period must differ from the other two")
-    decays = {"fast": ema_decay(fast), "slow": ema_decay(slow), "signal": ema_decay(signal)}
+    decays = {"fast": 1 - ema_weight(fast), "slow": 1 - ema_weight(slow), "signal": 1 - ema_weight(signal)}
     trail = {name: f"{literal(decay)} * {name}" for name, decay in decays.items()}
 
     def numbered(chunk: DataFrame, series: str) -> DataFrame:
@@ -42,7 +42,8 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
         weight = decays[name] * (1 - decays["signal"]) / (decays[name] - decays["signal"])
         return f"{literal(weight)} * ({trail[name]} - {trail['signal']})"
 
-    changes = in_chunks(bars, SERIES, 1, numbered).select(*BAR_KEY, "place", "change")
+    change = named(change="coalesce(close - previous_close, 0D)")
+    changes = in_chunks(bars, SERIES, 1, numbered).select(*BAR_KEY, "place", *change)
     return (
         decayed_sums(changes, SERIES, "place", "change", **decays)
         .where(f"place >= {slow}")

@@ -7,9 +7,8 @@ depends on its own bar and at most ``HISTORY_BARS - 1`` earlier ones, and is nul
 from pyspark.sql import DataFrame
 
 from tickloom.functions.ohlc import TYPICAL_PRICE
-from tickloom.functions.sql import exprs, literal
+from tickloom.functions.sql import exprs, literal, per_positive
 from tickloom.market import CONTEXT_SYMBOLS
-from tickloom.operators.recurrences import Decay, trailing_decayed_sums
 
 # Window lengths in bars.
 HISTORY_BARS = 50
@@ -30,13 +29,13 @@ RETURN = "try_divide(close - previous_close, previous_close)"
 CONTEXT_RETURN = f"if(previous_close > 0, {RETURN}, NULL)"
 
 
-def ema_decay(period: int) -> float:
-    """The share of an exponential average that survives one bar."""
-    return 1 - 2 / (period + 1)
+def ema_weight(period: int) -> float:
+    """The newest value's share in an exponential average."""
+    return 2 / (period + 1)
 
 
 def with_previous_close(bars: DataFrame, series: str) -> DataFrame:
-    """``previous_close``, ``change`` from it, and ``bar_count``: the bars in this bar's window."""
+    """``previous_close``, and ``bar_count``: the bars in this bar's window."""
     if "previous_close" in bars.columns:
         return bars
     return bars.withColumns(
@@ -44,7 +43,7 @@ def with_previous_close(bars: DataFrame, series: str) -> DataFrame:
             previous_close=f"lag(close) OVER ({series})",
             bar_count=f"least(row_number() OVER ({series}), {HISTORY_BARS}L)",
         )
-    ).withColumns(exprs(change="coalesce(close - previous_close, 0D)"))
+    )
 
 
 def price_features(bars: DataFrame, series: str) -> DataFrame:
@@ -66,46 +65,46 @@ def price_features(bars: DataFrame, series: str) -> DataFrame:
 
 
 def moving_averages(bars: DataFrame, series: str) -> DataFrame:
-    """Exponential averages that start at the window's oldest close.
-
-    An average trails the close by the decayed sum of the changes within the window.
-    """
-    bars = trailing_decayed_sums(
-        with_previous_close(bars, series),
-        series,
-        **{f"ema_{period}": Decay("change", ema_decay(period), HISTORY_BARS - 1) for period in EMA_PERIODS},
-    )
+    """Exponential averages that start at the window's oldest close."""
     averages = {
-        f"ema_{period}": f"if(bar_count >= {period}, close - {literal(ema_decay(period))} * ema_{period}, NULL)"
-        for period in EMA_PERIODS
+        f"ema_{period}": _smoothed("closes", period, seed_length=1, weight=ema_weight(period)) for period in EMA_PERIODS
     }
-    return bars.withColumns(exprs(**averages))
+    return bars.withColumns(exprs(closes=_recent("close", series, HISTORY_BARS))).withColumns(exprs(**averages))
 
 
 def momentum_features(bars: DataFrame, series: str) -> DataFrame:
     """The moving averages and the relative strength index, which is 100 without any loss."""
-    smoothed = _wilder_means(
-        moving_averages(bars, series), series, gain="greatest(change, 0D)", loss="greatest(-change, 0D)"
+    return (
+        moving_averages(with_previous_close(bars, series), series)
+        .withColumns(exprs(changes=_recent("close - previous_close", series, HISTORY_BARS - 1)))
+        .withColumns(exprs(gain=_wilder("changes", "greatest(x, 0D)"), loss=_wilder("changes", "greatest(-x, 0D)")))
+        .withColumns(exprs(rsi_14="if(loss = 0, 100D, 100 - 100 / (1 + gain / loss))"))
     )
-    return smoothed.withColumns(exprs(rsi_14="if(loss = 0, 100D, 100 - 100 / (1 + gain / loss))")).drop("gain", "loss")
 
 
 def volatility_features(bars: DataFrame, series: str) -> DataFrame:
     """The average true range, and the population deviation of the latest returns."""
     true_range = "greatest(high - low, abs(high - previous_close), abs(low - previous_close))"
-    deviation = f"stddev_pop({RETURN}) OVER ({series} ROWS {DEVIATION_PERIOD - 1} PRECEDING)"
-    return _wilder_means(with_previous_close(bars, series), series, atr_14=true_range).withColumns(
-        exprs(rolling_std_10=deviation)
+    return (
+        with_previous_close(bars, series)
+        .withColumns(
+            exprs(
+                true_ranges=_recent(f"nvl2(previous_close, {true_range}, NULL)", series, HISTORY_BARS - 1),
+                rolling_std_10=f"stddev_pop({RETURN}) OVER ({series} ROWS {DEVIATION_PERIOD - 1} PRECEDING)",
+            )
+        )
+        .withColumns(exprs(atr_14=_wilder("true_ranges")))
     )
 
 
 def volume_features(bars: DataFrame, series: str) -> DataFrame:
     """Volume relative to the bars before, and the window's volume-weighted average price."""
     usual = f"avg(volume) OVER ({series} ROWS BETWEEN {VOLUME_PERIOD} PRECEDING AND 1 PRECEDING)"
+    window = f"OVER ({series} ROWS {HISTORY_BARS - 1} PRECEDING)"
     return bars.withColumns(
         exprs(
-            relative_volume=_over_positive("volume", usual),
-            vwap=volume_weighted_price(f"{series} ROWS {HISTORY_BARS - 1} PRECEDING"),
+            relative_volume=per_positive("volume", usual),
+            vwap=per_positive(f"sum({TYPICAL_PRICE} * volume) {window}", f"sum(volume) {window}"),
         )
     )
 
@@ -117,34 +116,18 @@ def own_features(bars: DataFrame, series: str) -> DataFrame:
     return bars
 
 
-def volume_weighted_price(window: str) -> str:
-    """The volume-weighted typical price over a window, null unless its volume is positive."""
-    return _over_positive(f"sum({TYPICAL_PRICE} * volume) OVER ({window})", f"sum(volume) OVER ({window})")
-
-
-def _over_positive(dividend: str, divisor: str) -> str:
-    return f"try_divide({dividend}, greatest({divisor}, 0D))"
-
-
-def _wilder_means(bars: DataFrame, series: str, **values: str) -> DataFrame:
-    """Wilder's smoothing of values that exist from a window's second bar on.
-
-    It starts as the plain mean of the window's first values, the seed. In a full window the seed
-    has a fixed age. Before that, it stays at the series' start and ages like any other input.
-    """
-    factor = 1 - 1 / WILDER_PERIOD
-    seed_age = HISTORY_BARS - 1 - WILDER_PERIOD
-    first_defined = WILDER_PERIOD + 1
-    seeds, inputs, means = {}, {}, {}
-    for name, value in values.items():
-        seed = f"{name}_seed"
-        seeds[seed] = f"avg({value}) OVER ({series} ROWS {WILDER_PERIOD - 1} PRECEDING)"
-        inputs[name] = f"""CASE WHEN bar_count < {first_defined} THEN 0D
-                                WHEN bar_count = {first_defined} THEN {seed}
-                                ELSE {value} / {WILDER_PERIOD} END"""
-        means[name] = f"""CASE WHEN bar_count = {HISTORY_BARS}
-                               THEN {name} + {literal(factor**seed_age)} * lag({seed}, {seed_age}) OVER ({series})
-                               WHEN bar_count >= {first_defined} THEN {name} END"""
-    prepared = bars.withColumns(exprs(**seeds)).withColumns(exprs(**inputs))
-    summed = trailing_decayed_sums(prepared, series, **{name: Decay(name, factor, seed_age) for name in values})
-    return summed.withColumns(exprs(**means)).drop(*seeds)
+def _recent(value: str, series: str, length: int) -> str:
+    """The non-null values of the newest ``length`` bars as an array, oldest first."""
+    return f"collect_list({value}) OVER ({series} ROWS {length - 1} PRECEDING)"
+
+
+def _smoothed(values: str, needed: int, seed_length: int, weight: float, term: str = "x") -> str:
+    """A mean of ``term`` that starts as that of the first values and moves toward each later one."""
+    seed = f"aggregate(slice({values}, 1, {seed_length}), 0D, (total, x) -> total + {term}) / {seed_length}"
+    rest = f"slice({values}, {seed_length + 1}, {HISTORY_BARS})"
+    mean = f"aggregate({rest}, {seed}, (mean, x) -> mean + ({term} - mean) * {literal(weight)})"
+    return f"if(size({values}) >= {needed}, {mean}, NULL)"
+
+
+def _wilder(values: str, term: str = "x") -> str:
+    return _smoothed(values, WILDER_PERIOD, seed_length=WILDER_PERIOD, weight=1 / WILDER_PERIOD, term=term)

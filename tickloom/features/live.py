@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tickloom.candles.reads import newest_trusted
 from tickloom.features.indicators import (
     CONTEXT_FEATURES,
     CONTEXT_RETURN,
@@ -13,30 +12,28 @@ from tickloom.features.indicators import (
     OWN_FEATURES,
     own_features,
 )
-from tickloom.functions.sql import exprs, literal, named, one_of, window_spec
-from tickloom.market import BAR_KEY, CONTEXT_SYMBOLS, SERIES
+from tickloom.functions.sql import exprs, literal, named, window_spec
+from tickloom.market import BAR_KEY, SOURCE_SERIES
 from tickloom.schemas import FEATURES
 
 
-def newest_indicators(candles: DataFrame) -> DataFrame:
-    """One wide row per series with at least two trusted candles, marked if it is a ``fallback``."""
-    bars = newest_trusted(candles, HISTORY_BARS)
+def newest_indicators(newest: DataFrame) -> DataFrame:
+    """From ``newest_trusted`` candles, one wide row per series that has at least two."""
     return (
-        own_features(bars, window_spec(SERIES, ["ts"]))
+        own_features(newest.where(f"recency <= {HISTORY_BARS}"), window_spec(SOURCE_SERIES, ["ts"]))
         .where("recency = 1 AND bar_count >= 2")
         .select(*BAR_KEY, "fallback", *OWN_FEATURES, *named(context_return=CONTEXT_RETURN))
     )
 
 
 def feature_rows(indicators: DataFrame, now: datetime) -> DataFrame:
-    """Newest indicators and the market context as feature-store rows, one per defined value."""
-    returns = {
-        name: f"max(context_return) FILTER (WHERE symbol = {literal(symbol)})"
+    """The newest indicators of one interval, and its market context, as one row per defined value."""
+    context = {
+        name: indicators.where(f"symbol = {literal(symbol)}").select("context_return").scalar()
         for name, symbol in CONTEXT_FEATURES.items()
     }
-    context = indicators.where(one_of("symbol", CONTEXT_SYMBOLS)).groupBy("bar_interval").agg(*named(**returns))
     return (
-        indicators.join(context, "bar_interval", "left")
+        indicators.withColumns(context)
         .unpivot(list(BAR_KEY), list(FEATURE_NAMES), "feature_name", "feature_value")
         .where("feature_value IS NOT NULL")
         .withColumns(exprs(computed_at=literal(now)))

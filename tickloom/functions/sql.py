@@ -79,6 +79,11 @@ def is_finite(number: str) -> str:
     return f"(abs({number}) < double('Infinity'))"
 
 
+def per_positive(dividend: str, divisor: str) -> str:
+    """The quotient, or null unless the divisor is positive."""
+    return f"try_divide({dividend}, greatest({divisor}, 0D))"
+
+
 def window_spec(keys: Sequence[str], order: Sequence[str] = ()) -> str:
     """The inside of an ``OVER (...)`` clause, to which a frame may be appended."""
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""

@@ -6,12 +6,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tickloom.candles.reads import of_intervals
+from tickloom.candles.reads import newest_trusted, of_intervals
+from tickloom.features.indicators import HISTORY_BARS
 from tickloom.features.live import feature_rows, newest_indicators
 from tickloom.functions.sql import exprs, literal, named
 from tickloom.market import CONTEXT_SYMBOLS
 from tickloom.operators.reuse import materialize
-from tickloom.quality.report import check_symbols
+from tickloom.quality.report import CHECKED_CANDLES, check_symbols
 from tickloom.quality.trend import hourly_counters
 from tickloom.sources.store import Store
 from tickloom.sources.tables import listed_symbols, only_symbols
@@ -33,34 +34,24 @@ def record_quality(
     store: Store, candles: DataFrame, symbols: DataFrame, now: datetime, interval: str = "1m"
 ) -> DataFrame:
     """Check the symbols and append the report to its table. Failed checks are findings, not errors."""
-    report = materialize(check_symbols(candles, symbols, interval, now))
-    stamped = report.withColumns(exprs(bar_interval=literal(interval), checked_at=literal(now)))
-    store.log("quality_reports", dict(stamped.dtypes), "checked_at").append(stamped)
-    checked, failed = report.selectExpr("count(*)", "count_if(NOT all_passed)").first()
-    logger.log(logging.WARNING if failed else logging.INFO, "%d of %d symbols failed a check", failed, checked)
-    return report
+    return _record_quality(store, _newest(candles, symbols, interval, CHECKED_CANDLES), symbols, now, interval)
 
 
 def generate_features(
     store: Store, candles: DataFrame, now: datetime, symbols: DataFrame | None = None, interval: str = "1m"
 ) -> FeatureRun:
     """Append the features at each symbol's newest candle to the feature table."""
-    needed = None if symbols is None else symbols.unionByName(listed_symbols(store.spark, CONTEXT_SYMBOLS))
-    indicators = materialize(newest_indicators(only_symbols(of_intervals(candles, [interval]), needed)))
-    features = materialize(only_symbols(feature_rows(indicators, now), symbols))
-    store.features.append(features)
+    return _generate_features(store, _newest(candles, symbols, interval, HISTORY_BARS), symbols, now)
 
-    run = FeatureRun(features, features.count(), only_symbols(indicators.where("fallback"), symbols).select("symbol"))
-    logger.info("wrote %d features", run.written)
-    if examples := [row.symbol for row in run.fallback_symbols.orderBy("symbol").take(SYMBOLS_IN_LOG)]:
-        logger.warning("features came from unreconciled candles for symbols such as %s", ", ".join(examples))
-    return run
 
+def hourly_run(store: Store, candles: DataFrame, symbols: DataFrame, now: datetime, interval: str = "1m") -> DataFrame:
+    """Record the quality report, then generate features whatever it says. Returns a row per symbol.
 
-def hourly_run(store: Store, candles: DataFrame, symbols: DataFrame, now: datetime) -> DataFrame:
-    """Record the quality report, then generate features whatever it says. Returns a row per symbol."""
-    report = record_quality(store, candles, symbols, now)
-    features = generate_features(store, candles, now, symbols).features
+    The candles are read once, so both steps see the same ones.
+    """
+    newest = materialize(_newest(candles, symbols, interval, max(CHECKED_CANDLES, HISTORY_BARS)))
+    report = _record_quality(store, newest, symbols, now, interval)
+    features = _generate_features(store, newest, symbols, now).features
     written = features.groupBy("symbol").agg(*named(written="count(*)"))
     return report.join(written, "symbol", "left").select(
         "symbol", "all_passed", *named(features_written="coalesce(written, 0)")
@@ -70,6 +61,33 @@ def hourly_run(store: Store, candles: DataFrame, symbols: DataFrame, now: dateti
 def record_quality_trend(store: Store, candles: DataFrame, now: datetime) -> DataFrame:
     """Upsert the hourly quality counters with the run time, and return the whole metrics table."""
     counters = hourly_counters(candles).withColumns(exprs(run_at=literal(now)))
-    table = store.table("quality_metrics", dict(counters.dtypes), ["bar_interval", "hour_start"], "hour_start")
+    table = store.table("quality_metrics", dict(counters.dtypes), ["bar_interval", "hour_start"])
     table.upsert(counters)
     return table.read()
+
+
+def _newest(candles: DataFrame, symbols: DataFrame | None, interval: str, limit: int) -> DataFrame:
+    """The newest trusted candles of the symbols, and of the context symbols in any case."""
+    needed = None if symbols is None else symbols.unionByName(listed_symbols(candles.sparkSession, CONTEXT_SYMBOLS))
+    return newest_trusted(only_symbols(of_intervals(candles, [interval]), needed), limit)
+
+
+def _record_quality(store: Store, newest: DataFrame, symbols: DataFrame, now: datetime, interval: str) -> DataFrame:
+    report = materialize(check_symbols(newest, symbols, now))
+    stamped = report.withColumns(exprs(bar_interval=literal(interval), checked_at=literal(now)))
+    store.log("quality_reports", dict(stamped.dtypes), "checked_at").append(stamped)
+    checked, failed = report.selectExpr("count(*)", "count_if(NOT all_passed)").first()
+    logger.log(logging.WARNING if failed else logging.INFO, "%d of %d symbols failed a check", failed, checked)
+    return report
+
+
+def _generate_features(store: Store, newest: DataFrame, symbols: DataFrame | None, now: datetime) -> FeatureRun:
+    indicators = materialize(newest_indicators(newest))
+    features = materialize(only_symbols(feature_rows(indicators, now), symbols))
+    store.features.append(features)
+
+    run = FeatureRun(features, features.count(), only_symbols(indicators.where("fallback"), symbols).select("symbol"))
+    logger.info("wrote %d features", run.written)
+    if examples := [row.symbol for row in run.fallback_symbols.orderBy("symbol").take(SYMBOLS_IN_LOG)]:
+        logger.warning("features came from unreconciled candles for symbols such as %s", ", ".join(examples))
+    return run

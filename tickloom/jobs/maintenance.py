@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tickloom.candles.building import build_candles
-from tickloom.candles.reads import current_candles, merge_candles
+from tickloom.candles.merging import merge_candles
+from tickloom.candles.reads import current_candles
 from tickloom.functions.sql import named, one_of
 from tickloom.market import CALCULATED, CALCULATED_TOPIC, CANDLE_KEY, LIVE_INTERVALS, OFFICIAL, OFFICIAL_TOPIC
 from tickloom.messages.decoding import rejected, validate
@@ -58,6 +59,8 @@ def deduplicate_ticks(store: Store, ticks: DataFrame) -> DataFrame:
     return store.unique_ticks.versions().select(*unique.columns)
 
 
-def replay_candles(store: Store, start: datetime, end: datetime, intervals: Sequence[str] = LIVE_INTERVALS) -> DataFrame:
+def replay_candles(
+    store: Store, start: datetime, end: datetime, intervals: Sequence[str] = LIVE_INTERVALS
+) -> DataFrame:
     """Candles rebuilt from the lake's ticks with ``start <= ts < end``, however late those arrived."""
     return build_candles(store.tick_lake.read_range(start, end), intervals)

@@ -15,13 +15,13 @@ from tickloom.schemas import ddl
 from tickloom.sources.store import Store
 from tickloom.trading import model
 from tickloom.trading.risk import RiskLimits, check_orders
-from tickloom.trading.strategies import Strategy
+from tickloom.trading.strategies import STRATEGIES
 
 
-def publish_signals(store: Store, candles: DataFrame, strategy: Strategy) -> DataFrame:
-    """Run a strategy over the trusted 1-minute bars, and publish and return its valid signals."""
-    signals = strategy(trusted_minutes(candles))
-    return _publish_valid(store, signals, SIGNAL, SIGNAL_TOPIC, strategy.__name__).where("valid").drop("valid")
+def publish_signals(store: Store, candles: DataFrame, strategy: str) -> DataFrame:
+    """Run one of ``STRATEGIES`` over the trusted 1-minute bars, and publish and return its valid signals."""
+    signals = STRATEGIES[strategy](trusted_minutes(candles))
+    return _publish_valid(store, signals, SIGNAL, SIGNAL_TOPIC, strategy).where("valid").drop("valid")
 
 
 def publish_orders(

@@ -17,6 +17,14 @@ def decode(messages: DataFrame, message_format: Format) -> DataFrame:
     return _with_times(raw, message_format).drop("_fields")
 
 
+def decode_own(messages: DataFrame, message_format: Format) -> DataFrame:
+    """The records in messages that this library encoded. It skips all checks, and is several times faster."""
+    names = ", ".join(literal(field.name) for field in message_format)
+    texts = messages.selectExpr(f"json_tuple(payload, {names})").toDF(*(field.column for field in message_format))
+    types = {"number": "double", "time": "timestamp"}
+    return texts.selectExpr(*(f"CAST({field.column} AS {types.get(field.kind, 'string')})" for field in message_format))
+
+
 def validate(messages: DataFrame, message_format: Format, *, allow_extra: bool = False) -> DataFrame:
     """Decode and check messages. Besides a column per field, this adds:
 

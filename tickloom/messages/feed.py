@@ -57,7 +57,9 @@ def read_frames(frames: DataFrame) -> DataFrame:
     reason = f"concat({lookup('outcome', REJECTIONS)}, if(outcome = 'schema', _faults, ''))"
     return (
         judged.withColumns(exprs(outcome=outcome))
-        .withColumns(exprs(reason=reason, event_id=event_id(), ingestion_timestamp="received_at", source=literal(OFFICIAL)))
+        .withColumns(
+            exprs(reason=reason, event_id=event_id(), ingestion_timestamp="received_at", source=literal(OFFICIAL))
+        )
         .drop("_fields", "_millis", "_faults", *types.values())
     )
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.sql import THROUGH_THIS_ROW, exprs, named, window_spec
 from tickloom.functions.times import slot
+from tickloom.operators.reuse import broadcast_if_small
+from tickloom.operators.spans import filled_slots, phase_of, span_of
 
 CHUNK_ROWS = 4096
 
@@ -18,18 +20,23 @@ CHUNK_ROWS = 4096
 WindowStep = Callable[[DataFrame, str], DataFrame]
 
 
-def span_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The number of distinct times in each ``_span`` of each key."""
-    return rows.groupBy(*keys, "_span").agg(*named(_span_rows="count(DISTINCT ts)"))
+def span_sizes(rows: DataFrame, keys: Sequence[str], spacing: int | str) -> DataFrame:
+    """The number of distinct times in each span of each key."""
+    return filled_slots(rows, keys, spacing).groupBy(*keys, "_span").agg(*named(_span_rows="sum(bit_count(_filled))"))
 
 
 def span_offsets(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the number of rows before and after each span. Joining the result locates the rows."""
+    """Add the number of the key's rows before and after each span."""
     through = f"sum(_span_rows) OVER ({window_spec(keys, ['_span'])} {THROUGH_THIS_ROW})"
     total = f"sum(_span_rows) OVER ({window_spec(keys)})"
     return sizes.withColumns(exprs(_rows_before=f"{through} - _span_rows", _rows_after=f"{total} - {through}"))
 
 
+def locate(rows: DataFrame, offsets: DataFrame, keys: Sequence[str], spacing: int | str) -> DataFrame:
+    """Keep and locate the rows of the spans in ``offsets``. The join key has the span, so it is never hot."""
+    return rows.withColumns(exprs(_span=span_of(spacing))).join(broadcast_if_small(offsets), [*keys, "_span"])
+
+
 def ordinal(keys: Sequence[str]) -> str:
     """The place of a located row in its series, from 1."""
     return f"(_rows_before + row_number() OVER ({window_spec([*keys, '_span'], ['ts'])}))"
@@ -66,7 +73,7 @@ def on_grid(
     """
     place = slot("ts", spacing)
     home, *readers = (f"({place} + {distance}) div {chunk_rows}" for distance in (0, -reach, reach))
-    phased = rows.withColumns(exprs(_phase=f"pmod(unix_micros(ts), {spacing})"))
+    phased = rows.withColumns(exprs(_phase=phase_of(spacing)))
     return _overlapping(phased, [*keys, "_phase"], home, readers, step).drop("_phase")
 
 

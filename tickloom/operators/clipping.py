@@ -21,9 +21,9 @@ NO_BANDS = "CAST(array() AS ARRAY<STRUCT<mean: DOUBLE, reach: DOUBLE>>)"
 class ClipRule:
     """Remove values further than ``deviations * sigma + slack`` from the mean, ``passes`` times."""
 
-    deviations: float = 4.0
-    slack: float = 0.01
-    passes: int = 10
+    deviations: float
+    slack: float
+    passes: int
 
     def band(self, mean: str, deviation: str) -> str:
         """The band for a mean and a standard deviation."""

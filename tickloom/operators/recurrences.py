@@ -2,13 +2,11 @@
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tickloom.functions.sql import BEFORE_THIS_ROW, THROUGH_THIS_ROW, exprs, literal, named, window_spec
 
-STRIDE = 7
 BLOCK_ROWS = 64
 
 # Natural logarithms: the largest weight used inside a block, and where a double becomes zero.
@@ -16,34 +14,6 @@ LARGEST_EXPONENT = 200
 UNDERFLOW_EXPONENT = 746
 
 
-class Decay(NamedTuple):
-    """The sum of ``value * factor ** age`` over the newest ``rows`` rows, this one having age 0."""
-
-    value: str
-    factor: float
-    rows: int
-
-
-def trailing_decayed_sums(rows: DataFrame, series: str, **sums: Decay) -> DataFrame:
-    """Add decayed sums over trailing windows of the window specification ``series``.
-
-    Each sum is built from sums over strides of seven rows, which takes 12 look-backs instead of
-    48 for a window of 49. Nothing is subtracted, so rows outside a window cannot affect it.
-    """
-
-    def weighted(value: str, factor: float, ages: range) -> list[str]:
-        return [f"{literal(factor**age)} * lag({value}, {age}, 0D) OVER ({series})" if age else value for age in ages]
-
-    strides, totals = {}, {}
-    for name, (value, factor, length) in sums.items():
-        whole = length - length % STRIDE
-        strides[f"{name}_stride"] = " + ".join(weighted(value, factor, range(STRIDE)))
-        totals[name] = " + ".join(
-            weighted(f"{name}_stride", factor, range(0, whole, STRIDE)) + weighted(value, factor, range(whole, length))
-        )
-    return rows.withColumns(exprs(**strides)).withColumns(exprs(**totals)).drop(*strides)
-
-
 def decayed_sums(rows: DataFrame, keys: Sequence[str], place: str, value: str, **factors: float) -> DataFrame:
     """Add, per factor, the sum of ``value * factor ** age`` over the key's entire history.
 

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.candles.reads import newest_trusted, of_intervals
 from tickloom.jobs.analytics import record_quality_trend
 from tickloom.plans.snapshot import NOW
 from tickloom.quality import audits, health, report
@@ -14,7 +15,8 @@ from tickloom.sources.tables import configured_symbols, read_table
 def quality_report(spark: SparkSession, data_dir: str, *, interval: str = "1m", now: datetime = NOW) -> DataFrame:
     """Whether each watched symbol's newest candles are present, unique, fresh and sound."""
     symbols = configured_symbols(read_table(spark, data_dir, "watchlists"))
-    return report.check_symbols(_candles(spark, data_dir), symbols, interval, now)
+    newest = newest_trusted(of_intervals(_candles(spark, data_dir), [interval]), report.CHECKED_CANDLES)
+    return report.check_symbols(newest, symbols, now)
 
 
 def health_gate(spark: SparkSession, data_dir: str, *, now: datetime = NOW, market_closed: bool = False) -> DataFrame:

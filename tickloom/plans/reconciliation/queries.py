@@ -10,6 +10,7 @@ from tickloom.candles.reads import IS_RECONCILED, of_intervals
 from tickloom.jobs import chains, reconciling
 from tickloom.market import BAR_KEY, LIVE_INTERVALS, OHLCV
 from tickloom.plans.snapshot import NOW
+from tickloom.sources.datasets import within
 from tickloom.sources.store import Store
 from tickloom.sources.tables import read_table
 
@@ -40,6 +41,18 @@ def reconcile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.daily_outcomes(reconciliation.reconcile(pairs, NOW))
 
 
+def reconcile_run_summary(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """A dry run of the scheduled job: its status counts and coverage per interval, with nothing written."""
+    recent = within(of_intervals(_candles(spark, data_dir), LIVE_INTERVALS), now - reconciling.DEFAULT_LOOKBACK, now)
+    results = reconciliation.reconcile(reconciliation.pair_sources(recent), now)
+    return reconciliation.outcome_counts(results, ["bar_interval"])
+
+
+def reconciliation_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the scheduled job's short lookback has missed: per series and day, the range to reconcile again."""
+    return reconciliation.backlog(of_intervals(_candles(spark, data_dir), LIVE_INTERVALS))
+
+
 def reconcile_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why candles were corrected: each field whose two readings lie too far apart."""
     return reconciliation.discrepancies(reconciliation.pair_sources(_candles(spark, data_dir)))

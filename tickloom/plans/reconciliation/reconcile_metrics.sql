@@ -1,11 +1,2 @@
-SELECT symbol, bar_interval, ts::DATE AS bar_date,
-       count(*) FILTER (valid AND reconciliation_status = 'matched') AS matched,
-       count(*) FILTER (valid AND reconciliation_status = 'corrected') AS corrected,
-       count(*) FILTER (valid AND reconciliation_status = 'raw_only') AS raw_only,
-       count(*) FILTER (valid AND reconciliation_status = 'calculated_only') AS calculated_only,
-       count(*) FILTER (NOT valid) AS missing,
-       count(*) FILTER (reconciliation_status <> 'calculated_only') AS raw_total,
-       (raw_total - raw_only) / nullif(raw_total, 0) AS coverage,
-       coalesce(coverage >= 0.99, false) AS passed
-FROM {{reconciled_store}}
-GROUP BY 1, 2, 3
+WITH results AS (SELECT *, ts::DATE AS bar_date FROM {{reconciled_store}})
+SELECT * FROM {{outcome_counts symbol, bar_interval, bar_date}}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom import schemas
 from tickloom.jobs.maintenance import archived_candles
 from tickloom.market import CALCULATED_TOPIC, CANDLE_COLUMNS, TICK_IDENTITY, TICK_TOPIC
-from tickloom.messages.decoding import decode
+from tickloom.messages.decoding import decode_own
 from tickloom.messages.formats import CANDLE, TICK
 from tickloom.plans.snapshot import NOW, RESTART_AT
 from tickloom.sources.store import Store
@@ -22,7 +22,7 @@ def tick_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks that ingestion publishes from the quote feed, decoded from the tick topic."""
     store = Store.scratch(spark)
     tick_ingestor(store, stream_table(spark, data_dir, "feed_messages")).drain()
-    return decode(store.topics.read(TICK_TOPIC), TICK).select(*schemas.TICKS)
+    return decode_own(store.topics.read(TICK_TOPIC), TICK).select(*schemas.TICKS)
 
 
 def tick_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def live_candle_builder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles that the live builder publishes; windows that are still open are not among them."""
     store = Store.scratch(spark)
     candle_builder(store, _messages(spark, data_dir)).drain()
-    return decode(store.topics.read(CALCULATED_TOPIC), CANDLE).select(*CANDLE_COLUMNS)
+    return decode_own(store.topics.read(CALCULATED_TOPIC), CANDLE).select(*CANDLE_COLUMNS)
 
 
 def candle_builder_restart(spark: SparkSession, data_dir: str, *, restart_at: datetime = RESTART_AT) -> DataFrame:

@@ -11,22 +11,22 @@ from tickloom.operators.reuse import materialize
 from tickloom.plans.snapshot import PREDICTED_FROM, VALIDATED_FROM
 from tickloom.sources.store import Store
 from tickloom.sources.tables import read_table
-from tickloom.trading import audits, ledger, model, portfolio, records, risk, scoring, strategies
+from tickloom.trading import audits, ledger, model, portfolio, records, risk, scoring
 
 
 def ema_crossover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and list the signals where the 9-bar average crosses the 21-bar one."""
-    return _published(spark, data_dir, strategies.ema_crossover)
+    return _published(spark, data_dir, "ema_crossover")
 
 
 def momentum_breakout_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and list the signals where a close leaves the range of the twenty bars before it."""
-    return _published(spark, data_dir, strategies.momentum_breakout)
+    return _published(spark, data_dir, "momentum_breakout")
 
 
 def vwap_reversion_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and list the signals where a close moves half a percent away from the day's VWAP."""
-    return _published(spark, data_dir, strategies.vwap_reversion)
+    return _published(spark, data_dir, "vwap_reversion")
 
 
 def next_bar_direction_model(
@@ -127,6 +127,6 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.forward_returns(read_table(spark, data_dir, "market_signals"), _minutes(spark, data_dir))
 
 
-def _published(spark: SparkSession, data_dir: str, strategy: strategies.Strategy) -> DataFrame:
+def _published(spark: SparkSession, data_dir: str, strategy: str) -> DataFrame:
     signals = signalling.publish_signals(Store.scratch(spark), read_table(spark, data_dir, "market_candles"), strategy)
     return signals.drop("event_id")

@@ -4,21 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.candles.building import bar_summary
-from tickloom.candles.reads import IS_OFFICIAL, IS_RECONCILED, SOURCE_SERIES, current_candles, of_intervals
+from tickloom.candles.reads import IS_OFFICIAL, IS_RECONCILED, current_candles, of_intervals
 from tickloom.functions.ohlc import IS_UNSOUND, VIOLATIONS, candles_agree
 from tickloom.functions.sql import exprs, literal, named, struct_of, window_spec
 from tickloom.functions.times import DAY, MINUTE, floor_time, interval_length, micros_between, shifted, slot
-from tickloom.market import BAR_KEY, CANDLE_KEY, OFFICIAL, OHLCV, RECONCILED, SERIES
+from tickloom.market import CANDLE_KEY, OFFICIAL, OHLCV, RECONCILED, SERIES, SOURCE_SERIES
+from tickloom.operators.reuse import broadcast_if_small
+from tickloom.operators.spans import SLOTS_PER_SPAN, filled_slots, slot_time
 
 INTRADAY_INTERVALS = ("1m", "5m", "15m", "30m", "1h")
 
 
 def bound_violations(candles: DataFrame) -> DataFrame:
-    """The current candles that contradict themselves, with the rules they break."""
+    """The current candles that contradict themselves, with the rules they break.
+
+    Versions are resolved only for the few keys that have an unsound one.
+    """
+    suspects = broadcast_if_small(candles.where(IS_UNSOUND).select(*CANDLE_KEY).distinct())
     broken = ", ".join(f"if({test}, '{name}', NULL)" for name, test in VIOLATIONS.items())
     count = " + ".join(f"int({test})" for test in VIOLATIONS.values())
     return (
-        current_candles(candles)
+        current_candles(candles.join(suspects, list(CANDLE_KEY), "left_semi"))
         .where(IS_UNSOUND)
         .select(*CANDLE_KEY, "event_id", *named(violations=f"concat_ws(',', {broken})", violation_count=count))
     )
@@ -51,43 +57,47 @@ def key_duplicates(candles: DataFrame) -> DataFrame:
 def gaps(candles: DataFrame) -> DataFrame:
     """Runs of empty slots between two filled ones of the same UTC day, as ranges to fetch again."""
     length = interval_length()
-    filled = (
-        of_intervals(candles, INTRADAY_INTERVALS)
-        .select(*SOURCE_SERIES, *named(gap_end=floor_time("ts", length)))
-        .distinct()
+    slots = of_intervals(candles, INTRADAY_INTERVALS).withColumns(
+        exprs(ts=floor_time("ts", length), day=slot("ts", DAY))
     )
-    day = window_spec([*SOURCE_SERIES, slot("gap_end", DAY)], ["gap_end"])
+    series_day = [*SOURCE_SERIES, "day"]
+    previous = f"lag(gap_end) OVER ({window_spec(series_day, ['gap_end'])})"
     return (
-        filled.withColumns(exprs(gap_start=shifted(f"lag(gap_end) OVER ({day})", length)))
+        filled_slots(slots, series_day, length)
+        .repartition(*series_day)
+        .withColumns(exprs(position=f"explode(sequence(0, {SLOTS_PER_SPAN - 1}))"))
+        .where("getbit(_filled, position) = 1")
+        .withColumns(exprs(gap_end=slot_time("position", length)))
+        .select(*SOURCE_SERIES, *named(gap_start=shifted(previous, length)), "gap_end")
         .where("gap_start < gap_end")
-        .select(
-            *SOURCE_SERIES,
-            "gap_start",
-            "gap_end",
-            *named(missing_count=f"{micros_between('gap_start', 'gap_end')} div {length}"),
-        )
+        .withColumns(exprs(missing_count=f"{micros_between('gap_start', 'gap_end')} div {length}"))
     )
 
 
 def source_choices(candles: DataFrame) -> DataFrame:
     """Per series, which source analytics reads, and how many newer official candles that hides."""
+    length = interval_length()
+    filled = filled_slots(candles, SOURCE_SERIES, length)
     last_reconciled = candles.where(IS_RECONCILED).groupBy(*SERIES).agg(*named(last_reconciled="max(ts)"))
-    bars = candles.groupBy(*BAR_KEY).agg(
-        *named(reconciled=f"bool_or({IS_RECONCILED})", official=f"bool_or({IS_OFFICIAL})")
-    )
-    chosen = f"""CASE WHEN bool_or(reconciled) THEN {literal(RECONCILED)}
-                      WHEN bool_or(official) THEN {literal(OFFICIAL)} END"""
+    lead = micros_between(slot_time("0", length), "last_reconciled")
+    newer = f"shiftright(_filled, if({lead} < 0, 0, int(least({lead} div {length} + 1, {SLOTS_PER_SPAN}))))"
+
+    def count(bits: str, of_source: str) -> str:
+        return f"coalesce(sum(bit_count({bits})) FILTER (WHERE {of_source}), 0)"
+
+    chosen = f"""CASE WHEN bool_or({IS_RECONCILED}) THEN {literal(RECONCILED)}
+                      WHEN bool_or({IS_OFFICIAL}) THEN {literal(OFFICIAL)} END"""
     return (
-        bars.join(last_reconciled, list(SERIES), "left")
+        filled.join(last_reconciled, list(SERIES), "left")
         .groupBy(*SERIES)
         .agg(
             *named(
-                reconciled_candles="count_if(reconciled)",
-                raw_candles="count_if(official)",
+                reconciled_candles=count("_filled", IS_RECONCILED),
+                raw_candles=count("_filled", IS_OFFICIAL),
                 chosen_source=chosen,
-                fallback="bool_or(official) AND NOT bool_or(reconciled)",
-                latest_ts="coalesce(max(last_reconciled), max(ts) FILTER (WHERE official))",
-                hidden_newer="count_if(official AND ts > last_reconciled)",
+                fallback=f"{chosen} <=> {literal(OFFICIAL)}",
+                latest_ts=f"coalesce(max(last_reconciled), max(_newest) FILTER (WHERE {IS_OFFICIAL}))",
+                hidden_newer=count(newer, f"{IS_OFFICIAL} AND _newest > last_reconciled"),
             )
         )
     )

@@ -5,12 +5,20 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from tickloom.candles.reads import of_intervals
+from tickloom.candles.reads import IS_RECONCILED, current_candles, of_intervals
 from tickloom.functions.sql import exprs, literal, named, one_of
 from tickloom.functions.times import SECOND, minutes_between
-from tickloom.market import COVERAGE_TARGET, LATENCY_TARGET_SECONDS, LIVE_INTERVALS, SERIES, TICK_FRESHNESS_SECONDS
+from tickloom.market import (
+    CANDLE_KEY,
+    COVERAGE_TARGET,
+    LATENCY_TARGET_SECONDS,
+    LIVE_INTERVALS,
+    SERIES,
+    TICK_FRESHNESS_SECONDS,
+)
 from tickloom.operators.percentiles import exact_percentiles
-from tickloom.quality.trend import COUNTED_SOURCES, COUNTERS, bar_counters
+from tickloom.quality.audits import bound_violations
+from tickloom.quality.trend import COUNTED_SOURCES, source_counts
 from tickloom.ticks.latency import LATENCY_MICROS
 
 # The condition that each figure must meet.
@@ -37,7 +45,7 @@ def health_checks(
 
     While the market is closed, ages and latency are still measured but cannot fail.
     """
-    parts = [*_tick_figures(ticks, now), _candle_figures(candles), _feature_figures(features, now)]
+    parts = [*_tick_figures(ticks, now), *_candle_figures(candles), _feature_figures(features, now)]
     side_by_side = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     figures = side_by_side.agg(*named(**{name: f"double(max({name}))" for name in THRESHOLDS}))
 
@@ -58,28 +66,22 @@ def _tick_figures(ticks: DataFrame, now: datetime) -> list[DataFrame]:
     ]
 
 
-def _candle_figures(candles: DataFrame) -> DataFrame:
+def _candle_figures(candles: DataFrame) -> list[DataFrame]:
     is_live = one_of("bar_interval", LIVE_INTERVALS)
-    series = (
-        bar_counters(candles)
-        .groupBy(*SERIES)
-        .agg(
-            *named(
-                covered="count_if(raw_candles > 0 AND reconciled_candles > 0)",
-                repeats="sum(greatest(reconciled_candles - 1, 0))",
-                **{name: f"sum({name})" for name in COUNTERS},
-            )
-        )
-    )
-    return series.agg(
+    live = f"FILTER (WHERE {is_live})"
+    counts = source_counts(candles, SERIES).agg(
         *named(
-            coverage=f"try_divide(sum(covered) FILTER (WHERE {is_live}), sum(raw_candles) FILTER (WHERE {is_live}))",
-            ohlc_violations="coalesce(sum(violations), 0)",
-            duplicate_keys="coalesce(sum(repeats), 0)",
+            coverage=f"try_divide(sum(with_reconciled) {live}, sum(raw_candles) {live})",
             fallback_series=f"count_if({is_live} AND raw_candles > 0 AND reconciled_candles = 0)",
             **{name: f"coalesce(sum({name}), 0)" for name in COUNTED_SOURCES},
         )
     )
+    reconciled_keys = current_candles(candles.where(IS_RECONCILED)).groupBy(*CANDLE_KEY).count()
+    return [
+        counts,
+        bound_violations(candles).agg(*named(ohlc_violations="count(*)")),
+        reconciled_keys.agg(*named(duplicate_keys="coalesce(sum(count - 1), 0)")),
+    ]
 
 
 def _feature_figures(features: DataFrame, now: datetime) -> DataFrame:

@@ -5,31 +5,34 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tickloom.candles.reads import newest_trusted, of_intervals
 from tickloom.functions.ohlc import IS_UNSOUND
 from tickloom.functions.sql import exprs, literal, named
 from tickloom.functions.times import minutes_between
+from tickloom.market import SOURCE_SERIES
+
+CHECKED_CANDLES = 100
 
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """How many candles are checked, and what is expected of them."""
+    """What is expected of a symbol's candles, and how many unsound ones the report names."""
 
-    checked_candles: int = 100
     expected_candles: int = 1
     max_age_minutes: int = 10
     listed_ids: int = 10
 
 
+DEFAULT_LIMITS = QualityLimits()
+
+
 def check_symbols(
-    candles: DataFrame, symbols: DataFrame, interval: str, now: datetime, limits: QualityLimits = QualityLimits()
+    newest: DataFrame, symbols: DataFrame, now: datetime, limits: QualityLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Completeness, uniqueness, freshness and price bounds of each symbol's newest trusted candles.
+    """Completeness, uniqueness, freshness and price bounds of one interval's ``newest_trusted`` candles.
 
     Every symbol gets a row, also one without any candle.
     """
-    checked = newest_trusted(of_intervals(candles, [interval]), limits.checked_candles)
-    figures = checked.groupBy("symbol", "bar_interval").agg(
+    figures = newest.groupBy(*SOURCE_SERIES).agg(
         *named(
             candles="count(*)",
             times="size(collect_set(ts))",

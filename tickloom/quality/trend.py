@@ -1,30 +1,45 @@
-"""Quality counters over time."""
+"""Counting candles by source, and following those counts over time."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickloom.candles.reads import current_candles, of_intervals
-from tickloom.functions.ohlc import IS_UNSOUND
+from tickloom.candles.reads import of_intervals
 from tickloom.functions.sql import BEFORE_THIS_ROW, exprs, literal, named, window_spec
-from tickloom.functions.times import HOUR, floor_time
-from tickloom.market import BAR_KEY, CALCULATED, LIVE_INTERVALS, OFFICIAL, RECONCILED
+from tickloom.functions.times import HOUR, floor_time, interval_length
+from tickloom.market import CALCULATED, LIVE_INTERVALS, OFFICIAL, RECONCILED, SERIES
+from tickloom.operators.spans import filled_slots
+from tickloom.quality.audits import bound_violations
 
 COUNTED_SOURCES = {"raw_candles": OFFICIAL, "calculated_candles": CALCULATED, "reconciled_candles": RECONCILED}
-COUNTERS = (*COUNTED_SOURCES, "violations")
 
 
-def bar_counters(candles: DataFrame) -> DataFrame:
-    """Per bar, the number of current candles of each source and of unsound ones."""
-    counts = {name: f"count_if(source = {literal(source)})" for name, source in COUNTED_SOURCES.items()}
-    return current_candles(candles).groupBy(*BAR_KEY).agg(*named(**counts, violations=f"count_if({IS_UNSOUND})"))
+def source_counts(candles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The candles of each source, and the official ones ``with_calculated`` and ``with_reconciled`` partner."""
+    sources = {name: f"source = {literal(source)}" for name, source in COUNTED_SOURCES.items()}
+    slots = filled_slots(candles, list(dict.fromkeys([*SERIES, *keys])), interval_length(), **sources)
+    return slots.groupBy(*keys).agg(
+        *named(
+            with_calculated="sum(bit_count(raw_candles & calculated_candles))",
+            with_reconciled="sum(bit_count(raw_candles & reconciled_candles))",
+            **{name: f"sum(bit_count({name}))" for name in sources},
+        )
+    )
 
 
 def hourly_counters(candles: DataFrame) -> DataFrame:
     """Per live interval and hour: the counters, the coverage and its change since last measured."""
-    coverage = "try_divide(count_if(raw_candles > 0 AND calculated_candles > 0), sum(raw_candles))"
-    hours = (
-        bar_counters(of_intervals(candles, LIVE_INTERVALS))
-        .groupBy("bar_interval", *named(hour_start=floor_time("ts", HOUR)))
-        .agg(*named(**{name: f"sum({name})" for name in COUNTERS}, coverage=coverage))
-    )
+    keys, hour = ["bar_interval", "hour_start"], exprs(hour_start=floor_time("ts", HOUR))
+    live = of_intervals(candles, LIVE_INTERVALS)
+    violations = bound_violations(live).withColumns(hour).groupBy(*keys).agg(*named(unsound="count(*)"))
     earlier = f"{window_spec(['bar_interval'], ['hour_start'])} {BEFORE_THIS_ROW}"
-    return hours.withColumns(exprs(coverage_change=f"coverage - last(coverage, TRUE) OVER ({earlier})"))
+    return (
+        source_counts(live.withColumns(hour), keys)
+        .join(violations, keys, "left")
+        .select(
+            *keys,
+            *COUNTED_SOURCES,
+            *named(violations="coalesce(unsound, 0)", coverage="try_divide(with_calculated, raw_candles)"),
+        )
+        .withColumns(exprs(coverage_change=f"coverage - last(coverage, TRUE) OVER ({earlier})"))
+    )

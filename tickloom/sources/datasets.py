@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.sql import exprs, literal, one_of
+from tickloom.functions.sql import exprs, literal, one_of, struct_of
 from tickloom.functions.times import in_range, utc_month
 from tickloom.operators.ranking import latest_per_key
 from tickloom.schemas import Schema, ddl
@@ -18,13 +18,10 @@ from tickloom.sources import files
 
 MONTH_COLUMN = "store_month"
 
-# The cost of a write lies in the number of files as much as in their size, so small shuffle
-# partitions stay spread over all cores. Oversized ones are still split by the rebalance hint.
-WRITE_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
+# Adaptive execution splits the oversized partitions of a rebalance, and only this type of
+# timestamp gets Parquet statistics.
+WRITE_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
@@ -60,7 +57,8 @@ class Dataset:
     """An append-only Parquet folder with one writer at a time.
 
     ``folders`` maps partition columns to the expressions that fill them. Rows are sorted by
-    ``order`` inside each file, so that Parquet statistics can skip most of them.
+    ``order`` inside each file, so that Parquet statistics can skip most of them. A retry recognises
+    a row by its ``identity`` columns, or else by all of them.
     """
 
     spark: SparkSession
@@ -68,21 +66,22 @@ class Dataset:
     schema: Schema
     folders: Mapping[str, str] = field(default_factory=dict)
     order: Sequence[str] = ()
+    identity: Sequence[str] = ()
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def append(self, rows: DataFrame, retry_since: datetime | None = None) -> None:
         """Add rows. When repeating an attempt begun at ``retry_since``, add only what it didn't."""
         rows = conform(rows, self.schema)
         if retry_since and files.exists(self.spark, self.path):
-            written = self.read().where(f"_metadata.file_modification_time >= {literal(retry_since)}")
-            rows = rows.exceptAll(conform(written, self.schema))
+            rows = self._still_missing(rows, retry_since)
         placed = rows.withColumns(exprs(**self.folders))
         if self.order:
             placed = placed.hint("rebalance", *self.folders, self.order[0])
             placed = placed.sortWithinPartitions(*self.folders, *self.order)
         # Writes that share a staging folder would publish what a crashed one left behind in it.
-        staging = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31 - 1) + 1}
-        with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
-            placed.write.options(**staging).partitionBy(*self.folders).mode("append").parquet(self.path)
+        options = {**WRITE_OPTIONS, "mapreduce.job.application.attempt.id": secrets.randbelow(2**31 - 1) + 1}
+        with scoped_settings(rows.sparkSession, {**WRITE_SETTINGS, **self.settings}):
+            placed.write.options(**options).partitionBy(*self.folders).mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         """All rows with their partition columns; empty before the first write."""
@@ -93,7 +92,15 @@ class Dataset:
 
     def stream(self) -> DataFrame:
         """All rows, and those that are appended later."""
-        return self.spark.readStream.schema(ddl(self.schema)).option("recursiveFileLookup", True).parquet(f"{self.path}/*=*")
+        reader = self.spark.readStream.schema(ddl(self.schema))
+        return reader.parquet(f"{self.path}/*=*", recursiveFileLookup=True)
+
+    def _still_missing(self, rows: DataFrame, since: datetime) -> DataFrame:
+        written = conform(self.read().where(f"_metadata.file_modification_time >= {literal(since)}"), self.schema)
+        if not self.identity:
+            return rows.exceptAll(written)
+        identity = exprs(_identity=struct_of(*self.identity))
+        return rows.withColumns(identity).join(written.withColumns(identity), "_identity", "anti").drop("_identity")
 
 
 @dataclass(frozen=True)

@@ -30,6 +30,9 @@ DAY_FOLDERS = {
 }
 CANDLE_FOLDERS = {**DAY_FOLDERS, "interval": "bar_interval", "source": "source"}
 
+# A write's cost lies in its many folders, so even a few rows are spread over all cores.
+WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 @dataclass(frozen=True)
 class LakeArea:
@@ -48,7 +51,8 @@ class LakeArea:
 
     def append(self, rows: DataFrame, retry_since: datetime | None = None) -> None:
         """Add records: one file per folder, or several where a folder gets too much for one task."""
-        dataset = Dataset(self.spark, self.path, self._file_schema(), self.folders, ("exact_symbol", "ts"))
+        order = ("exact_symbol", "ts")
+        dataset = Dataset(self.spark, self.path, self._file_schema(), self.folders, order, settings=WRITE_SETTINGS)
         dataset.append(rows.withColumnRenamed("symbol", "exact_symbol"), retry_since)
 
     def read(self) -> DataFrame:

@@ -37,8 +37,9 @@ class FolderTopics:
 
     def publish(self, messages: DataFrame, producer: str, retry_since: datetime | None = None) -> None:
         """Append the messages to the producer's folder of each topic."""
-        outbox = Dataset(self.spark, f"{self.root}/producer={producer}", MESSAGES, {"topic": "topic"})
-        outbox.append(messages, retry_since)
+        envelope = [column for column in MESSAGES if column != "payload"]
+        path = f"{self.root}/producer={producer}"
+        Dataset(self.spark, path, MESSAGES, {"topic": "topic"}, identity=envelope).append(messages, retry_since)
 
     def read(self, *topics: str) -> DataFrame:
         """Everything that the topics hold now."""

@@ -49,4 +49,5 @@ def candle_builder(
         store.topics.publish(batch.rows, name, batch.retry_since)
 
     candles = closed_candles(messages, intervals, lateness_seconds)
-    return Service(name, candle_messages(candles), publish, store.checkpoints)
+    outgoing = candle_messages(candles, message_id="xxhash64(symbol, bar_interval, ts)")
+    return Service(name, outgoing, publish, store.checkpoints)

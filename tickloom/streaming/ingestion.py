@@ -24,7 +24,9 @@ def bar_ingestor(store: Store, fetched: DataFrame) -> Service:
     name = "bar_ingestor"
 
     def publish(batch: Batch) -> None:
-        messages = candle_messages(final_bars(batch.rows).where("valid"), message_id="bar_id", published_at="created_at")
+        messages = candle_messages(
+            final_bars(batch.rows).where("valid"), message_id="bar_id", published_at="created_at"
+        )
         store.topics.publish(messages, name, batch.retry_since)
 
     return Service(name, fetched, publish, store.checkpoints)

@@ -16,7 +16,9 @@ RANK_ACCURACY = 2000
 
 def latency_by_symbol(ticks: DataFrame) -> DataFrame:
     """Exact median, 95th percentile and maximum per symbol and overall, against the target."""
-    scoped = ticks.selectExpr(f"{LATENCY_MICROS} AS latency", "stack(2, 'symbol', symbol, 'all', '') AS (scope, symbol)")
+    scoped = ticks.selectExpr(
+        f"{LATENCY_MICROS} AS latency", "stack(2, 'symbol', symbol, 'all', '') AS (scope, symbol)"
+    )
     micros = exact_percentiles(scoped, ["scope", "symbol"], "latency", p50=0.5, p95=0.95)
     return micros.select(
         "scope",

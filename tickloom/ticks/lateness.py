@@ -20,16 +20,15 @@ def late_arrivals(ticks: DataFrame, lateness_seconds: int = ALLOWED_LATENESS_SEC
         return f"{micros_between(ts, 'newest_seen')} > {lateness_seconds * SECOND}"
 
     arrival = ["symbol", "ingestion_timestamp"]
-    arrivals = ticks.groupBy(*arrival).agg(*named(newest="max(ts)", oldest="min(ts)"))
     seen = running(
-        arrivals,
+        ticks.groupBy(*arrival).agg(*named(times="struct(max(ts) AS newest, min(ts) AS oldest)")),
         ["symbol"],
         time_span("ingestion_timestamp"),
         ["ingestion_timestamp"],
         frame=BEFORE_THIS_ROW,
-        newest_seen=Fold("max", "greatest(newest, oldest)"),
-    )
-    tardy = broadcast_if_small(seen.where(is_late("oldest")).select(*arrival, "newest_seen"))
+        earlier=Fold("max", "times"),
+    ).withColumns(exprs(newest_seen="earlier.newest"))
+    tardy = broadcast_if_small(seen.where(is_late("times.oldest")).select(*arrival, "newest_seen"))
     return (
         ticks.join(tardy, arrival)
         .where(is_late("ts"))

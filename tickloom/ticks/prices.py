@@ -11,6 +11,8 @@ from tickloom.operators.clipping import ClipRule, clipped_rows
 # A tick as a struct that sorts in market order.
 ORDERED_TICK = struct_of(*TICK_ORDER)
 
+DEFAULT_CLIPPING = ClipRule(deviations=4.0, slack=0.01, passes=10)
+
 
 def snapshot(ticks: DataFrame) -> DataFrame:
     """Each symbol's last price and full quote, with the range, volume and change of its last day."""
@@ -49,7 +51,7 @@ def snapshot(ticks: DataFrame) -> DataFrame:
     )
 
 
-def wild_prices(ticks: DataFrame, rule: ClipRule = ClipRule()) -> DataFrame:
+def wild_prices(ticks: DataFrame, rule: ClipRule = DEFAULT_CLIPPING) -> DataFrame:
     """Rows whose price is an outlier within its symbol and hour, and the pass that found each."""
     hourly = ticks.select("symbol", *TICK_ORDER, *named(hour=slot("ts", HOUR)))
     return clipped_rows(hourly, ["symbol", "hour"], "price", rule).select("symbol", *TICK_ORDER, "clip_round")

@@ -171,10 +171,11 @@ def compare_with_rules(minutes: DataFrame, period: int = DAY, edge: float = SIGN
     minutes = materialize(minutes)
     predicted = walk_forward(materialize(labelled_examples(minutes)), period)
     rule_signals = reduce(DataFrame.unionByName, (strategy(minutes) for strategy in STRATEGIES.values()))
+    direction = signed("1", "signal")
     rule_calls = (
         rule_signals.withColumns(exprs(ts=shifted("ts", -MINUTE)))
         .groupBy("symbol", "ts")
-        .agg(*named(**{name: f"max({signed('1', 'signal')}) FILTER (WHERE strategy = '{name}')" for name in STRATEGIES}))
+        .agg(*named(**{name: f"max({direction}) FILTER (WHERE strategy = '{name}')" for name in STRATEGIES}))
     )
     calls = {
         "baseline_model": f"if(abs(p_up - p_down) >= {literal(edge)}, int(sign(p_up - p_down)), NULL)",

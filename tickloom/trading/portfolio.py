@@ -94,7 +94,9 @@ def daily_profit(trades: DataFrame, orders: DataFrame, ticks: DataFrame) -> Data
     )
     holding = ["strategy", "symbol"]
     so_far = f"{window_spec(holding, ['day'])} {THROUGH_THIS_ROW}"
-    holdings = activity.withColumns(exprs(**{name: f"sum({name}) OVER ({so_far})" for name in ("held", "cost", "fees")}))
+    holdings = activity.withColumns(
+        exprs(**{name: f"sum({name}) OVER ({so_far})" for name in ("held", "cost", "fees")})
+    )
     marks = (
         ticks.where("price > 0")
         .groupBy("symbol", *named(day=slot("ts", DAY)))

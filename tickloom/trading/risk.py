@@ -157,8 +157,9 @@ def _decide(days: DataFrame, limits: RiskLimits) -> DataFrame:
     size = f"""CASE WHEN {held} * next.wanted < 0 THEN abs({held})
                     WHEN {is_halted("next.")} THEN 0D
                     ELSE {room} END"""
+    bought = f"sign(next.wanted) * least(abs(next.wanted), {size})"
     steps = f"""aggregate(candidates, CAST(array() AS ARRAY<STRUCT<held: DOUBLE, bought: DOUBLE>>), (done, next) ->
-        array_append(done, named_struct('held', {held}, 'bought', sign(next.wanted) * least(abs(next.wanted), {size}))))"""
+        array_append(done, named_struct('held', {held}, 'bought', {bought})))"""
     refusal = f"CASE WHEN bought <> 0 THEN NULL WHEN {is_halted('')} THEN halt.reason ELSE 'position_size' END"
     return (
         days.withColumns(exprs(steps=steps))

@@ -28,7 +28,7 @@ def forward_returns(signals: DataFrame, minutes: DataFrame, holding_bars: int =
         span_width=HOUR,
         entry="struct(ts AS entry_ts, open AS entry_price, exit_price)",
     )
-    gain = signed("(exit_price - entry_price) / entry_price", "signal")
+    gain = signed("exit_price / entry_price - 1", "signal")
     return entered.select(*directed.columns, "entry.*").withColumns(
         exprs(forward_return=f"if(entry_price > 0, {gain}, NULL)")
     )

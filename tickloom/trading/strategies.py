@@ -7,13 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tickloom.features.indicators import HISTORY_BARS, moving_averages, volume_weighted_price
-from tickloom.functions.ohlc import EPSILON
-from tickloom.functions.sql import THROUGH_THIS_ROW, exprs, literal, named, window_spec
+from tickloom.features.indicators import HISTORY_BARS, moving_averages
+from tickloom.functions.ohlc import EPSILON, TYPICAL_PRICE
+from tickloom.functions.sql import BEFORE_THIS_ROW, exprs, literal, named, per_positive
 from tickloom.functions.symbols import event_id
-from tickloom.functions.times import DAY, MINUTE, SECOND, shifted, slot
+from tickloom.functions.times import DAY, HOUR, MINUTE, SECOND, shifted, slot
 from tickloom.market import SERIES
 from tickloom.operators.chunks import in_chunks
+from tickloom.operators.running import Fold, running
 
 Strategy = Callable[[DataFrame], DataFrame]
 
@@ -61,15 +62,30 @@ def momentum_breakout(minutes: DataFrame, lookback: int = BREAKOUT_BARS) -> Data
 
 def vwap_reversion(minutes: DataFrame, band: float = REVERSION_BAND) -> DataFrame:
     """Bet on a return to the day's running VWAP when the close first leaves a band around it."""
-    day = window_spec(["symbol", "day"], ["ts"])
-    state = f"""CASE WHEN close < {literal(1 - band)} * vwap - {literal(EPSILON)} THEN 'BUY'
-                     WHEN close > {literal(1 + band)} * vwap + {literal(EPSILON)} THEN 'SELL' END"""
-    states = (
-        minutes.withColumns(exprs(day=slot("ts", DAY)))
-        .withColumns(exprs(vwap=volume_weighted_price(f"{day} {THROUGH_THIS_ROW}")))
-        .withColumns(exprs(state=state))
+    turnover = f"{TYPICAL_PRICE} * volume"
+    earlier = running(
+        minutes.withColumns(exprs(day=slot("ts", DAY))),
+        ["symbol", "day"],
+        slot("ts", HOUR),
+        ["ts"],
+        frame=BEFORE_THIS_ROW,
+        earlier_turnover=Fold("sum", turnover),
+        earlier_volume=Fold("sum", "volume"),
+        previous=Fold("max", "struct(ts, close)"),
     )
-    return _signals(states, "vwap_reversion", f"if(state = lag(state) OVER ({day}), NULL, state)", "close - vwap")
+
+    def state(close: str, vwap: str) -> str:
+        return f"""CASE WHEN {close} < {literal(1 - band)} * {vwap} - {literal(EPSILON)} THEN 'BUY'
+                        WHEN {close} > {literal(1 + band)} * {vwap} + {literal(EPSILON)} THEN 'SELL' END"""
+
+    averaged = earlier.withColumns(
+        exprs(
+            vwap=per_positive(f"coalesce(earlier_turnover, 0D) + {turnover}", "coalesce(earlier_volume, 0D) + volume"),
+            previous_vwap=per_positive("earlier_turnover", "earlier_volume"),
+        )
+    )
+    decision = f"nullif({state('close', 'vwap')}, {state('previous.close', 'previous_vwap')})"
+    return _signals(averaged, "vwap_reversion", decision, "close - vwap")
 
 
 STRATEGIES: dict[str, Strategy] = {
