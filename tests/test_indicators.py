@@ -57,8 +57,8 @@ def features(session):
         *series("QQQ", [0, 5]),
     ]
     found = {}
-    newest = newest_trusted(frame(session, "market_candles", candles), indicators.HISTORY_BARS)
-    for row in rows_of(feature_rows(newest_indicators(newest), START)):
+    newest = newest_indicators(newest_trusted(frame(session, "market_candles", candles), indicators.HISTORY_BARS))
+    for row in rows_of(feature_rows(newest, newest, START)):
         found.setdefault(row["symbol"], {})[row["feature_name"]] = row["feature_value"]
     return found
 

@@ -121,6 +121,16 @@ def test_the_freshness_board_survives_restarts(spark, store, awkward_dir, tmp_pa
     assert_as_defined(monitors.freshness_board(store, symbols, NOW), "stream_tick_freshness", awkward_dir)
 
 
+def test_cluster_state_store_and_compaction_of_a_board(spark, store, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickloom.streaming.service.is_local", lambda spark: False)
+    monkeypatch.setattr("tickloom.streaming.service.COMPACT_EVERY_BATCHES", 2)
+    run_in_two_parts(store, awkward_dir, tmp_path, "market_trades", deduplication.portfolio_keeper)
+    holdings = deduplication.holdings(store)
+    assert_as_defined(holdings.read(), "stream_portfolio_state", awkward_dir)
+    assert holdings.versions().count() == holdings.read().count()
+    assert "RocksDB" in Path(store.checkpoints, "portfolio_keeper", "offsets", "0").read_text()
+
+
 def deliver_ticks(inbox, *ticks, published=0):
     rows = [
         {

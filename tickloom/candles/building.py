@@ -54,18 +54,16 @@ def build_candles(ticks: DataFrame, intervals: Sequence[str], order: Sequence[st
     return as_calculated(roll_up(minutes.withColumnRenamed("minute", "ts"), intervals, tick_count="sum(tick_count)"))
 
 
-def bar_summary(ts: str = "ts") -> dict[str, str]:
-    """Aggregates that make one candle of several with distinct times."""
-    return {
-        "open": f"min_by(open, {ts})",
-        "high": "max(high)",
-        "low": "min(low)",
-        "close": f"max_by(close, {ts})",
-        "volume": "sum(volume)",
-    }
-
-
 def roll_up(minutes: DataFrame, intervals: Sequence[str], **counts: str) -> DataFrame:
     """Epoch-aligned candles of the intervals from 1-minute bars, with further aggregates."""
     copies = per_interval(minutes, intervals).withColumns(exprs(minute="ts", ts=floor_time("ts", "bar_micros")))
-    return copies.groupBy(*BAR_KEY).agg(*named(**bar_summary("minute"), **counts))
+    return copies.groupBy(*BAR_KEY).agg(
+        *named(
+            open="min_by(open, minute)",
+            high="max(high)",
+            low="min(low)",
+            close="max_by(close, minute)",
+            volume="sum(volume)",
+            **counts,
+        )
+    )

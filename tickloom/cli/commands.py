@@ -47,7 +47,7 @@ def serve(run: Context) -> None:
     stop = Event()
     for number in (signal.SIGINT, signal.SIGTERM):
         signal.signal(number, lambda *_: stop.set())
-    service.serve(stop)
+    service.serve(stop, run.options.flush)
 
 
 def query(run: Context) -> None:

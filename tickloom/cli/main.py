@@ -14,6 +14,7 @@ from tickloom.jobs.reconciling import DEFAULT_LOOKBACK
 from tickloom.market import ALLOWED_LATENESS_SECONDS, INTERVAL_MINUTES, LIVE_INTERVALS
 from tickloom.plans.catalog import ready_made_queries
 from tickloom.session import build_session
+from tickloom.streaming.service import FLUSH_SECONDS
 from tickloom.trading.risk import RiskLimits
 from tickloom.trading.strategies import STRATEGIES
 
@@ -54,6 +55,7 @@ OPTIONS = {
     "--lookback": {"type": minutes, "default": DEFAULT_LOOKBACK, "help": "minutes to reconcile"},
     "--lateness": {"type": int, "default": ALLOWED_LATENESS_SECONDS, "help": "seconds that a candle waits for ticks"},
     "--files-per-batch": {"type": int, "help": "most input files in one micro-batch"},
+    "--flush": {"type": int, "default": FLUSH_SECONDS, "help": "seconds between micro-batches"},
     "--once": {"action": "store_true", "help": "process what is waiting and exit"},
     "--market-closed": {"action": "store_true", "help": "waive the age and latency checks"},
     "--limit": {"type": risk_limit, "action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a risk limit"},
@@ -66,7 +68,7 @@ COMMON_OPTIONS = ("--data", "--store", "--kafka", "--starting-offsets", "--now",
 
 COMMANDS = {
     commands.query: ("query", "--start", "--end"),
-    commands.serve: ("service", "--once", "--intervals", "--lateness", "--files-per-batch"),
+    commands.serve: ("service", "--once", "--flush", "--intervals", "--lateness", "--files-per-batch"),
     commands.load: (),
     commands.catch_up: ("--symbols", "--files-per-batch"),
     commands.fetch: ("--symbols", "--intervals", "--overlap"),

@@ -26,10 +26,10 @@ def newest_indicators(newest: DataFrame) -> DataFrame:
     )
 
 
-def feature_rows(indicators: DataFrame, now: datetime) -> DataFrame:
-    """The newest indicators of one interval, and its market context, as one row per defined value."""
+def feature_rows(indicators: DataFrame, market: DataFrame, now: datetime) -> DataFrame:
+    """One interval's newest indicators as one row per defined value, with the context found in ``market``."""
     context = {
-        name: indicators.where(f"symbol = {literal(symbol)}").select("context_return").scalar()
+        name: market.where(f"symbol = {literal(symbol)}").select("context_return").scalar()
         for name, symbol in CONTEXT_FEATURES.items()
     }
     return (

@@ -83,10 +83,11 @@ def _record_quality(store: Store, newest: DataFrame, symbols: DataFrame, now: da
 
 def _generate_features(store: Store, newest: DataFrame, symbols: DataFrame | None, now: datetime) -> FeatureRun:
     indicators = materialize(newest_indicators(newest))
-    features = materialize(only_symbols(feature_rows(indicators, now), symbols))
+    wanted = only_symbols(indicators, symbols)
+    features = feature_rows(wanted, indicators, now)
     store.features.append(features)
 
-    run = FeatureRun(features, features.count(), only_symbols(indicators.where("fallback"), symbols).select("symbol"))
+    run = FeatureRun(features, features.count(), wanted.where("fallback").select("symbol"))
     logger.info("wrote %d features", run.written)
     if examples := [row.symbol for row in run.fallback_symbols.orderBy("symbol").take(SYMBOLS_IN_LOG)]:
         logger.warning("features came from unreconciled candles for symbols such as %s", ", ".join(examples))

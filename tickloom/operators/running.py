@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.sql import BEFORE_THIS_ROW, THROUGH_THIS_ROW, exprs, named, window_spec
 from tickloom.functions.times import MINUTE, slot
+from tickloom.operators.reuse import materialize
 
 SPAN_WIDTH = 15 * MINUTE
 
@@ -23,6 +24,14 @@ def time_span(ts: str) -> str:
     return slot(ts, SPAN_WIDTH)
 
 
+def with_even_spans(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_span``, which cuts the ordered rows into pieces of equal size however they crowd in time.
+
+    The cuts come from a sample and could differ between two evaluations, so they are materialized.
+    """
+    return materialize(rows.repartitionByRange(*keys, *order).withColumns(exprs(_span="spark_partition_id()")))
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,16 +1,15 @@
 """Checks over the whole history of the candle store."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickloom.candles.building import bar_summary
 from tickloom.candles.reads import IS_OFFICIAL, IS_RECONCILED, current_candles, of_intervals
 from tickloom.functions.ohlc import IS_UNSOUND, VIOLATIONS, candles_agree
-from tickloom.functions.sql import exprs, literal, named, struct_of, window_spec
+from tickloom.functions.sql import THROUGH_THIS_ROW, exprs, literal, named, struct_of, window_spec
 from tickloom.functions.times import DAY, MINUTE, floor_time, interval_length, micros_between, shifted, slot
-from tickloom.market import CANDLE_KEY, OFFICIAL, OHLCV, RECONCILED, SERIES, SOURCE_SERIES
+from tickloom.market import CANDLE_KEY, INTERVAL_MINUTES, OFFICIAL, OHLCV, RECONCILED, SERIES, SOURCE_SERIES
 from tickloom.operators.reuse import broadcast_if_small
-from tickloom.operators.spans import SLOTS_PER_SPAN, filled_slots, slot_time
+from tickloom.operators.running import Fold
+from tickloom.operators.spans import SLOTS_PER_SPAN, filled_slots, phase_of, slot_time
 
 INTRADAY_INTERVALS = ("1m", "5m", "15m", "30m", "1h")
 
@@ -103,29 +102,52 @@ def source_choices(candles: DataFrame) -> DataFrame:
     )
 
 
-def interval_consistency(candles: DataFrame) -> DataFrame:
-    """Whether each 5-minute candle equals the roll-up of its source's five 1-minute candles.
-
-    A candle that starts off the grid reaches into a second aligned slot and is looked up in both.
-    """
-    minutes_each, length = 5, 5 * MINUTE
-    slots = f"explode(sequence({slot('ts', length)}, {slot(shifted('ts', length - 1), length)}))"
-    long = current_candles(of_intervals(candles, ["5m"])).select(
-        "symbol", "source", "ts", *named(stored=struct_of(*OHLCV), slot=slots)
-    )
-    short = current_candles(of_intervals(candles, ["1m"])).select(
-        *OHLCV, *named(minute_symbol="symbol", minute_source="source", minute="ts", minute_slot=slot("ts", length))
-    )
-    belongs = f"""symbol = minute_symbol AND source = minute_source AND slot = minute_slot
-                  AND minute >= ts AND minute < {shifted("ts", length)}"""
-    rolled = struct_of(*(f"{sql} AS {field}" for field, sql in bar_summary("minute").items()))
-    stored = struct_of(*(f"first(stored.{field}) AS {field}" for field in OHLCV))
+def interval_consistency(candles: DataFrame, interval: str = "5m") -> DataFrame:
+    """Whether each candle of the interval equals the roll-up of its source's 1-minute candles."""
+    minutes_each = INTERVAL_MINUTES[interval]
+    long = current_candles(of_intervals(candles, [interval])).withColumns(exprs(stored=struct_of(*OHLCV)))
+    minutes = current_candles(of_intervals(candles, ["1m"]))
     verdict = f"""CASE WHEN minute_count < {minutes_each} THEN 'incomplete'
                        WHEN {candles_agree("stored", "rolled")} THEN 'consistent'
                        ELSE 'inconsistent' END"""
     return (
-        long.join(short, F.expr(belongs), "left")
-        .groupBy("symbol", "source", "ts")
-        .agg(*named(minute_count="count(minute)", stored=stored, rolled=rolled))
+        _with_minutes_rolled_up(long, minutes, minutes_each * MINUTE)
+        .withColumns(exprs(rolled="struct(earliest.open, high, low, latest.close, volume)"))
         .select("symbol", "source", "ts", "minute_count", *named(verdict=verdict))
     )
+
+
+def _with_minutes_rolled_up(long: DataFrame, minutes: DataFrame, length: int) -> DataFrame:
+    """Summarise the minutes inside each long candle, also one off the grid, without pairing them.
+
+    A candle covers the rest of the aligned slot in which it starts and, if it starts late, the
+    beginning of the next. Both parts are running aggregates within a slot.
+    """
+    parts = {
+        "minute_count": Fold("sum", "1L"),
+        "earliest": Fold("min", "struct(ts, open)"),
+        "high": Fold("max", "high"),
+        "low": Fold("min", "low"),
+        "latest": Fold("max", "struct(ts, close)"),
+        "volume": Fold("sum", "volume"),
+    }
+    edges = long.selectExpr(
+        "symbol", "source", "ts", "stored", f"stack(2, ts, TRUE, {shifted('ts', length)}, FALSE) AS (at, is_start)"
+    ).where(f"is_start OR {phase_of(length)} > 0")
+    values = minutes.select("symbol", "source", *named(at="ts", **{name: part.value for name, part in parts.items()}))
+    in_slot = ["symbol", "source", "slot"]
+    rest, beginning = (window_spec(in_slot, [f"at {way}", f"isnull(is_start) {way}"]) for way in ("DESC", "ASC"))
+
+    def covered(aggregate: str) -> str:
+        after, before = (f"{aggregate} OVER ({side} {THROUGH_THIS_ROW})" for side in (rest, beginning))
+        return f"if(is_start, {after}, {before})"
+
+    return (
+        edges.withColumns(exprs(minute_count="0L"))
+        .unionByName(values, allowMissingColumns=True)
+        .withColumns(exprs(slot=slot("at", length)))
+        .withColumns(exprs(**{name: covered(f"{part.function}({name})") for name, part in parts.items()}))
+        .where("is_start IS NOT NULL")
+        .groupBy("symbol", "source", "ts")
+        .agg(*named(stored="first(stored)", **{name: f"{part.function}({name})" for name, part in parts.items()}))
+    )

@@ -57,7 +57,8 @@ class Dataset:
     """An append-only Parquet folder with one writer at a time.
 
     ``folders`` maps partition columns to the expressions that fill them. Rows are sorted by
-    ``order`` inside each file, so that Parquet statistics can skip most of them. A retry recognises
+    ``order`` inside each file, so that Parquet statistics can skip most of them. A folder's rows
+    are dealt out to up to ``lanes`` tasks, and to more once these get too large. A retry recognises
     a row by its ``identity`` columns, or else by all of them.
     """
 
@@ -66,6 +67,7 @@ class Dataset:
     schema: Schema
     folders: Mapping[str, str] = field(default_factory=dict)
     order: Sequence[str] = ()
+    lanes: int = 64
     identity: Sequence[str] = ()
     settings: Mapping[str, str] = field(default_factory=dict)
 
@@ -74,14 +76,10 @@ class Dataset:
         rows = conform(rows, self.schema)
         if retry_since and files.exists(self.spark, self.path):
             rows = self._still_missing(rows, retry_since)
-        placed = rows.withColumns(exprs(**self.folders))
-        if self.order:
-            placed = placed.hint("rebalance", *self.folders, self.order[0])
-            placed = placed.sortWithinPartitions(*self.folders, *self.order)
         # Writes that share a staging folder would publish what a crashed one left behind in it.
         options = {**WRITE_OPTIONS, "mapreduce.job.application.attempt.id": secrets.randbelow(2**31 - 1) + 1}
         with scoped_settings(rows.sparkSession, {**WRITE_SETTINGS, **self.settings}):
-            placed.write.options(**options).partitionBy(*self.folders).mode("append").parquet(self.path)
+            self._arranged(rows).write.options(**options).partitionBy(*self.folders).mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         """All rows with their partition columns; empty before the first write."""
@@ -95,6 +93,17 @@ class Dataset:
         reader = self.spark.readStream.schema(ddl(self.schema))
         return reader.parquet(f"{self.path}/*=*", recursiveFileLookup=True)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        placed = rows.withColumns(exprs(**self.folders))
+        if not self.order:
+            return placed
+        return (
+            placed.withColumns(exprs(_lane=f"pmod(xxhash64(*), {self.lanes})"))
+            .hint("rebalance", *self.folders, "_lane")
+            .drop("_lane")
+            .sortWithinPartitions(*self.folders, *self.order)
+        )
+
     def _still_missing(self, rows: DataFrame, since: datetime) -> DataFrame:
         written = conform(self.read().where(f"_metadata.file_modification_time >= {literal(since)}"), self.schema)
         if not self.identity:

@@ -51,8 +51,8 @@ class LakeArea:
 
     def append(self, rows: DataFrame, retry_since: datetime | None = None) -> None:
         """Add records: one file per folder, or several where a folder gets too much for one task."""
-        order = ("exact_symbol", "ts")
-        dataset = Dataset(self.spark, self.path, self._file_schema(), self.folders, order, settings=WRITE_SETTINGS)
+        schema, order = self._file_schema(), ("exact_symbol", "ts")
+        dataset = Dataset(self.spark, self.path, schema, self.folders, order, lanes=1, settings=WRITE_SETTINGS)
         dataset.append(rows.withColumnRenamed("symbol", "exact_symbol"), retry_since)
 
     def read(self) -> DataFrame:

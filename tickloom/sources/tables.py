@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.sql import literal, named
 from tickloom.functions.symbols import symbol_list, tidy_symbol
+from tickloom.operators.reuse import broadcast_if_small
 from tickloom.schemas import TABLES, ddl
 
 
@@ -50,4 +51,4 @@ def listed_symbols(spark: SparkSession, symbols: Iterable[str]) -> DataFrame:
 
 def only_symbols(rows: DataFrame, symbols: DataFrame | None) -> DataFrame:
     """The rows of the given symbols; ``None`` stands for all of them."""
-    return rows if symbols is None else rows.join(symbols, "symbol", "left_semi")
+    return rows if symbols is None else rows.join(broadcast_if_small(symbols), "symbol", "left_semi")

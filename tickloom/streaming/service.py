@@ -1,6 +1,7 @@
 """Running a streaming query: live until told to stop, or once over whatever is waiting."""
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -19,6 +20,9 @@ logger = logging.getLogger(__name__)
 FLUSH_SECONDS = 10
 COMPACT_EVERY_BATCHES = 360
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Allowance for storage whose file times are coarse or come from different clocks.
 CLOCK_MARGIN = timedelta(minutes=5)
 
@@ -64,6 +68,8 @@ class Service:
         try:
             while not stop.is_set() and not query.awaitTermination(1):
                 self._report(query, reported)
+            _await_running_batch(query)
+            self._report(query, reported)
         finally:
             query.stop()
         self.drain()
@@ -109,9 +115,23 @@ def upsert_batch(table: KeyedTable, batch: Batch) -> None:
         table.compact()
 
 
+def _await_running_batch(query: StreamingQuery) -> None:
+    """Stopping a query cancels its running batch. That would be safe, but wasteful."""
+
+    def last_finished() -> str | None:
+        return query.lastProgress and query.lastProgress.timestamp
+
+    before = last_finished()
+    while query.isActive and query.status["isTriggerActive"] and last_finished() == before:
+        time.sleep(0.05)
+
+
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """A stream keeps one state store per shuffle partition; one machine needs no more than it has cores."""
+    """On a cluster, state goes to RocksDB unless told otherwise, so that it may outgrow the heap.
+
+    A stream keeps one state store per shuffle partition; one machine needs no more than it has cores.
+    """
     if not is_local(spark):
-        return {}
+        return {STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING, ROCKSDB)}
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return {"spark.sql.shuffle.partitions": str(min(configured, spark.sparkContext.defaultParallelism))}

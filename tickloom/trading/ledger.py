@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from tickloom.functions.sql import BEFORE_THIS_ROW, THROUGH_THIS_ROW, exprs, named
 from tickloom.operators.recurrences import state_before
 from tickloom.operators.reuse import materialize
-from tickloom.operators.running import Fold, running, time_span
+from tickloom.operators.running import Fold, running, with_even_spans
 from tickloom.trading.records import COMMISSION, executions, signed
 
+TRADE_ORDER = ("ts", "trade_id")
+
 # Decimal sums don't depend on the order of addition, so a closed position really returns to zero.
 QUANTITY = "DECIMAL(33, 15)"
 
@@ -39,6 +41,7 @@ def booked_trades(trades: DataFrame) -> DataFrame:
         "trade_id",
         "symbol",
         "ts",
+        "_span",
         "position_quantity",
         *named(average_entry_price="_factor * _state + _term", profit=f"{realised} - fee"),
     )
@@ -46,18 +49,20 @@ def booked_trades(trades: DataFrame) -> DataFrame:
 
 def position_ledger(trades: DataFrame) -> DataFrame:
     """Position, average entry price and total realised profit after every execution."""
-    return _along_trades(materialize(booked_trades(trades)), realized_pnl=Fold("sum", "profit")).drop("profit")
+    booked = materialize(booked_trades(trades))
+    return _along_trades(booked, realized_pnl=Fold("sum", "profit")).drop("profit", "_span")
 
 
 def _along_trades(rows: DataFrame, frame: str = THROUGH_THIS_ROW, **folds: Fold) -> DataFrame:
-    return running(rows, ["symbol"], time_span("ts"), ["ts", "trade_id"], frame=frame, **folds)
+    return running(rows, ["symbol"], "_span", TRADE_ORDER, frame=frame, **folds)
 
 
 def _with_quantities(fills: DataFrame) -> DataFrame:
     """Number the trades and add the quantity ``held`` before and ``position_quantity`` after each."""
     fills = fills.select("trade_id", "symbol", "ts", "price", *named(bought=signed("quantity"), fee=COMMISSION))
+    spanned = with_even_spans(fills, ["symbol"], TRADE_ORDER)
     exact = f"try_cast(bought AS {QUANTITY})"
-    summed = _along_trades(fills, _place=Fold("sum", "1L"), net=Fold("try_sum", exact))
+    summed = _along_trades(spanned, _place=Fold("sum", "1L"), net=Fold("try_sum", exact))
     rows = materialize(summed.withColumns(exprs(_place="_place - 1", net=f"try_cast(net AS {QUANTITY})")))
     return _with_write_offs(rows).withColumns(
         exprs(

@@ -6,7 +6,7 @@ from tickloom.functions.sql import BEFORE_THIS_ROW, THROUGH_THIS_ROW, exprs, nam
 from tickloom.functions.times import HOUR
 from tickloom.market import SERIES
 from tickloom.operators.chunks import in_chunks
-from tickloom.operators.running import as_of, time_span
+from tickloom.operators.running import as_of, with_even_spans
 from tickloom.trading.records import directed_signals, signed
 
 HOLDING_BARS = 5
@@ -37,10 +37,10 @@ def forward_returns(signals: DataFrame, minutes: DataFrame, holding_bars: int =
 def scorecard(scored: DataFrame) -> DataFrame:
     """Win rate, mean return, Sharpe ratio and deepest drawdown of each strategy's forward returns.
 
-    The profit curve is traced within short stretches of time, and their summaries are chained.
+    The profit curve is traced within stretches of equal size, and their summaries are chained.
     """
     stretches = _stretch_summaries(scored.where("entry_price > 0 AND exit_price > 0"))
-    earlier = f"{window_spec(['strategy'], ['stretch'])} {BEFORE_THIS_ROW}"
+    earlier = f"{window_spec(['strategy'], ['_span'])} {BEFORE_THIS_ROW}"
     strategy = window_spec(["strategy"])
     squares = "sum(signals * (variance + pow(total / signals - overall_mean, 2)))"
     deviation = f"sqrt(try_divide({squares}, sum(signals) - 1))"
@@ -66,12 +66,13 @@ def scorecard(scored: DataFrame) -> DataFrame:
 
 
 def _stretch_summaries(scored: DataFrame) -> DataFrame:
-    so_far = f"{window_spec(['strategy', 'stretch'], ['ts', 'event_id'])} {THROUGH_THIS_ROW}"
+    order = ["ts", "event_id"]
+    so_far = f"{window_spec(['strategy', '_span'], order)} {THROUGH_THIS_ROW}"
     return (
-        scored.withColumns(exprs(stretch=time_span("ts")))
+        with_even_spans(scored.select("strategy", *order, "forward_return"), ["strategy"], order)
         .withColumns(exprs(curve=f"sum(forward_return) OVER ({so_far})"))
         .withColumns(exprs(fall=f"max(curve) OVER ({so_far}) - curve"))
-        .groupBy("strategy", "stretch")
+        .groupBy("strategy", "_span")
         .agg(
             *named(
                 signals="count(*)",
