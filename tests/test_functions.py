@@ -33,6 +33,8 @@ def test_literal_survives_the_round_trip(evaluate, value):
         ("2026-03-08T02:30:00", "2026-03-08T02:30:00Z"),
         ("1969-12-31T23:59:59.999999Z", "1969-12-31T23:59:59.999999Z"),
         ("0001-01-01", "0001-01-01T00:00:00Z"),
+        ("2026-08-22T00:00:00.5-23:59", "2026-08-22T23:59:00.500000Z"),
+        ("2026-08-22T00:00:00+24:00", None),
         ("2026-02-30", None),
         ("2026-08-22T15:30", None),
         ("2026-08-22T15:30:00 UTC", None),

@@ -28,14 +28,19 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
                        WHEN range_end IS NULL THEN 'the end is unreadable'
                        WHEN range_end <= range_start THEN 'the end is not after the start'
                        WHEN NOT {one_of("bar_interval", INTERVAL_MINUTES)} THEN 'the interval is unknown' END"""
-    return requests.select(
+    dated = evaluate_once(
+        requests,
+        range_start=read_time("start_date"),
+        range_end=f"if(end_date <> '', {read_time('end_date')}, requested_at)",
+    )
+    return dated.select(
         "request_id",
+        "range_start",
+        "range_end",
         *named(
             symbols=symbol_list(f"coalesce({chosen})"),
             origin=f"CASE {origins} END",
             bar_interval="coalesce(bar_interval, '1m')",
-            range_start=read_time("start_date"),
-            range_end=f"if(end_date <> '', {read_time('end_date')}, requested_at)",
         ),
     ).withColumns(exprs(refusal=refusal))
 

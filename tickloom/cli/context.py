@@ -36,7 +36,9 @@ class Context:
         options = self.options
         if not options.store:
             raise UsageError("this command needs --store")
-        topics = KafkaTopics(self.spark, options.kafka, options.starting_offsets) if options.kafka else None
+        if not options.kafka:
+            return Store(self.spark, options.store)
+        topics = KafkaTopics(self.spark, options.kafka, options.starting_offsets, options.messages_per_batch)
         return Store(self.spark, options.store, topics)
 
     def table(self, name: str) -> DataFrame:

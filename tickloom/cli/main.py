@@ -43,6 +43,7 @@ OPTIONS = {
     "--store": {"metavar": "FOLDER", "help": "root of the store; also supplies inputs that --data lacks"},
     "--kafka": {"metavar": "SERVERS", "help": "keep topics on these Kafka servers instead of in the store"},
     "--starting-offsets": {"choices": ("earliest", "latest"), "default": "earliest", "help": "for a new Kafka stream"},
+    "--messages-per-batch": {"type": int, "help": "most Kafka messages in one micro-batch"},
     "--now": {"type": instant, "help": "time of the run; default: the clock"},
     "--output": {"metavar": "FOLDER", "help": "write the whole result to this new folder as Parquet"},
     "--rows": {"type": int, "default": 50, "help": "rows to print without --output"},
@@ -54,7 +55,7 @@ OPTIONS = {
     "--overlap": {"type": minutes, "default": DEFAULT_OVERLAP, "help": "minutes to fetch again"},
     "--lookback": {"type": minutes, "default": DEFAULT_LOOKBACK, "help": "minutes to reconcile"},
     "--lateness": {"type": int, "default": ALLOWED_LATENESS_SECONDS, "help": "seconds that a candle waits for ticks"},
-    "--files-per-batch": {"type": int, "help": "most input files in one micro-batch"},
+    "--files-per-batch": {"type": int, "help": "most files of a --data table in one micro-batch"},
     "--flush": {"type": int, "default": FLUSH_SECONDS, "help": "seconds between micro-batches"},
     "--once": {"action": "store_true", "help": "process what is waiting and exit"},
     "--market-closed": {"action": "store_true", "help": "waive the age and latency checks"},
@@ -64,7 +65,8 @@ OPTIONS = {
     "query": {"choices": ready_made_queries(), "metavar": "QUERY", "help": "one of the names that 'list' prints"},
 }
 
-COMMON_OPTIONS = ("--data", "--store", "--kafka", "--starting-offsets", "--now", "--output", "--rows")
+KAFKA_OPTIONS = ("--kafka", "--starting-offsets", "--messages-per-batch")
+COMMON_OPTIONS = ("--data", "--store", "--now", "--output", "--rows", *KAFKA_OPTIONS)
 
 COMMANDS = {
     commands.query: ("query", "--start", "--end"),

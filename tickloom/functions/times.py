@@ -11,7 +11,7 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-READABLE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?\z"
+READABLE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?\z"
 
 
 def interval_length(interval: str = "bar_interval") -> str:
@@ -67,10 +67,17 @@ def utc_month(ts: str) -> str:
 
 def read_time(text: str) -> str:
     """The instant in an ISO-8601 date or date-time, or null. No zone means UTC."""
-    zoned = f"""CASE WHEN length({text}) = 10 THEN concat({text}, 'T00:00:00Z')
-                     WHEN endswith({text}, 'Z') OR substr({text}, -6, 1) IN ('+', '-') THEN {text}
-                     ELSE concat({text}, 'Z') END"""
-    return f"CASE WHEN {text} RLIKE {literal(READABLE_TIME)} THEN try_cast({zoned} AS TIMESTAMP) END"
+    sign = f"substr({text}, -6, 1)"
+    offset = f"if({sign} = '-', -1, 1) * (bigint(substr({text}, -5, 2)) * {HOUR} + bigint(right({text}, 2)) * {MINUTE})"
+
+    def in_utc(clock: str, suffix: str = "Z") -> str:
+        return f"try_cast(concat({clock}, '{suffix}') AS TIMESTAMP)"
+
+    return f"""CASE WHEN NOT {text} RLIKE {literal(READABLE_TIME)} THEN NULL
+                    WHEN endswith({text}, 'Z') THEN {in_utc(text, "")}
+                    WHEN length({text}) = 10 THEN {in_utc(text, "T00:00:00Z")}
+                    WHEN {sign} NOT IN ('+', '-') THEN {in_utc(text)}
+                    ELSE {shifted(in_utc(f"left({text}, length({text}) - 6)"), f"-{offset}")} END"""
 
 
 def _clock(ts: str) -> tuple[str, str, str]:

@@ -46,6 +46,11 @@ def decayed_sums(rows: DataFrame, keys: Sequence[str], place: str, value: str, *
     )
 
 
+def linear_step(state: str, factor: str, term: str) -> str:
+    """``factor * state + term``. A factor of zero forgets the state, even one that is not a number."""
+    return f"if({factor} = 0, {term}, {factor} * {state} + {term})"
+
+
 def state_before(rows: DataFrame, keys: Sequence[str], longest: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``_state``: the value of ``state = _factor * state + _term`` before each row, from 0.
 
@@ -54,7 +59,7 @@ def state_before(rows: DataFrame, keys: Sequence[str], longest: int, block_rows:
     fewer rows. It is solved recursively; no group ever holds more than ``block_rows`` rows.
     """
     step = "struct(_place, _factor, _term)"
-    advance = "(state, step) -> step._factor * state + step._term"
+    advance = f"(state, step) -> {linear_step('state', 'step._factor', 'step._term')}"
     rows = rows.withColumns(exprs(_block=f"_place div {block_rows}"))
     if longest <= block_rows:
         rows = rows.withColumns(exprs(_start="0D"))

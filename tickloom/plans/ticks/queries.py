@@ -43,6 +43,11 @@ def late_tick_candle_damage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.candle_damage(_ticks(spark, data_dir))
 
 
+def lateness_limit_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ticks the live builder would drop under other lateness limits, to help choose one."""
+    return lateness.limit_tradeoff(_ticks(spark, data_dir))
+
+
 def arrival_order_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1-minute candles that a builder trusting arrival order would open or close wrongly."""
     return lateness.arrival_order_mistakes(_ticks(spark, data_dir))

@@ -1,16 +1,20 @@
 """Ticks that arrive out of order, and what they do to candles."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tickloom.candles.building import tick_summary
 from tickloom.functions.ohlc import within_tolerance
-from tickloom.functions.sql import BEFORE_THIS_ROW, all_of, any_of, exprs, named
+from tickloom.functions.sql import BEFORE_THIS_ROW, all_of, any_of, exprs, literal, named
 from tickloom.functions.times import DAY, MINUTE, SECOND, floor_time, micros_between, seconds_between, shifted
 from tickloom.market import ALLOWED_LATENESS_SECONDS, PRICES, TICK_ORDER
 from tickloom.operators.reuse import broadcast_if_small, materialize
 from tickloom.operators.running import Fold, as_of, running, time_span
 
 ARRIVAL_ORDER = ("ingestion_timestamp", "ts", "price")
+TRIED_LIMITS = (0, 5, 10, 30, 60, 300, 3600)
 
 
 def late_arrivals(ticks: DataFrame, lateness_seconds: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
@@ -21,14 +25,15 @@ def late_arrivals(ticks: DataFrame, lateness_seconds: int = ALLOWED_LATENESS_SEC
 
     arrival = ["symbol", "ingestion_timestamp"]
     seen = running(
-        ticks.groupBy(*arrival).agg(*named(times="struct(max(ts) AS newest, min(ts) AS oldest)")),
+        ticks.groupBy(*arrival).agg(*named(newest="max(ts)", oldest="min(ts)")),
         ["symbol"],
         time_span("ingestion_timestamp"),
         ["ingestion_timestamp"],
         frame=BEFORE_THIS_ROW,
-        earlier=Fold("max", "times"),
-    ).withColumns(exprs(newest_seen="earlier.newest"))
-    tardy = broadcast_if_small(seen.where(is_late("times.oldest")).select(*arrival, "newest_seen"))
+        # Naming both columns lets the pieces and their summaries share one shuffle of the arrivals.
+        newest_seen=Fold("max", "greatest(newest, oldest)"),
+    )
+    tardy = broadcast_if_small(seen.where(is_late("oldest")).select(*arrival, "newest_seen"))
     return (
         ticks.join(tardy, arrival)
         .where(is_late("ts"))
@@ -38,9 +43,10 @@ def late_arrivals(ticks: DataFrame, lateness_seconds: int = ALLOWED_LATENESS_SEC
 
 def candle_damage(ticks: DataFrame, lateness_seconds: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
     """The 1-minute candles that lose ticks to the lateness limit, and whether their prices suffer."""
+    closings = _closing_times(ticks, [lateness_seconds]).where("closed_at IS NOT NULL").select("minute", "closed_at")
     judged = (
         ticks.withColumns(exprs(minute=floor_time("ts", MINUTE)))
-        .join(broadcast_if_small(_closing_times(ticks, lateness_seconds)), "minute")
+        .join(broadcast_if_small(closings), "minute")
         .withColumns(exprs(dropped="ingestion_timestamp > closed_at"))
     )
     damaged = broadcast_if_small(judged.where("dropped").select("symbol", "minute").distinct())
@@ -63,21 +69,54 @@ def candle_damage(ticks: DataFrame, lateness_seconds: int = ALLOWED_LATENESS_SEC
     )
 
 
-def _closing_times(ticks: DataFrame, lateness_seconds: int) -> DataFrame:
-    """For each minute that got closed, the first arrival of a tick late enough to close it.
+def limit_tradeoff(ticks: DataFrame, limits: Sequence[int] = TRIED_LIMITS) -> DataFrame:
+    """For each lateness limit in seconds, the ticks that it drops and the 1-minute candles they belong to."""
+    closings = materialize(_closing_times(ticks, limits))
+    per_minute = closings.groupBy("minute").agg(
+        *named(first_closed_at="min(closed_at)", closings="collect_list(struct(lateness_seconds, closed_at))")
+    )
+    dropped = (
+        ticks.withColumns(exprs(minute=floor_time("ts", MINUTE)))
+        .join(broadcast_if_small(per_minute), "minute")
+        .where("ingestion_timestamp > first_closed_at")
+        .selectExpr("*", "inline(closings)")
+        .where("ingestion_timestamp > closed_at")
+        .groupBy("lateness_seconds")
+        .agg(*named(dropped_ticks="count(*)", affected_candles="count(DISTINCT symbol, minute)"))
+    )
+    return (
+        closings.groupBy("lateness_seconds")
+        .agg(*named(tick_count="sum(tick_count)"))
+        .join(dropped, "lateness_seconds", "left")
+        .fillna(0)
+        .withColumns(exprs(dropped_share="dropped_ticks / tick_count"))
+    )
+
+
+def _closing_times(ticks: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """Per lateness limit and minute, the first arrival of a tick new enough to close it, if any.
 
     The watermark only rises, so this small table replaces a global ordering of all ticks.
     """
-    newest_closed = floor_time(shifted("ts", -(MINUTE + lateness_seconds * SECOND)), MINUTE)
-    firsts = ticks.groupBy(*named(minute=floor_time("ts", MINUTE), closes=newest_closed)).agg(
-        *named(arrival="min(ingestion_timestamp)")
+    step = math.gcd(MINUTE, *(limit * SECOND for limit in limits))
+    firsts = ticks.groupBy(*named(step_start=floor_time("ts", step))).agg(
+        *named(arrival="min(ingestion_timestamp)", tick_count="count(*)")
+    )
+    tried = materialize(firsts).withColumns(
+        exprs(lateness_seconds=f"explode(array({', '.join(map(str, set(limits)))}))")
     )
-    firsts = materialize(firsts)
-    minutes = firsts.select("minute").distinct()
-    closings = as_of(
-        minutes, firsts, [], probe_time="minute", fact_time="closes", forward=True, span_width=DAY, closed_at="arrival"
+    return as_of(
+        tried.groupBy("lateness_seconds", *named(minute=floor_time("step_start", MINUTE))).agg(
+            *named(tick_count="sum(tick_count)")
+        ),
+        tried,
+        ["lateness_seconds"],
+        probe_time=shifted("minute", f"{MINUTE} + lateness_seconds * {literal(SECOND)}"),
+        fact_time="step_start",
+        forward=True,
+        span_width=DAY,
+        closed_at="arrival",
     )
-    return closings.where("closed_at IS NOT NULL")
 
 
 def arrival_order_mistakes(ticks: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ linear step, and realised profit is another running sum. No symbol is walked thr
 from pyspark.sql import DataFrame
 
 from tickloom.functions.sql import BEFORE_THIS_ROW, THROUGH_THIS_ROW, exprs, named
-from tickloom.operators.recurrences import state_before
+from tickloom.operators.recurrences import linear_step, state_before
 from tickloom.operators.reuse import materialize
 from tickloom.operators.running import Fold, running, with_even_spans
 from tickloom.trading.records import COMMISSION, executions, signed
@@ -43,7 +43,7 @@ def booked_trades(trades: DataFrame) -> DataFrame:
         "ts",
         "_span",
         "position_quantity",
-        *named(average_entry_price="_factor * _state + _term", profit=f"{realised} - fee"),
+        *named(average_entry_price=linear_step("_state", "_factor", "_term"), profit=f"{realised} - fee"),
     )
 
 
