@@ -10,5 +10,6 @@ chunks AS (
     FROM (SELECT *, unnest(range(epoch_us(range_start), epoch_us(range_end), step)) AS micros FROM ranges)
 )
 SELECT *, (SELECT count(DISTINCT ts) FROM {{normalized_bars}} b
-           WHERE b.symbol = c.symbol AND b.bar_interval = c.bar_interval AND ts >= chunk_start AND ts < chunk_end) AS bar_count
+           WHERE b.symbol = c.symbol AND b.bar_interval = c.bar_interval AND ts >= chunk_start
+               AND ts < chunk_end) AS bar_count
 FROM chunks c

@@ -4,7 +4,8 @@ SELECT bar_interval, feature_name, count(*) AS row_count, count(DISTINCT (symbol
        count(*) FILTER (NOT isfinite(feature_value)) AS non_finite_rows,
        count(*) FILTER (computed_at < ts + to_microseconds({{interval_micros}})) AS premature_rows
 FROM market_features JOIN (
-    SELECT bar_interval, feature_name, symbol, ts, count(DISTINCT computed_at) AS computations, count(DISTINCT feature_value) AS results
+    SELECT bar_interval, feature_name, symbol, ts, count(DISTINCT computed_at) AS computations,
+        count(DISTINCT feature_value) AS results
     FROM market_features GROUP BY ALL
 ) USING (bar_interval, feature_name, symbol, ts)
 GROUP BY 1, 2

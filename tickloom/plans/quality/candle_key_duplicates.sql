@@ -1,4 +1,5 @@
-SELECT symbol, bar_interval, source, sum(inserts)::BIGINT AS row_count, count(*) AS key_count, row_count - key_count AS duplicates,
+SELECT symbol, bar_interval, source, sum(inserts)::BIGINT AS row_count, count(*) AS key_count,
+    row_count - key_count AS duplicates,
        count(*) FILTER (contents > 1) AS revised_keys, count(*) FILTER (newest_contents > 1) AS ambiguous_keys,
        duplicates = 0 AS passed
 FROM (

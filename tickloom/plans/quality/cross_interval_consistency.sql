@@ -9,5 +9,6 @@ rolled AS (
     GROUP BY five.ingest_seq
 )
 SELECT symbol, source, ts, minute_count,
-       CASE WHEN minute_count < 5 THEN 'incomplete' WHEN {{sides_agree}} THEN 'consistent' ELSE 'inconsistent' END AS verdict
+       CASE WHEN minute_count < 5 THEN 'incomplete' WHEN {{sides_agree}}
+           THEN 'consistent' ELSE 'inconsistent' END AS verdict
 FROM candles a JOIN rolled b USING (ingest_seq)

@@ -1,6 +1,7 @@
 -- The rows of $1 with the payload as doc, which is null unless it is one strict JSON object.
 SELECT * EXCLUDE (lenient),
-       if((SELECT count(*) = count(DISTINCT (parent, key)) AND bool_and(type <> 'DOUBLE' OR isfinite(try_cast(atom AS DOUBLE)))
+       if((SELECT count(*) = count(DISTINCT (parent, key))
+           AND bool_and(type <> 'DOUBLE' OR isfinite(try_cast(atom AS DOUBLE)))
            FROM json_tree(lenient)), lenient, NULL) AS doc
 FROM (
     SELECT *, if(json_valid(payload) AND regexp_matches(payload, '^\s*\{')

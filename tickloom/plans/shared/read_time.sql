@@ -1,3 +1,4 @@
-CASE WHEN regexp_full_match($1, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?')
+CASE WHEN regexp_full_match($1,
+    '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?')
           AND NOT starts_with($1, '0000')
      THEN try_cast($1 AS TIMESTAMPTZ) END

@@ -4,5 +4,6 @@ SELECT *,
        row_number() OVER (PARTITION BY symbol, bar_interval ORDER BY ts DESC) AS recency
 FROM (
     SELECT * FROM {{current_candles}}
-    QUALIFY source = if(bool_or(source = 'reconciled') OVER (PARTITION BY symbol, bar_interval), 'reconciled', 'yahoo_finance')
+    QUALIFY source = if(bool_or(source = 'reconciled') OVER (PARTITION BY symbol, bar_interval), 'reconciled',
+        'yahoo_finance')
 )

@@ -13,16 +13,19 @@ findings AS (
            field || ':' || CASE
                WHEN found IS NULL THEN if(required, 'required', NULL)
                WHEN found = 'NULL' AND kind = 'number or null' THEN NULL
-               WHEN NOT CASE WHEN kind IN ('text', 'time') THEN found = 'VARCHAR' WHEN kind = 'object' THEN found = 'OBJECT'
+               WHEN NOT CASE WHEN kind IN ('text', 'time') THEN found = 'VARCHAR' WHEN kind = 'object'
+                   THEN found = 'OBJECT'
                              ELSE found IN ('BIGINT', 'UBIGINT', 'DOUBLE') END THEN 'type'
-               WHEN rule = 'range' AND (try_cast(content AS DOUBLE) < 0 OR field = 'confidence' AND try_cast(content AS DOUBLE) > 1) THEN rule
+               WHEN rule = 'range' AND (try_cast(content AS DOUBLE) < 0 OR field = 'confidence'
+                   AND try_cast(content AS DOUBLE) > 1) THEN rule
                WHEN NOT regexp_full_match(content, pattern) THEN rule END AS breach
     FROM cells
     UNION ALL
     SELECT message_id, true, field || ':extra'
     FROM (SELECT message_id, unnest(json_keys(doc)) AS field FROM messages) ANTI JOIN rules USING (field)
 )
-SELECT messages.*, if(doc IS NULL, 'malformed', breaches) AS errors, errors = '' AS valid, valid AND readable AS strictly_valid
+SELECT messages.*, if(doc IS NULL, 'malformed', breaches) AS errors, errors = '' AS valid, valid
+    AND readable AS strictly_valid
 FROM messages JOIN (
     SELECT message_id, coalesce(string_agg(breach, ',' ORDER BY breach), '') AS breaches, bool_and(readable) AS readable
     FROM findings GROUP BY message_id

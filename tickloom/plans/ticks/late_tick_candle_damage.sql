@@ -1,7 +1,8 @@
 WITH judged AS (
     SELECT *, date_trunc('minute', ts) AS bar_start,
            coalesce(bar_start + INTERVAL 70 SECOND <= max(ts) OVER (
-               ORDER BY epoch_us(ingestion_timestamp) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS dropped
+               ORDER BY epoch_us(ingestion_timestamp) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                   false) AS dropped
     FROM market_ticks
 ),
 bars AS (
@@ -13,7 +14,8 @@ bars AS (
 )
 SELECT symbol, bar_start AS ts, dropped_ticks, kept_ticks, lost_volume,
        CASE WHEN kept_ticks = 0 THEN 'lost'
-            WHEN [kept[1], list_max(kept), list_min(kept), kept[-1]] <> [whole[1], list_max(whole), list_min(whole), whole[-1]] THEN 'prices'
+            WHEN [kept[1], list_max(kept), list_min(kept), kept[-1]] <> [whole[1], list_max(whole), list_min(whole),
+                whole[-1]] THEN 'prices'
             ELSE 'no_price_change' END AS damage
 FROM bars
 WHERE dropped_ticks > 0

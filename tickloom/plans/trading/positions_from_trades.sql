@@ -1,8 +1,10 @@
 WITH RECURSIVE fills AS MATERIALIZED (
-    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts, trade_id) AS place FROM {{executions}} WHERE quantity > 0
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts, trade_id) AS place FROM {{executions}}
+        WHERE quantity > 0
 ),
 ledger AS (
-    SELECT DISTINCT symbol, 0::BIGINT AS place, 0::DOUBLE AS held, 0::DOUBLE AS average, 0::DOUBLE AS realized FROM fills
+    SELECT DISTINCT symbol, 0::BIGINT AS place, 0::DOUBLE AS held, 0::DOUBLE AS average, 0::DOUBLE AS realized
+        FROM fills
     UNION ALL
     SELECT f.symbol, f.place, if(abs(held + bought) <= 1e-9, 0, held + bought) AS remaining,
            CASE WHEN remaining = 0 THEN 0

@@ -6,6 +6,7 @@ WITH states AS (
     WINDOW today AS (PARTITION BY symbol, ts::DATE ORDER BY ts)
 ),
 decided AS (
-    SELECT *, close - vwap AS move, nullif(state, lag(state) OVER (PARTITION BY symbol, ts::DATE ORDER BY ts)) AS signal FROM states
+    SELECT *, close - vwap AS move, nullif(state, lag(state) OVER (PARTITION BY symbol, ts::DATE ORDER BY ts)) AS signal
+        FROM states
 )
 SELECT * FROM {{as_signals vwap_reversion}}
