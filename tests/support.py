@@ -68,6 +68,23 @@ def candle(minute: int, close: float = 100.5, **overrides) -> dict:
     }
 
 
+def tick(seconds: float, price: float = 1.0, **overrides) -> dict:
+    """A tick that arrived at once."""
+    return {"symbol": "TEST", "ts": at(seconds), "ingestion_timestamp": at(seconds), "price": price, **overrides}
+
+
+def signal(seconds: int, side: str = "BUY", **overrides) -> dict:
+    """A signal of full confidence."""
+    advice = {"strategy": "test", "signal": side, "confidence": 1.0, "price": 1.0}
+    return {"event_id": f"signal-{seconds}", "symbol": "TEST", "ts": at(seconds), **advice, **overrides}
+
+
+def trade(seconds: int, side: str, quantity: float, price: float, **overrides) -> dict:
+    """An execution without commission."""
+    terms = {"order_id": "order", "side": side, "quantity": float(quantity), "price": float(price)}
+    return {"trade_id": f"trade-{seconds:06d}", "symbol": "TEST", "ts": at(seconds), **terms, **overrides}
+
+
 def write_table(folder: Path, name: str, rows: list[dict]) -> None:
     """Add a file with the rows to an input table in the folder."""
     path = folder / f"{name}.parquet"

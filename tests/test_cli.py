@@ -35,12 +35,20 @@ def test_missing_or_wrong_options_are_usage_errors(run, arguments):
 def test_the_health_gate_sets_the_exit_status(run, tmp_path):
     write_table(tmp_path, "market_candles", [candle(0, source=source) for source in SOURCES])
     write_table(tmp_path, "market_ticks", [{"symbol": "TEST", "ts": at(50), "ingestion_timestamp": at(51)}])
-    write_table(tmp_path, "market_features", [{"bar_interval": "1m", "computed_at": at(60)}])
+    write_table(tmp_path, "market_features", [{"bar_interval": "1m", "ts": at(0), "computed_at": at(60)}])
     health = ("health", "--data", tmp_path, "--now")
     assert run(*health, at(70).isoformat()).endswith("PASS\n")
     assert run(*health, at(9000).isoformat(), status=1).endswith("FAIL\n")
     assert run(*health, at(9000).isoformat(), "--market-closed").endswith("PASS\n")
 
+    old_fault, longer = candle(-1440, volume=-1.0), [candle(0, source=source, bar_interval="5m") for source in SOURCES]
+    write_table(tmp_path, "market_candles", [old_fault, *longer])
+    assert run(*health, at(70).isoformat(), status=1).endswith("FAIL\n")
+    assert run(*health, at(70).isoformat(), "--start", "2026-01-05").endswith("PASS\n")
+    assert run("session-health", "--data", tmp_path, "--session", "2026-01-05").endswith("PASS\n")
+    for session in ([], ["--session", "2026-01-06"]):
+        assert run("session-health", "--data", tmp_path, *session, status=1).endswith("FAIL\n")
+
 
 def test_an_installation_runs_on_its_own_store(run, store, tiny_dir, tmp_path):
     """Only the vendor's and the broker's tables are given; every other input is an earlier command's output."""
@@ -60,7 +68,7 @@ def test_an_installation_runs_on_its_own_store(run, store, tiny_dir, tmp_path):
     assert "published 0" not in command("fetch", "--overlap", 10)
     assert "published 0" not in command("backfill", "--symbols", "spy,qqq", "--start", "2026-11-01")
     assert "refused requests" in command("backfill")
-    later = ("indicator-keeper", "signal-archiver")
+    later = ("indicator-keeper", "signal-archiver", "trading-archiver")
     for service in SERVICES:
         if service not in later:
             assert "input_rows=0" not in command("serve", service, "--once"), service
@@ -68,7 +76,7 @@ def test_an_installation_runs_on_its_own_store(run, store, tiny_dir, tmp_path):
     assert "'coverage'" in command("reconcile-history")
     command("compact")
     assert "vwap_reversion" in command("signals", "vwap_reversion")
-    for service in later:
+    for service in later[:2]:
         assert "input_rows=0" not in command("serve", service, "--once"), service
 
     assert "SPY" in command("quality", "--symbols", "SPY")
@@ -77,6 +85,11 @@ def test_an_installation_runs_on_its_own_store(run, store, tiny_dir, tmp_path):
     assert "coverage_change" in command("quality-trend")
     assert "SPY20261103" in command("replay", "--start", "2026-11-03", "--rows", 1000)
     assert "PENDING" in command("orders", "--limit", "order_value=30000")
+    assert "input_rows=0" not in command("serve", "trading-archiver", "--once", "--files-per-batch", 2)
+    assert "unknown_order" in command("audit-orders")
+    assert "'win_rate'" in command("backtest", "--holding-bars", 5, "--stake", 500)
+    assert "wrote 0" not in command("backfill-features", "--only-intervals", "1m", "--history", 20)
+    assert ".parquet" in command("merge-files", "--first-open", "2026-12-01")
     assert "saved" in command("train")
     assert "copies" in command("dedup-ticks")
     command("republish")

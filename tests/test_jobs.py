@@ -10,6 +10,7 @@ from tests.support import assert_as_defined, at, candle, differences, frame, row
 from tickloom import schemas
 from tickloom.candles.reads import IS_RECONCILED
 from tickloom.features.indicators import FEATURE_NAMES
+from tickloom.functions.ohlc import Tolerance
 from tickloom.jobs import analytics, chains, fetching, maintenance, reconciling, signalling
 from tickloom.market import (
     CALCULATED,
@@ -24,6 +25,8 @@ from tickloom.messages.decoding import validate
 from tickloom.messages.formats import CANDLE, SIGNAL
 from tickloom.plans.features.queries import feed_to_features
 from tickloom.plans.snapshot import NOW
+from tickloom.quality.report import QualityLimits
+from tickloom.sources.store import Store
 from tickloom.sources.tables import configured_symbols, listed_symbols, read_table, stream_table
 
 
@@ -143,6 +146,73 @@ def test_loading_a_feed_twice_stores_everything_once(spark, store, awkward_dir):
     assert_as_defined(store.ticks.read().select(*schemas.TICKS), "tick_ingestion", awkward_dir)
 
 
+def test_two_loads_equal_one_and_an_empty_one_writes_nothing(spark, store, awkward_dir, tmp_path):
+    frames, bars = (read_table(spark, awkward_dir, name) for name in ("feed_messages", "fetched_bars"))
+    at_once = Store(spark, str(tmp_path / "at_once"))
+    chains.load_and_reconcile(at_once, frames, bars, NOW)
+    for half in (1, 0):
+        own_bars = bars.where(f"pmod(hash(symbol, bar_interval), 2) = {half}")
+        chains.load_and_reconcile(store, frames.where(f"pmod(message_id, 2) = {half}"), own_bars, NOW)
+    assert not differences(store.candles.read().toArrow(), at_once.candles.read().toArrow())
+
+    files = set(Path(store.root).rglob("*"))
+    assert chains.load_and_reconcile(store, frames.limit(0), bars.limit(0), NOW).candles.isEmpty()
+    assert set(Path(store.root).rglob("*")) == files
+
+
+def test_only_bars_with_a_new_version_are_reconciled_again(spark, store):
+    counts = []
+    for minutes, source in (((0, 1, 2), OFFICIAL), ((), OFFICIAL), ((1,), CALCULATED)):
+        store.candles.upsert(frame(spark, "market_candles", [candle(minute, source=source) for minute in minutes]))
+        chains.reconcile_arrivals(store, NOW + timedelta(minutes=len(counts)))
+        counts.append(store.candles.versions().where(IS_RECONCILED).count())
+    statuses = [row["reconciliation_status"] for row in rows_of(store.candles.read().where(IS_RECONCILED), "ts")]
+    assert (counts, statuses) == ([3, 3, 4], ["raw_only", "matched", "raw_only"])
+
+
+def test_every_fallback_is_recorded_or_can_be_ruled_out(spark, store, caplog):
+    official = [candle(minute, symbol=f"S{number}", source=OFFICIAL) for number in range(57) for minute in (0, 1)]
+    candles = frame(spark, "market_candles", [*official, candle(0), candle(1)])
+    analytics.generate_features(store, candles, NOW)
+    assert analytics.unreconciled_series(store).read().count() == 57 and "57 series" in caplog.text
+    strict = analytics.generate_features(store, candles, NOW, settings=analytics.FeatureSettings(reconciled_only=True))
+    assert {row["symbol"] for row in rows_of(strict.features)} == {"TEST"}
+
+
+def test_a_history_length_equals_having_only_those_bars(spark, store):
+    bars = [candle(minute, 100.0 + minute * 37 % 11, volume=float(minute)) for minute in range(90)]
+
+    def features(candles, history):
+        settings = analytics.FeatureSettings(history)
+        run = analytics.generate_features(store, frame(spark, "market_candles", candles), NOW, settings=settings)
+        return run.features.toArrow()
+
+    assert not differences(features(bars, 4), features(bars[-4:], 50))
+    assert not differences(features(bars, 70), features(bars[-70:], 500))
+    assert differences(features(bars, 70), features(bars, 50))
+
+
+def test_tolerances_and_quality_limits_are_settings(spark, store):
+    sides = [candle(0, source=OFFICIAL), candle(0, 101.0, source=CALCULATED, volume=900.0)]
+    candles, symbols = frame(spark, "market_candles", sides), listed_symbols(spark, ["TEST"])
+    for tolerance, matched in ((Tolerance(0.5, 0.1), 1), (Tolerance(0.5, 0.09), 0), (Tolerance(0.4, 0.1), 0)):
+        assert reconciling.reconcile_recent(store, candles, at(60), tolerance=tolerance).summary["matched"] == matched
+    report = analytics.record_quality(store, candles, symbols, at(1200), limits=QualityLimits(2, 20)).first()
+    assert (report.complete, report.fresh) == (False, True)
+
+
+def test_a_feature_backfill_keeps_stored_rows_and_is_done_after_one_run(spark, store, awkward_dir):
+    candles, features = (read_table(spark, awkward_dir, f"market_{name}") for name in ("candles", "features"))
+    added = [candle(0, source=OFFICIAL), candle(0, symbol="NEW"), candle(1, symbol="NEW")]
+    candles = candles.unionByName(frame(spark, "market_candles", added))
+    store.features.append(features)
+    first = analytics.backfill_features(store, candles, NOW, listed_symbols(spark, ["NEW", "TEST"]), ["1m"])
+    assert {(row["symbol"], row["bar_interval"]) for row in rows_of(first.features)} == {("NEW", "1m")}
+    assert rows_of(first.left_out) == [{"symbol": "TEST", "bar_interval": "1m"}]
+    rest, again = (analytics.backfill_features(store, candles, NOW).written for _ in range(2))
+    assert (store.features.read().count(), again) == (features.count() + first.written + rest, 0)
+
+
 def test_the_whole_chain_resumes_and_serves_the_features_of_its_candles(spark, store, tiny_dir, tmp_path):
     inbox, symbols = tmp_path / "inbox", configured_symbols(read_table(spark, tiny_dir, "watchlists"))
     tables = {name: pq.read_table(Path(tiny_dir, f"{name}.parquet")).to_pylist() for name in schemas.TABLES}

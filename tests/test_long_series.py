@@ -4,8 +4,9 @@ import random
 
 import pytest
 
-from tests.support import assert_as_defined, at, candle, write_table
+from tests.support import assert_as_defined, at, candle, rows_of, write_table
 from tickloom.operators.chunks import CHUNK_ROWS
+from tickloom.operators.reuse import stored
 from tickloom.plans.catalog import ready_made_queries
 from tickloom.plans.trading.queries import positions_from_trades
 
@@ -66,3 +67,25 @@ def test_dust_left_at_closings_does_not_add_up(spark, tmp_path):
     crumbs = [trade(number, "BUY", 7e-10, symbol="CRUMBS") for number in range(4)]
     write_table(tmp_path, "market_trades", nearly_closed + crumbs)
     assert_as_defined(positions_from_trades(spark, str(tmp_path)), "positions_from_trades", tmp_path)
+
+
+def test_ten_thousand_dust_closings_take_a_logarithmic_number_of_passes(spark, tmp_path, monkeypatch):
+    chance = random.Random(2)
+    changes = {
+        "DUST": [1.0, -(1 - 6e-10)] * 10_000,
+        "NOISE": [chance.choice((-1, 1)) * chance.randint(1, 5) * 3e-10 for _ in range(3000)],
+        "WHOLE": [1.0, -1.0] * 100,
+    }
+    trades, expected = [], []
+    for symbol, own in changes.items():
+        held = 0.0
+        for number, bought in enumerate(own):
+            trades.append(trade(number, "BUY" if bought > 0 else "SELL", abs(bought), symbol=symbol))
+            held = held + bought if abs(held + bought) > 1e-9 else 0.0
+            expected.append(held)
+    write_table(tmp_path, "market_trades", trades)
+    passes = []
+    monkeypatch.setattr("tickloom.operators.pointers.stored", lambda rows: passes.append(stored(rows)) or passes[-1])
+    ledger = rows_of(positions_from_trades(spark, str(tmp_path)), "trade_id")
+    assert [row["position_quantity"] for row in ledger] == pytest.approx(expected, rel=0, abs=1e-14)
+    assert len(passes) <= 15 and passes[0].where("symbol = 'WHOLE'").isEmpty()

@@ -1,4 +1,4 @@
-"""Parsing, validating and encoding messages. The payloads, broken ones included, are made up."""
+"""Parsing, validating and encoding messages. Valid payloads follow FIXTURES.md; the broken ones are made up."""
 
 import json
 

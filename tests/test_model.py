@@ -87,12 +87,16 @@ def test_rules_are_scored_on_the_same_bars_as_the_model(spark, sample_dir):
         name: database.sql(sql_definition(f"{name}_signals")).to_arrow_table().to_pylist() for name in STRATEGIES
     }
     assert {row["strategy"] for row in report} == {"baseline_model", *STRATEGIES}
+    assert {row["fold_start"].date() for row in report} == {ts.date() for _, ts in examples}
     for row in report:
         fold = {key: example for key, example in examples.items() if key[1].date() == row["fold_start"].date()}
         assert row["test_examples"] == len(fold)
         if row["strategy"] == "baseline_model":
             assert row["training_examples"] == sum(ts + 2 * MINUTE <= row["fold_start"] for _, ts in examples)
-            assert row["test_examples"] < 1000 or row["log_loss"] < math.log(2)
+            if row["training_examples"]:
+                assert row["test_examples"] < 1000 or row["log_loss"] < math.log(2)
+            else:
+                assert (row["signal_count"], row["log_loss"]) == (0, pytest.approx(math.log(2)))
             continue
         calls = {(signal["symbol"], signal["ts"] - MINUTE): signal["signal"] for signal in signals[row["strategy"]]}
         earned = [fold[key][1] * (1 if call == "BUY" else -1) for key, call in calls.items() if key in fold]

@@ -11,8 +11,13 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPa
 
 
 @pytest.fixture
-def plan_of(spark, tiny_dir, capsys):
-    def explain(name):
+def plan_of(spark, tiny_dir, capsys, monkeypatch):
+    """The plans of everything that a query checkpoints, if asked for, and then that of its result."""
+    checkpoint = type(spark.range(0)).checkpoint
+
+    def explain(name, checkpoints=True):
+        if checkpoints:
+            monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
         with scoped_settings(
             spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
         ):
@@ -64,7 +69,7 @@ def test_payloads_are_parsed_once(plan_of):
 
 
 def test_newest_rows_are_cut_before_each_shuffle(plan_of):
-    plan = plan_of("latest_candles")
+    plan = plan_of("latest_candles", checkpoints=False)
     below_shuffles = re.findall(r"\bExchange.*\n(.*)", plan)
     assert len(below_shuffles) == 2
     assert all(re.search("WindowGroupLimit.*Partial", operator) for operator in below_shuffles)
@@ -73,3 +78,8 @@ def test_newest_rows_are_cut_before_each_shuffle(plan_of):
 @pytest.mark.parametrize("name", ["momentum_feature_history", "macd_history", "signal_forward_returns"])
 def test_history_is_shuffled_by_chunk(plan_of, name):
     assert re.search(r"Exchange hashpartitioning\(symbol#\d+, bar_interval#\d+, _chunk#", plan_of(name))
+
+
+def test_the_health_gate_reads_ticks_twice_and_candles_once(plan_of):
+    scanned = re.findall(r"FileScan.*/(market_\w+)\.parquet", plan_of("health_gate"))
+    assert sorted(scanned) == ["market_candles", "market_features", "market_ticks", "market_ticks"]

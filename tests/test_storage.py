@@ -1,7 +1,7 @@
 """Keyed tables, append-only datasets and the lake, also after interrupted writes."""
 
 import shutil
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,6 +13,7 @@ from tickloom.functions.sql import EPOCH
 from tickloom.market import CANDLE_KEY
 from tickloom.session import shared_folder
 from tickloom.sources.datasets import within
+from tickloom.streaming.service import Service
 
 DAY = 86_400
 
@@ -93,6 +94,53 @@ def test_the_lake_reads_only_the_days_of_a_range(spark, store):
     assert store.tick_lake.read_range(START, at(DAY)).count() == 0
 
 
+def test_a_symbol_names_its_folder_unless_no_file_system_could(spark, store):
+    symbols = ["A" * 65, "B" * 248, "C/{a,b}*=%41", "D" * 249, "E" + "/" * 83]
+    for _ in range(2):
+        store.tick_lake.append(ticks(spark, *((symbol, 0) for symbol in symbols)), retry_since=EPOCH)
+    found = rows_of(store.tick_lake.read(), "symbol")
+    assert [row["symbol"] for row in found] == symbols
+    assert [f"symbol={row['symbol']}/" in row["folder"] for row in found] == [True, True, True, False, False]
+
+
+def test_lookups_and_retries_list_only_the_folders_they_touch(spark, store):
+    store.candles.upsert(frame(spark, "market_candles", [candle(0), candle(50_000)]))
+    keys = frame(spark, "market_candles", [candle(0)]).select(*CANDLE_KEY)
+    assert [Path(file).parent.name for file in store.candles.lookup(keys).inputFiles()] == ["store_month=202601"]
+    store.tick_lake.append(ticks(spark, ("A", 0), ("A", DAY), ("B", 0)))
+    retried = ticks(spark, ("A", 5)).withColumnRenamed("symbol", "exact_symbol")
+    (listed,) = store.tick_lake.dataset.around(retried).inputFiles()
+    assert "symbol=A/year=2026/month=01/day=05" in listed
+
+
+def test_merging_closed_days_changes_no_row_and_deletes_no_file(spark, store):
+    lake, first_open = store.tick_lake, date(2026, 1, 6)
+    for seconds in (1, 1, 2):
+        lake.append(ticks(spark, ("007", seconds), ("A/b} c*", seconds), ("007", DAY + seconds)))
+    before, appended = rows_of(lake.read(), "symbol", "ts"), set(Path(lake.path).rglob("*.parquet"))
+    assert (lake.merge_days(first_open), lake.merge_days(first_open)) == (6, 0)
+    assert rows_of(lake.read(), "symbol", "ts") == before and appended < set(Path(lake.path).rglob("*.parquet"))
+    assert (len(lake.read().inputFiles()), len(lake.read_range(START, at(9)).inputFiles())) == (5, 2)
+
+    lake.append(ticks(spark, ("007", 3)))
+    assert (lake.read().count(), lake.merge_days(first_open)) == (10, 2)
+    for (expired,) in lake.dataset.tree.replaced_files().collect():
+        Path(expired.removeprefix("file:")).unlink()
+    assert lake.read().count() == 10
+
+
+def test_an_interrupted_merge_loses_and_repeats_nothing(spark, store):
+    for seconds in (1, 2, 40 * DAY, 41 * DAY):
+        store.ticks.append(ticks(spark, ("A", seconds)))
+    assert store.ticks.merge_months(date(2026, 2, 20)) == 2
+    next(Path(store.ticks.path).glob("_replaced/*/_SUCCESS")).unlink()
+    assert (store.ticks.read().count(), len(store.ticks.read().inputFiles())) == (4, 4)
+    assert store.ticks.merge_months(date(2026, 2, 20)) == 2
+    assert (store.ticks.read().count(), len(store.ticks.read().inputFiles())) == (4, 3)
+    counter = Service("counter", store.ticks.stream(), lambda batch: batch.rows.count(), store.checkpoints)
+    assert counter.drain().input_rows == 4
+
+
 def test_an_unwritten_store_reads_as_empty(store):
     tables = (store.ticks.read(), store.candles.read(), store.tick_lake.read(), store.topics.read("market.ticks"))
     assert [table.count() for table in tables] == [0, 0, 0, 0]

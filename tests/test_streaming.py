@@ -5,7 +5,6 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from datetime import timedelta
 from pathlib import Path
 from threading import Event
 
@@ -13,9 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_as_defined, at, rows_of, write_table
+from tests.support import assert_as_defined, at, candle, differences, frame, rows_of, tick, write_table
 from tickloom import schemas
-from tickloom.jobs.maintenance import archived_candles
+from tickloom.jobs.maintenance import archived_candles, archived_trading_events
 from tickloom.market import (
     CALCULATED,
     CALCULATED_TOPIC,
@@ -28,10 +27,13 @@ from tickloom.market import (
 from tickloom.messages.decoding import decode
 from tickloom.messages.formats import TICK
 from tickloom.plans.snapshot import NOW
+from tickloom.sources.store import Store
 from tickloom.sources.tables import configured_symbols, read_table, stream_table
+from tickloom.sources.topics import Subscription
 from tickloom.streaming import analytics, archives, deduplication, monitors
 from tickloom.streaming.candle_builder import candle_builder
-from tickloom.streaming.ingestion import tick_ingestor
+from tickloom.streaming.ingestion import bar_ingestor, tick_ingestor
+from tickloom.streaming.service import Service
 
 # Per query: the table that its service reads, the service, and how its result is read from the store.
 SERVICES = {
@@ -47,9 +49,10 @@ SERVICES = {
         archives.signal_archiver,
         lambda store: store.signals.read().select(*schemas.SIGNALS).drop("features"),
     ),
+    "trading_event_archive": ("topic_messages", archives.trading_archiver, archived_trading_events),
     "stream_tick_dedup": (
         "topic_messages",
-        lambda store, messages: deduplication.tick_deduplicator(store, messages, timedelta(days=30_000)),
+        deduplication.tick_deduplicator,
         lambda store: deduplication.passed_ticks(store).read().select(*TICK_IDENTITY),
     ),
     "stream_portfolio_state": (
@@ -66,7 +69,7 @@ SERVICES = {
     ),
     "stream_latency_monitor": (
         "market_ticks",
-        lambda store, ticks: monitors.latency_monitor(store, ticks, "30000 days"),
+        monitors.latency_monitor,
         lambda store: monitors.latency_windows(store).read(),
     ),
 }
@@ -168,14 +171,76 @@ def test_a_crash_never_publishes_a_candle_twice(spark, store, tmp_path):
     assert store.topics.read(CALCULATED_TOPIC).count() == 1
 
 
-def test_the_deduplicator_forgets_ticks_beyond_its_horizon(spark, store, tmp_path):
-    counts = []
-    for tick, published in (((0, 1), 0), ((0, 1), 30), ((-9000, 2), 500), ((0, 1), 510)):
-        deliver_ticks(tmp_path, tick, published=published)
-        messages = stream_table(spark, str(tmp_path), "topic_messages")
-        deduplication.tick_deduplicator(store, messages, timedelta(minutes=1)).drain()
+def test_no_tick_and_no_copy_is_too_late_for_the_deduplicator(spark, store, tmp_path):
+    counts, year = [], 365 * 86_400
+    for delivered, published in (((0, 1), 0), ((0, 1), 30), ((year, 2), year), ((5, 3), 5), ((0, 1), 2 * year)):
+        deliver_ticks(tmp_path, delivered, published=published)
+        deduplication.tick_deduplicator(store, stream_table(spark, str(tmp_path), "topic_messages")).drain()
         counts.append(deduplication.passed_ticks(store).read().count())
-    assert counts == [1, 1, 2, 3]
+    assert counts == [1, 1, 2, 3, 3]
+
+
+def test_a_tick_from_the_future_is_reported(spark, store, tmp_path, caplog):
+    deliver_ticks(tmp_path, (0, 1), (365 * 86_400, 2))
+    candle_builder(store, stream_table(spark, str(tmp_path), "topic_messages")).drain()
+    assert "saw 1 ticks that push the watermark into the future" in caplog.text
+
+
+def test_bars_give_the_same_messages_however_they_are_batched(spark, store, awkward_dir, tmp_path):
+    run_in_two_parts(store, awkward_dir, tmp_path, "fetched_bars", bar_ingestor)
+    at_once = Store(spark, str(tmp_path / "at_once"))
+    bar_ingestor(at_once, stream_table(spark, awkward_dir, "fetched_bars")).drain()
+    split, whole = (each.topics.read(OFFICIAL_TOPIC, ERROR_TOPIC).toArrow() for each in (store, at_once))
+    assert not differences(split, whole)
+    assert set(whole["topic"].to_pylist()) == {OFFICIAL_TOPIC, ERROR_TOPIC}
+    assert len(whole) == read_table(spark, awkward_dir, "fetched_bars").count()
+
+
+def test_a_clock_that_runs_backwards_does_not_bring_back_older_state(spark, store, tmp_path, monkeypatch):
+    for seconds in (1, 2):
+        monkeypatch.setattr("tickloom.sources.datasets.time.time_ns", lambda clock=10**18 - seconds: clock)
+        write_table(tmp_path, "market_ticks", [tick(seconds)])
+        monitors.freshness_monitor(store, stream_table(spark, str(tmp_path), "market_ticks")).drain()
+    assert monitors.last_ticks(store).read().first().tick_count == 2
+
+
+def test_a_stream_follows_the_candle_table_through_a_compaction(spark, store):
+    keeper = analytics.indicator_keeper(store, store.candles.stream())
+    for minutes in ((0, 1, 2), (3, 4)):
+        store.candles.upsert(frame(spark, "market_candles", list(map(candle, minutes))))
+        keeper.drain()
+        store.candles.compact()
+    assert analytics.live_indicators(store).first().bar_count == 5
+
+
+def batch_sizes(store, name, rows):
+    sizes = []
+    Service(name, rows, lambda batch: sizes.append(batch.rows.count()), store.checkpoints).drain()
+    return sizes
+
+
+def publish_one(store):
+    message = {"message_id": 1, "topic": TICK_TOPIC, "published_at": at(0)}
+    store.topics.publish(frame(store.spark, "topic_messages", [message]), "test")
+
+
+def test_a_backlog_in_the_store_drains_in_bounded_batches(spark, store):
+    for seconds in range(5):
+        publish_one(store)
+        store.ticks.append(frame(spark, "market_ticks", [tick(seconds)]))
+    messages = store.topics.stream(TICK_TOPIC, subscription=Subscription(files_per_batch=2))
+    assert batch_sizes(store, "topic", messages) == batch_sizes(store, "table", store.ticks.stream(2)) == [2, 2, 1]
+
+
+def test_a_new_service_can_start_at_the_latest_message_and_keeps_that_point(spark, store):
+    def read(name, latest):
+        subscription = Subscription(since=store.starting_point(name, latest))
+        return sum(batch_sizes(store, name, store.topics.stream(TICK_TOPIC, subscription=subscription)))
+
+    publish_one(store)
+    assert (read("old", latest=False), read("new", latest=True)) == (1, 0)
+    publish_one(store)
+    assert (read("old", latest=True), read("new", latest=True)) == (1, 1)
 
 
 def test_a_live_service_writes_what_is_pending_before_it_stops(spark, store, tmp_path):

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tickloom.functions.sql import exprs, named, struct_of
 from tickloom.market import CANDLE_KEY
 from tickloom.schemas import CANDLE_VERSIONS
-from tickloom.sources.datasets import conform
+from tickloom.sources.folders import conform
 
 MERGED = {**CANDLE_VERSIONS, "revision": "bigint", "incoming": "boolean"}
 

@@ -58,6 +58,11 @@ def trusted_bars(candles: DataFrame) -> DataFrame:
     return _located(usable, _trusted_spans(usable))
 
 
+def reconciled_bars(candles: DataFrame) -> DataFrame:
+    """Like ``trusted_bars``, but without falling back to official candles."""
+    return trusted_bars(candles.where(IS_RECONCILED))
+
+
 def trusted_minutes(candles: DataFrame) -> DataFrame:
     """The trusted 1-minute bars."""
     return trusted_bars(of_intervals(candles, ["1m"]))

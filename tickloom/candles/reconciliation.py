@@ -6,22 +6,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tickloom.candles.reads import IS_OFFICIAL, IS_RECONCILED, version_columns
-from tickloom.functions.ohlc import allowed_difference, candles_agree
+from tickloom.functions.ohlc import DEFAULT_TOLERANCE, Tolerance, allowed_difference, candles_agree
 from tickloom.functions.sql import exprs, literal, named, one_of, struct_of
 from tickloom.functions.times import utc_date
 from tickloom.market import BAR_KEY, CALCULATED, COVERAGE_TARGET, OFFICIAL, OHLCV, RECONCILED, SERIES
 from tickloom.messages.formats import CANDLE, conforms
 from tickloom.schemas import CANDLES
 
-STATUS = f"""CASE WHEN calculated IS NULL THEN 'raw_only'
-                  WHEN official IS NULL THEN 'calculated_only'
-                  WHEN {candles_agree("official", "calculated")} THEN 'matched'
-                  ELSE 'corrected' END"""
-
 # The official candle wins whenever there is one.
 WINNER = "coalesce(official, calculated)"
 
 
+def pair_status(tolerance: Tolerance = DEFAULT_TOLERANCE) -> str:
+    """How the ``official`` and the ``calculated`` side of a bar compare."""
+    return f"""CASE WHEN calculated IS NULL THEN 'raw_only'
+                    WHEN official IS NULL THEN 'calculated_only'
+                    WHEN {candles_agree("official", "calculated", tolerance)} THEN 'matched'
+                    ELSE 'corrected' END"""
+
+
 def pair_sides(
     candles: DataFrame, is_official: str, version: Sequence[str], fields: Sequence[str] = ("event_id", *OHLCV)
 ) -> DataFrame:
@@ -44,7 +47,7 @@ def pair_sources(candles: DataFrame) -> DataFrame:
     return pair_sides(sides, IS_OFFICIAL, version_columns(candles))
 
 
-def reconcile(pairs: DataFrame, now: datetime) -> DataFrame:
+def reconcile(pairs: DataFrame, now: datetime, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """A reconciled candle per pair, with ``has_official`` and whether it is ``valid``."""
     results = pairs.select(
         *BAR_KEY,
@@ -52,7 +55,7 @@ def reconcile(pairs: DataFrame, now: datetime) -> DataFrame:
             **{field: f"{WINNER}.{field}" for field in ("event_id", *OHLCV)},
             source=literal(RECONCILED),
             created_at=literal(now),
-            reconciliation_status=STATUS,
+            reconciliation_status=pair_status(tolerance),
             has_official="official IS NOT NULL",
         ),
     )
@@ -130,7 +133,7 @@ def replay_agreement(replayed: DataFrame, candles: DataFrame) -> DataFrame:
         "stored_only": "calculated_only",
     }
     return (
-        pairs.withColumns(exprs(status=STATUS))
+        pairs.withColumns(exprs(status=pair_status()))
         .groupBy(*SERIES, *named(bar_date=utc_date("ts")))
         .agg(*named(**{name: f"count_if(status = '{status}')" for name, status in counted.items()}))
         .withColumns(exprs(reproduced_share="try_divide(agreeing, agreeing + differing + stored_only)"))

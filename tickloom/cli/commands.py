@@ -3,6 +3,7 @@
 import inspect
 import signal
 from collections.abc import Callable
+from dataclasses import fields
 from datetime import timedelta
 from threading import Event
 
@@ -10,12 +11,16 @@ from tickloom.candles.reads import trusted_minutes
 from tickloom.cli.context import Context, UsageError
 from tickloom.jobs import analytics, chains, fetching, maintenance, reconciling, signalling
 from tickloom.market import CALCULATED_TOPIC, ERROR_TOPIC, OFFICIAL_TOPIC, SIGNAL_TOPIC, TICK_TOPIC
+from tickloom.operators.reuse import materialize
 from tickloom.plans.catalog import ready_made_queries
 from tickloom.quality.health import VERDICT, health_checks
+from tickloom.quality.sessions import session_checks
 from tickloom.streaming import archives, deduplication, ingestion, monitors
 from tickloom.streaming.analytics import indicator_keeper, reconciler
 from tickloom.streaming.candle_builder import candle_builder
 from tickloom.streaming.service import Service
+from tickloom.trading.audits import order_fills
+from tickloom.trading.backtest import TradingRules, performance, simulated_positions
 from tickloom.trading.model import labelled_examples
 from tickloom.trading.risk import RiskLimits
 
@@ -23,14 +28,15 @@ SERVICES: dict[str, Callable[[Context], Service]] = {
     "tick-ingestor": lambda run: ingestion.tick_ingestor(run.store, run.stream("feed_messages")),
     "bar-ingestor": lambda run: ingestion.bar_ingestor(run.store, run.stream("fetched_bars")),
     "candle-builder": lambda run: candle_builder(
-        run.store, run.messages(TICK_TOPIC), run.options.intervals, run.options.lateness
+        run.store, run.messages(TICK_TOPIC, usual_files=None), run.options.intervals, run.options.lateness
     ),
     "tick-archiver": lambda run: archives.tick_archiver(run.store, run.messages(TICK_TOPIC)),
     "candle-archiver": lambda run: archives.candle_archiver(run.store, run.messages(OFFICIAL_TOPIC, CALCULATED_TOPIC)),
     "signal-archiver": lambda run: archives.signal_archiver(run.store, run.messages(SIGNAL_TOPIC)),
+    "trading-archiver": lambda run: archives.trading_archiver(run.store, run.messages(*archives.TRADING_TOPICS)),
     "tick-deduplicator": lambda run: deduplication.tick_deduplicator(run.store, run.messages(TICK_TOPIC)),
     "portfolio-keeper": lambda run: deduplication.portfolio_keeper(run.store, run.stream("market_trades")),
-    "reconciler": lambda run: reconciler(run.store, run.messages(OFFICIAL_TOPIC, CALCULATED_TOPIC)),
+    "reconciler": lambda run: reconciler(run.store, run.messages(OFFICIAL_TOPIC, CALCULATED_TOPIC), run.tolerance),
     "indicator-keeper": lambda run: indicator_keeper(run.store, run.stream("market_candles")),
     "error-monitor": lambda run: monitors.error_monitor(run.store, run.messages(ERROR_TOPIC)),
     "latency-monitor": lambda run: monitors.latency_monitor(run.store, run.stream("market_ticks")),
@@ -87,9 +93,9 @@ def backfill(run: Context) -> None:
 
 def reconcile(run: Context) -> None:
     """Reconcile the last minutes' official and calculated candles."""
-    options = run.options
+    candles, options = run.table("market_candles"), run.options
     result = reconciling.reconcile_recent(
-        run.store, run.table("market_candles"), run.now, run.chosen_symbols(), options.intervals, options.lookback
+        run.store, candles, run.now, run.chosen_symbols(), options.intervals, options.lookback, run.tolerance
     )
     print(result.summary)
 
@@ -98,13 +104,14 @@ def reconcile_history(run: Context) -> None:
     """Reconcile the store's candle table again; an empty store first gets a copy of the --data candles."""
     if not run.store.candles.exists():
         run.store.import_candles(run.table("market_candles"))
-    print(reconciling.reconcile_stored(run.store, run.now, run.options.start, run.options.end).summary)
+    start, end = run.options.start, run.options.end
+    print(reconciling.reconcile_stored(run.store, run.now, start, end, tolerance=run.tolerance).summary)
 
 
 def quality(run: Context) -> None:
     """Check the watched symbols' newest candles and record the report. Failed checks don't fail the run."""
-    candles, options = run.table("market_candles"), run.options
-    run.deliver(analytics.record_quality(run.store, candles, run.watched_symbols(), run.now, options.interval))
+    inputs = (run.table("market_candles"), run.watched_symbols(), run.now, run.options.interval)
+    run.deliver(analytics.record_quality(run.store, *inputs, run.quality_limits))
 
 
 def quality_trend(run: Context) -> None:
@@ -114,26 +121,46 @@ def quality_trend(run: Context) -> None:
 
 def features(run: Context) -> None:
     """Append the features at each symbol's newest candle to the feature table."""
-    candles, options = run.table("market_candles"), run.options
-    result = analytics.generate_features(run.store, candles, run.now, run.chosen_symbols(), options.interval)
-    print(f"wrote {result.written} features; symbols that fell back to unreconciled candles:")
+    inputs = (run.table("market_candles"), run.now, run.chosen_symbols(), run.options.interval)
+    result = analytics.generate_features(run.store, *inputs, run.feature_settings)
+    print(f"wrote {result.written} features; {result.fallback_symbols.count()} symbols fell back to official candles:")
     run.deliver(result.fallback_symbols)
 
 
+def backfill_features(run: Context) -> None:
+    """Append all missing and outdated features from reconciled candles; an empty store first copies those of --data."""
+    if not run.store.features.exists():
+        run.store.features.append(run.table("market_features"))
+    candles, options = run.table("market_candles"), run.options
+    result = analytics.backfill_features(
+        run.store, candles, run.now, run.chosen_symbols(), options.only_intervals, options.history
+    )
+    print(f"wrote {result.written} features; {result.left_out.count()} series have no reconciled candles:")
+    run.deliver(result.left_out)
+
+
 def hourly(run: Context) -> None:
     """Check quality and then generate features for the watched symbols."""
-    run.deliver(analytics.hourly_run(run.store, run.table("market_candles"), run.watched_symbols(), run.now))
+    inputs = (run.table("market_candles"), run.watched_symbols(), run.now, run.options.interval)
+    run.deliver(analytics.hourly_run(run.store, *inputs, run.quality_limits, run.feature_settings))
 
 
 def health(run: Context) -> int:
     """Print the service-level checks and PASS or FAIL. Exits with status 1 on FAIL."""
     tables = (run.table(name) for name in ("market_ticks", "market_candles", "market_features"))
-    checks = {row.check_name: row for row in health_checks(*tables, run.now, run.options.market_closed).collect()}
+    figures = health_checks(*tables, run.now, run.options.market_closed, run.options.start, run.options.end)
+    checks = {row.check_name: row for row in figures.collect()}
     verdict = checks.pop(VERDICT)
     for name, measured, passed in checks.values():
         print(f"{name:<22}{'n/a' if measured is None else f'{measured:.10g}':>16}  {'ok' if passed else 'failed'}")
-    print("PASS" if verdict.passed else "FAIL")
-    return 0 if verdict.passed else 1
+    return _verdict(verdict.passed)
+
+
+def session_health(run: Context) -> int:
+    """Print the figures of --session, or of all sessions, and PASS or FAIL. Exits with 1 on FAIL or without data."""
+    checks = materialize(session_checks(run.table("market_ticks"), run.table("market_candles"), run.options.session))
+    run.deliver(checks.orderBy(checks.session_date.desc(), "bar_interval"))
+    return _verdict(checks.selectExpr("bool_and(passed) IS TRUE").first()[0])
 
 
 def replay(run: Context) -> None:
@@ -149,6 +176,13 @@ def compact(run: Context) -> None:
     maintenance.compact_candles(run.store, run.table("market_candles"))
 
 
+def merge_files(run: Context) -> None:
+    """Merge the small files of closed days and months, and list the replaced files, which may then be expired."""
+    for path, count in maintenance.merge_small_files(run.store, run.options.first_open or run.now.date()).items():
+        print(f"replaced {count} files in {path}")
+    run.deliver(maintenance.replaced_files(run.store))
+
+
 def merge_candles(run: Context) -> None:
     """Merge the published candles into the candle table. Pause its other writers meanwhile."""
     messages = run.recorded_messages(OFFICIAL_TOPIC, CALCULATED_TOPIC)
@@ -178,6 +212,20 @@ def orders(run: Context) -> None:
     run.deliver(decisions.groupBy("status", "refusal").count())
 
 
+def audit_orders(run: Context) -> None:
+    """List the orders that don't agree with their executions."""
+    run.deliver(order_fills(run.table("market_orders"), run.table("market_trades")).where("finding <> 'ok'"))
+
+
+def backtest(run: Context) -> None:
+    """Follow the stored signals on reconciled candles. Gives the positions, and prints each strategy's record."""
+    rules = TradingRules(**{field.name: getattr(run.options, field.name) for field in fields(TradingRules)})
+    positions = materialize(simulated_positions(run.table("market_signals"), run.table("market_candles"), rules))
+    run.deliver(positions)
+    for record in performance(positions, rules).orderBy("strategy").toLocalIterator():
+        print(record.asDict())
+
+
 def train(run: Context) -> None:
     """Train and save the baseline model, validating it on the bars from --start, by default a day ago."""
     until = run.options.end or run.now
@@ -197,3 +245,8 @@ def catch_up(run: Context) -> None:
     """Take all new frames and bars through every stage, and give each watched symbol's feature vector."""
     frames, bars = run.stream("feed_messages"), run.stream("fetched_bars")
     run.deliver(chains.catch_up(run.store, frames, bars, run.watched_symbols(), run.now))
+
+
+def _verdict(passed: bool) -> int:
+    print("PASS" if passed else "FAIL")
+    return 0 if passed else 1

@@ -7,11 +7,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.ohlc import Tolerance
+from tickloom.jobs.analytics import FeatureSettings
+from tickloom.quality.report import QualityLimits
 from tickloom.sources import files
-from tickloom.sources.datasets import Dataset
+from tickloom.sources.datasets import Dataset, KeyedTable
 from tickloom.sources.store import Store
-from tickloom.sources.tables import configured_symbols, listed_symbols, read_table, stream_table
-from tickloom.sources.topics import KafkaTopics
+from tickloom.sources.tables import FILES_PER_BATCH, configured_symbols, listed_symbols, read_table, stream_table
+from tickloom.sources.topics import KafkaTopics, Subscription
 
 
 class UsageError(Exception):
@@ -38,24 +41,47 @@ class Context:
             raise UsageError("this command needs --store")
         if not options.kafka:
             return Store(self.spark, options.store)
-        topics = KafkaTopics(self.spark, options.kafka, options.starting_offsets, options.messages_per_batch)
+        topics = KafkaTopics(self.spark, options.kafka, options.messages_per_batch)
         return Store(self.spark, options.store, topics)
 
+    @property
+    def tolerance(self) -> Tolerance:
+        """How far two candles may differ and still match."""
+        return Tolerance(self.options.price_tolerance, self.options.volume_tolerance)
+
+    @property
+    def quality_limits(self) -> QualityLimits:
+        """What the quality report expects of a symbol."""
+        return QualityLimits(self.options.expected_candles, self.options.max_age)
+
+    @property
+    def feature_settings(self) -> FeatureSettings:
+        """Which candles features are computed from."""
+        return FeatureSettings(self.options.history, self.options.reconciled_only)
+
     def table(self, name: str) -> DataFrame:
         """An input table."""
         if self._is_given(name):
             return read_table(self.spark, self.options.data, name)
-        return self._stored(name).read()
+        stored = self._stored(name)
+        return stored.versions() if isinstance(stored, KeyedTable) else stored.read()
 
     def stream(self, name: str) -> DataFrame:
-        """An input table as a stream."""
+        """An input table as a stream of bounded micro-batches."""
+        files_per_batch = self.options.files_per_batch or FILES_PER_BATCH
         if self._is_given(name):
-            return stream_table(self.spark, self.options.data, name, self.options.files_per_batch)
-        return self._stored(name).stream()
-
-    def messages(self, *topics: str) -> DataFrame:
-        """A stream that includes the messages of the topics."""
-        return self.stream("topic_messages") if self._is_given("topic_messages") else self.store.topics.stream(*topics)
+            return stream_table(self.spark, self.options.data, name, files_per_batch)
+        return self._stored(name).stream(files_per_batch)
+
+    def messages(self, *topics: str, usual_files: int | None = FILES_PER_BATCH) -> DataFrame:
+        """The service's stream, which includes the messages of the topics."""
+        files_per_batch, latest = self.options.files_per_batch or usual_files, self.options.starting_offsets == "latest"
+        if self._is_given("topic_messages"):
+            if latest:
+                raise UsageError("a recorded message log is always read from its beginning")
+            return stream_table(self.spark, self.options.data, "topic_messages", files_per_batch)
+        since = self.store.starting_point(self.options.service.replace("-", "_"), latest)
+        return self.store.topics.stream(*topics, subscription=Subscription(files_per_batch, since))
 
     def recorded_messages(self, *topics: str) -> DataFrame:
         """A table that includes the messages of the topics."""
@@ -80,7 +106,7 @@ class Context:
     def _is_given(self, name: str) -> bool:
         return bool(self.options.data) and files.exists(self.spark, f"{self.options.data}/{name}.parquet")
 
-    def _stored(self, name: str) -> Dataset:
+    def _stored(self, name: str) -> Dataset | KeyedTable:
         stored = self.store.inputs() if self.options.store else {}
         if name not in stored:
             raise UsageError(f"this command needs {name}.parquet in the --data folder")

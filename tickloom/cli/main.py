@@ -4,17 +4,22 @@ import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 from dataclasses import fields
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from tickloom.candles.vendor import DEFAULT_OVERLAP
 from tickloom.cli import commands
 from tickloom.cli.context import Context, UsageError
+from tickloom.features.indicators import HISTORY_BARS
+from tickloom.functions.ohlc import DEFAULT_TOLERANCE
 from tickloom.functions.sql import as_utc
 from tickloom.jobs.reconciling import DEFAULT_LOOKBACK
 from tickloom.market import ALLOWED_LATENESS_SECONDS, INTERVAL_MINUTES, LIVE_INTERVALS
 from tickloom.plans.catalog import ready_made_queries
+from tickloom.quality.report import DEFAULT_LIMITS
 from tickloom.session import build_session
+from tickloom.sources.tables import FILES_PER_BATCH
 from tickloom.streaming.service import FLUSH_SECONDS
+from tickloom.trading.backtest import DEFAULT_RULES
 from tickloom.trading.risk import RiskLimits
 from tickloom.trading.strategies import STRATEGIES
 
@@ -42,7 +47,7 @@ OPTIONS = {
     "--data": {"metavar": "FOLDER", "help": "folder of input tables"},
     "--store": {"metavar": "FOLDER", "help": "root of the store; also supplies inputs that --data lacks"},
     "--kafka": {"metavar": "SERVERS", "help": "keep topics on these Kafka servers instead of in the store"},
-    "--starting-offsets": {"choices": ("earliest", "latest"), "default": "earliest", "help": "for a new Kafka stream"},
+    "--starting-offsets": {"choices": ("earliest", "latest"), "default": "earliest", "help": "for a new service"},
     "--messages-per-batch": {"type": int, "help": "most Kafka messages in one micro-batch"},
     "--now": {"type": instant, "help": "time of the run; default: the clock"},
     "--output": {"metavar": "FOLDER", "help": "write the whole result to this new folder as Parquet"},
@@ -55,7 +60,25 @@ OPTIONS = {
     "--overlap": {"type": minutes, "default": DEFAULT_OVERLAP, "help": "minutes to fetch again"},
     "--lookback": {"type": minutes, "default": DEFAULT_LOOKBACK, "help": "minutes to reconcile"},
     "--lateness": {"type": int, "default": ALLOWED_LATENESS_SECONDS, "help": "seconds that a candle waits for ticks"},
-    "--files-per-batch": {"type": int, "help": "most files of a --data table in one micro-batch"},
+    "--files-per-batch": {
+        "type": int,
+        "help": f"most files of a source in one micro-batch; default: {FILES_PER_BATCH}, for the candle builder all",
+    },
+    "--only-intervals": {"nargs": "+", "choices": INTERVAL_MINUTES, "help": "default: all that are stored"},
+    "--price-tolerance": {"type": float, "default": DEFAULT_TOLERANCE.price, "help": "amount that prices may differ"},
+    "--volume-tolerance": {"type": float, "default": DEFAULT_TOLERANCE.volume, "help": "share that volumes may differ"},
+    "--expected-candles": {"type": int, "default": DEFAULT_LIMITS.expected_candles, "help": "least count to pass"},
+    "--max-age": {"type": int, "default": DEFAULT_LIMITS.max_age_minutes, "help": "minutes until a symbol is stale"},
+    "--history": {"type": int, "default": HISTORY_BARS, "help": "bars that a feature looks at"},
+    "--reconciled-only": {"action": "store_true", "help": "never fall back to official candles"},
+    "--session": {"type": date.fromisoformat, "help": "the UTC date to judge; default: all"},
+    "--first-open": {"type": date.fromisoformat, "help": "the first UTC date to leave alone; default: today"},
+    "--stake": {"type": float, "default": DEFAULT_RULES.stake, "help": "amount put into each position"},
+    "--stop-loss": {"type": float, "default": DEFAULT_RULES.stop_loss, "help": "share of the entry price"},
+    "--take-profit": {"type": float, "default": DEFAULT_RULES.take_profit, "help": "share of the entry price"},
+    "--holding-bars": {"type": int, "default": DEFAULT_RULES.holding_bars, "help": "most candles to hold"},
+    "--commission": {"type": float, "default": DEFAULT_RULES.commission, "help": "share of each traded amount"},
+    "--slippage": {"type": float, "default": DEFAULT_RULES.slippage, "help": "share of each traded amount"},
     "--flush": {"type": int, "default": FLUSH_SECONDS, "help": "seconds between micro-batches"},
     "--once": {"action": "store_true", "help": "process what is waiting and exit"},
     "--market-closed": {"action": "store_true", "help": "waive the age and latency checks"},
@@ -65,30 +88,38 @@ OPTIONS = {
     "query": {"choices": ready_made_queries(), "metavar": "QUERY", "help": "one of the names that 'list' prints"},
 }
 
-KAFKA_OPTIONS = ("--kafka", "--starting-offsets", "--messages-per-batch")
-COMMON_OPTIONS = ("--data", "--store", "--now", "--output", "--rows", *KAFKA_OPTIONS)
+COMMON_OPTIONS = ("--data", "--store", "--now", "--output", "--rows", "--kafka", "--messages-per-batch")
+STREAM_OPTIONS = ("--once", "--flush", "--files-per-batch", "--starting-offsets")
+TOLERANCES = ("--price-tolerance", "--volume-tolerance")
+QUALITY_LIMITS = ("--expected-candles", "--max-age")
+FEATURE_SETTINGS = ("--history", "--reconciled-only")
 
 COMMANDS = {
     commands.query: ("query", "--start", "--end"),
-    commands.serve: ("service", "--once", "--flush", "--intervals", "--lateness", "--files-per-batch"),
+    commands.serve: ("service", *STREAM_OPTIONS, "--intervals", "--lateness", *TOLERANCES),
     commands.load: (),
     commands.catch_up: ("--symbols", "--files-per-batch"),
     commands.fetch: ("--symbols", "--intervals", "--overlap"),
     commands.backfill: ("--symbols", "--interval", "--start", "--end"),
-    commands.reconcile: ("--symbols", "--intervals", "--lookback"),
-    commands.reconcile_history: ("--start", "--end"),
-    commands.quality: ("--symbols", "--interval"),
+    commands.reconcile: ("--symbols", "--intervals", "--lookback", *TOLERANCES),
+    commands.reconcile_history: ("--start", "--end", *TOLERANCES),
+    commands.quality: ("--symbols", "--interval", *QUALITY_LIMITS),
     commands.quality_trend: (),
-    commands.features: ("--symbols", "--interval"),
-    commands.hourly: ("--symbols",),
-    commands.health: ("--market-closed",),
+    commands.features: ("--symbols", "--interval", *FEATURE_SETTINGS),
+    commands.backfill_features: ("--symbols", "--only-intervals", "--history"),
+    commands.hourly: ("--symbols", "--interval", *QUALITY_LIMITS, *FEATURE_SETTINGS),
+    commands.health: ("--market-closed", "--start", "--end"),
+    commands.session_health: ("--session",),
     commands.replay: ("--start", "--end", "--intervals"),
     commands.compact: (),
+    commands.merge_files: ("--first-open",),
     commands.merge_candles: (),
     commands.republish: (),
     commands.dedup_ticks: (),
     commands.signals: ("strategy",),
     commands.orders: ("--limit",),
+    commands.audit_orders: (),
+    commands.backtest: ("--stake", "--stop-loss", "--take-profit", "--holding-bars", "--commission", "--slippage"),
     commands.train: ("--start", "--end"),
 }
 

@@ -3,31 +3,36 @@
 from pyspark.sql import DataFrame
 
 from tickloom.features.indicators import CONTEXT_FEATURES, CONTEXT_RETURN, RETURN, with_previous_close
-from tickloom.functions.sql import THROUGH_TIES, exprs, literal, named
-from tickloom.functions.times import MINUTE, interval_length, micros_between, slot
+from tickloom.functions.sql import exprs, literal, named, one_of
+from tickloom.functions.times import MINUTE, micros_between
 from tickloom.market import BAR_KEY, CONTEXT_SYMBOLS, SERIES
-from tickloom.operators.chunks import in_chunks, on_grid
-from tickloom.operators.running import Fold, running
+from tickloom.operators.chunks import in_chunks, on_grid, ordinal
+from tickloom.operators.reuse import broadcast_if_small
+from tickloom.operators.running import as_of
 
-BARS_PER_PIECE = 4
 LEAST_BETA_PAIRS = 20
 
 
 def context_history(bars: DataFrame) -> DataFrame:
     """For every bar but each series' first, the context symbols' newest returns at that time."""
+    later = bars.select(*BAR_KEY, *named(place=ordinal(SERIES))).where("place > 1")
+    return with_context(later, bars, bars).select(*BAR_KEY, *CONTEXT_FEATURES)
+
+
+def with_context(rows: DataFrame, times: DataFrame, market: DataFrame) -> DataFrame:
+    """Add the newest returns that the context symbols among the ``market`` bars had at each row's time.
+
+    The context is looked up once for each distinct interval and time in ``times``, whatever the number of symbols.
+    """
+    instant = ["bar_interval", "ts"]
+    returns = in_chunks(market.where(one_of("symbol", CONTEXT_SYMBOLS)), SERIES, 1, with_previous_close)
     newest = {
-        name: Fold("max", f"if(symbol = {literal(symbol)}, struct(ts, {CONTEXT_RETURN} AS value), NULL)")
+        name: f"if(symbol = {literal(symbol)}, struct(ts, {CONTEXT_RETURN} AS value), NULL)"
         for name, symbol in CONTEXT_FEATURES.items()
     }
-    known = running(
-        in_chunks(bars, SERIES, 1, with_previous_close),
-        ["bar_interval"],
-        slot("ts", f"{BARS_PER_PIECE} * {interval_length()}"),
-        ["ts"],
-        frame=THROUGH_TIES,
-        **newest,
-    )
-    return known.where("bar_count >= 2").select(*BAR_KEY, *named(**{name: f"{name}.value" for name in newest}))
+    known = as_of(times.select(*instant).distinct(), returns, ["bar_interval"], **newest)
+    values = named(**{name: f"{name}.value" for name in newest})
+    return rows.join(broadcast_if_small(known.select(*instant, *values)), instant)
 
 
 def minutes_away(value: str, minutes: int, grid: str) -> str:

@@ -12,15 +12,15 @@ from tickloom.operators.recurrences import decayed_sums
 
 
 def indicator_history(
-    bars: DataFrame, step: WindowStep, names: Sequence[str], chunk_rows: int = CHUNK_ROWS
+    bars: DataFrame, step: WindowStep, names: Sequence[str], chunk_rows: int = CHUNK_ROWS, history: int = HISTORY_BARS
 ) -> DataFrame:
     """The named columns of an indicator step at every bar but each series' first."""
 
     def computed(chunk: DataFrame, series: str) -> DataFrame:
         return step(with_previous_close(chunk, series), series)
 
-    history = in_chunks(bars, SERIES, HISTORY_BARS - 1, computed, chunk_rows=chunk_rows)
-    return history.where("bar_count >= 2").select(*BAR_KEY, *names)
+    everywhere = in_chunks(bars, SERIES, history - 1, computed, chunk_rows=max(chunk_rows, history - 1))
+    return everywhere.where("bar_count >= 2").select(*BAR_KEY, *names)
 
 
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:

@@ -1,7 +1,7 @@
 """The technical indicators, each defined once for live jobs, streams and backtests.
 
 Every function takes bars and the window specification of their series, and adds columns. A value
-depends on its own bar and at most ``HISTORY_BARS - 1`` earlier ones, and is null while undefined.
+depends on its own bar and at most ``history - 1`` earlier ones, and is null while undefined.
 """
 
 from pyspark.sql import DataFrame
@@ -46,9 +46,9 @@ def with_previous_close(bars: DataFrame, series: str) -> DataFrame:
     )
 
 
-def price_features(bars: DataFrame, series: str) -> DataFrame:
+def price_features(bars: DataFrame, series: str, history: int = HISTORY_BARS) -> DataFrame:
     """Returns over one and five bars, and the candle's body and wicks."""
-    earlier = f"lag(close, 5) OVER ({series})"
+    earlier = f"lag(close, 5) OVER ({series})" if history > 5 else "double(NULL)"
     return with_previous_close(bars, series).withColumns(
         exprs(
             return_1=f"if(previous_close = 0, 0D, {RETURN})",
@@ -64,43 +64,36 @@ def price_features(bars: DataFrame, series: str) -> DataFrame:
     )
 
 
-def moving_averages(bars: DataFrame, series: str) -> DataFrame:
+def moving_averages(bars: DataFrame, series: str, history: int = HISTORY_BARS) -> DataFrame:
     """Exponential averages that start at the window's oldest close."""
-    averages = {
-        f"ema_{period}": _smoothed("closes", period, seed_length=1, weight=ema_weight(period)) for period in EMA_PERIODS
-    }
-    return bars.withColumns(exprs(closes=_recent("close", series, HISTORY_BARS))).withColumns(exprs(**averages))
+    return _fold_closes(_with_closes(bars, series, history))
 
 
-def momentum_features(bars: DataFrame, series: str) -> DataFrame:
+def momentum_features(bars: DataFrame, series: str, history: int = HISTORY_BARS) -> DataFrame:
     """The moving averages and the relative strength index, which is 100 without any loss."""
-    return (
-        moving_averages(with_previous_close(bars, series), series)
-        .withColumns(exprs(changes=_recent("close - previous_close", series, HISTORY_BARS - 1)))
-        .withColumns(exprs(gain=_wilder("changes", "greatest(x, 0D)"), loss=_wilder("changes", "greatest(-x, 0D)")))
-        .withColumns(exprs(rsi_14="if(loss = 0, 100D, 100 - 100 / (1 + gain / loss))"))
-    )
+    return _fold_changes(moving_averages(bars, series, history))
 
 
-def volatility_features(bars: DataFrame, series: str) -> DataFrame:
+def volatility_features(bars: DataFrame, series: str, history: int = HISTORY_BARS) -> DataFrame:
     """The average true range, and the population deviation of the latest returns."""
     true_range = "greatest(high - low, abs(high - previous_close), abs(low - previous_close))"
+    returns = min(DEVIATION_PERIOD, history - 1)
     return (
         with_previous_close(bars, series)
         .withColumns(
             exprs(
-                true_ranges=_recent(f"nvl2(previous_close, {true_range}, NULL)", series, HISTORY_BARS - 1),
-                rolling_std_10=f"stddev_pop({RETURN}) OVER ({series} ROWS {DEVIATION_PERIOD - 1} PRECEDING)",
+                true_ranges=_recent(f"nvl2(previous_close, {true_range}, NULL)", series, history - 1),
+                rolling_std_10=f"stddev_pop({RETURN}) OVER ({series} ROWS {returns - 1} PRECEDING)",
             )
         )
         .withColumns(exprs(atr_14=_wilder("true_ranges")))
     )
 
 
-def volume_features(bars: DataFrame, series: str) -> DataFrame:
+def volume_features(bars: DataFrame, series: str, history: int = HISTORY_BARS) -> DataFrame:
     """Volume relative to the bars before, and the window's volume-weighted average price."""
-    usual = f"avg(volume) OVER ({series} ROWS BETWEEN {VOLUME_PERIOD} PRECEDING AND 1 PRECEDING)"
-    window = f"OVER ({series} ROWS {HISTORY_BARS - 1} PRECEDING)"
+    usual = f"avg(volume) OVER ({series} ROWS BETWEEN {min(VOLUME_PERIOD, history - 1)} PRECEDING AND 1 PRECEDING)"
+    window = f"OVER ({series} ROWS {history - 1} PRECEDING)"
     return bars.withColumns(
         exprs(
             relative_volume=per_positive("volume", usual),
@@ -109,11 +102,35 @@ def volume_features(bars: DataFrame, series: str) -> DataFrame:
     )
 
 
-def own_features(bars: DataFrame, series: str) -> DataFrame:
-    """All features that come from the symbol's own bars."""
-    for step in (price_features, volume_features, momentum_features, volatility_features):
-        bars = step(bars, series)
-    return bars
+def own_features(bars: DataFrame, series: str, history: int = HISTORY_BARS) -> DataFrame:
+    """All features that come from the symbol's own bars.
+
+    The costly folds come after all window functions, so Spark runs them only for the bars that a later filter keeps.
+    """
+    if history < 2:
+        raise ValueError("features need a history of at least two bars")
+    for step in (price_features, volume_features, _with_closes, volatility_features):
+        bars = step(bars, series, history)
+    return _fold_changes(_fold_closes(bars))
+
+
+def _with_closes(bars: DataFrame, series: str, history: int) -> DataFrame:
+    return with_previous_close(bars, series).withColumns(
+        exprs(closes=_recent("close", series, history), changes=_recent("close - previous_close", series, history - 1))
+    )
+
+
+def _fold_closes(bars: DataFrame) -> DataFrame:
+    averages = {
+        f"ema_{period}": _smoothed("closes", period, seed_length=1, weight=ema_weight(period)) for period in EMA_PERIODS
+    }
+    return bars.withColumns(exprs(**averages))
+
+
+def _fold_changes(bars: DataFrame) -> DataFrame:
+    return bars.withColumns(
+        exprs(gain=_wilder("changes", "greatest(x, 0D)"), loss=_wilder("changes", "greatest(-x, 0D)"))
+    ).withColumns(exprs(rsi_14="if(loss = 0, 100D, 100 - 100 / (1 + gain / loss))"))
 
 
 def _recent(value: str, series: str, length: int) -> str:
@@ -124,7 +141,7 @@ def _recent(value: str, series: str, length: int) -> str:
 def _smoothed(values: str, needed: int, seed_length: int, weight: float, term: str = "x") -> str:
     """A mean of ``term`` that starts as that of the first values and moves toward each later one."""
     seed = f"aggregate(slice({values}, 1, {seed_length}), 0D, (total, x) -> total + {term}) / {seed_length}"
-    rest = f"slice({values}, {seed_length + 1}, {HISTORY_BARS})"
+    rest = f"slice({values}, {seed_length + 1}, size({values}))"
     mean = f"aggregate({rest}, {seed}, (mean, x) -> mean + ({term} - mean) * {literal(weight)})"
     return f"if(size({values}) >= {needed}, {mean}, NULL)"
 

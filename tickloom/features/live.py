@@ -17,10 +17,10 @@ from tickloom.market import BAR_KEY, SOURCE_SERIES
 from tickloom.schemas import FEATURES
 
 
-def newest_indicators(newest: DataFrame) -> DataFrame:
+def newest_indicators(newest: DataFrame, history: int = HISTORY_BARS) -> DataFrame:
     """From ``newest_trusted`` candles, one wide row per series that has at least two."""
     return (
-        own_features(newest.where(f"recency <= {HISTORY_BARS}"), window_spec(SOURCE_SERIES, ["ts"]))
+        own_features(newest.where(f"recency <= {history}"), window_spec(SOURCE_SERIES, ["ts"]), history)
         .where("recency = 1 AND bar_count >= 2")
         .select(*BAR_KEY, "fallback", *OWN_FEATURES, *named(context_return=CONTEXT_RETURN))
     )

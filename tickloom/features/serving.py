@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from tickloom.candles.reads import of_intervals
 from tickloom.features.indicators import FEATURE_NAMES
 from tickloom.functions.sql import exprs, named, struct_of
-from tickloom.functions.times import HOUR
 from tickloom.market import SERIES
 from tickloom.operators.ranking import top_per_key
 from tickloom.operators.running import as_of
@@ -38,9 +37,7 @@ def known_at(decisions: DataFrame, features: DataFrame, interval: str = "1m") ->
     stored = of_intervals(features, [interval]).withColumns(exprs(known_from="greatest(ts, computed_at)"))
     names = stored.groupBy("symbol", "feature_name").agg(*named(first_known="min(known_from)"))
     probes = decisions.join(names, "symbol").where("first_known <= ts").drop("first_known")
-    found = as_of(
-        probes, stored, ["symbol", "feature_name"], fact_time="known_from", span_width=HOUR, best=RANKED_VALUE
-    )
+    found = as_of(probes, stored, ["symbol", "feature_name"], fact_time="known_from", best=RANKED_VALUE)
     return found.select(
         "event_id", "feature_name", *named(feature_ts="best.ts"), "best.computed_at", "best.feature_value"
     )

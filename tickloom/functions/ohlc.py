@@ -1,12 +1,11 @@
 """What makes a candle sound, and when two candles agree."""
 
+from typing import NamedTuple
+
 from tickloom.functions.sql import all_of, any_of, literal
 from tickloom.market import OHLCV
 
-# Prices may differ by one cent at any price level and volumes by five percent. The epsilon
-# lets exactly one cent pass although binary floats cannot hold it.
-PRICE_TOLERANCE = 0.01
-VOLUME_TOLERANCE = 0.05
+# This lets a difference of exactly one cent pass although binary floats cannot hold it.
 EPSILON = 1e-9
 
 # The ways in which a candle contradicts itself, in reporting order.
@@ -22,18 +21,28 @@ IS_UNSOUND = any_of(VIOLATIONS.values())
 TYPICAL_PRICE = "(high + low + close) / 3"
 
 
-def allowed_difference(field: str, first: str, second: str) -> str:
+class Tolerance(NamedTuple):
+    """How far two readings may differ: prices by an amount at any price level, volumes by a share."""
+
+    price: float = 0.01
+    volume: float = 0.05
+
+
+DEFAULT_TOLERANCE = Tolerance()
+
+
+def allowed_difference(field: str, first: str, second: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> str:
     """How far two readings of a candle field may lie apart."""
     if field == "volume":
-        return f"({literal(VOLUME_TOLERANCE)} * greatest(abs({first}), abs({second}), 1D))"
-    return literal(PRICE_TOLERANCE + EPSILON)
+        return f"({literal(tolerance.volume)} * greatest(abs({first}), abs({second}), 1D))"
+    return literal(tolerance.price + EPSILON)
 
 
-def within_tolerance(field: str, first: str, second: str) -> str:
+def within_tolerance(field: str, first: str, second: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> str:
     """Whether two readings of a candle field count as equal."""
-    return f"(abs({first} - {second}) <= {allowed_difference(field, first, second)})"
+    return f"(abs({first} - {second}) <= {allowed_difference(field, first, second, tolerance)})"
 
 
-def candles_agree(first: str, second: str) -> str:
+def candles_agree(first: str, second: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> str:
     """Whether two structs with the five candle numbers are equal within tolerance."""
-    return all_of(within_tolerance(field, f"{first}.{field}", f"{second}.{field}") for field in OHLCV)
+    return all_of(within_tolerance(field, f"{first}.{field}", f"{second}.{field}", tolerance) for field in OHLCV)

@@ -1,25 +1,36 @@
 """The scheduled quality checks and feature generation."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tickloom.candles.reads import newest_trusted, of_intervals
+from tickloom.candles.reads import IS_RECONCILED, newest_trusted, of_intervals, reconciled_bars
+from tickloom.features.backfill import due_features
 from tickloom.features.indicators import HISTORY_BARS
 from tickloom.features.live import feature_rows, newest_indicators
 from tickloom.functions.sql import exprs, literal, named
-from tickloom.market import CONTEXT_SYMBOLS
+from tickloom.market import CONTEXT_SYMBOLS, SERIES
 from tickloom.operators.reuse import materialize
-from tickloom.quality.report import CHECKED_CANDLES, check_symbols
+from tickloom.quality.report import CHECKED_CANDLES, DEFAULT_LIMITS, QualityLimits, check_symbols
 from tickloom.quality.trend import hourly_counters
+from tickloom.sources.datasets import Dataset
 from tickloom.sources.store import Store
 from tickloom.sources.tables import listed_symbols, only_symbols
 
 logger = logging.getLogger(__name__)
 
-SYMBOLS_IN_LOG = 20
+
+class FeatureSettings(NamedTuple):
+    """The bars that a feature may look at, and whether series without reconciled candles are left out."""
+
+    history: int = HISTORY_BARS
+    reconciled_only: bool = False
+
+
+DEFAULT_SETTINGS = FeatureSettings()
 
 
 class FeatureRun(NamedTuple):
@@ -30,34 +41,98 @@ class FeatureRun(NamedTuple):
     fallback_symbols: DataFrame
 
 
+class FeatureBackfill(NamedTuple):
+    """The appended rows with their ``reason``, their number, and the series that have no reconciled candle."""
+
+    features: DataFrame
+    written: int
+    left_out: DataFrame
+
+
+def check_quality(
+    candles: DataFrame, symbols: DataFrame, now: datetime, interval: str = "1m", limits: QualityLimits = DEFAULT_LIMITS
+) -> DataFrame:
+    """The quality report on the symbols. Candles of other symbols are not ranked."""
+    newest = newest_trusted(only_symbols(of_intervals(candles, [interval]), symbols), CHECKED_CANDLES)
+    return check_symbols(newest, symbols, now, limits)
+
+
 def record_quality(
-    store: Store, candles: DataFrame, symbols: DataFrame, now: datetime, interval: str = "1m"
+    store: Store,
+    candles: DataFrame,
+    symbols: DataFrame,
+    now: datetime,
+    interval: str = "1m",
+    limits: QualityLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Check the symbols and append the report to its table. Failed checks are findings, not errors."""
-    return _record_quality(store, _newest(candles, symbols, interval, CHECKED_CANDLES), symbols, now, interval)
+    return _record_quality(store, check_quality(candles, symbols, now, interval, limits), now, interval)
 
 
 def generate_features(
-    store: Store, candles: DataFrame, now: datetime, symbols: DataFrame | None = None, interval: str = "1m"
+    store: Store,
+    candles: DataFrame,
+    now: datetime,
+    symbols: DataFrame | None = None,
+    interval: str = "1m",
+    settings: FeatureSettings = DEFAULT_SETTINGS,
 ) -> FeatureRun:
-    """Append the features at each symbol's newest candle to the feature table."""
-    return _generate_features(store, _newest(candles, symbols, interval, HISTORY_BARS), symbols, now)
-
-
-def hourly_run(store: Store, candles: DataFrame, symbols: DataFrame, now: datetime, interval: str = "1m") -> DataFrame:
+    """Append the features at each symbol's newest candle to the feature table, and record all fallbacks."""
+    newest = newest_trusted(_with_context_symbols(of_intervals(candles, [interval]), symbols), settings.history)
+    return _generate_features(store, newest, symbols, now, settings)
+
+
+def hourly_run(
+    store: Store,
+    candles: DataFrame,
+    symbols: DataFrame,
+    now: datetime,
+    interval: str = "1m",
+    limits: QualityLimits = DEFAULT_LIMITS,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Record the quality report, then generate features whatever it says. Returns a row per symbol.
 
     The candles are read once, so both steps see the same ones.
     """
-    newest = materialize(_newest(candles, symbols, interval, max(CHECKED_CANDLES, HISTORY_BARS)))
-    report = _record_quality(store, newest, symbols, now, interval)
-    features = _generate_features(store, newest, symbols, now).features
+    needed = _with_context_symbols(of_intervals(candles, [interval]), symbols)
+    newest = materialize(newest_trusted(needed, max(CHECKED_CANDLES, settings.history)))
+    findings = check_symbols(newest.where(f"recency <= {CHECKED_CANDLES}"), symbols, now, limits)
+    report = _record_quality(store, findings, now, interval)
+    features = _generate_features(store, newest, symbols, now, settings).features
     written = features.groupBy("symbol").agg(*named(written="count(*)"))
     return report.join(written, "symbol", "left").select(
         "symbol", "all_passed", *named(features_written="coalesce(written, 0)")
     )
 
 
+def backfill_features(
+    store: Store,
+    candles: DataFrame,
+    now: datetime,
+    symbols: DataFrame | None = None,
+    intervals: Sequence[str] | None = None,
+    history: int = HISTORY_BARS,
+) -> FeatureBackfill:
+    """Append the features that are missing or outdated at any reconciled candle. A second run appends nothing."""
+    needed = _with_context_symbols(candles if intervals is None else of_intervals(candles, intervals), symbols)
+    bars = materialize(reconciled_bars(needed))
+    due = materialize(due_features(only_symbols(bars, symbols), bars, store.features.read(), now, history))
+    series = only_symbols(needed.groupBy(*SERIES).agg(*named(usable=f"bool_or({IS_RECONCILED})")), symbols)
+    run = FeatureBackfill(due, due.count(), materialize(series.where("NOT usable").select(*SERIES)))
+    if run.written:
+        store.features.append(due)
+    logger.info("wrote %d features", run.written)
+    _record_unreconciled(store, run.left_out, now, "left out")
+    return run
+
+
+def unreconciled_series(store: Store) -> Dataset:
+    """The record of every series for which a feature job found no reconciled candles, and what became of it."""
+    schema = {"symbol": "string", "bar_interval": "string", "treatment": "string", "run_at": "timestamp"}
+    return Dataset(store.spark, f"{store.root}/tables/unreconciled_series", schema)
+
+
 def record_quality_trend(store: Store, candles: DataFrame, now: datetime) -> DataFrame:
     """Upsert the hourly quality counters with the run time, and return the whole metrics table."""
     counters = hourly_counters(candles).withColumns(exprs(run_at=literal(now)))
@@ -66,14 +141,14 @@ def record_quality_trend(store: Store, candles: DataFrame, now: datetime) -> Dat
     return table.read()
 
 
-def _newest(candles: DataFrame, symbols: DataFrame | None, interval: str, limit: int) -> DataFrame:
-    """The newest trusted candles of the symbols, and of the context symbols in any case."""
+def _with_context_symbols(candles: DataFrame, symbols: DataFrame | None) -> DataFrame:
+    """The candles of the symbols, and of the context symbols in any case."""
     needed = None if symbols is None else symbols.unionByName(listed_symbols(candles.sparkSession, CONTEXT_SYMBOLS))
-    return newest_trusted(only_symbols(of_intervals(candles, [interval]), needed), limit)
+    return only_symbols(candles, needed)
 
 
-def _record_quality(store: Store, newest: DataFrame, symbols: DataFrame, now: datetime, interval: str) -> DataFrame:
-    report = materialize(check_symbols(newest, symbols, now))
+def _record_quality(store: Store, findings: DataFrame, now: datetime, interval: str) -> DataFrame:
+    report = materialize(findings)
     stamped = report.withColumns(exprs(bar_interval=literal(interval), checked_at=literal(now)))
     store.log("quality_reports", dict(stamped.dtypes), "checked_at").append(stamped)
     checked, failed = report.selectExpr("count(*)", "count_if(NOT all_passed)").first()
@@ -81,14 +156,23 @@ def _record_quality(store: Store, newest: DataFrame, symbols: DataFrame, now: da
     return report
 
 
-def _generate_features(store: Store, newest: DataFrame, symbols: DataFrame | None, now: datetime) -> FeatureRun:
-    indicators = materialize(newest_indicators(newest))
+def _generate_features(
+    store: Store, newest: DataFrame, symbols: DataFrame | None, now: datetime, settings: FeatureSettings
+) -> FeatureRun:
+    usable = newest.where("NOT fallback") if settings.reconciled_only else newest
+    indicators = materialize(newest_indicators(usable, settings.history))
     wanted = only_symbols(indicators, symbols)
     features = feature_rows(wanted, indicators, now)
     store.features.append(features)
 
     run = FeatureRun(features, features.count(), wanted.where("fallback").select("symbol"))
     logger.info("wrote %d features", run.written)
-    if examples := [row.symbol for row in run.fallback_symbols.orderBy("symbol").take(SYMBOLS_IN_LOG)]:
-        logger.warning("features came from unreconciled candles for symbols such as %s", ", ".join(examples))
+    _record_unreconciled(store, wanted.where("fallback"), now, "computed from official ones")
     return run
+
+
+def _record_unreconciled(store: Store, series: DataFrame, now: datetime, treatment: str) -> None:
+    if count := series.count():
+        record = unreconciled_series(store)
+        record.append(series.withColumns(exprs(treatment=literal(treatment), run_at=literal(now))))
+        logger.warning("%d series have no reconciled candles and were %s; see %s", count, treatment, record.path)

@@ -1,24 +1,32 @@
 """Jobs that run from the vendor's raw data to a finished result."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from tickloom.candles.building import build_candles
-from tickloom.candles.reads import of_intervals
+from tickloom.candles.reads import IS_RECONCILED, of_intervals
 from tickloom.candles.vendor import final_bars
 from tickloom.features.serving import newest_vectors
-from tickloom.functions.sql import EPOCH, exprs, literal
+from tickloom.functions.sql import EPOCH, exprs, literal, named
+from tickloom.functions.times import MINUTE, floor_time, shifted
 from tickloom.jobs.analytics import hourly_run
-from tickloom.jobs.reconciling import Reconciliation, reconcile_stored
-from tickloom.market import CALCULATED_TOPIC, CANDLE_COLUMNS, LIVE_INTERVALS, OFFICIAL_TOPIC, TICK_TOPIC
-from tickloom.messages.encoding import error_messages
+from tickloom.jobs.reconciling import Reconciliation, reconcile_versions
+from tickloom.market import BAR_KEY, CALCULATED_TOPIC, INTERVAL_MINUTES, LIVE_INTERVALS, OFFICIAL_TOPIC, TICK_TOPIC
+from tickloom.messages.encoding import bad_bar_messages, error_messages
 from tickloom.messages.feed import carried_ticks, dead_letters, read_frames
-from tickloom.operators.reuse import materialize
+from tickloom.operators.reuse import broadcast_if_small, cached, materialize
+from tickloom.sources.folders import conform
 from tickloom.sources.store import Store
+from tickloom.sources.topics import WHOLE_BACKLOG
 from tickloom.streaming.archives import candle_archiver
 from tickloom.streaming.candle_builder import candle_builder
 from tickloom.streaming.ingestion import bar_ingestor, tick_ingestor
+from tickloom.streaming.service import Batch, Service
+
+# Every live candle lies inside one epoch-aligned window of this length.
+REBUILT_WINDOW = math.lcm(*(INTERVAL_MINUTES[interval] for interval in LIVE_INTERVALS)) * MINUTE
 
 
 def record_dead_letters(store: Store, frames: DataFrame) -> DataFrame:
@@ -31,18 +39,43 @@ def record_dead_letters(store: Store, frames: DataFrame) -> DataFrame:
 def load_and_reconcile(store: Store, frames: DataFrame, fetched: DataFrame, now: datetime) -> Reconciliation:
     """Store a recorded feed's ticks and errors, build its candles and reconcile them with the vendor's.
 
-    This is the batch path: no tick is too late for it. A rerun adds no tick or error twice.
+    This is the batch path: no tick is too late for it. The candles that its ticks fall into are rebuilt from all
+    stored ticks, and only the bars that it touches are reconciled. A rerun adds no tick or error twice. A bad last
+    answer for a bar withdraws the good ones of the same load, but not a candle that an earlier load has stored.
     """
     writer = "batch_load"
     read = materialize(read_frames(frames).withColumns(exprs(payload="if(reason IS NULL, NULL, payload)")))
-    ticks = carried_ticks(read)
-    store.topics.publish(error_messages(dead_letters(read)), writer, retry_since=EPOCH)
-    store.ticks.append(ticks, retry_since=EPOCH)
+    bars = materialize(final_bars(of_intervals(fetched, LIVE_INTERVALS)))
+    ticks = conform(carried_ticks(read), store.ticks.schema)
+    new_ticks = store.ticks.missing(ticks, EPOCH)
+    complete = new_ticks.unionByName(_stored_neighbours(store, ticks)) if store.ticks.exists() else new_ticks
+
+    calculated = build_candles(complete, LIVE_INTERVALS, ("ts", "message_id"))
+    layout = store.candles.version_log().schema
+    candles = materialize(
+        conform(calculated.withColumns(exprs(created_at=literal(now), revision="tick_count")), layout).union(
+            conform(bars.where("valid").withColumns(exprs(revision="bar_id")), layout)
+        )
+    )
+    versions = candles.union(store.candles.versions_of(candles.select(*BAR_KEY))) if store.candles.exists() else candles
+    if not (read.isEmpty() and bars.isEmpty()):
+        errors = error_messages(dead_letters(read)).union(bad_bar_messages(bars))
+        store.topics.publish(errors, writer, retry_since=EPOCH)
+        store.ticks.append(new_ticks)
+        store.candles.upsert(candles, writer)
+    return reconcile_versions(store, versions, now, writer)
+
+
+def reconcile_arrivals(store: Store, now: datetime) -> None:
+    """Reconcile the bars that have got an official or calculated version since the last call."""
+    name = "reconcile_arrivals"
 
-    calculated = build_candles(ticks, LIVE_INTERVALS, ("ts", "message_id")).select(*CANDLE_COLUMNS)
-    official = final_bars(of_intervals(fetched, LIVE_INTERVALS)).where("valid").select(*CANDLE_COLUMNS)
-    store.candles.upsert(calculated.unionByName(official).withColumns(exprs(created_at=literal(now))), writer)
-    return reconcile_stored(store, now)
+    def reconcile(batch: Batch) -> None:
+        with cached(batch.rows.distinct()) as touched:
+            reconcile_versions(store, store.candles.versions_of(touched), now, name)
+
+    arrivals = of_intervals(store.candles.stream(), LIVE_INTERVALS).where(f"NOT {IS_RECONCILED}")
+    Service(name, arrivals.select(*BAR_KEY), reconcile, store.checkpoints).drain()
 
 
 def catch_up(store: Store, frames: DataFrame, fetched: DataFrame, symbols: DataFrame, now: datetime) -> DataFrame:
@@ -53,9 +86,18 @@ def catch_up(store: Store, frames: DataFrame, fetched: DataFrame, symbols: DataF
     """
     tick_ingestor(store, frames).drain()
     bar_ingestor(store, of_intervals(fetched, LIVE_INTERVALS)).drain()
-    candle_builder(store, store.topics.stream(TICK_TOPIC)).drain()
+    candle_builder(store, store.topics.stream(TICK_TOPIC, subscription=WHOLE_BACKLOG)).drain()
     candle_archiver(store, store.topics.stream(OFFICIAL_TOPIC, CALCULATED_TOPIC)).drain()
-    reconcile_stored(store, now)
+    reconcile_arrivals(store, now)
     summary = hourly_run(store, store.candles.versions(), symbols, now)
-    vectors = newest_vectors(of_intervals(store.features.read(), ["1m"]))
+    vectors = newest_vectors(of_intervals(store.features.read(), ["1m"]).where(f"computed_at = {literal(now)}"))
     return summary.join(vectors.drop("bar_interval"), "symbol", "left")
+
+
+def _stored_neighbours(store: Store, ticks: DataFrame) -> DataFrame:
+    """The stored ticks that share a candle with one of the given ticks."""
+    window = floor_time("ts", REBUILT_WINDOW)
+    windows = broadcast_if_small(ticks.select("symbol", *named(window=window)).distinct())
+    bounds = windows.select(*named(ts=f"explode(array(window, {shifted('window', REBUILT_WINDOW - 1)}))"))
+    nearby = store.ticks.around(bounds).withColumns(exprs(window=window))
+    return nearby.join(windows, ["symbol", "window"], "left_semi").select(*ticks.columns)

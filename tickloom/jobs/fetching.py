@@ -11,11 +11,10 @@ from tickloom.candles.backfill import covered_bars, resolve_requests
 from tickloom.candles.vendor import DEFAULT_OVERLAP, recent_bars
 from tickloom.functions.sql import exprs, literal, named
 from tickloom.market import LIVE_INTERVALS
-from tickloom.messages.encoding import candle_messages, error_messages, quarantine_messages
-from tickloom.messages.formats import CANDLE
+from tickloom.messages.encoding import bad_bar_messages, candle_messages, error_messages
 from tickloom.operators.reuse import materialize
 from tickloom.schemas import BACKFILL_REQUESTS
-from tickloom.sources.datasets import conform
+from tickloom.sources.folders import conform
 from tickloom.sources.store import Store
 from tickloom.sources.tables import only_symbols
 
@@ -87,8 +86,7 @@ def backfill(
 def _publish(store: Store, bars: DataFrame, now: datetime, producer: str) -> Fetch:
     bars = materialize(bars.withColumns(exprs(created_at=literal(now))))
     candles = bars.where("valid")
-    skipped = quarantine_messages(bars.where("NOT valid"), CANDLE, "the bar breaks the candle schema")
-    store.topics.publish(candle_messages(candles, message_id="bar_id").unionByName(skipped), producer)
+    store.topics.publish(candle_messages(candles, message_id="bar_id").unionByName(bad_bar_messages(bars)), producer)
     fetch = Fetch(candles, *bars.selectExpr("count_if(valid)", "count_if(NOT valid)").first())
     logger.info("%s published %d candles and skipped %d bars", producer, fetch.published, fetch.skipped)
     return fetch

@@ -1,21 +1,22 @@
 """Looking after stored data: merging, compacting, resending and replaying it."""
 
 from collections.abc import Sequence
-from datetime import datetime
-from functools import reduce
+from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from tickloom.candles.building import build_candles
 from tickloom.candles.merging import merge_candles
 from tickloom.candles.reads import current_candles
-from tickloom.functions.sql import named, one_of
+from tickloom.functions.sql import exprs, literal, named, one_of
+from tickloom.functions.times import utc_date
 from tickloom.market import CALCULATED, CALCULATED_TOPIC, CANDLE_KEY, LIVE_INTERVALS, OFFICIAL, OFFICIAL_TOPIC
 from tickloom.messages.decoding import rejected, validate
 from tickloom.messages.encoding import candle_messages, error_messages
 from tickloom.messages.formats import CANDLE
 from tickloom.operators.reuse import cached, materialize
-from tickloom.schemas import CANDLES
+from tickloom.schemas import CANDLES, ORDERS, POSITIONS, TRADES
 from tickloom.sources.store import Store
 from tickloom.ticks.duplicates import first_deliveries
 
@@ -25,6 +26,39 @@ def compact_candles(store: Store, candles: DataFrame) -> None:
     store.import_candles(current_candles(candles))
 
 
+def merge_small_files(store: Store, first_open: date) -> dict[str, int]:
+    """Merge the files of the lake's closed days and of the append-only tables' closed months, changing no row.
+
+    Returns the number of files replaced below each path. They are not deleted; ``replaced_files`` lists them.
+    """
+    by_day = {area.path: area.merge_days(first_open) for area in store.lake_areas()}
+    return by_day | {table.path: table.merge_months(first_open) for table in store.monthly_logs()}
+
+
+def replaced_files(store: Store) -> DataFrame:
+    """The ``path`` of every file that merging has made needless, for the storage's retention rules to expire."""
+    datasets = [*(area.dataset for area in store.lake_areas()), *store.monthly_logs()]
+    return reduce(DataFrame.union, (dataset.tree.replaced_files() for dataset in datasets))
+
+
+def compact_tick_lake(store: Store, first_open: date) -> DataFrame:
+    """Merge the tick lake's closed days, and sum up each folder as read back, with its files before and after."""
+    tree = store.tick_lake.dataset.tree
+    before = materialize(tree.live_files().groupBy("_folder").agg(*named(files_before="count(*)")))
+    store.tick_lake.merge_days(first_open)
+    folders = tree.rows().groupBy("_folder", *named(symbol="exact_symbol", tick_date=utc_date("ts")))
+    figures = {
+        "closed": f"{utc_date('min(ts)')} < DATE {literal(first_open.isoformat())}",
+        "tick_count": "count(*)",
+        "first_ts": "min(ts)",
+        "last_ts": "max(ts)",
+        "price_sum": "sum(price)",
+        "volume_sum": "coalesce(sum(volume), 0D)",
+    }
+    after = folders.agg(*named(**figures, files_after="count(DISTINCT _file)"))
+    return after.join(before, "_folder").select("symbol", "tick_date", *figures, "files_before", "files_after")
+
+
 def merge_candle_messages(store: Store, stored: DataFrame, messages: DataFrame) -> DataFrame:
     """Make the merge of stored and newly published candles the store's candle table.
 
@@ -52,6 +86,16 @@ def archived_candles(store: Store) -> DataFrame:
     return current.join(folders, [*CANDLE_KEY, "revision"], "left").select(*CANDLES, "folder")
 
 
+def archived_trading_events(store: Store) -> DataFrame:
+    """The archived orders, trades and current positions side by side, each with its ``kind`` and ``message_id``."""
+    tables = {"order": store.orders.read(), "trade": store.trades.read(), "position": store.positions.read()}
+    common = {"ingest_seq": "message_id", "updated_at": "ts"}
+    parts = (rows.withColumnsRenamed(common).withColumns(exprs(kind=literal(kind))) for kind, rows in tables.items())
+    details = (column for column in (*ORDERS, *TRADES, *POSITIONS) if column not in common)
+    columns = dict.fromkeys(["message_id", "kind", "symbol", "ts", "quantity", "order_id", "trade_id", *details])
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(*columns)
+
+
 def deduplicate_ticks(store: Store, ticks: DataFrame) -> DataFrame:
     """Rewrite the store's table of unique ticks from an archive, and return it."""
     unique = first_deliveries(ticks)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from tickloom.candles.reads import of_intervals
 from tickloom.candles.reconciliation import outcome_counts, pair_sources, reconcile
-from tickloom.market import LIVE_INTERVALS, RECONCILED
+from tickloom.functions.ohlc import DEFAULT_TOLERANCE, Tolerance
+from tickloom.market import LIVE_INTERVALS, RECONCILED, RECONCILIATION_STATUSES
 from tickloom.messages.encoding import candle_messages, quarantine_messages
 from tickloom.messages.formats import CANDLE
 from tickloom.operators.reuse import materialize
@@ -37,11 +38,12 @@ def reconcile_recent(
     symbols: DataFrame | None = None,
     intervals: Sequence[str] = LIVE_INTERVALS,
     lookback: timedelta = DEFAULT_LOOKBACK,
+    tolerance: Tolerance = DEFAULT_TOLERANCE,
 ) -> Reconciliation:
     """Reconcile the last minutes into the candle table, the lake and the reconciled topic."""
     writer = "reconcile_recent"
     recent = only_symbols(of_intervals(within(candles, now - lookback, now), intervals), symbols)
-    run = _reconcile_into_table(store, recent, now, writer)
+    run = reconcile_versions(store, recent, now, writer, tolerance)
     store.candle_lake(RECONCILED).append(run.candles)
     store.topics.publish(candle_messages(run.candles), writer)
     return run
@@ -53,17 +55,22 @@ def reconcile_stored(
     start: datetime | None = None,
     end: datetime | None = None,
     intervals: Sequence[str] = LIVE_INTERVALS,
+    tolerance: Tolerance = DEFAULT_TOLERANCE,
 ) -> Reconciliation:
     """Reconcile the candle table's history again, all of it or a time range. Nothing is published."""
     history = of_intervals(within(store.candles.versions(), start, end), intervals)
-    return _reconcile_into_table(store, history, now, "reconcile_stored")
+    return reconcile_versions(store, history, now, "reconcile_stored", tolerance)
 
 
-def _reconcile_into_table(store: Store, candles: DataFrame, now: datetime, writer: str) -> Reconciliation:
-    results = materialize(reconcile(pair_sources(candles), now))
+def reconcile_versions(
+    store: Store, candles: DataFrame, now: datetime, writer: str, tolerance: Tolerance = DEFAULT_TOLERANCE
+) -> Reconciliation:
+    """Reconcile the bars of the given versions into the candle table. Without any, nothing is written."""
+    results = materialize(reconcile(pair_sources(candles), now, tolerance))
     valid = results.where("valid").select(*CANDLES)
     summary = outcome_counts(results).first().asDict()
-    store.candles.upsert(valid, writer)
+    if any(summary[status] for status in RECONCILIATION_STATUSES):
+        store.candles.upsert(valid, writer)
     if summary["missing"]:
         reason = "the reconciled candle breaks the candle schema"
         store.topics.publish(quarantine_messages(results.where("NOT valid"), CANDLE, reason), writer)

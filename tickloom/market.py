@@ -47,6 +47,9 @@ CANDLE_COLUMNS = ("event_id", *BAR_KEY, *OHLCV, "source")
 # What makes one version of a candle newer than another. Only stored candles have a revision.
 CANDLE_VERSION = ("created_at", "revision", "ingest_seq")
 
+# What makes one snapshot of a position newer than another.
+SNAPSHOT_VERSION = ("updated_at", "ingest_seq")
+
 # Event ids have one-second resolution, so a tick is identified by its content instead.
 TICK_IDENTITY = ("symbol", "ts", "price", "volume")
 TICK_ORDER = ("ts", "ingestion_timestamp", "price")

@@ -64,14 +64,26 @@ def error_messages(rejects: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_messages(records: DataFrame, message_format: Format, reason: str) -> DataFrame:
+def quarantine_messages(
+    records: DataFrame,
+    message_format: Format,
+    reason: str,
+    message_id: str = "xxhash64(original)",
+    rejected_at: str = "current_timestamp()",
+) -> DataFrame:
     """Typed records that failed validation, as messages for the error topic."""
-    rejects = records.select(*named(original=payload_of(message_format, records.columns))).select(
-        "original", *named(message_id="xxhash64(original)", rejected_at="current_timestamp()", reason=literal(reason))
+    rejects = records.select("*", *named(original=payload_of(message_format, records.columns))).select(
+        "original", *named(message_id=message_id, rejected_at=rejected_at, reason=literal(reason))
     )
     return error_messages(rejects)
 
 
+def bad_bar_messages(bars: DataFrame) -> DataFrame:
+    """Error messages for the vendor bars that aren't ``valid``. A bar's message is the same whenever it is made."""
+    reason = "the bar breaks the candle schema"
+    return quarantine_messages(bars.where("NOT valid"), CANDLE, reason, message_id="bar_id", rejected_at="created_at")
+
+
 def _wire_value(field: Field) -> str:
     column = f"`{field.column}`"
     if field.kind == "time":

@@ -9,25 +9,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tickloom.functions.sql import THROUGH_THIS_ROW, any_of, exprs, literal, named, window_spec
-from tickloom.operators.reuse import broadcast_if_small
+from tickloom.operators.reuse import broadcast_if_small, materialize
 from tickloom.operators.running import Fold, running
 
 # Bins widen with the logarithm of the value, so 64-bit integers fall into fewer than 3,000.
 BINS_PER_LOG_UNIT = 32
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **quantiles: float) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, maxima: Sequence[str] = (), **quantiles: float
+) -> DataFrame:
     """One row per key with ``row_count``, ``maximum`` and a column per quantile of an integer value.
 
-    Quantile ``q`` lies at place ``q * (n - 1)`` of the sorted values, interpolated linearly.
+    Quantile ``q`` lies at place ``q * (n - 1)`` of the sorted values, interpolated linearly. The rows are
+    read twice. The first pass also finds the greatest value of each column in ``maxima``.
     """
     places = {name: f"({literal(quantile)} * (row_count - 1))" for name, quantile in quantiles.items()}
-    binned = rows.select(*keys, *named(_value=value)).withColumns(
+    binned = rows.select(*keys, *maxima, *named(_value=value)).withColumns(
         exprs(_bin=f"int(sign(_value) * ceil({BINS_PER_LOG_UNIT} * ln(1 + abs(double(_value)))))")
     )
-    wanted = broadcast_if_small(_wanted_bins(binned, keys, list(places.values())))
-    distinct_values = (
-        binned.join(wanted, [*keys, "_bin"])
+    wanted = broadcast_if_small(_wanted_bins(binned, keys, maxima, list(places.values())))
+    distinct_values = materialize(
+        binned.drop(*maxima)
+        .join(wanted, [*keys, "_bin"])
         .groupBy(*wanted.columns, "_value")
         .agg(*named(_rows="count(*)"))
     )
@@ -39,7 +43,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **quanti
         below, above = (f"max(_value) FILTER (WHERE {_holds(f'{end}{place}')})" for end in ("floor", "ceil"))
         return f"{below} + ({place} - floor{place}) * ({above} - {below})"
 
-    return ranked.groupBy(*keys, "row_count", "maximum").agg(
+    return ranked.groupBy(*keys, "row_count", "maximum", *maxima).agg(
         *named(**{name: interpolated(place) for name, place in places.items()})
     )
 
@@ -48,20 +52,22 @@ def _holds(rank: str) -> str:
     return f"{rank} >= _first_rank AND {rank} < _first_rank + _rows"
 
 
-def _wanted_bins(binned: DataFrame, keys: Sequence[str], places: Sequence[str]) -> DataFrame:
+def _wanted_bins(binned: DataFrame, keys: Sequence[str], maxima: Sequence[str], places: Sequence[str]) -> DataFrame:
     """The bins that hold a rank next to one of the places.
 
     A bin is later ranked in pieces as wide as the square root of its range, which bounds both
     the number of pieces and the number of distinct values in each.
     """
     group = window_spec(keys)
+    greatest = {column: f"max({column})" for column in maxima}
     return (
         binned.groupBy(*keys, "_bin")
-        .agg(*named(_rows="count(*)", _least="min(_value)", _greatest="max(_value)"))
+        .agg(*named(_rows="count(*)", _least="min(_value)", _greatest="max(_value)", **greatest))
         .withColumns(
             exprs(
                 row_count=f"sum(_rows) OVER ({group})",
                 maximum=f"max(_greatest) OVER ({group})",
+                **{column: f"{aggregate} OVER ({group})" for column, aggregate in greatest.items()},
                 _first_rank=f"sum(_rows) OVER ({window_spec(keys, ['_bin'])} {THROUGH_THIS_ROW}) - _rows",
                 _piece_width="ceil(sqrt(_greatest - _least + 1))",
             )

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.session import shared_folder
+from tickloom.session import scratch_folder, shared_folder
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double", "date", "timestamp")
@@ -18,6 +18,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write the rows to shared storage as a table and read them back.
+
+    Unlike a checkpoint, a table can be read by column, and Spark knows its size instead of carrying along an
+    estimate that grows with every join of a loop.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block. Lineage is kept, so lost blocks are recomputed."""

@@ -4,32 +4,28 @@ from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.sql import BEFORE_THIS_ROW, THROUGH_THIS_ROW, exprs, named, window_spec
-from tickloom.functions.times import MINUTE, slot
+from tickloom.functions.times import slot
 from tickloom.operators.reuse import materialize
 
-SPAN_WIDTH = 15 * MINUTE
-
 
 class Fold(NamedTuple):
     """An aggregate that can be applied to its own partial results, and the value it takes."""
 
-    function: Literal["sum", "try_sum", "min", "max"]
+    function: Literal["sum", "min", "max"]
     value: str
 
 
-def time_span(ts: str) -> str:
-    """The usual piece into which a key's rows are cut: a quarter of an hour."""
-    return slot(ts, SPAN_WIDTH)
-
-
 def with_even_spans(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_span``, which cuts the ordered rows into pieces of equal size however they crowd in time.
 
-    The cuts come from a sample and could differ between two evaluations, so they are materialized.
+    Rows that tie stay together. The cuts come from a sample and could differ between two evaluations, so they
+    are materialized.
     """
-    return materialize(rows.repartitionByRange(*keys, *order).withColumns(exprs(_span="spark_partition_id()")))
+    ranged = rows.repartitionByRange(*map(F.expr, [*keys, *order]))
+    return materialize(ranged.withColumns(exprs(_span="spark_partition_id()")))
 
 
 def running(
@@ -76,7 +72,7 @@ def as_of(
     probe_time: str = "ts",
     fact_time: str = "ts",
     forward: bool = False,
-    span_width: int = SPAN_WIDTH,
+    span_width: int | None = None,
     **values: str,
 ) -> DataFrame:
     """Give each probe the greatest of each value among its key's facts at or before its time.
@@ -84,6 +80,9 @@ def as_of(
     With ``forward``, it gets the least among those at or after its time. A value that is a struct
     led by the fact's time yields the nearest fact. Probes without a fact get null. Probes and facts
     are merged on one timeline rather than paired, so the work is linear however old the match is.
+
+    The timeline is cut into pieces of equal size. Where a stretch of time is known to hold few rows of a key,
+    passing it as ``span_width`` saves that step.
     """
     best, sign, direction = ("min", "-", "DESC") if forward else ("max", "", "ASC")
     per_instant = facts.groupBy(*keys, *named(_instant=fact_time)).agg(
@@ -92,11 +91,17 @@ def as_of(
     timeline = probes.withColumns(exprs(_instant=probe_time, _probe="TRUE")).unionByName(
         per_instant, allowMissingColumns=True
     )
+    if span_width:
+        timeline = timeline.withColumns(exprs(_span=slot("_instant", span_width)))
+    else:
+        # The facts of an instant lie on the side from which its probes are reached. Those may be cut anywhere.
+        side = "isnull(_probe)" if forward else "isnotnull(_probe)"
+        timeline = with_even_spans(timeline, keys, ["_instant", side, f"xxhash64({', '.join(probes.columns)})"])
     filled = running(
         timeline,
         keys,
-        sign + slot("_instant", span_width),
+        f"{sign}_span",
         [f"_instant {direction}", "_probe NULLS FIRST"],
         **{name: Fold(best, name) for name in values},
     )
-    return filled.where("_probe").drop("_instant", "_probe")
+    return filled.where("_probe").drop("_instant", "_probe", "_span")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.sql import THROUGH_THIS_ROW, exprs, named, window_spec
 from tickloom.functions.times import micros_between, shifted, slot
+from tickloom.operators.pointers import reachable
 from tickloom.operators.reuse import materialize
 from tickloom.operators.running import as_of
 
@@ -38,9 +39,8 @@ def thin_out(
 
     kept = _fold_runs(instants.where(is_short), run, wait)
     long_runs = instants.where(f"NOT ({is_short})")
-    most_waits = long_runs.selectExpr("max(_run_waits)").first()[0]
-    if most_waits is not None:
-        kept = kept.unionByName(_double_pointers(long_runs, run, wait, most_waits))
+    if not long_runs.isEmpty():
+        kept = kept.unionByName(_follow_pointers(long_runs, run, wait))
 
     # A slot as wide as the wait holds at most one kept event, so each event meets at most two.
     own_slot = slot("ts", wait)
@@ -87,16 +87,9 @@ def _fold_runs(instants: DataFrame, run: Sequence[str], wait: int) -> DataFrame:
     )
 
 
-def _double_pointers(instants: DataFrame, run: Sequence[str], wait: int, most_waits: int) -> DataFrame:
+def _follow_pointers(instants: DataFrame, run: Sequence[str], wait: int) -> DataFrame:
     """Point each instant at the one kept next after it, and follow the pointers from the start."""
     times = instants.select(*run, "ts")
     pointers = as_of(times, times, run, probe_time=shifted("ts", wait), forward=True, _target="ts")
-    reached = times.where("ts = _run_start")
-    for _ in range(most_waits.bit_length()):
-        pointers = materialize(pointers.where("_target IS NOT NULL"))
-        reached = reached.join(pointers, [*run, "ts"], "left").select(
-            *run, *named(ts="explode(array_compact(array(ts, _target)))")
-        )
-        onward = pointers.select(*run, *named(_via="ts", _target="_target"))
-        pointers = pointers.withColumnRenamed("_target", "_via").join(onward, [*run, "_via"]).drop("_via")
+    reached = reachable(times.where("ts = _run_start"), pointers, run, "ts")
     return instants.join(reached, [*run, "ts"], "left_semi").select(*run, "ts", "kept_id")

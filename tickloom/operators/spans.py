@@ -5,7 +5,7 @@ by their *phase*, the distance from the start of their slot. A span and phase th
 integer to say which slots are filled, so tasks send a sixtieth of what ``distinct`` would.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -30,13 +30,16 @@ def slot_time(position: str, spacing: int | str) -> str:
     return f"timestamp_micros((_span * {SLOTS_PER_SPAN} + {position}) * {spacing} + _phase)"
 
 
-def filled_slots(rows: DataFrame, keys: Sequence[str], spacing: int | str, **subsets: str) -> DataFrame:
+def filled_slots(
+    rows: DataFrame, keys: Sequence[str], spacing: int | str, counted: Mapping[str, str] | None = None, **subsets: str
+) -> DataFrame:
     """Per key, ``_span`` and ``_phase``: the bits of the ``_filled`` slots, and the ``_newest`` time.
 
-    Each named condition adds a column with the bits of the rows that meet it.
+    Each named condition adds a column with the bits of the rows that meet it, and each ``counted`` one their number.
     """
     bit = f"shiftleft(1L, int(pmod({slot('ts', spacing)}, {SLOTS_PER_SPAN})))"
     masks = {name: f"bit_or(if({condition}, {bit}, 0))" for name, condition in {"_filled": "TRUE", **subsets}.items()}
+    counts = {name: f"count_if({condition})" for name, condition in (counted or {}).items()}
     return rows.groupBy(*keys, *named(_span=span_of(spacing), _phase=phase_of(spacing))).agg(
-        *named(**masks, _newest="max(ts)")
+        *named(**masks, **counts, _newest="max(ts)")
     )

@@ -18,6 +18,13 @@ def feature_generation(spark: SparkSession, data_dir: str, *, interval: str = "1
     return analytics.generate_features(Store.scratch(spark), _candles(spark, data_dir), now, interval=interval).features
 
 
+def feature_store_backfill(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """Bring a copy of the feature table up to date from reconciled candles, and list what had to be added."""
+    store = Store.scratch(spark)
+    store.features.append(_features(spark, data_dir))
+    return analytics.backfill_features(store, _candles(spark, data_dir), now).features
+
+
 def hourly_quality_and_features(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The hourly run for the watched symbols: each one's quality verdict and number of new features."""
     return analytics.hourly_run(Store.scratch(spark), _candles(spark, data_dir), _symbols(spark, data_dir), now)

@@ -4,10 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.candles.reads import newest_trusted, of_intervals
-from tickloom.jobs.analytics import record_quality_trend
+from tickloom.jobs.analytics import check_quality, record_quality_trend
 from tickloom.plans.snapshot import NOW
-from tickloom.quality import audits, health, report
+from tickloom.quality import audits, health, sessions
 from tickloom.sources.store import Store
 from tickloom.sources.tables import configured_symbols, read_table
 
@@ -15,14 +14,26 @@ from tickloom.sources.tables import configured_symbols, read_table
 def quality_report(spark: SparkSession, data_dir: str, *, interval: str = "1m", now: datetime = NOW) -> DataFrame:
     """Whether each watched symbol's newest candles are present, unique, fresh and sound."""
     symbols = configured_symbols(read_table(spark, data_dir, "watchlists"))
-    newest = newest_trusted(of_intervals(_candles(spark, data_dir), [interval]), report.CHECKED_CANDLES)
-    return report.check_symbols(newest, symbols, now)
-
-
-def health_gate(spark: SparkSession, data_dir: str, *, now: datetime = NOW, market_closed: bool = False) -> DataFrame:
+    return check_quality(_candles(spark, data_dir), symbols, now, interval)
+
+
+def health_gate(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = NOW,
+    market_closed: bool = False,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
     """Ten service-level checks over ticks, candles and features, and the verdict on them."""
     ticks, features = read_table(spark, data_dir, "market_ticks"), read_table(spark, data_dir, "market_features")
-    return health.health_checks(ticks, _candles(spark, data_dir), features, now, market_closed)
+    return health.health_checks(ticks, _candles(spark, data_dir), features, now, market_closed, start, end)
+
+
+def session_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trading day judged on its own: candle counts, coverage, faults and latency per live interval."""
+    return sessions.session_checks(read_table(spark, data_dir, "market_ticks"), _candles(spark, data_dir))
 
 
 def quality_trend(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:

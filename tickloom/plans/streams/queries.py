@@ -5,13 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.jobs.maintenance import archived_candles
+from tickloom.jobs.maintenance import archived_candles, archived_trading_events
 from tickloom.market import CALCULATED_TOPIC, CANDLE_COLUMNS, TICK_IDENTITY, TICK_TOPIC
 from tickloom.messages.decoding import decode_own
 from tickloom.messages.formats import CANDLE, TICK
 from tickloom.plans.snapshot import NOW, RESTART_AT
 from tickloom.sources.store import Store
-from tickloom.sources.tables import configured_symbols, read_table, stream_table
+from tickloom.sources.tables import FILES_PER_BATCH, configured_symbols, read_table, stream_table
 from tickloom.streaming import analytics, archives, deduplication, monitors
 from tickloom.streaming.candle_builder import candle_builder
 from tickloom.streaming.drill import restart_drill
@@ -58,6 +58,13 @@ def signal_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.signals.read().select(*schemas.SIGNALS).drop("features")
 
 
+def trading_event_archive(spark: SparkSession, data_dir: str, *, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The order, trade and position tables after archiving their three topics."""
+    store = Store.scratch(spark)
+    archives.trading_archiver(store, stream_table(spark, data_dir, "topic_messages", files_per_batch)).drain()
+    return archived_trading_events(store)
+
+
 def stream_tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct tick of the tick topic, passed on once."""
     store = Store.scratch(spark)

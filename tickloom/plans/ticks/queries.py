@@ -1,8 +1,13 @@
 """Duplicates, timeliness, outages and prices of archived ticks."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.jobs.maintenance import deduplicate_ticks
+from tickloom.functions.sql import as_utc
+from tickloom.functions.times import HOUR, slot
+from tickloom.jobs.maintenance import compact_tick_lake, deduplicate_ticks
+from tickloom.plans.snapshot import NOW
 from tickloom.sources.store import Store
 from tickloom.sources.tables import read_table
 from tickloom.ticks import duplicates, latency, lateness, outages, prices
@@ -13,6 +18,13 @@ def dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate_ticks(Store.scratch(spark), _ticks(spark, data_dir))
 
 
+def tick_lake_compaction(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """File the ticks as a lake by hour of arrival, merge the files of the days before today, and sum up each folder."""
+    store = Store.scratch(spark)
+    store.tick_lake.append(_ticks(spark, data_dir), file_key=slot("ingestion_timestamp", HOUR))
+    return compact_tick_lake(store, as_utc(now).date())
+
+
 def event_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the share of real ticks that treating the event id as a key would lose."""
     return duplicates.id_collisions(_ticks(spark, data_dir))

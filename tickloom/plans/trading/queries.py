@@ -11,7 +11,7 @@ from tickloom.operators.reuse import materialize
 from tickloom.plans.snapshot import PREDICTED_FROM, VALIDATED_FROM
 from tickloom.sources.store import Store
 from tickloom.sources.tables import read_table
-from tickloom.trading import audits, ledger, model, portfolio, records, risk, scoring
+from tickloom.trading import audits, backtest, ledger, model, portfolio, records, risk, scoring
 
 
 def ema_crossover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +67,19 @@ def signal_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.apply_cooldown(read_table(spark, data_dir, "market_signals"))
 
 
-def risk_checked_orders(spark: SparkSession, data_dir: str, *, limits: risk.RiskLimits | None = None) -> DataFrame:
-    """A sized order or a reasoned refusal for every signal. Default limits grow with the number of symbols."""
-    signals, positions, trades, candles = _tables(spark, data_dir, "signals", "positions", "trades", "candles")
-    limits = limits or risk.RiskLimits().for_symbols(signals.select("symbol").distinct().count())
-    return signalling.publish_orders(Store.scratch(spark), signals, positions, trades, candles, limits)
+def signal_backtest(
+    spark: SparkSession, data_dir: str, *, rules: backtest.TradingRules = backtest.DEFAULT_RULES
+) -> DataFrame:
+    """The positions that following each strategy would have taken, with stops, targets, costs and profit."""
+    return backtest.simulated_positions(*_tables(spark, data_dir, "signals", "candles"), rules)
+
+
+def risk_checked_orders(
+    spark: SparkSession, data_dir: str, *, limits: risk.RiskLimits = risk.DEFAULT_LIMITS
+) -> DataFrame:
+    """A sized order or a reasoned refusal for every signal, under the stated limits of one book."""
+    tables = _tables(spark, data_dir, "signals", "positions", "trades", "candles")
+    return signalling.publish_orders(Store.scratch(spark), *tables, limits)
 
 
 def signal_order_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:

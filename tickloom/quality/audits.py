@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tickloom.candles.reads import IS_OFFICIAL, IS_RECONCILED, current_candles, of_intervals
+from tickloom.candles.reads import IS_OFFICIAL, IS_RECONCILED, current_candles, of_intervals, version_columns
 from tickloom.functions.ohlc import IS_UNSOUND, VIOLATIONS, candles_agree
 from tickloom.functions.sql import THROUGH_THIS_ROW, exprs, literal, named, struct_of, window_spec
 from tickloom.functions.times import DAY, MINUTE, floor_time, interval_length, micros_between, shifted, slot
@@ -29,18 +29,28 @@ def bound_violations(candles: DataFrame) -> DataFrame:
     )
 
 
-def key_duplicates(candles: DataFrame) -> DataFrame:
-    """Per series and source, how many inserts repeat a key, revise it, or tie on its version."""
+def key_findings(candles: DataFrame) -> DataFrame:
+    """One row per candle key, from a single aggregate over its versions.
+
+    It has the number of ``inserts``, and whether their numbers were ``revised``, whether the newest ones disagree
+    and are so ``ambiguous``, and whether the current one is ``unsound``.
+    """
     content = struct_of(*OHLCV)
     greatest_newest = f"max(struct(unix_micros(created_at), {content} AS content)).content"
     least_newest = f"min(struct(-unix_micros(created_at), {content} AS content)).content"
-    keys = candles.groupBy(*CANDLE_KEY).agg(
+    return candles.groupBy(*CANDLE_KEY).agg(
         *named(
             inserts="count(*)",
             revised=f"min({content}) <> max({content})",
             ambiguous=f"{least_newest} <> {greatest_newest}",
+            unsound=f"max_by({IS_UNSOUND}, {struct_of(*version_columns(candles))})",
         )
     )
+
+
+def key_duplicates(candles: DataFrame) -> DataFrame:
+    """Per series and source, how many inserts repeat a key, revise it, or tie on its version."""
+    keys = key_findings(candles)
     return keys.groupBy(*SOURCE_SERIES).agg(
         *named(
             row_count="sum(inserts)",

@@ -5,20 +5,14 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from tickloom.candles.reads import IS_RECONCILED, current_candles, of_intervals
+from tickloom.candles.reads import IS_RECONCILED, of_intervals
 from tickloom.functions.sql import exprs, literal, named, one_of
 from tickloom.functions.times import SECOND, minutes_between
-from tickloom.market import (
-    CANDLE_KEY,
-    COVERAGE_TARGET,
-    LATENCY_TARGET_SECONDS,
-    LIVE_INTERVALS,
-    SERIES,
-    TICK_FRESHNESS_SECONDS,
-)
+from tickloom.market import COVERAGE_TARGET, LATENCY_TARGET_SECONDS, LIVE_INTERVALS, SERIES, TICK_FRESHNESS_SECONDS
 from tickloom.operators.percentiles import exact_percentiles
-from tickloom.quality.audits import bound_violations
+from tickloom.quality.audits import key_findings
 from tickloom.quality.trend import COUNTED_SOURCES, source_counts
+from tickloom.sources.datasets import within
 from tickloom.ticks.latency import LATENCY_MICROS
 
 # The condition that each figure must meet.
@@ -39,13 +33,21 @@ VERDICT = "verdict"
 
 
 def health_checks(
-    ticks: DataFrame, candles: DataFrame, features: DataFrame, now: datetime, market_closed: bool = False
+    ticks: DataFrame,
+    candles: DataFrame,
+    features: DataFrame,
+    now: datetime,
+    market_closed: bool = False,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """A row per check and a last one that counts the failures. What cannot be measured fails.
 
-    While the market is closed, ages and latency are still measured but cannot fail.
+    While the market is closed, ages and latency are still measured but cannot fail. With ``start`` or ``end``,
+    only rows of that range of market time count. Ticks are read twice and candles once.
     """
-    parts = [*_tick_figures(ticks, now), *_candle_figures(candles), _feature_figures(features, now)]
+    ticks, candles, features = (within(rows, start, end) for rows in (ticks, candles, features))
+    parts = [_tick_figures(ticks, now), _candle_figures(candles), _feature_figures(features, now)]
     side_by_side = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     figures = side_by_side.agg(*named(**{name: f"double(max({name}))" for name in THRESHOLDS}))
 
@@ -59,29 +61,23 @@ def health_checks(
     return figures.withColumns(exprs(**{VERDICT: failures})).selectExpr(f"inline(array({', '.join(rows)}))")
 
 
-def _tick_figures(ticks: DataFrame, now: datetime) -> list[DataFrame]:
-    return [
-        ticks.agg(*named(tick_age_minutes=minutes_between("max(ts)", literal(now)))),
-        exact_percentiles(ticks, [], LATENCY_MICROS, p95=0.95).select(*named(latency_p95_seconds=f"p95 / {SECOND}")),
-    ]
+def _tick_figures(ticks: DataFrame, now: datetime) -> DataFrame:
+    return exact_percentiles(ticks, [], LATENCY_MICROS, ["ts"], p95=0.95).select(
+        *named(tick_age_minutes=minutes_between("ts", literal(now)), latency_p95_seconds=f"p95 / {SECOND}")
+    )
 
 
-def _candle_figures(candles: DataFrame) -> list[DataFrame]:
+def _candle_figures(candles: DataFrame) -> DataFrame:
     is_live = one_of("bar_interval", LIVE_INTERVALS)
     live = f"FILTER (WHERE {is_live})"
-    counts = source_counts(candles, SERIES).agg(
+    return source_counts(key_findings(candles), SERIES, ohlc_violations="unsound", reconciled_rows=IS_RECONCILED).agg(
         *named(
             coverage=f"try_divide(sum(with_reconciled) {live}, sum(raw_candles) {live})",
             fallback_series=f"count_if({is_live} AND raw_candles > 0 AND reconciled_candles = 0)",
-            **{name: f"coalesce(sum({name}), 0)" for name in COUNTED_SOURCES},
+            duplicate_keys="coalesce(sum(reconciled_rows - reconciled_candles), 0)",
+            **{name: f"coalesce(sum({name}), 0)" for name in (*COUNTED_SOURCES, "ohlc_violations")},
         )
     )
-    reconciled_keys = current_candles(candles.where(IS_RECONCILED)).groupBy(*CANDLE_KEY).count()
-    return [
-        counts,
-        bound_violations(candles).agg(*named(ohlc_violations="count(*)")),
-        reconciled_keys.agg(*named(duplicate_keys="coalesce(sum(count - 1), 0)")),
-    ]
 
 
 def _feature_figures(features: DataFrame, now: datetime) -> DataFrame:

@@ -14,15 +14,20 @@ from tickloom.quality.audits import bound_violations
 COUNTED_SOURCES = {"raw_candles": OFFICIAL, "calculated_candles": CALCULATED, "reconciled_candles": RECONCILED}
 
 
-def source_counts(candles: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The candles of each source, and the official ones ``with_calculated`` and ``with_reconciled`` partner."""
+def source_counts(candles: DataFrame, keys: Sequence[str], **counted: str) -> DataFrame:
+    """The candles of each source, and the official ones ``with_calculated`` and ``with_reconciled`` partner.
+
+    ``unchecked`` counts calculated candles without a reconciled one. Each named condition adds a count of rows.
+    """
     sources = {name: f"source = {literal(source)}" for name, source in COUNTED_SOURCES.items()}
-    slots = filled_slots(candles, list(dict.fromkeys([*SERIES, *keys])), interval_length(), **sources)
+    slots = filled_slots(candles, list(dict.fromkeys([*SERIES, *keys])), interval_length(), counted, **sources)
     return slots.groupBy(*keys).agg(
         *named(
             with_calculated="sum(bit_count(raw_candles & calculated_candles))",
             with_reconciled="sum(bit_count(raw_candles & reconciled_candles))",
+            unchecked="sum(bit_count(calculated_candles & ~reconciled_candles))",
             **{name: f"sum(bit_count({name}))" for name in sources},
+            **{name: f"sum({name})" for name in counted},
         )
     )
 

@@ -5,36 +5,26 @@ import secrets
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.functions.sql import exprs, literal, one_of, struct_of
+from tickloom.functions.sql import any_of, exprs, literal, named, struct_of, window_spec
 from tickloom.functions.times import in_range, utc_month
 from tickloom.operators.ranking import latest_per_key
-from tickloom.schemas import Schema, ddl
+from tickloom.operators.reuse import broadcast_if_small
+from tickloom.schemas import Schema
 from tickloom.session import scoped_settings
 from tickloom.sources import files
+from tickloom.sources.folders import ORIGIN, WRITE_OPTIONS, WRITE_SETTINGS, FolderTree, conform, no_rows
+from tickloom.sources.tables import FILES_PER_BATCH, file_stream
 
 MONTH_COLUMN = "store_month"
 
-# Adaptive execution splits the oversized partitions of a rebalance, and only this type of
-# timestamp gets Parquet statistics.
-WRITE_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
-
-def conform(rows: DataFrame, schema: Schema) -> DataFrame:
-    """Exactly the schema's columns: missing ones become null and others are dropped."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(f"CAST({f'`{name}`' if name in present else 'NULL'} AS {kind}) AS `{name}`" for name, kind in schema.items())
-    )
-
-
-def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
-    """An empty DataFrame with the schema."""
-    return conform(spark.range(0), schema).limit(0)
+# A lookup filters by a time range for each of its newest months, and by one range for all older ones.
+SEPARATE_RANGES = 16
 
 
 def by_month(time_column: str = "ts") -> dict[str, str]:
@@ -59,7 +49,7 @@ class Dataset:
     ``folders`` maps partition columns to the expressions that fill them. Rows are sorted by
     ``order`` inside each file, so that Parquet statistics can skip most of them. A folder's rows
     are dealt out to up to ``lanes`` tasks, and to more once these get too large. A retry recognises
-    a row by its ``identity`` columns, or else by all of them.
+    a row by its ``identity`` columns, or else by all of them. ``time_column`` narrows lookups.
     """
 
     spark: SparkSession
@@ -70,31 +60,79 @@ class Dataset:
     lanes: int = 64
     identity: Sequence[str] = ()
     settings: Mapping[str, str] = field(default_factory=dict)
+    time_column: str | None = None
 
-    def append(self, rows: DataFrame, retry_since: datetime | None = None) -> None:
-        """Add rows. When repeating an attempt begun at ``retry_since``, add only what it didn't."""
-        rows = conform(rows, self.schema)
-        if retry_since and files.exists(self.spark, self.path):
-            rows = self._still_missing(rows, retry_since)
+    @cached_property
+    def tree(self) -> FolderTree:
+        """The dataset's files."""
+        placed = no_rows(self.spark, self.schema).withColumns(exprs(**self.folders))
+        return FolderTree(self.spark, self.path, dict(placed.dtypes), list(self.folders))
+
+    def append(self, rows: DataFrame, retry_since: datetime | None = None, *, file_key: str | None = None) -> None:
+        """Add rows. When repeating an attempt begun at ``retry_since``, add only what it didn't.
+
+        Rows that differ in the expression ``file_key`` never share a file.
+        """
+        rows = self.missing(rows, retry_since) if retry_since else conform(rows, self.schema)
+        placed = rows.withColumns(exprs(**self.folders))
+        arranged = self._kept_apart(placed, file_key) if file_key else self._in_lanes(placed)
         # Writes that share a staging folder would publish what a crashed one left behind in it.
         options = {**WRITE_OPTIONS, "mapreduce.job.application.attempt.id": secrets.randbelow(2**31 - 1) + 1}
         with scoped_settings(rows.sparkSession, {**WRITE_SETTINGS, **self.settings}):
-            self._arranged(rows).write.options(**options).partitionBy(*self.folders).mode("append").parquet(self.path)
+            arranged.write.options(**options).partitionBy(*self.folders).mode("append").parquet(self.path)
 
-    def read(self) -> DataFrame:
-        """All rows with their partition columns; empty before the first write."""
-        if not files.exists(self.spark, self.path):
-            return no_rows(self.spark, self.schema).withColumns(exprs(**self.folders))
-        rows = self.spark.read.schema(ddl(self.schema)).parquet(self.path)
-        return rows.withColumns(exprs(**{name: sql for name, sql in self.folders.items() if name not in rows.columns}))
-
-    def stream(self) -> DataFrame:
-        """All rows, and those that are appended later."""
-        reader = self.spark.readStream.schema(ddl(self.schema))
+    def exists(self) -> bool:
+        """Whether anything was ever written."""
+        return files.exists(self.spark, self.path)
+
+    def read(self, pattern: str = "") -> DataFrame:
+        """All rows with their partition columns, or those in matching folders; empty before the first write."""
+        return self.tree.rows(pattern).drop(*ORIGIN)
+
+    def around(self, rows: DataFrame, above: str = "") -> DataFrame:
+        """The stored rows in the folders and times that the given rows have, with their ``ORIGIN``.
+
+        No other folder is listed. ``above`` is a pattern for levels that lie above the dataset's own.
+        """
+        # Spark escapes unusual characters in folder names. A wildcard stands in for them.
+        names = (f"'{name}=' || regexp_replace({sql}, '[^A-Za-z0-9._~-]+', '*')" for name, sql in self.folders.items())
+        time = self.time_column or "timestamp_micros(0)"
+        per_month = rows.groupBy(*named(month=utc_month(time))).agg(
+            *named(
+                folders=f"collect_set(concat_ws('/', array({', '.join(names)})))",
+                first=f"min(unix_micros({time}))",
+                last=f"max(unix_micros({time}))",
+            )
+        )
+        months = per_month.collect() if self.exists() else []
+        if not months:
+            return no_rows(self.spark, {**self.tree.schema, **ORIGIN})
+        touched = ",".join({folder for month in months for folder in month.folders})
+        found = self.tree.rows(above + (touched and f"{{{touched}}}"))
+        return found.where(_in_any_range(time, [(month.first, month.last) for month in months if month.month]))
+
+    def missing(self, rows: DataFrame, since: datetime) -> DataFrame:
+        """The rows that are not among those stored since then. Repeats count, unless there is an ``identity``."""
+        rows = conform(rows, self.schema)
+        if not self.exists():
+            return rows
+        written = conform(self.around(rows).where(f"_written_at >= {literal(since)}"), self.schema)
+        if not self.identity:
+            return rows.exceptAll(written)
+        identity = exprs(_identity=struct_of(*self.identity))
+        return rows.withColumns(identity).join(written.withColumns(identity), "_identity", "anti").drop("_identity")
+
+    def stream(self, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+        """All rows as they were appended, and those that are appended later. Merged files are not read again."""
+        reader = file_stream(self.spark, self.schema, files_per_batch)
         return reader.parquet(f"{self.path}/*=*", recursiveFileLookup=True)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        placed = rows.withColumns(exprs(**self.folders))
+    def merge_months(self, first_open: date) -> int:
+        """Merge the small files of the months that end before a day. Returns the number of files replaced."""
+        month = f"try_cast(regexp_extract(_folder, '{MONTH_COLUMN}=([0-9]+)', 1) AS INT)"
+        return self.tree.merge(f"{month} < {first_open.year * 100 + first_open.month}", self.order)
+
+    def _in_lanes(self, placed: DataFrame) -> DataFrame:
         if not self.order:
             return placed
         return (
@@ -104,12 +142,16 @@ class Dataset:
             .sortWithinPartitions(*self.folders, *self.order)
         )
 
-    def _still_missing(self, rows: DataFrame, since: datetime) -> DataFrame:
-        written = conform(self.read().where(f"_metadata.file_modification_time >= {literal(since)}"), self.schema)
-        if not self.identity:
-            return rows.exceptAll(written)
-        identity = exprs(_identity=struct_of(*self.identity))
-        return rows.withColumns(identity).join(written.withColumns(identity), "_identity", "anti").drop("_identity")
+    def _kept_apart(self, placed: DataFrame, file_key: str) -> DataFrame:
+        """A task writes one file per folder, so the keys of a folder are numbered and sent to consecutive tasks."""
+        keyed, file = placed.withColumns(exprs(_key=file_key)), [*self.folders, "_key"]
+        number = f"row_number() OVER ({window_spec(list(self.folders), ['_key'])})"
+        numbers = broadcast_if_small(keyed.select(*file).distinct().withColumns(exprs(_number=number)))
+        usual = self.spark.conf.get("spark.sql.shuffle.partitions")
+        tasks = numbers.selectExpr(f"greatest(max(_number), {usual})").first()[0]
+        task = F.expr(f"int(pmod(bigint(hash({', '.join(self.folders)})) + _number, {tasks}))")
+        spread = keyed.join(numbers, file).repartitionById(tasks, task).select(*placed.columns)
+        return spread.sortWithinPartitions(*self.folders, *self.order)
 
 
 @dataclass(frozen=True)
@@ -144,6 +186,13 @@ class KeyedTable:
         """Rewrite the table without its superseded versions."""
         self.replace(self._current(self.versions()))
 
+    def is_fragmented(self) -> bool:
+        """Whether upserts have added as many files as the last rewrite left, so that another one pays."""
+        generation = f"{self.path}/generation={self._generation()}"
+        below = "*/*.parquet" if self.time_column else "*.parquet"
+        base, total = (len(files.matching(self.spark, f"{generation}/writer={who}/{below}")) for who in ("base", "*"))
+        return total >= 2 * base
+
     def exists(self) -> bool:
         """Whether anything was ever written."""
         return files.exists(self.spark, self.path)
@@ -160,27 +209,29 @@ class KeyedTable:
         """The current row of each key."""
         return self._current(self.versions()).select(*self.schema)
 
+    def stream(self, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+        """Every version of this and all later generations. A rewrite delivers the current ones once more."""
+        versions = self._dataset("generation=*").stream(files_per_batch)
+        generation = "int(regexp_extract(_metadata.file_path, '.*/generation=([0-9]+)/writer=', 1))"
+        return versions.where(f"{generation} >= {self._generation()}")
+
+    def versions_of(self, keys: DataFrame) -> DataFrame:
+        """Every version that agrees with a row of ``keys``. Only the months and times among them are read."""
+        log = self.version_log()
+        nearby = log.around(keys, "writer=*/") if self.time_column else log.read()
+        return nearby.join(keys, keys.columns, "left_semi").select(*log.schema)
+
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the given keys. Only the months and times among them are read."""
-        if not self.exists():
-            return no_rows(self.spark, self.schema)
-        versions = self.versions()
-        if self.time_column:
-            micros = f"unix_micros({self.time_column})"
-            months, first, last = keys.selectExpr(
-                f"collect_set({utc_month(self.time_column)})", f"min({micros})", f"max({micros})"
-            ).first()
-            versions = versions.where(one_of(MONTH_COLUMN, months)).where(
-                f"{self.time_column} BETWEEN timestamp_micros({first or 0}) AND timestamp_micros({last or 0})"
-            )
-        return self._current(versions.join(keys, list(self.key), "left_semi")).select(*self.schema)
+        """The current rows of the given keys, each with its ``revision``."""
+        return self._current(self.versions_of(keys))
 
     def _current(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self.key, self.version)
 
     def _dataset(self, folder: str) -> Dataset:
         folders = by_month(self.time_column) if self.time_column else {}
-        return Dataset(self.spark, f"{self.path}/{folder}", {**self.schema, "revision": "bigint"}, folders, self.key)
+        schema = {**self.schema, "revision": "bigint"}
+        return Dataset(self.spark, f"{self.path}/{folder}", schema, folders, self.key, time_column=self.time_column)
 
     def _generations(self, holding: str) -> list[int]:
         found = files.matching(self.spark, f"{self.path}/generation=*{holding}")
@@ -192,3 +243,12 @@ class KeyedTable:
 
 def _with_revision(rows: DataFrame) -> DataFrame:
     return rows if "revision" in rows.columns else rows.withColumns(exprs(revision=literal(time.time_ns())))
+
+
+def _in_any_range(time: str, ranges: list[tuple[int, int]]) -> str:
+    """Whether the time is null, or may lie in one of the disjoint, closed ranges of epoch microseconds."""
+    ranges = sorted(ranges)
+    if len(ranges) > SEPARATE_RANGES:
+        ranges[:-SEPARATE_RANGES] = [(ranges[0][0], ranges[-SEPARATE_RANGES - 1][1])]
+    tests = (f"{time} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})" for first, last in ranges)
+    return any_of([f"{time} IS NULL", *tests])

@@ -1,5 +1,6 @@
-"""Listing files on any storage that Spark can reach."""
+"""Listing and creating files on any storage that Spark can reach."""
 
+import re
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -18,9 +19,14 @@ class Entry(NamedTuple):
         return self.path.rpartition("/")[2]
 
 
+def _located(spark: SparkSession, name: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def _statuses(spark: SparkSession, pattern: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()
+    storage, path = _located(spark, pattern)
+    return storage.globStatus(path) or ()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[Entry]:
@@ -34,3 +40,24 @@ def matching(spark: SparkSession, pattern: str) -> list[Entry]:
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a path or glob pattern."""
     return len(_statuses(spark, pattern)) > 0
+
+
+def create(spark: SparkSession, name: str, content: bytes = b"") -> None:
+    """Write a small new file. An existing one is never overwritten."""
+    storage, path = _located(spark, name)
+    stream = storage.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def full_uri(spark: SparkSession, name: str) -> str:
+    """The URI that Spark means by a path, for libraries that have another default storage."""
+    storage, path = _located(spark, name)
+    return storage.makeQualified(path).toUri().toASCIIString()
+
+
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches exactly this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import cached_property
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,20 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.sql import as_utc, exprs, literal
 from tickloom.functions.times import in_range, utc_date
 from tickloom.market import CALCULATED, OFFICIAL, RECONCILED
-from tickloom.schemas import Schema, ddl
-from tickloom.session import scoped_settings
-from tickloom.sources import files
-from tickloom.sources.datasets import Dataset, no_rows
+from tickloom.schemas import Schema
+from tickloom.sources.datasets import Dataset
 
 # Areas of the lake. Candles built from ticks must not sit below raw/, among the vendor's data.
 TICK_PREFIX = "raw/ticks"
 CANDLE_PREFIXES = {OFFICIAL: "raw/candles", CALCULATED: "calculated/candles", RECONCILED: "reconciled/candles"}
 
-# A symbol that is unfit for a folder name is filed under its digest. Files hold the exact text.
-PLAIN_NAME = r"\A[ -~]{1,64}\z"
+# A folder is named for its symbol, of which Spark writes these characters as three. Only a name that file systems
+# cannot hold, being empty, too long or not printable ASCII, is replaced by "~" and its digest. Files hold the text.
+ESCAPED_CHARACTER = r"""["#%'*/:=?\\\[\]^{]"""
+LONGEST_NAME = 255 - len("symbol=")
+FITTING_NAME = rf"\A(?!~)[ -~]{{1,{LONGEST_NAME}}}\z"
+FITS = f"regexp_replace(exact_symbol, {literal(ESCAPED_CHARACTER)}, '%00') RLIKE {literal(FITTING_NAME)}"
 
 DAY_FOLDERS = {
-    "symbol": f"if(exact_symbol RLIKE {literal(PLAIN_NAME)}, exact_symbol, md5(exact_symbol))",
+    "symbol": f"if({FITS}, exact_symbol, concat('~', md5(exact_symbol)))",
     "year": f"lpad(string(year({utc_date('ts')})), 4, '0')",
     "month": f"lpad(string(month({utc_date('ts')})), 2, '0')",
     "day": f"lpad(string(day({utc_date('ts')})), 2, '0')",
@@ -49,38 +52,40 @@ class LakeArea:
         """The area's top folder."""
         return f"{self.root}/{self.prefix}"
 
-    def append(self, rows: DataFrame, retry_since: datetime | None = None) -> None:
-        """Add records: one file per folder, or several where a folder gets too much for one task."""
-        schema, order = self._file_schema(), ("exact_symbol", "ts")
-        dataset = Dataset(self.spark, self.path, schema, self.folders, order, lanes=1, settings=WRITE_SETTINGS)
-        dataset.append(rows.withColumnRenamed("symbol", "exact_symbol"), retry_since)
+    @cached_property
+    def dataset(self) -> Dataset:
+        """The area's files, in which the symbol is called ``exact_symbol``."""
+        schema = {("exact_symbol" if name == "symbol" else name): kind for name, kind in self.schema.items()}
+        layout = {"order": ("exact_symbol", "ts"), "lanes": 1, "settings": WRITE_SETTINGS, "time_column": "ts"}
+        return Dataset(self.spark, self.path, schema, self.folders, **layout)
+
+    def append(self, rows: DataFrame, retry_since: datetime | None = None, *, file_key: str | None = None) -> None:
+        """Add records: one file per folder and ``file_key``, or several where that is too much for one task."""
+        self.dataset.append(rows.withColumnRenamed("symbol", "exact_symbol"), retry_since, file_key=file_key)
 
     def read(self) -> DataFrame:
-        """All records, each with the ``folder`` below the root that holds it."""
-        return self._read(self.path)
+        """All records, each with the ``folder`` below the root that it is filed under."""
+        return self._read("")
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The records with ``start <= ts < end``. Folders of other days are not even listed."""
         if as_utc(end) <= as_utc(start):
             raise ValueError("end must be after start")
         days = _day_pattern(as_utc(start).date(), (as_utc(end) - timedelta(microseconds=1)).date())
-        return self._read(f"{self.path}/symbol=*/{days}").where(in_range("ts", start, end))
+        return self._read(f"symbol=*/{days}").where(in_range("ts", start, end))
+
+    def merge_days(self, first_open: date) -> int:
+        """Merge the small files of each folder of the days before ``first_open``. Returns how many were replaced.
 
-    def _file_schema(self) -> Schema:
-        return {("exact_symbol" if name == "symbol" else name): kind for name, kind in self.schema.items()}
+        Archivers may keep running. A record that arrives for a merged day is taken in by the next merge.
+        """
+        day = "regexp_replace(_folder, '.*/year=([^/]*)/month=([^/]*)/day=([^/]*)/.*', '$1-$2-$3')"
+        return self.dataset.tree.merge(f"{day} < {literal(first_open.isoformat())}", self.dataset.order)
 
     def _read(self, pattern: str) -> DataFrame:
-        stored = {**self._file_schema(), **dict.fromkeys(self.folders, "string")}
-        if files.exists(self.spark, pattern):
-            # By default Spark starts a listing task for every symbol; one for each core is enough.
-            tasks = str(self.spark.sparkContext.defaultParallelism)
-            with scoped_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-                rows = self.spark.read.schema(ddl(stored)).option("basePath", self.path).parquet(pattern)
-        else:
-            rows = no_rows(self.spark, stored)
         parts = ", ".join(f"'/{name}=', `{name}`" for name in self.folders)
-        located = rows.withColumns(exprs(folder=f"concat({literal(self.prefix)}, {parts})", symbol="exact_symbol"))
-        return located.select(*self.schema, "folder")
+        located = exprs(folder=f"concat({literal(self.prefix)}, {parts})", symbol="exact_symbol")
+        return self.dataset.read(pattern).withColumns(located).select(*self.schema, "folder")
 
 
 def _day_pattern(first: date, last: date) -> str:

@@ -1,14 +1,16 @@
 """The layout of everything that jobs write, below one root folder."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
 from tickloom.functions.sql import exprs
-from tickloom.market import CANDLE_KEY, CANDLE_VERSION, TICK_IDENTITY
+from tickloom.market import CANDLE_KEY, CANDLE_VERSION, SNAPSHOT_VERSION, TICK_IDENTITY
 from tickloom.schemas import Schema
 from tickloom.session import scratch_folder
+from tickloom.sources import files
 from tickloom.sources.datasets import Dataset, KeyedTable, by_month
 from tickloom.sources.lake import CANDLE_FOLDERS, CANDLE_PREFIXES, DAY_FOLDERS, TICK_PREFIX, LakeArea
 from tickloom.sources.topics import FolderTopics, Topics
@@ -28,6 +30,9 @@ class Store:
         self.tick_lake = LakeArea(spark, f"{root}/lake", TICK_PREFIX, {**schemas.TICKS, **ORIGIN}, DAY_FOLDERS)
         self.ticks = self.log("ticks", {**schemas.TICKS, **ORIGIN})
         self.signals = self.log("signals", {**schemas.SIGNALS, **ORIGIN})
+        self.orders = self.log("orders", schemas.ORDERS)
+        self.trades = self.log("trades", {**schemas.TRADES, **ORIGIN})
+        self.positions = KeyedTable(spark, f"{root}/tables/positions", schemas.POSITIONS, ["symbol"], SNAPSHOT_VERSION)
         self.features = self.log("features", schemas.FEATURES)
         self.unique_ticks = self.table("unique_ticks", {**schemas.TICKS, "copies": "bigint"}, TICK_IDENTITY, "ts")
         self.candles = KeyedTable(
@@ -39,24 +44,42 @@ class Store:
         """A new, empty store in the session's shared scratch area."""
         return cls(spark, scratch_folder(spark))
 
-    def inputs(self) -> dict[str, Dataset]:
+    def inputs(self) -> dict[str, Dataset | KeyedTable]:
         """The stored tables that can stand in for the input tables of these names."""
         return {
             "market_ticks": self.ticks,
-            "market_candles": self.candles.version_log(),
+            "market_candles": self.candles,
             "market_features": self.features,
             "market_signals": self.signals,
+            "market_orders": self.orders,
+            "market_trades": self.trades,
+            "market_positions": self.positions,
         }
 
+    def starting_point(self, service: str, latest: bool) -> datetime | None:
+        """From when on a service reads its topics; ``None`` is their beginning. Its first run decides for good."""
+        marker = f"{self.checkpoints}/{service}.since"
+        if latest and not files.exists(self.spark, f"{self.checkpoints}/{{{service},{service}.since}}"):
+            files.create(self.spark, marker)
+        return next((entry.modified_at for entry in files.matching(self.spark, marker)), None)
+
     def candle_lake(self, source: str) -> LakeArea:
         """The lake area for the candles of a source."""
         schema = {**schemas.CANDLES, **ORIGIN}
         return LakeArea(self.spark, f"{self.root}/lake", CANDLE_PREFIXES[source], schema, CANDLE_FOLDERS)
 
+    def lake_areas(self) -> list[LakeArea]:
+        """All areas of the lake."""
+        return [self.tick_lake, *map(self.candle_lake, CANDLE_PREFIXES)]
+
+    def monthly_logs(self) -> list[Dataset]:
+        """The append-only tables that services and scheduled jobs keep adding files to."""
+        return [self.ticks, self.signals, self.orders, self.trades, self.features]
+
     def log(self, name: str, schema: Schema, time_column: str = "ts") -> Dataset:
         """An append-only table of per-symbol records, divided by month."""
-        path = f"{self.root}/tables/{name}"
-        return Dataset(self.spark, path, schema, by_month(time_column), ("symbol", time_column))
+        path, order = f"{self.root}/tables/{name}", ("symbol", time_column)
+        return Dataset(self.spark, path, schema, by_month(time_column), order, time_column=time_column)
 
     def table(self, name: str, schema: Schema, key: Sequence[str], time_column: str | None = None) -> KeyedTable:
         """A table in which the last write of a key wins, divided by month if it has a time column."""

@@ -3,11 +3,14 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tickloom.functions.sql import literal, named
 from tickloom.functions.symbols import symbol_list, tidy_symbol
 from tickloom.operators.reuse import broadcast_if_small
-from tickloom.schemas import TABLES, ddl
+from tickloom.schemas import TABLES, Schema, ddl
+
+FILES_PER_BATCH = 500
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,13 +20,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream: what it holds now, and files that are added to it later."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, TABLES[name], files_per_batch)
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
     return spread_payloads(reader.parquet(f"{data_dir}/{name}[.]parquet"))
 
 
+def file_stream(spark: SparkSession, schema: Schema, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes files oldest first, at most so many in a micro-batch; ``None`` takes all that wait."""
+    reader = spark.readStream.schema(ddl(schema))
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def spread_payloads(source: DataFrame) -> DataFrame:
     """Deal a source's JSON messages out evenly where its own partitions would leave cores idle.
 

@@ -3,18 +3,32 @@
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.sql import exprs, literal, named, one_of
-from tickloom.schemas import MESSAGES, ddl
+from tickloom.functions.times import in_range
+from tickloom.schemas import MESSAGES
 from tickloom.sources.datasets import Dataset
-from tickloom.sources.tables import spread_payloads
+from tickloom.sources.tables import FILES_PER_BATCH, file_stream, spread_payloads
 
 MAX_KAFKA_PARTITIONS = 1 << 16
 
 
+class Subscription(NamedTuple):
+    """How a consumer reads: the most files in one micro-batch, and the time before which it skips messages."""
+
+    files_per_batch: int | None = FILES_PER_BATCH
+    since: datetime | None = None
+
+
+FROM_THE_START = Subscription()
+
+# For consumers with a watermark. Files written together are in no order, so a cut between them would make rows late.
+WHOLE_BACKLOG = Subscription(files_per_batch=None)
+
+
 class Topics(Protocol):
     """A transport for keyed JSON messages."""
 
@@ -24,7 +38,7 @@ class Topics(Protocol):
     def read(self, *topics: str) -> DataFrame:
         """Everything that the topics hold now."""
 
-    def stream(self, *topics: str) -> DataFrame:
+    def stream(self, *topics: str, subscription: Subscription = FROM_THE_START) -> DataFrame:
         """The topics as one stream."""
 
 
@@ -39,18 +53,20 @@ class FolderTopics:
         """Append the messages to the producer's folder of each topic."""
         envelope = [column for column in MESSAGES if column != "payload"]
         path = f"{self.root}/producer={producer}"
-        Dataset(self.spark, path, MESSAGES, {"topic": "topic"}, identity=envelope).append(messages, retry_since)
+        folder = Dataset(self.spark, path, MESSAGES, {"topic": "topic"}, identity=envelope, time_column="published_at")
+        folder.append(messages, retry_since)
 
     def read(self, *topics: str) -> DataFrame:
         """Everything that the topics hold now."""
         return Dataset(self.spark, self.root, MESSAGES).read().where(one_of("topic", topics)).select(*MESSAGES)
 
-    def stream(self, *topics: str) -> DataFrame:
-        """The topics as one stream, from their beginning."""
-        in_files = ddl({name: kind for name, kind in MESSAGES.items() if name != "topic"})
+    def stream(self, *topics: str, subscription: Subscription = FROM_THE_START) -> DataFrame:
+        """The topics as one stream. The bound on a micro-batch holds for each topic."""
+        in_files = {name: kind for name, kind in MESSAGES.items() if name != "topic"}
         streams = (
-            self.spark.readStream.schema(in_files)
+            file_stream(self.spark, in_files, subscription.files_per_batch)
             .parquet(f"{self.root}/producer=*/topic={topic}")
+            .where(in_range("_metadata.file_modification_time", subscription.since, None))
             .withColumns(exprs(topic=literal(topic)))
             for topic in topics
         )
@@ -63,7 +79,6 @@ class KafkaTopics:
 
     spark: SparkSession
     servers: str
-    starting_offsets: str = "earliest"
     messages_per_batch: int | None = None
 
     def publish(self, messages: DataFrame, producer: str, retry_since: datetime | None = None) -> None:
@@ -75,9 +90,9 @@ class KafkaTopics:
         """Everything that the topics hold now."""
         return from_kafka_records(self.spark.read.format("kafka").options(**self._options(topics)).load())
 
-    def stream(self, *topics: str) -> DataFrame:
-        """The topics as one stream, from ``starting_offsets``."""
-        options = {**self._options(topics), "startingOffsets": self.starting_offsets}
+    def stream(self, *topics: str, subscription: Subscription = FROM_THE_START) -> DataFrame:
+        """The topics as one stream, in micro-batches of at most ``messages_per_batch``."""
+        options = {**self._options(topics), "startingOffsets": "latest" if subscription.since else "earliest"}
         if self.messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
         return spread_payloads(from_kafka_records(self.spark.readStream.format("kafka").options(**options).load()))

@@ -8,8 +8,9 @@ Merging is idempotent, which makes a repeated batch harmless.
 from pyspark.sql import DataFrame
 
 from tickloom.candles.reads import IS_RECONCILED, of_intervals
-from tickloom.candles.reconciliation import STATUS, WINNER, pair_sides
+from tickloom.candles.reconciliation import WINNER, pair_sides, pair_status
 from tickloom.features.indicators import HISTORY_BARS, moving_averages, price_features, volume_features
+from tickloom.functions.ohlc import DEFAULT_TOLERANCE, Tolerance
 from tickloom.functions.sql import exprs, literal, named, one_of, struct_of, window_spec
 from tickloom.market import BAR_KEY, CALCULATED_TOPIC, CANDLE_VERSION, LIVE_INTERVALS, OFFICIAL_TOPIC, OHLCV, SERIES
 from tickloom.messages.decoding import validate
@@ -17,7 +18,8 @@ from tickloom.messages.formats import CANDLE
 from tickloom.operators.ranking import latest_per_key, top_per_key
 from tickloom.operators.reuse import cached
 from tickloom.schemas import BAR_NUMBERS, CANDLES, ddl
-from tickloom.sources.datasets import KeyedTable, conform
+from tickloom.sources.datasets import KeyedTable
+from tickloom.sources.folders import conform
 from tickloom.sources.store import Store
 from tickloom.streaming.service import Batch, Service, upsert_batch
 
@@ -37,7 +39,7 @@ LIVE_INDICATORS = {
 }
 
 
-def reconciler(store: Store, messages: DataFrame) -> Service:
+def reconciler(store: Store, messages: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> Service:
     """Reconcile each bar whenever either side of it arrives or is corrected. The topic tells the side."""
     table = _reconciled_table(store)
 
@@ -49,7 +51,8 @@ def reconciler(store: Store, messages: DataFrame) -> Service:
                 arrived.unionByName(stored)
                 .groupBy(*BAR_KEY)
                 .agg(*named(official="max(official)", calculated="max(calculated)"))
-                .withColumns(exprs(**{field: f"{WINNER}.{field}" for field in OHLCV}, reconciliation_status=STATUS))
+                .withColumns(exprs(**{field: f"{WINNER}.{field}" for field in OHLCV}))
+                .withColumns(exprs(reconciliation_status=pair_status(tolerance)))
             )
             upsert_batch(table, batch._replace(rows=verdicts))
 

@@ -1,65 +1,112 @@
 """Services that validate a topic and store it. A failed write fails the batch, which is then retried."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from contextlib import ExitStack
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tickloom.functions.sql import exprs, literal, one_of
-from tickloom.market import CALCULATED, CALCULATED_TOPIC, OFFICIAL, OFFICIAL_TOPIC, SIGNAL_TOPIC, TICK_TOPIC
+from tickloom.market import (
+    CALCULATED,
+    CALCULATED_TOPIC,
+    OFFICIAL,
+    OFFICIAL_TOPIC,
+    ORDER_TOPIC,
+    POSITION_TOPIC,
+    SIGNAL_TOPIC,
+    TICK_TOPIC,
+    TRADE_TOPIC,
+)
 from tickloom.messages.decoding import rejected, validate
 from tickloom.messages.encoding import SOURCE_OF_TOPIC, error_messages
-from tickloom.messages.formats import CANDLE, SIGNAL, TICK, Format
+from tickloom.messages.formats import CANDLE, ORDER, POSITION, SIGNAL, TICK, TRADE, Format
 from tickloom.operators.reuse import cached
 from tickloom.sources.store import Store
-from tickloom.streaming.service import Batch, Service
+from tickloom.streaming.service import Batch, Service, upsert_batch
+
+TRADING_TOPICS = (ORDER_TOPIC, TRADE_TOPIC, POSITION_TOPIC)
+
+
+class Route(NamedTuple):
+    """Topics, the format of their messages, and what stores a batch of the valid ones."""
+
+    topics: Sequence[str]
+    message_format: Format
+    save: Callable[[Batch], None]
+    allow_extra: bool = False
 
 
 def tick_archiver(store: Store, messages: DataFrame) -> Service:
     """Write every storable tick message to the lake and the tick table. Unknown fields are dropped."""
 
-    def save(ticks: DataFrame, retry_since: datetime | None) -> None:
-        store.tick_lake.append(ticks, retry_since)
-        store.ticks.append(ticks, retry_since)
+    def save(ticks: Batch) -> None:
+        store.tick_lake.append(ticks.rows, ticks.retry_since)
+        store.ticks.append(ticks.rows, ticks.retry_since)
 
-    return _archiver("tick_archiver", store, messages, [TICK_TOPIC], TICK, save, allow_extra=True)
+    return _archiver("tick_archiver", store, messages, Route([TICK_TOPIC], TICK, save, allow_extra=True))
 
 
 def candle_archiver(store: Store, messages: DataFrame) -> Service:
     """Write official and calculated candles to their topic's lake area and to the keyed candle table."""
     name = "candle_archiver"
 
-    def save(candles: DataFrame, retry_since: datetime | None) -> None:
+    def save(candles: Batch) -> None:
         for source in (OFFICIAL, CALCULATED):
-            store.candle_lake(source).append(candles.where(f"{SOURCE_OF_TOPIC} = {literal(source)}"), retry_since)
-        store.candles.upsert(candles.withColumns(exprs(revision="message_id")), name)
+            own = candles.rows.where(f"{SOURCE_OF_TOPIC} = {literal(source)}")
+            store.candle_lake(source).append(own, candles.retry_since)
+        store.candles.upsert(candles.rows.withColumns(exprs(revision="message_id")), name)
 
-    return _archiver(name, store, messages, [OFFICIAL_TOPIC, CALCULATED_TOPIC], CANDLE, save)
+    return _archiver(name, store, messages, Route([OFFICIAL_TOPIC, CALCULATED_TOPIC], CANDLE, save))
 
 
 def signal_archiver(store: Store, messages: DataFrame) -> Service:
     """Append every valid signal message to the signal table."""
 
-    def save(signals: DataFrame, retry_since: datetime | None) -> None:
-        stored = signals.withColumns(exprs(created_at="published_at", features="coalesce(features, '{}')"))
-        store.signals.append(stored, retry_since)
+    def save(signals: Batch) -> None:
+        stored = signals.rows.withColumns(exprs(created_at="published_at", features="coalesce(features, '{}')"))
+        store.signals.append(stored, signals.retry_since)
+
+    return _archiver("signal_archiver", store, messages, Route([SIGNAL_TOPIC], SIGNAL, save))
+
+
+def trading_archiver(store: Store, messages: DataFrame) -> Service:
+    """Append every valid order and trade to its table, and keep each symbol's newest valid position.
+
+    A message's id becomes the ``ingest_seq`` of its order or position, and so breaks ties in time.
+    """
+
+    def save_orders(orders: Batch) -> None:
+        stored = orders.rows.withColumns(exprs(ingest_seq="message_id", strategy="coalesce(strategy, '')"))
+        store.orders.append(stored, orders.retry_since)
+
+    def save_trades(trades: Batch) -> None:
+        store.trades.append(trades.rows, trades.retry_since)
+
+    def save_positions(positions: Batch) -> None:
+        numbered = positions.rows.withColumns(exprs(ingest_seq="message_id"))
+        upsert_batch(store.positions, positions._replace(rows=numbered))
+
+    routes = (
+        Route([ORDER_TOPIC], ORDER, save_orders),
+        Route([TRADE_TOPIC], TRADE, save_trades),
+        Route([POSITION_TOPIC], POSITION, save_positions),
+    )
+    return _archiver("trading_archiver", store, messages, *routes)
 
-    return _archiver("signal_archiver", store, messages, [SIGNAL_TOPIC], SIGNAL, save)
 
+def _archiver(name: str, store: Store, messages: DataFrame, *routes: Route) -> Service:
+    def checked(rows: DataFrame, route: Route) -> DataFrame:
+        own = validate(rows.where(one_of("topic", route.topics)), route.message_format, allow_extra=route.allow_extra)
+        return own.withColumns(exprs(payload="if(strictly_valid, NULL, payload)"))
 
-def _archiver(
-    name: str,
-    store: Store,
-    messages: DataFrame,
-    topics: Sequence[str],
-    message_format: Format,
-    save: Callable[[DataFrame, datetime | None], None],
-    allow_extra: bool = False,
-) -> Service:
     def handle(batch: Batch) -> None:
-        checked = validate(batch.rows, message_format, allow_extra=allow_extra)
-        with cached(checked.withColumns(exprs(payload="if(strictly_valid, NULL, payload)"))) as slim:
-            store.topics.publish(error_messages(rejected(slim)), name, batch.retry_since)
-            save(slim.where("strictly_valid"), batch.retry_since)
+        with ExitStack() as caches:
+            parts = [caches.enter_context(cached(checked(batch.rows, route))) for route in routes]
+            store.topics.publish(error_messages(reduce(DataFrame.union, map(rejected, parts))), name, batch.retry_since)
+            for route, part in zip(routes, parts, strict=True):
+                route.save(batch._replace(rows=part.where("strictly_valid")))
 
+    topics = [topic for route in routes for topic in route.topics]
     return Service(name, messages.where(one_of("topic", topics)), handle, store.checkpoints)

@@ -6,23 +6,33 @@ from pyspark.sql import DataFrame
 
 from tickloom.candles.building import as_calculated, per_interval, tick_summary
 from tickloom.functions.sql import exprs, named
-from tickloom.functions.times import floor_time, shifted
+from tickloom.functions.times import floor_time, seconds_between, shifted
 from tickloom.market import ALLOWED_LATENESS_SECONDS, LIVE_INTERVALS, SERIES
 from tickloom.messages.decoding import priced_ticks
 from tickloom.messages.encoding import candle_messages
 from tickloom.sources.store import Store
-from tickloom.streaming.service import Batch, Service
+from tickloom.streaming.service import WARNINGS, Batch, Service
 from tickloom.streaming.windows import with_closing_time
 
+# How far a tick's market time may lie after its publication before that is more than a clock's error.
+CLOCK_ERROR_SECONDS = 60
+
 
 def closed_candles(
     messages: DataFrame, intervals: Sequence[str] = LIVE_INTERVALS, lateness_seconds: int = ALLOWED_LATENESS_SECONDS
 ) -> DataFrame:
     """A stream, for append mode, of the candles whose windows the watermark has passed.
 
-    All intervals share one read of the topic and one aggregate.
+    All intervals share one read of the topic and one aggregate. A tick dated in the future takes the watermark
+    with it and closes every symbol's windows until then, so such ticks are reported.
     """
-    ticks = priced_ticks(messages).withWatermark("ts", f"{lateness_seconds} seconds")
+    ahead = f"count_if({seconds_between('published_at', 'ts')} > {lateness_seconds + CLOCK_ERROR_SECONDS})"
+    ticks = (
+        priced_ticks(messages)
+        .select("symbol", "ts", "price", "volume", "message_id", "published_at")
+        .observe(WARNINGS, *named(ticks_that_push_the_watermark_into_the_future=ahead))
+        .withWatermark("ts", f"{lateness_seconds} seconds")
+    )
     placed = per_interval(ticks, intervals).withColumns(
         exprs(bar_start=floor_time("ts", "bar_micros"), micros="unix_micros(ts)")
     )

@@ -1,46 +1,42 @@
 """Services for sources that deliver a record more than once."""
 
-from collections.abc import Callable, Sequence
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.sql import exprs, named, one_of
+from tickloom.functions.sql import EPOCH, exprs, named, one_of
+from tickloom.functions.times import HOUR, slot
 from tickloom.market import SIDES, TICK_IDENTITY
 from tickloom.messages.decoding import priced_ticks
+from tickloom.operators.reuse import cached
 from tickloom.schemas import TICKS
 from tickloom.sources.datasets import Dataset, KeyedTable
 from tickloom.sources.store import Store
 from tickloom.streaming.service import Batch, Service, upsert_batch
-from tickloom.streaming.windows import after_first_watermark
 from tickloom.trading.records import COMMISSION, signed
 
-REDELIVERY_HORIZON = timedelta(days=1)
 LANES = 32
 
 
 def passed_ticks(store: Store) -> Dataset:
-    """The output of ``tick_deduplicator``."""
-    return store.log("passed_ticks", {column: TICKS[column] for column in TICK_IDENTITY})
+    """The output of ``tick_deduplicator``, in one folder per hour of market time."""
+    schema, hours = {column: TICKS[column] for column in TICK_IDENTITY}, {"epoch_hour": slot("ts", HOUR)}
+    path, order = f"{store.root}/tables/passed_ticks", ("symbol", "ts")
+    return Dataset(store.spark, path, schema, hours, order, identity=TICK_IDENTITY, time_column="ts")
 
 
-def tick_deduplicator(store: Store, messages: DataFrame, horizon: timedelta = REDELIVERY_HORIZON) -> Service:
-    """Pass on each distinct tick once, remembering it for ``horizon`` after it was published.
+def tick_deduplicator(store: Store, messages: DataFrame) -> Service:
+    """Pass on each distinct tick exactly once, however late it or its copies come.
 
-    The watermark follows publication rather than market time, so a late tick is never lost.
+    Copies share their market time, so a batch is compared with what was passed on for its own hours. The output
+    is thus the only state, executors keep none, and a repeated batch adds nothing.
     """
-    ticks = (
-        priced_ticks(messages)
-        .select(*TICK_IDENTITY, *named(seen_at=after_first_watermark("published_at")))
-        .withWatermark("seen_at", f"{int(horizon.total_seconds())} seconds")
-    )
 
     def append(batch: Batch) -> None:
-        passed_ticks(store).append(batch.rows, batch.retry_since)
+        with cached(batch.rows.distinct()) as ticks:
+            passed_ticks(store).append(ticks, retry_since=EPOCH)
 
-    fresh = _first_copies(ticks, TICK_IDENTITY, lambda rows, key: rows.dropDuplicatesWithinWatermark(key))
-    return Service("tick_deduplicator", fresh, append, store.checkpoints)
+    return Service("tick_deduplicator", priced_ticks(messages).select(*TICK_IDENTITY), append, store.checkpoints)
 
 
 def holdings(store: Store) -> KeyedTable:
@@ -58,7 +54,7 @@ def holdings(store: Store) -> KeyedTable:
 
 def portfolio_keeper(store: Store, trades: DataFrame) -> Service:
     """Keep holdings and cash per symbol. Trade ids are never forgotten, so no copy is too late."""
-    fills = _first_copies(trades.where(one_of("side", SIDES)), ["trade_id"], lambda rows, key: rows.dropDuplicates(key))
+    fills = _first_copies(trades.where(one_of("side", SIDES)), "trade_id")
     totals = fills.groupBy("symbol").agg(
         *named(
             trade_count="count(*)",
@@ -71,9 +67,7 @@ def portfolio_keeper(store: Store, trades: DataFrame) -> Service:
     return Service("portfolio_keeper", totals, partial(upsert_batch, holdings(store)), store.checkpoints, "update")
 
 
-def _first_copies(
-    rows: DataFrame, key: Sequence[str], drop_repeats: Callable[[DataFrame, list[str]], DataFrame]
-) -> DataFrame:
+def _first_copies(rows: DataFrame, key: str) -> DataFrame:
     """Drop repeats within lanes and then across them, so a storm of one record is not one task's load."""
     laned = rows.withColumns(exprs(lane=f"pmod(spark_partition_id(), {LANES})"))
-    return drop_repeats(drop_repeats(laned, [*key, "lane"]).drop("lane"), list(key))
+    return laned.dropDuplicates([key, "lane"]).drop("lane").dropDuplicates([key])

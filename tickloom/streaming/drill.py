@@ -13,6 +13,7 @@ from tickloom.functions.times import in_range
 from tickloom.market import ALLOWED_LATENESS_SECONDS, TICK_TOPIC
 from tickloom.schemas import BAR_NUMBERS
 from tickloom.sources.store import Store
+from tickloom.sources.topics import WHOLE_BACKLOG
 from tickloom.streaming.candle_builder import closed_candles
 from tickloom.streaming.service import Batch, Progress, Service
 
@@ -37,7 +38,7 @@ def restart_drill(
     def append(run_number: int, batch: Batch) -> None:
         published.append(batch.rows.withColumns(exprs(run_number=literal(run_number))), batch.retry_since)
 
-    candles = closed_candles(store.topics.stream(TICK_TOPIC), ["1m"], lateness_seconds)
+    candles = closed_candles(store.topics.stream(TICK_TOPIC, subscription=WHOLE_BACKLOG), ["1m"], lateness_seconds)
     runs = []
     for run_number, (start, end) in enumerate(pairwise([None, *sorted(stops), None]), start=1):
         store.topics.publish(recorded.where(in_range("published_at", start, end)), "recording")

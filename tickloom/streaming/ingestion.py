@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from tickloom.candles.vendor import final_bars
-from tickloom.messages.encoding import candle_messages
+from tickloom.candles.vendor import normalized_bars
+from tickloom.messages.encoding import bad_bar_messages, candle_messages
 from tickloom.messages.feed import outgoing_messages, read_frames
 from tickloom.sources.store import Store
 from tickloom.streaming.service import Batch, Service
@@ -20,13 +20,15 @@ def tick_ingestor(store: Store, frames: DataFrame) -> Service:
 
 
 def bar_ingestor(store: Store, fetched: DataFrame) -> Service:
-    """Publish the valid ones among newly landed bars as official candles, versioned by fetch time."""
+    """Publish every valid answer for a bar as an official candle, and send the others to the error topic.
+
+    A candle's version is its fetch time, so the newest valid answer wins however the answers fall into batches.
+    """
     name = "bar_ingestor"
 
     def publish(batch: Batch) -> None:
-        messages = candle_messages(
-            final_bars(batch.rows).where("valid"), message_id="bar_id", published_at="created_at"
-        )
-        store.topics.publish(messages, name, batch.retry_since)
+        bars = normalized_bars(batch.rows)
+        candles = candle_messages(bars.where("valid"), message_id="bar_id", published_at="created_at")
+        store.topics.publish(candles.unionByName(bad_bar_messages(bars)), name, batch.retry_since)
 
     return Service(name, fetched, publish, store.checkpoints)

@@ -9,19 +9,16 @@ from tickloom.functions.sql import exprs, literal, named
 from tickloom.functions.times import HOUR, MINUTE, floor_time, seconds_between, shifted
 from tickloom.market import ERROR_TOPIC, LATENCY_TARGET_SECONDS, TICK_FRESHNESS_SECONDS
 from tickloom.messages.parsing import field_as, parse_payloads
+from tickloom.operators.reuse import cached
 from tickloom.sources.datasets import KeyedTable
 from tickloom.sources.store import Store
-from tickloom.streaming.service import Service, upsert_batch
-from tickloom.streaming.windows import with_closing_time
+from tickloom.streaming.service import Batch, Service, upsert_batch
 from tickloom.ticks.latency import LATENCY_SECONDS
 from tickloom.ticks.prices import ORDERED_TICK
 
 LATENCY_WINDOW = 5 * MINUTE
 LATENCY_STEP = MINUTE
 
-# How long after their arrival ticks may still show up in the archive.
-ARCHIVE_DELAY = "10 minutes"
-
 # The latency target is for the 95th percentile, so one tick in this many may be slow.
 TICKS_PER_SLOW_TICK = 20
 
@@ -74,28 +71,37 @@ def latency_windows(store: Store) -> KeyedTable:
     return store.table("latency_windows", schema, ["symbol", "window_start"], "window_start")
 
 
-def latency_monitor(store: Store, ticks: DataFrame, archive_delay: str = ARCHIVE_DELAY) -> Service:
-    """Flag the sliding windows in which a symbol misses the latency target. Old windows leave the state."""
-    slow_ticks = f"count_if(latency > {LATENCY_TARGET_SECONDS})"
-    arrivals = ticks.select("symbol", *named(arrival="ingestion_timestamp", latency=LATENCY_SECONDS)).withWatermark(
-        "arrival", archive_delay
-    )
-    starts = (shifted(floor_time("arrival", LATENCY_STEP), -back) for back in range(0, LATENCY_WINDOW, LATENCY_STEP))
-    placed = arrivals.withColumns(exprs(window_start=f"explode(array({', '.join(starts)}))"))
-    windows = (
-        with_closing_time(placed, shifted("window_start", LATENCY_WINDOW), "arrival")
-        .groupBy("symbol", "window_start", "closes_at")
-        .agg(
-            *named(
-                tick_count="count(*)",
-                slow_ticks=slow_ticks,
-                max_seconds="max(latency)",
-                breached=f"{TICKS_PER_SLOW_TICK} * {slow_ticks} > count(*)",
+def latency_monitor(store: Store, ticks: DataFrame) -> Service:
+    """Flag the sliding windows in which a symbol misses the latency target. No tick is too late to count.
+
+    A batch's figures are added to the stored ones of its windows, so executors keep no state. Windows that
+    already bear the batch's number are left alone, which makes a repeated batch harmless.
+    """
+    table, key = latency_windows(store), ["symbol", "window_start"]
+    starts = ", ".join(shifted("step", -back) for back in range(0, LATENCY_WINDOW, LATENCY_STEP))
+    figures = {
+        "tick_count": "count(*)",
+        "slow_ticks": f"count_if(latency > {LATENCY_TARGET_SECONDS})",
+        "max_seconds": "max(latency)",
+    }
+    combined = {"tick_count": "sum(tick_count)", "slow_ticks": "sum(slow_ticks)", "max_seconds": "max(max_seconds)"}
+
+    def add(batch: Batch) -> None:
+        steps = batch.rows.groupBy("symbol", "step").agg(*named(**figures))
+        placed = steps.withColumns(exprs(window_start=f"explode(array({starts}))"))
+        with cached(placed.groupBy(*key).agg(*named(**combined))) as arrived:
+            windows = (
+                arrived.unionByName(table.lookup(arrived.select(*key)), allowMissingColumns=True)
+                .groupBy(*key)
+                .agg(*named(**combined, added=f"max(revision) <=> {batch.number}"))
+                .where("NOT added")
+                .withColumns(exprs(breached=f"{TICKS_PER_SLOW_TICK} * slow_ticks > tick_count"))
             )
-        )
-    )
-    save = partial(upsert_batch, latency_windows(store))
-    return Service("latency_monitor", windows, save, store.checkpoints, "update")
+            upsert_batch(table, batch._replace(rows=windows))
+
+    step = floor_time("ingestion_timestamp", LATENCY_STEP)
+    arrivals = ticks.select("symbol", *named(step=step, latency=LATENCY_SECONDS))
+    return Service("latency_monitor", arrivals, add, store.checkpoints)
 
 
 def last_ticks(store: Store) -> KeyedTable:

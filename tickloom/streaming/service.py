@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.sql import exprs, literal
 from tickloom.session import is_local, scoped_settings
 from tickloom.sources import files
 from tickloom.sources.datasets import KeyedTable
@@ -19,6 +20,7 @@ logger = logging.getLogger(__name__)
 
 FLUSH_SECONDS = 10
 COMPACT_EVERY_BATCHES = 360
+WARNINGS = "warnings"
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,7 +46,10 @@ class Progress(NamedTuple):
 
 @dataclass(frozen=True)
 class Service:
-    """A stream, what to do with each of its batches, and where its progress and state are kept."""
+    """A stream, what to do with each of its batches, and where its progress and state are kept.
+
+    Counts that the stream observes under the name ``WARNINGS`` are logged unless they are zero.
+    """
 
     name: str
     rows: DataFrame
@@ -101,17 +106,20 @@ class Service:
             logger.info("%s read %d rows", self.name, progress.input_rows)
         if progress.late_rows:
             logger.warning("%s dropped at least %d late rows", self.name, progress.late_rows)
+        for counts in filter(None, (batch.observedMetrics.get(WARNINGS) for batch in new)):
+            for what, count in counts.asDict().items():
+                if count:
+                    logger.warning("%s saw %d %s", self.name, count, what.replace("_", " "))
         return progress
 
 
 def upsert_batch(table: KeyedTable, batch: Batch) -> None:
-    """Write a batch's rows to the table. Repeating this is harmless.
+    """Write a batch's rows to the table, with the batch's number as their revision. Repeating this is harmless.
 
-    A table without a time column is a small board whose keys keep changing, so it is compacted
-    now and then to keep reading it cheap.
+    Now and then the table is compacted. A large one waits for more files first, so the cost per batch stays level.
     """
-    table.upsert(batch.rows)
-    if table.time_column is None and (batch.number + 1) % COMPACT_EVERY_BATCHES == 0:
+    table.upsert(batch.rows.withColumns(exprs(revision=literal(batch.number))))
+    if (batch.number + 1) % COMPACT_EVERY_BATCHES == 0 and table.is_fragmented():
         table.compact()
 
 

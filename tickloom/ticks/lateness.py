@@ -11,7 +11,7 @@ from tickloom.functions.sql import BEFORE_THIS_ROW, all_of, any_of, exprs, liter
 from tickloom.functions.times import DAY, MINUTE, SECOND, floor_time, micros_between, seconds_between, shifted
 from tickloom.market import ALLOWED_LATENESS_SECONDS, PRICES, TICK_ORDER
 from tickloom.operators.reuse import broadcast_if_small, materialize
-from tickloom.operators.running import Fold, as_of, running, time_span
+from tickloom.operators.running import Fold, as_of, running, with_even_spans
 
 ARRIVAL_ORDER = ("ingestion_timestamp", "ts", "price")
 TRIED_LIMITS = (0, 5, 10, 30, 60, 300, 3600)
@@ -24,14 +24,14 @@ def late_arrivals(ticks: DataFrame, lateness_seconds: int = ALLOWED_LATENESS_SEC
         return f"{micros_between(ts, 'newest_seen')} > {lateness_seconds * SECOND}"
 
     arrival = ["symbol", "ingestion_timestamp"]
+    arrivals = ticks.groupBy(*arrival).agg(*named(newest="max(ts)", oldest="min(ts)"))
     seen = running(
-        ticks.groupBy(*arrival).agg(*named(newest="max(ts)", oldest="min(ts)")),
+        with_even_spans(arrivals, ["symbol"], ["ingestion_timestamp"]),
         ["symbol"],
-        time_span("ingestion_timestamp"),
+        "_span",
         ["ingestion_timestamp"],
         frame=BEFORE_THIS_ROW,
-        # Naming both columns lets the pieces and their summaries share one shuffle of the arrivals.
-        newest_seen=Fold("max", "greatest(newest, oldest)"),
+        newest_seen=Fold("max", "newest"),
     )
     tardy = broadcast_if_small(seen.where(is_late("oldest")).select(*arrival, "newest_seen"))
     return (

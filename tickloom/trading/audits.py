@@ -8,7 +8,7 @@ from tickloom.functions.times import SECOND, micros_between, seconds_between, sl
 from tickloom.operators.reuse import broadcast_if_small
 from tickloom.operators.running import as_of
 from tickloom.ticks.prices import ORDERED_TICK
-from tickloom.trading.records import COMMISSION, current_orders, executions, signed, submissions
+from tickloom.trading.records import COMMISSION, current_orders, distinct_trades, executions, signed, submissions
 
 SIGNAL_VALIDITY_SECONDS = 60
 PRICE_VALIDITY_SECONDS = 120
@@ -38,7 +38,7 @@ def order_origins(orders: DataFrame, signals: DataFrame, validity_seconds: int =
 def order_fills(orders: DataFrame, trades: DataFrame) -> DataFrame:
     """Each order, known or only named by a trade, with its fills and the first inconsistency found."""
     fills = (
-        trades.distinct()
+        distinct_trades(trades)
         .groupBy("order_id")
         .agg(
             *named(

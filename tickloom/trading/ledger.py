@@ -7,15 +7,19 @@ linear step, and realised profit is another running sum. No symbol is walked thr
 from pyspark.sql import DataFrame
 
 from tickloom.functions.sql import BEFORE_THIS_ROW, THROUGH_THIS_ROW, exprs, named
+from tickloom.operators.pointers import reachable
 from tickloom.operators.recurrences import linear_step, state_before
-from tickloom.operators.reuse import materialize
-from tickloom.operators.running import Fold, running, with_even_spans
+from tickloom.operators.reuse import broadcast_if_small, materialize
+from tickloom.operators.running import Fold, as_of, running, with_even_spans
 from tickloom.trading.records import COMMISSION, executions, signed
 
 TRADE_ORDER = ("ts", "trade_id")
 
-# Decimal sums don't depend on the order of addition, so a closed position really returns to zero.
-QUANTITY = "DECIMAL(33, 15)"
+# A quantity is summed in two parts: its remainder below this unit as a decimal, and its whole units as a double.
+# Neither sum depends on the order of addition, so a closed position really returns to zero, and none overflows.
+UNIT = 2**30
+REMAINDER = "DECIMAL(25, 15)"
+QUANTITY = "DECIMAL(34, 15)"
 
 # A position this small counts as closed. Remainders below the second size are rounding noise.
 DUST = "0.000000001"
@@ -60,34 +64,64 @@ def _along_trades(rows: DataFrame, frame: str = THROUGH_THIS_ROW, **folds: Fold)
 def _with_quantities(fills: DataFrame) -> DataFrame:
     """Number the trades and add the quantity ``held`` before and ``position_quantity`` after each."""
     fills = fills.select("trade_id", "symbol", "ts", "price", *named(bought=signed("quantity"), fee=COMMISSION))
-    spanned = with_even_spans(fills, ["symbol"], TRADE_ORDER)
-    exact = f"try_cast(bought AS {QUANTITY})"
-    summed = _along_trades(spanned, _place=Fold("sum", "1L"), net=Fold("try_sum", exact))
-    rows = materialize(summed.withColumns(exprs(_place="_place - 1", net=f"try_cast(net AS {QUANTITY})")))
-    return _with_write_offs(rows).withColumns(
-        exprs(
-            held=_without_dust(f"net - written_off - {exact}"),
-            position_quantity=_without_dust("net - written_off"),
-        )
+    parted = with_even_spans(fills, ["symbol"], TRADE_ORDER).withColumns(
+        exprs(own_units=f"bought - bought % {UNIT}", own_rest=f"coalesce(try_cast(bought % {UNIT} AS {REMAINDER}), 0)")
+    )
+    before = _along_trades(
+        parted, BEFORE_THIS_ROW, _place=Fold("sum", "1L"), units=Fold("sum", "own_units"), rest=Fold("sum", "own_rest")
     )
+    rows = materialize(before.fillna(0, ["_place", "rest"]).withColumns(exprs(units="coalesce(units, 0D)")))
+    after = ("units + own_units", f"CAST(rest AS {QUANTITY}) + own_rest")
+    return _with_write_offs(rows.withColumns(exprs(net=_exact_sum(*after)))).withColumns(
+        exprs(held=_position("units", "rest"), position_quantity=_position(*after))
+    )
+
+
+def _exact_sum(units: str, rest: str) -> str:
+    """Both parts as one decimal, or null if that is too large, and so nowhere near zero."""
+    return f"(try_cast({units} AS {QUANTITY}) + CAST({rest} AS {QUANTITY}))"
+
+
+def _position(units: str, rest: str) -> str:
+    exact = f"({_exact_sum(units, rest)} - written_off)"
+    return f"if(abs({exact}) <= {DUST}, 0D, coalesce(double({exact}), {units} + double({rest})))"
 
 
 def _with_write_offs(rows: DataFrame) -> DataFrame:
-    """Add ``written_off``: the dust dropped at all earlier closings, which the net sum still holds.
+    """Add ``written_off``: the dust dropped at all earlier closings, which the ``net`` sum still holds.
 
-    Closings and write-offs depend on each other, so they are refined in turn until they agree.
-    Without any dust, which is the usual case, there is nothing to refine.
+    Only symbols that ever close with dust, which is rare, take part in the search for closings.
+    """
+    dusty = broadcast_if_small(rows.where(f"abs(net) <= {DUST} AND abs(net) > {NOISE}").select("symbol").distinct())
+    nothing = exprs(written_off=f"CAST(0 AS {QUANTITY})")
+    if dusty.isEmpty():
+        return rows.withColumns(nothing)
+    affected = rows.join(dusty, "symbol", "left_semi")
+    marked = affected.join(_closings(affected).withColumns(exprs(closed="TRUE")), ["symbol", "_place"], "left")
+    last_closing = Fold("max", "if(closed, struct(_place, net), NULL)")
+    traced = _along_trades(materialize(marked), BEFORE_THIS_ROW, closing=last_closing)
+    settled = traced.withColumns(exprs(written_off="coalesce(closing.net, 0)")).drop("closed", "closing")
+    return rows.join(dusty, "symbol", "left_anti").withColumns(nothing).unionByName(materialize(settled))
+
+
+def _closings(rows: DataFrame) -> DataFrame:
+    """The ``symbol`` and ``_place`` of each trade that closes its position.
+
+    After a closing, the next is the first trade whose net sum is within dust of that closing's. Sums are put in
+    bands as wide as dust. Of the trades in one band only the latest can still wait for its successor, so each
+    trade looks back at three. A closing moves zero by no more than dust, which rules out most trades beforehand.
     """
-    closes = f"abs(net - written_off) <= {DUST}"
-    rows = rows.withColumns(exprs(written_off=f"CAST(0 AS {QUANTITY})"))
-    unsettled = f"{closes} AND abs(net) > {NOISE}"
-    while not rows.where(unsettled).isEmpty():
-        marked = rows.withColumns(exprs(closed=closes))
-        traced = _along_trades(marked, BEFORE_THIS_ROW, closing=Fold("max", "if(closed, struct(_place, net), NULL)"))
-        rows = materialize(traced.withColumns(exprs(written_off="coalesce(closing.net, 0)")).drop("closing"))
-        unsettled = f"closed <> ({closes})"
-    return rows
-
-
-def _without_dust(quantity: str) -> str:
-    return f"if(abs({quantity}) <= {DUST}, 0D, double({quantity}))"
+    near = rows.where(f"abs(net) <= (_place + 1) * {DUST}").select("symbol", "_place", "net")
+    starts = near.select("symbol", *named(_place="-1L", net=f"CAST(0 AS {QUANTITY})")).distinct()
+    banded = materialize(near.unionByName(starts).withColumns(exprs(band=f"(net - pmod(net, {DUST})) div {DUST}")))
+    probes = banded.withColumns(exprs(band="explode(sequence(band - 1, band + 1))"))
+    looked_back = as_of(
+        probes, banded, ["symbol", "band"], probe_time="_place - 1", fact_time="_place", last="struct(_place, net)"
+    )
+    pointers = (
+        looked_back.where(f"abs(net - last.net) <= {DUST}")
+        .select("symbol", *named(successor="_place"), "last._place")
+        .groupBy("symbol", "_place")
+        .agg(*named(_target="min(successor)"))
+    )
+    return reachable(starts, pointers, ["symbol"], "_place")

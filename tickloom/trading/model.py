@@ -33,8 +33,6 @@ STRENGTHS = (300, 3_000, 30_000, 1_000_000_000)
 # The model signals when one direction is this much likelier than the other.
 SIGNAL_EDGE = 0.02
 
-LEAST_TRAINING_EXAMPLES = 100
-
 LOG_LOSS = "-ln(if(label = 1, p_up, 1 - p_up))"
 
 MODEL: Schema = {
@@ -130,8 +128,8 @@ def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
 def walk_forward(examples: DataFrame, period: int = DAY, strength: int = STRENGTHS[0]) -> DataFrame:
     """Predict each period's examples with a model trained on all outcomes known at its start.
 
-    Adds ``fold_start``, ``training_examples``, ``p_up`` and ``p_down``. Examples of periods before
-    which too few were known have no model and are left out.
+    Adds ``fold_start``, ``training_examples``, ``p_up`` and ``p_down``. Where nothing was known yet,
+    both are one half, and so the model gives no signal.
     """
     # The label is the close of the following bar, which ends two minutes after this one starts.
     known_in = floor_time(shifted("ts", 2 * MINUTE - 1), period)
@@ -158,7 +156,6 @@ def walk_forward(examples: DataFrame, period: int = DAY, strength: int = STRENGT
                 p_down=_shrunk_share("falls", "examples", str(strength), ["fold_start"]),
             ),
         )
-        .where(f"training_examples >= {LEAST_TRAINING_EXAMPLES}")
     )
     return dated.join(broadcast_if_small(models), ["fold_start", *CELL])
 

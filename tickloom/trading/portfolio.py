@@ -2,23 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.sql import BEFORE_THIS_ROW, THROUGH_THIS_ROW, exprs, named, window_spec
+from tickloom.functions.sql import BEFORE_THIS_ROW, THROUGH_THIS_ROW, exprs, is_finite, literal, named, window_spec
 from tickloom.functions.times import DAY, MINUTE, floor_time, slot
+from tickloom.market import SNAPSHOT_VERSION
 from tickloom.operators.ranking import latest_per_key
 from tickloom.operators.reuse import materialize
 from tickloom.operators.running import Fold, running
 from tickloom.ticks.prices import ORDERED_TICK
-from tickloom.trading.records import (
-    COMMISSION,
-    SNAPSHOT_VERSION,
-    current_orders,
-    current_positions,
-    executions,
-    signed,
-)
+from tickloom.trading.records import COMMISSION, current_orders, current_positions, executions, signed
 
-# Exposure is carried forward by adding differences, which must cancel exactly.
-AMOUNT = "DECIMAL(28, 9)"
+# Exposure is carried forward by adding differences, which must cancel exactly. So that values of any size fit a
+# decimal, each band of magnitudes is scaled down and summed on its own. Nearly all values are in the lowest band.
+AMOUNT = "DECIMAL(25, 15)"
+BAND_BITS = 30
 
 
 def marked_positions(positions: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -48,15 +44,17 @@ def exposure_over_time(positions: DataFrame, period: int = MINUTE) -> DataFrame:
     """The whole book at the end of each period, of at most a day, in which a snapshot arrived.
 
     Each snapshot contributes its difference from the symbol's previous one, so quiet symbols are
-    not repeated for every period. While a value is not a usable number, exposures are NaN.
+    not repeated for every period. While a value is NaN or infinite, exposures are NaN.
     """
-    value = f"try_cast(quantity * current_price AS {AMOUNT})"
-    parts = {
-        "open_positions": "bigint(quantity <> 0)",
-        "unvalued": f"bigint(quantity <> 0 AND {value} IS NULL)",
-        "long_value": f"coalesce(if(quantity > 0, {value}, 0), 0)",
-        "short_value": f"coalesce(if(quantity < 0, -{value}, 0), 0)",
-    }
+    value = "(quantity * current_price)"
+    band = f"if({is_finite(value)}, int(log2(greatest(abs({value}), 1D)) / {BAND_BITS}), NULL)"
+    bands = sorted(positions.selectExpr(f"collect_set({band})").first()[0] or [0])
+    scales = {number: literal(2.0 ** (BAND_BITS * number)) for number in bands}
+    parts = {"open_positions": "bigint(quantity <> 0)", "unvalued": f"bigint(quantity <> 0 AND {band} IS NULL)"}
+    for number, scale in scales.items():
+        for side, sign in (("long", ""), ("short", "-")):
+            scaled = f"if({sign}quantity > 0 AND {band} = {number}, {sign}{value} / {scale}, 0D)"
+            parts[f"{side}_{number}"] = f"CAST({scaled} AS {AMOUNT})"
     day = slot("period_start", DAY)
     closing = latest_per_key(
         positions.withColumns(exprs(period_start=floor_time("updated_at", period))),
@@ -71,16 +69,18 @@ def exposure_over_time(positions: DataFrame, period: int = MINUTE) -> DataFrame:
     )
     book = running(changes, [], day, ["period_start"], **{part: Fold("sum", part) for part in parts})
     exposures = {
-        "long_exposure": "long_value",
-        "short_exposure": "short_value",
-        "gross_exposure": "long_value + short_value",
-        "net_exposure": "long_value - short_value",
+        "long_exposure": "long_{0}",
+        "short_exposure": "short_{0}",
+        "gross_exposure": "long_{0} + short_{0}",
+        "net_exposure": "long_{0} - short_{0}",
     }
-    return book.select(
-        "period_start",
-        "open_positions",
-        *named(**{name: f"if(unvalued = 0, double({sql}), double('NaN'))" for name, sql in exposures.items()}),
-    )
+
+    def total(amount: str) -> str:
+        summed = " + ".join(f"double({amount.format(number)}) * {scale}" for number, scale in scales.items())
+        return f"if(unvalued = 0, {summed}, double('NaN'))"
+
+    totals = {name: total(amount) for name, amount in exposures.items()}
+    return book.select("period_start", "open_positions", *named(**totals))
 
 
 def daily_profit(trades: DataFrame, orders: DataFrame, ticks: DataFrame) -> DataFrame:

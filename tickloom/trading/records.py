@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from tickloom.functions.sql import one_of
-from tickloom.market import SIDES
+from tickloom.market import SIDES, SNAPSHOT_VERSION
 from tickloom.operators.ranking import latest_per_key, top_per_key
+from tickloom.schemas import TRADES
 
-SNAPSHOT_VERSION = ("updated_at", "ingest_seq")
 STATUS_VERSION = ("ts", "ingest_seq")
 
 COMMISSION = "coalesce(commission, 0D)"
@@ -23,9 +23,14 @@ def directed_signals(signals: DataFrame) -> DataFrame:
     return signals.where(one_of("signal", SIDES)).select(*columns).distinct()
 
 
+def distinct_trades(trades: DataFrame) -> DataFrame:
+    """Each trade once. Rows that share an id are identical, but for the message that an archive got them in."""
+    return trades.select(*TRADES).distinct()
+
+
 def executions(trades: DataFrame) -> DataFrame:
-    """Each purchase or sale once. Rows that share an id are identical."""
-    return trades.where(one_of("side", SIDES)).distinct()
+    """Each purchase or sale once."""
+    return distinct_trades(trades.where(one_of("side", SIDES)))
 
 
 def current_orders(orders: DataFrame) -> DataFrame:

@@ -15,15 +15,14 @@ Up to a halt, symbols don't affect each other. So they are worked through side b
 find each day's halt and once more to obey it, with the same result as one pass in time order.
 """
 
-import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tickloom.functions.sql import THROUGH_THIS_ROW, exprs, is_finite, literal, named, window_spec
-from tickloom.functions.times import DAY, HOUR, MINUTE, SECOND, floor_time, shifted
+from tickloom.functions.times import DAY, MINUTE, SECOND, floor_time, shifted
 from tickloom.operators.reuse import materialize
-from tickloom.operators.running import Fold, as_of, running, time_span
+from tickloom.operators.running import Fold, as_of, running, with_even_spans
 from tickloom.operators.spacing import thin_out
 from tickloom.trading.ledger import booked_trades
 from tickloom.trading.portfolio import exposure_over_time
@@ -37,7 +36,7 @@ NO_HALT = "CAST(NULL AS STRUCT<ts: TIMESTAMP, event_id: STRING, reason: STRING>)
 
 @dataclass(frozen=True)
 class RiskLimits:
-    """Limits in currency units. The last three are for the whole book, by default one of 100 symbols."""
+    """Limits in currency units. The last three are for the whole book, however many symbols it has."""
 
     order_value: float = 20_000.0
     max_position_value: float = 50_000.0
@@ -46,15 +45,8 @@ class RiskLimits:
     max_open_positions: int = 90
     max_daily_loss: float = 20_000.0
 
-    def for_symbols(self, count: int) -> "RiskLimits":
-        """These limits, taken to be for 100 symbols, scaled to a book of ``count`` symbols."""
-        factor = count / 100
-        return replace(
-            self,
-            max_gross_exposure=self.max_gross_exposure * factor,
-            max_open_positions=math.ceil(self.max_open_positions * factor),
-            max_daily_loss=self.max_daily_loss * factor,
-        )
+
+DEFAULT_LIMITS = RiskLimits()
 
 
 def apply_cooldown(signals: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS) -> DataFrame:
@@ -108,7 +100,6 @@ def _screen(signals: DataFrame, minutes: DataFrame, limits: RiskLimits) -> DataF
         closes,
         ["symbol"],
         fact_time=shifted("ts", MINUTE),
-        span_width=HOUR,
         bar="struct(ts, close)",
     ).withColumns(exprs(price="coalesce(bar.close, price)"))
     budget = f"{literal(limits.order_value)} * least(greatest(nanvl(confidence, 0D), 0D), 1D)"
@@ -180,10 +171,11 @@ def _limit_breaches(decided: DataFrame, days: DataFrame, positions: DataFrame, l
         span_width=365 * DAY,
         book="struct(period_start, gross_exposure, open_positions)",
     )
+    accepted = decided.where("refusal IS NULL").select("day", "ts", "event_id", "held", "bought", "price")
     grown = running(
-        decided.where("refusal IS NULL"),
+        with_even_spans(accepted, ["day"], ["ts", "event_id"]),
         ["day"],
-        time_span("ts"),
+        "_span",
         ["ts", "event_id"],
         added_exposure=Fold("sum", "(abs(held + bought) - abs(held)) * price"),
         added_positions=Fold("sum", "bigint(held + bought <> 0) - bigint(held <> 0)"),

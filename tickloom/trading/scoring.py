@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from tickloom.functions.sql import BEFORE_THIS_ROW, THROUGH_THIS_ROW, exprs, named, window_spec
-from tickloom.functions.times import HOUR
 from tickloom.market import SERIES
 from tickloom.operators.chunks import in_chunks
 from tickloom.operators.running import as_of, with_even_spans
@@ -25,7 +24,6 @@ def forward_returns(signals: DataFrame, minutes: DataFrame, holding_bars: int =
         entries,
         ["symbol"],
         forward=True,
-        span_width=HOUR,
         entry="struct(ts AS entry_ts, open AS entry_price, exit_price)",
     )
     gain = signed("exit_price / entry_price - 1", "signal")
