@@ -84,6 +84,7 @@ class AwkwardTables:
             "market_orders": self.orders,
             "market_trades": self.trades,
             "market_positions": self.positions,
+            "account_limits": self.accounts,
         }
         for name, make in makers.items():
             rows = make()
@@ -376,3 +377,18 @@ class AwkwardTables:
             for _ in range(200)
         ]
         return self.numbered("ingest_seq", self.with_copies(rows))
+
+    def accounts(self) -> list[dict]:
+        rows = [
+            {
+                "symbols": self.pick(None, [], [None, ""], *([self.symbol() for _ in range(n)] for n in (1, 4, 9))),
+                "capital": self.number(50.0, 1e4, 1e6),
+                "order_fraction": self.pick(0.0, 0.05, 0.5),
+                **{name: self.pick(None, 0.0, 900.0, 1e6) for name in ("max_position_value", "max_exposure")},
+                **{name: self.pick(None, 0, 3, 60) for name in ("max_open_positions", "max_daily_orders")},
+                "max_daily_loss": self.pick(None, 0.0, 25.0),
+                "cooldown_seconds": self.pick(None, 0, 60),
+            }
+            for _ in range(40)
+        ]
+        return self.numbered("account_id", rows)

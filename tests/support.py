@@ -22,6 +22,7 @@ START = datetime(2026, 1, 5, 15, 0, tzinfo=UTC)
 
 ARROW_TYPES = {
     "string": pa.string(),
+    "array<string>": pa.list_(pa.string()),
     "double": pa.float64(),
     "bigint": pa.int64(),
     "timestamp": pa.timestamp("us", "UTC"),

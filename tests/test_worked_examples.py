@@ -139,6 +139,15 @@ def test_unrelated_later_signals_change_no_risk_decision(result):
         assert decisions == [(at(10), 200, None), (at(400), 0, "daily_loss")]
 
 
+def test_an_account_is_told_which_of_its_limits_would_break(result):
+    limits = {"max_position_value": 200.0, "max_daily_loss": 30.0, "max_daily_orders": 3, "cooldown_seconds": 10}
+    account = {"account_id": 1, "symbols": ["TEST", None, "TEST"], "capital": 1000.0, "order_fraction": 0.1, **limits}
+    signals = [signal(0, price=10.0), signal(5, price=101.0), signal(10, price=10.0), signal(19, "SELL", price=8.0)]
+    columns = "order_count peak_exposure peak_loss broken_limits first_breach_at"
+    found = result("account_limit_pressure", columns, market_signals=signals, account_limits=[account])
+    assert found == [(3, 200, 40, "cooldown_seconds,max_daily_loss", at(19))]
+
+
 def test_no_quantity_is_too_large_for_the_ledger(result):
     fills = [("BUY", 5, 10), ("BUY", 2e18, 60), ("SELL", 1, 60), ("SELL", 2e18, 60), ("SELL", 1e300, 60)]
     trades = [trade(number, *fill) for number, fill in enumerate(fills)]

@@ -11,7 +11,7 @@ from tickloom.operators.reuse import materialize
 from tickloom.plans.snapshot import PREDICTED_FROM, VALIDATED_FROM
 from tickloom.sources.store import Store
 from tickloom.sources.tables import read_table
-from tickloom.trading import audits, backtest, ledger, model, portfolio, records, risk, scoring
+from tickloom.trading import accounts, audits, backtest, ledger, model, portfolio, records, risk, scoring
 
 
 def ema_crossover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +82,12 @@ def risk_checked_orders(
     return signalling.publish_orders(Store.scratch(spark), *tables, limits)
 
 
+def account_limit_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and day, the book that following all its signals would build, and the limits that this breaks."""
+    signals = read_table(spark, data_dir, "market_signals")
+    return accounts.limit_pressure(signals, read_table(spark, data_dir, "account_limits"))
+
+
 def signal_order_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each order follows from a signal, was entered by hand, or came from nowhere."""
     return audits.order_origins(*_tables(spark, data_dir, "orders", "signals"))

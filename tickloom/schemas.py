@@ -124,6 +124,19 @@ POSITIONS: Schema = {
     "updated_at": "timestamp",
 }
 
+ACCOUNTS: Schema = {
+    "account_id": "bigint",
+    "symbols": "array<string>",
+    "capital": "double",
+    "order_fraction": "double",
+    "max_position_value": "double",
+    "max_exposure": "double",
+    "max_daily_loss": "double",
+    "max_open_positions": "bigint",
+    "max_daily_orders": "bigint",
+    "cooldown_seconds": "bigint",
+}
+
 TABLES: Mapping[str, Schema] = {
     "feed_messages": FEED_FRAMES,
     "topic_messages": MESSAGES,
@@ -137,6 +150,7 @@ TABLES: Mapping[str, Schema] = {
     "market_orders": ORDERS,
     "market_trades": TRADES,
     "market_positions": POSITIONS,
+    "account_limits": ACCOUNTS,
 }
 
 
