@@ -149,7 +149,8 @@ def _unshared_counts(texts: DataFrame, shingle_words: int, total: int) -> DataFr
 
     A shingle travels as its bucket and 32 more bits. Two that collide look shared, which only weakens the bound.
     A slice of documents sends each once, so a hot shingle costs little. Its packet for a bucket lists the shingles
-    that a single document has, document by document, and after them the others.
+    that a single document has, document by document, and after them the others. The answers return to the
+    slice as packets too.
     """
     buckets = min(max(total // BUCKET_SHINGLES, texts.sparkSession.sparkContext.defaultParallelism), 1 << 30)
 
@@ -170,25 +171,37 @@ def _unshared_counts(texts: DataFrame, shingle_words: int, total: int) -> DataFr
         bounds = np.searchsorted(run_buckets[owned], np.append(used, buckets))
         return {
             "bucket": used,
+            "slice": pa.repeat(ids[0], len(used)),
             "keys": keys.to_bytes(np.uint32),
             "owners": Ragged(np.asarray(ids)[run_owners[owned]], bounds).to_bytes(np.int64),
             "sizes": Ragged(run_sizes[owned], bounds).to_bytes(np.int32),
         }
 
     def count_alone(packets: pa.Table) -> Columns:
-        kinds = {"keys": np.uint32, "owners": np.int64, "sizes": np.int32}
-        keys, owners, sizes = (Ragged.of_bytes(packets[name].combine_chunks(), kind) for name, kind in kinds.items())
+        keys, sizes = _unpacked(packets, "keys", np.uint32), _unpacked(packets, "sizes", np.int32)
         numbers = np.asarray(pa.array(keys.values).dictionary_encode().indices)
         alone_before = np.concatenate([[0], np.cumsum(np.bincount(numbers)[numbers] == 1)])
         running = np.concatenate([[0], np.cumsum(sizes.values)])
         starts = running[:-1] + np.repeat(keys.offsets[:-1] - running[sizes.offsets[:-1]], sizes.lengths)
-        return {"id": owners.values, "unshared": alone_before[starts + sizes.values] - alone_before[starts]}
-
-    packets = map_slices(texts, send, "bucket int, keys binary, owners binary, sizes binary", SCREENING_SLICE_BYTES)
-    counts = map_groups(packets, ["bucket"], count_alone, "id bigint, unshared bigint")
+        counts = Ragged(alone_before[starts + sizes.values] - alone_before[starts], sizes.offsets)
+        return {"slice": packets["slice"], "owners": packets["owners"], "counts": counts.to_bytes(np.int32)}
+
+    def add_up(answers: pa.Table) -> Columns:
+        ids, numbers = np.unique_inverse(_unpacked(answers, "owners", np.int64).values)
+        counts = np.bincount(numbers, _unpacked(answers, "counts", np.int32).values, len(ids))
+        return {"id": ids, "unshared": counts.astype(np.int64)}
+
+    layout = "bucket int, slice bigint, keys binary, owners binary, sizes binary"
+    packets = map_slices(texts, send, layout, SCREENING_SLICE_BYTES)
+    answers = map_groups(packets, ["bucket"], count_alone, "slice bigint, owners binary, counts binary")
+    counts = map_groups(answers, ["slice"], add_up, "id bigint, unshared bigint")
     return counts.groupBy("id").agg(*named(unshared="sum(unshared)"))
 
 
+def _unpacked(packets: pa.Table, column: str, dtype: type) -> Ragged:
+    return Ragged.of_bytes(packets[column].combine_chunks(), dtype)
+
+
 def _grouped(held: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
     """Per set, the shingles that it has ``shared`` with another, rarest first, and the ``group`` of its prefix.
 
