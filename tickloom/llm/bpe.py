@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickloom.functions.sql import named
+from tickloom.functions.sql import exprs, named
 from tickloom.llm.ragged import Ragged, starts_character
 from tickloom.llm.tasks import Columns, map_slices, sliced_udf, whole_text
 from tickloom.llm.vocabulary import ENCODING_SLICE_BYTES, Vocabulary, splits_at_spaces
@@ -42,11 +42,12 @@ class ByteLevelCodec:
         longest_special = max((len(token["content"].encode()) for token in settings["added_tokens"]), default=0)
         self._agreement = SPLIT_CONTEXT_BYTES + longest_special
 
-    def encode(self, docs: DataFrame, leaf_characters: int = LEAF_CHARACTERS) -> DataFrame:
+    def encode(self, docs: DataFrame, leaf_characters: int = LEAF_CHARACTERS, *, decoded: bool = False) -> DataFrame:
         """``doc_id`` and ``ids`` for every row, repeated rows and null ids included. Null text is empty.
 
         No special tokens are added; those spelled out in a text become their ids. A text that is a single
         leaf needs no shuffle. The leaves of the others are dealt out to all tasks, and only their ids meet again.
+        ``decoded`` adds a column of that name, as ``decode`` would, but without a second Python worker per task.
         """
         if leaf_characters < 1:
             raise ValueError("leaf_characters must be positive")
@@ -59,6 +60,15 @@ class ByteLevelCodec:
             places = np.arange(len(rows)) - np.asarray(leaves.offsets.take(rows))
             return {"doc_id": doc_ids.take(rows), "digest": digests.take(rows), "leaf": places, "text": leaves.values}
 
+        def finished(doc_ids: pa.Array, ids: Ragged) -> Columns:
+            return {"doc_id": doc_ids, "ids": ids.to_lists(np.int32), "decoded": self._texts(ids) if decoded else ()}
+
+        def encode_whole(doc_ids: pa.Array, short_texts: pa.Array) -> Columns:
+            return finished(doc_ids, self._vocabulary.encoder.encode(short_texts))
+
+        def concatenate(doc_ids: pa.Array, copies: pa.Array, leaves: pa.Array) -> Columns:
+            return {**finished(doc_ids, self._concatenated(leaves)), "copies": copies}
+
         long = texts.where(~is_leaf).select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), "text")
         encode_leaves = sliced_udf(self._encode_leaves, "binary", ENCODING_SLICE_BYTES)
         trees = (
@@ -66,37 +76,40 @@ class ByteLevelCodec:
             .hint("rebalance", "doc_id", "digest", "leaf")
             .select("doc_id", "digest", "leaf", encode_leaves("text").alias("ids"))
             .groupBy("doc_id", "digest")
-            .agg(*named(leaves="sort_array(collect_set(struct(leaf, ids))).ids", copies="count_if(leaf = 0)"))
-            .select("doc_id", "copies", sliced_udf(self._concatenate, "array<int>")("leaves").alias("ids"))
-            .selectExpr("doc_id", "ids", "explode(sequence(1, copies))")
+            .agg(*named(copies="count_if(leaf = 0)", leaves="sort_array(collect_set(struct(leaf, ids))).ids"))
         )
-        encode_whole = sliced_udf(self._encode_whole, "array<int>", ENCODING_SLICE_BYTES)
-        single_leaves = texts.where(is_leaf).select("doc_id", encode_whole("text").alias("ids"))
-        return single_leaves.union(trees.select("doc_id", "ids"))
+        schema = "doc_id bigint, ids array<int>" + (", decoded string" if decoded else "")
+        whole = map_slices(texts.where(is_leaf), encode_whole, schema, ENCODING_SLICE_BYTES)
+        joined = map_slices(trees.drop("digest"), concatenate, f"{schema}, copies bigint")
+        return whole.union(joined.withColumns(exprs(copy="explode(sequence(1, copies))")).select(*whole.columns))
 
     def decode(self, ids: str | Column) -> Column:
         """The text of a column of ids, special tokens included. Unknown ids are skipped, and null is empty.
 
         Bytes that aren't UTF-8, as where the ids were cut inside a character, become U+FFFD.
         """
-        return sliced_udf(self._decode, "string")(ids)
 
-    def _encode_whole(self, texts: pa.Array) -> pa.Array:
-        return self._vocabulary.encoder.encode(texts).to_lists(np.int32)
+        def decode(lists: pa.Array) -> pa.Array:
+            return self._texts(Ragged.of_lists(lists))
+
+        return sliced_udf(decode, "string")(ids)
+
+    def joiner(self) -> "Joiner":
+        """What concatenates encodings in this process."""
+        return Joiner(self._vocabulary.encoder.tokenizer, self._spellings.value, self._agreement)
 
     def _encode_leaves(self, texts: pa.Array) -> pa.Array:
         return self._vocabulary.encoder.encode(texts).to_bytes(self._vocabulary.id_type)
 
-    def _concatenate(self, trees: pa.Array) -> pa.Array:
-        joiner = Joiner(self._vocabulary.encoder.tokenizer, self._spellings.value, self._agreement)
-        joined = (joiner.concatenate(list(Ragged.of_bytes(tree.values, self._vocabulary.id_type))) for tree in trees)
-        return pa.array([ids.astype(np.int32) for ids in joined])
+    def _concatenated(self, trees: pa.Array) -> Ragged:
+        joiner = self.joiner()
+        joined = [joiner.concatenate(list(Ragged.of_bytes(tree.values, self._vocabulary.id_type))) for tree in trees]
+        return Ragged.of_lengths(np.concatenate(joined), list(map(len, joined)))
 
-    def _decode(self, lists: pa.Array) -> pa.Array:
+    def _texts(self, ids: Ragged) -> pa.Array:
         spellings = self._spellings.value
-        ids = Ragged.of_lists(lists)
-        known = np.where((ids.values >= 0) & (ids.values < len(spellings)), ids.values, len(spellings) - 1)
-        texts = spellings.take(known.astype(np.int64)).merged(ids.offsets)
+        known = np.where((ids.values >= 0) & (ids.values < len(spellings)), ids.values.astype(np.int64), -1)
+        texts = spellings.take(known).merged(ids.offsets)
         return pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string())
 
 

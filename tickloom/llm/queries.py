@@ -60,11 +60,11 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of both results."""
     codec = ByteLevelCodec(spark, tokenizer_file(BYTE_TOKENIZER))
-    return codec.encode(read_corpus(spark, data_dir, "documents")).select(
+    return codec.encode(read_corpus(spark, data_dir, "documents"), decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
