@@ -19,6 +19,10 @@ from tickloom.session import scratch_folder
 SLICE_BYTES = 1 << 20
 ROW_OVERHEAD_BYTES = 256
 
+# A batch is held several times over outside the executor's heap: on its way in and out, on both sides.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
+
 LIBRARY = Path(__file__).parents[1]
 LIBRARY_ARCHIVE = f"{LIBRARY.name}-sources.zip"
 
@@ -26,22 +30,11 @@ LIBRARY_ARCHIVE = f"{LIBRARY.name}-sources.zip"
 Columns = Mapping[str, pa.Array | np.ndarray | Sequence]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's sources to the executors, once, so that it need not be installed there."""
-    context = spark.sparkContext
-    if not LIBRARY.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in LIBRARY.rglob("*.py"):
-            archive.writestr(source.relative_to(LIBRARY.parent).as_posix(), source.read_bytes())
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{scratch_folder(spark)}/{LIBRARY_ARCHIVE}")
-    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(path.toString())
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library available to Python workers, and keep their batches small unless the session says otherwise."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    _ship_library(spark)
 
 
 def whole_text(column: str | Column = "text") -> Column:
@@ -62,7 +55,7 @@ def sliced_udf(
     function: Callable[..., pa.Array | Columns], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """A column function that applies ``function`` to slices of its arguments. Several columns become a struct."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def typed(result: pa.Array | Columns) -> pa.Array:
@@ -82,7 +75,7 @@ def map_slices(
     rows: DataFrame, function: Callable[..., Columns], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Turn each slice of rows into any number of rows. ``function`` gets one Arrow array per column."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +89,7 @@ def map_slices(
 
 def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Turn each group into any number of rows. The caller has bounded the groups' size."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def apply(group: pa.Table) -> pa.Table:
@@ -111,6 +104,24 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(DataType.fromDDL(schema))
 
 
+def _ship_library(spark: SparkSession) -> None:
+    """Send the library's sources to the executors, once, so that it need not be installed there."""
+    context = spark.sparkContext
+    if not LIBRARY.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in LIBRARY.rglob("*.py"):
+            archive.writestr(source.relative_to(LIBRARY.parent).as_posix(), source.read_bytes())
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{scratch_folder(spark)}/{LIBRARY_ARCHIVE}")
+    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
+    try:
+        stream.write(content.getvalue())
+    finally:
+        stream.close()
+    context.addPyFile(path.toString())
+
+
 def _row_bytes(column: pa.Array) -> np.ndarray | int:
     if pa.types.is_list(column.type):
         return 8 * np.asarray(pc.list_value_length(column).fill_null(0), np.int64)

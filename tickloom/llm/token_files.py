@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.sql import exprs
 from tickloom.llm.shards import FRAME_BYTES, ShardReader, ShardWriter
-from tickloom.llm.tasks import arrow_schema, ship_library, slices, whole_text
+from tickloom.llm.tasks import arrow_schema, prepare_workers, slices, whole_text
 from tickloom.llm.vocabulary import ENCODING_SLICE_BYTES, Vocabulary
 from tickloom.operators.running import Fold, running
 
@@ -44,7 +44,7 @@ def write_token_files(
     without an id could never be asked for and are left out. A folder that already has a manifest is refused.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     vocabulary = Vocabulary(spark, tokenizer_path)
     vocabulary.require_id(end_id)
     location, layout = _qualified(spark, folder), arrow_schema(MANIFEST)
@@ -88,7 +88,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Iterable[int] |
     Only shards that can hold a requested id are opened, and only its frames are decompressed. Unknown ids give
     no row. A frame that fails its checksum fails the job.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     location, layout = _qualified(spark, folder), arrow_schema(DOCUMENTS)
     requested = None if doc_ids is None else np.unique(np.fromiter(doc_ids, np.int64))
 

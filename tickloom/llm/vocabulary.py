@@ -2,7 +2,8 @@
 
 import json
 import os
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -43,18 +44,18 @@ class Vocabulary:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         definition = Path(path).read_text(encoding="utf-8")
-        self._definition = spark.sparkContext.broadcast(definition)
+        self._file = spark.sparkContext.broadcast(_TokenizerFile(definition))
         self.id_type = _id_type(Tokenizer.from_str(definition))
 
     @property
     def settings(self) -> dict:
         """The content of the file."""
-        return json.loads(self._definition.value)
+        return json.loads(self._file.value.definition)
 
     @property
     def encoder(self) -> "WordEncoder":
-        """This process's encoder. It outlives the task, and with it the words that it has seen."""
-        return _encoder(self._definition.value)
+        """This worker's encoder. It keeps its words from task to task, and is freed with the broadcast."""
+        return self._file.value.encoder
 
     def require_id(self, token_id: int) -> None:
         """Refuse an id that doesn't fit the type in which ids are stored."""
@@ -134,9 +135,13 @@ def splits_at_spaces(settings: dict) -> bool:
     )
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
+@dataclass
+class _TokenizerFile:
+    definition: str
+
+    @cached_property
+    def encoder(self) -> WordEncoder:
+        return WordEncoder(self.definition)
 
 
 def _id_type(tokenizer: Tokenizer) -> np.dtype:
