@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -19,18 +20,17 @@ from tickloom.llm.tasks import slices
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 CACHE_SLOTS = 1 << 22
-CACHE_BYTES = 20 << 20
+CACHE_BYTES = 28 << 20
 ENCODING_SLICE_BYTES = 2 << 20
-LIBRARY_CALL_BYTES = 256 << 10
+LIBRARY_CALL_BYTES = 64 << 10
 
-# Steps that treat the two sides alike whether or not a text is cut where a run of white space begins.
+# Steps that give the same tokens whether or not a text is cut where a word meets white space, a comma or a stop.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 LOCAL_NORMALIZERS = ({"type": "NFC"}, {"type": "Lowercase"}, {"pattern": {"Regex": r"\s+"}, "content": " "})
 WORD_SPLITTERS = (
     {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False},
     {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
 )
 
 
@@ -101,12 +101,12 @@ class WordEncoder:
         return self._ids.take(entries)
 
     def _encode_directly(self, texts: pa.Array) -> Ragged:
-        ids = [
-            encoding.ids
-            for (some,) in slices([texts], LIBRARY_CALL_BYTES)
-            for encoding in self.tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
-        ]
-        return Ragged.of_rows(ids, self.id_type)
+        values, lengths = [], []
+        for (some,) in slices([texts], LIBRARY_CALL_BYTES):
+            for encoding in self.tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False):
+                values += encoding.ids
+                lengths.append(len(encoding))
+        return Ragged.of_lengths(np.array(values, self.id_type), lengths)
 
     def _forget(self) -> None:
         """Start with the empty word alone, to which all unused slots point."""
@@ -116,7 +116,7 @@ class WordEncoder:
 
 
 def splits_at_spaces(settings: dict) -> bool:
-    """Whether a text's ids are those of its words, each taken with the white space before it."""
+    """Whether a text's ids are those of its words, each with the white space before it, and of its punctuation."""
 
     def steps(stage: dict | None, members: str) -> list[dict]:
         return [] if stage is None else stage.get(members, [stage])
@@ -130,7 +130,7 @@ def splits_at_spaces(settings: dict) -> bool:
         and all(step["type"] == "ByteLevel" for step in later)
         and all(is_among(step, LOCAL_NORMALIZERS) for step in steps(settings["normalizer"], "normalizers"))
         and not settings["model"].get("dropout")
-        and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+        and not any(re.search(r"[\s,.]", token["content"]) for token in settings["added_tokens"])
         and not any(token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
     )
 
@@ -149,7 +149,7 @@ def _id_type(tokenizer: Tokenizer) -> np.dtype:
 
 
 def _word_cuts(utf8: Ragged) -> np.ndarray:
-    """Where texts begin or end, and where a space or line feed follows a character that isn't white space.
+    """Where texts begin or end, where a run of white space begins, and where a comma or stop follows one of a-z.
 
     All white space beyond ASCII starts with the byte C2, E1, E2 or E3. No cut is made after such a character.
     """
@@ -158,5 +158,6 @@ def _word_cuts(utf8: Ragged) -> np.ndarray:
     cut[1:] &= data > ord(" ")
     cut[2:] &= data[:-1] != 0xC2
     cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    cut[1:-1] |= ((data[1:] == ord(",")) | (data[1:] == ord("."))) & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     cut[utf8.offsets] = True
     return np.flatnonzero(cut)
