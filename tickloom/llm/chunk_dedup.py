@@ -13,11 +13,12 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tickloom.functions.sql import exprs, named, window_spec
-from tickloom.llm.frames import measured, one_per_id, own_columns, unused_name, with_fields
+from tickloom.llm.frames import one_per_id, own_columns, split_by_ids, unused_name, with_fields
 from tickloom.llm.hashing import mix, sliding_minimum, span_hashes
 from tickloom.llm.ragged import Ragged, ranges, starts_character
 from tickloom.llm.tasks import Columns, map_slices, sliced_udf, whole_text
@@ -48,19 +49,16 @@ def remove_repeats(docs: DataFrame, min_words: int = PASSAGE_WORDS, min_bytes: i
     returned as it came, as is every row without an id. Of rows that share an id, the greatest text alone stays.
     """
     docs = one_per_id(docs, "doc_id", "text")
-    joined, cleaned = _cleaned(docs, min_words, min_bytes)
-    result = cleaned.withField("text", F.coalesce(cleaned["text"], F.col("text")))
-    return with_fields(joined, result).drop(joined.columns[-1])
+    cleaned, name = _cleaned(docs, min_words, min_bytes)
+    return with_fields(cleaned, F.col(name).withField("text", F.coalesce(f"{name}.text", "text"))).drop(name)
 
 
 def drop_repeats(docs: DataFrame, min_words: int = PASSAGE_WORDS, min_bytes: int = PASSAGE_BYTES) -> DataFrame:
     """Like ``remove_repeats``, but adds no columns and drops the documents of which the cuts leave no word."""
     docs = one_per_id(docs, "doc_id", "text")
-    joined, cleaned = _cleaned(docs, min_words, min_bytes)
-    rest = unused_name(joined, "rest")
-    # Coming out of a generator, the result is computed once rather than again for the filter.
-    computed = joined.withColumn(rest, F.explode(F.array(cleaned["text"])))
-    kept = computed.where(F.col(rest).isNull() | F.col(rest).rlike(r"\S"))
+    cleaned, name = _cleaned(docs, min_words, min_bytes)
+    rest = F.col(name)["text"]
+    kept = cleaned.where(rest.isNull() | rest.rlike(r"\S"))
     return kept.withColumn("text", F.coalesce(rest, "text")).select(*own_columns(docs))
 
 
@@ -107,8 +105,8 @@ def chunks(docs: DataFrame) -> DataFrame:
     return map_slices(texts, cut, "doc_id bigint, start int, size int, digest bigint")
 
 
-def _cleaned(docs: DataFrame, min_words: int, min_bytes: int) -> tuple[DataFrame, Column]:
-    """The documents with the edges of their runs as a last column, and the result, whose text is null if unchanged."""
+def _cleaned(docs: DataFrame, min_words: int, min_bytes: int) -> tuple[DataFrame, str]:
+    """The documents with a ``RESULT``, whose text is null if unchanged, and the name of that column."""
 
     def cut_passages(texts: pa.Array, edges: pa.Array) -> Columns:
         results = []
@@ -118,10 +116,14 @@ def _cleaned(docs: DataFrame, min_words: int, min_bytes: int) -> tuple[DataFrame
 
     name = unused_name(docs, "edges")
     edges = _with_excerpts(materialize(_run_edges(_repeats(chunks(docs)))), docs)
-    per_document = edges.groupBy("doc_id").agg(*named(**{name: "sort_array(collect_list(struct(place, excerpt)))"}))
-    joined = docs.join(measured(per_document), "doc_id", "left").select(*own_columns(docs), name)
-    touched_text = F.when(F.col(name).isNotNull(), whole_text())
-    return joined, sliced_udf(cut_passages, RESULT)(touched_text, name)
+    listed = named(**{name: "sort_array(collect_list(struct(place, excerpt)))"})
+    per_document = materialize(edges.groupBy("doc_id").agg(*listed))
+    touched, untouched = split_by_ids(docs, per_document, "doc_id")
+    # Coming out of a generator, the result is computed once rather than again for a filter on it.
+    result = F.explode(F.array(sliced_udf(cut_passages, RESULT)(whole_text(), name)))
+    cut = touched.join(per_document, "doc_id", "left").select(*own_columns(docs), result.alias(name))
+    unchanged = F.expr("struct(NULL, 0, array())").cast(DataType.fromDDL(RESULT))
+    return cut.union(untouched.withColumn(name, unchanged)), name
 
 
 def _repeats(chunked: DataFrame) -> DataFrame:
@@ -152,7 +154,8 @@ def _run_edges(repeats: DataFrame) -> DataFrame:
 def _with_excerpts(edges: DataFrame, docs: DataFrame) -> DataFrame:
     """Add those bytes. Each is cut out once, however many documents repeat the passage."""
     wanted = edges.groupBy("source").agg(*named(parts="collect_set(struct(offset, size))"))
-    sources = docs.select(F.col("doc_id").alias("source"), "text").join(measured(wanted), "source")
+    texts, _ = split_by_ids(docs.select(F.col("doc_id").alias("source"), "text"), edges, "source")
+    sources = texts.join(wanted, "source")
     excerpt = "named_struct('offset', at.offset, 'size', at.size, 'excerpt', substring(utf8, at.offset + 1, at.size))"
     excerpts = sources.select("source", "parts", F.explode(F.array(whole_text().cast("binary"))).alias("utf8"))
     excerpts = excerpts.selectExpr("source", f"inline(transform(parts, at -> {excerpt}))")

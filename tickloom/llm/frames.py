@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.sql import exprs, named
 from tickloom.operators.ranking import top_per_key
-from tickloom.operators.reuse import broadcast_if_small
+from tickloom.operators.reuse import broadcast_if_small, materialize
 from tickloom.session import scratch_folder
 
 # Executors share their memory with Python workers here, so less is broadcast than elsewhere.
 SMALL_SIDE_BYTES = 16 * 1024 * 1024
 
+# A prime, so that ids in any regular pattern spread evenly. The bitmap has at most a million words.
+ID_FILTER_BITS = 2**26 - 5
+
 
 def measured(side: DataFrame) -> DataFrame:
     """Store a join side, and mark it for broadcast only if it turns out to be small."""
@@ -49,6 +53,20 @@ def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(f"pmod(xxhash64({key}), {max(rows.count(), 1)}) < {size}")
 
 
+def split_by_ids(rows: DataFrame, side: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id may be on the other side of a join, and those whose id surely isn't.
+
+    Only the first need to be shuffled. They are told apart by a bitmap of bounded size, however many ids there are.
+    """
+    word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
+    slot = f"pmod(bigint({id_column}), {ID_FILTER_BITS})"
+    in_word, bit = exprs(**{word: f"{slot} div 64"}), f"shiftleft(1L, int({slot} % 64))"
+    bitmap = materialize(side.withColumns(in_word).groupBy(word).agg(*named(**{bits: f"bit_or({bit})"})))
+    marked = rows.withColumns(in_word).join(F.broadcast(bitmap), word, "left")
+    maybe, surely_not = (marked.where(f"({bits} & {bit} <> 0) IS {test}") for test in ("TRUE", "NOT TRUE"))
+    return maybe.select(*own_columns(rows)), surely_not.select(*own_columns(rows))
+
+
 def one_per_id(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
     """Of rows that share an id, only the one with the greatest ``content``. Rows without an id all stay.
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.sql import exprs, named
-from tickloom.llm.frames import measured, one_per_id, own_columns, with_fields
+from tickloom.llm.frames import measured, one_per_id, own_columns, split_by_ids, with_fields
 from tickloom.llm.hashing import shingle_hashes, split_words, word_alphabet
 from tickloom.llm.ragged import Ragged, ranges
 from tickloom.llm.tasks import Columns, map_groups, map_slices, sliced_udf, whole_text
@@ -101,12 +101,13 @@ def link_documents(
         summaries.where("size > 0").groupBy("digest", "size").agg(*named(id="min(id)", copies="count(*)"))
     )
     total = summaries.selectExpr("coalesce(sum(size), 0)").first()[0]
-    hopeful = measured(
+    hopeful = materialize(
         distinct.join(_unshared_counts(texts, shingle_words, total), "id", "left")
         .where(f"coalesce(unshared, 0) < {threshold.prefix_length('size')}")
         .select("id", "size", "copies")
     )
-    held = map_slices(texts.join(hopeful, "id", "left_semi"), list_shingles, "id bigint, shingle bigint")
+    needed = split_by_ids(texts, hopeful, "id")[0].join(hopeful.hint("shuffle_hash"), "id", "left_semi")
+    held = map_slices(needed, list_shingles, "id bigint, shingle bigint")
     members = materialize(_grouped(held, hopeful, threshold))
     load = f"greatest(size(shared), {BLOCK_SHINGLES // block_sets})"
     placed = members.join(_cells(members, threshold), "group")
@@ -128,8 +129,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each component of ``link_documents``, the row with the least id, unchanged. Rows without an id all stay."""
     docs = one_per_id(docs, "doc_id", "text")
-    surplus = link_documents(docs, shingle_words, min_jaccard).where("doc_id <> component_id").select("doc_id")
-    return docs.join(measured(surplus), "doc_id", "left_anti").select(*own_columns(docs))
+    linked = link_documents(docs, shingle_words, min_jaccard)
+    surplus = materialize(linked.where("doc_id <> component_id").select("doc_id"))
+    doubtful, kept = split_by_ids(docs, surplus, "doc_id")
+    return kept.union(doubtful.join(surplus.hint("shuffle_hash"), "doc_id", "left_anti").select(*own_columns(docs)))
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:

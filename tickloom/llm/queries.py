@@ -9,9 +9,9 @@ from tickloom.llm.jaccard_join import link_documents
 from tickloom.llm.language import LanguageModel, identify_languages, train_languages
 from tickloom.llm.packing import pack_along_curve
 from tickloom.llm.pages.extraction import extract_main_text, relaid_pages, train_extractor
-from tickloom.llm.tables import HELD_OUT, labelled_documents, read_corpus
+from tickloom.llm.tables import HELD_OUT, read_corpus, training_documents
 from tickloom.llm.token_files import read_token_files, write_token_files
-from tickloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from tickloom.llm.toxicity import TRAINING_EXAMPLES, ToxicityModel, score_toxicity, train_toxicity
 from tickloom.llm.vector_join import link_embeddings
 from tickloom.llm.vocabulary import tokenizer_file
 from tickloom.session import scratch_folder
@@ -24,7 +24,7 @@ FILE_END_ID = 2
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model of the labelled documents that aren't held out."""
-    return train_toxicity(labelled_documents(spark, data_dir).where(f"NOT {HELD_OUT}"))
+    return train_toxicity(training_documents(spark, data_dir, TRAINING_EXAMPLES))
 
 
 def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:

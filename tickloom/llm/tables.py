@@ -6,7 +6,7 @@ html; ``embeddings`` vec_id, embedding and label.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.llm.frames import measured
+from tickloom.llm.frames import hash_sample, measured
 
 # The fifth of the documents that no model learns from, so that accuracy can be measured on it.
 HELD_OUT = "(crc32(binary(string(doc_id))) % 5 = 0)"
@@ -19,7 +19,8 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
-def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id``, ``text`` and ``toxic`` of the documents that have that label."""
+def training_documents(spark: SparkSession, data_dir: str, size: int) -> DataFrame:
+    """``text`` and ``toxic`` of at most about ``size`` labelled documents that aren't held out."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic").dropna()
-    return read_corpus(spark, data_dir, "documents").select("doc_id", "text").join(measured(labels), "doc_id")
+    chosen = measured(hash_sample(labels.where(f"NOT {HELD_OUT}"), "doc_id", size))
+    return read_corpus(spark, data_dir, "documents").select("doc_id", "text").join(chosen, "doc_id").drop("doc_id")

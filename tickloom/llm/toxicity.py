@@ -30,6 +30,7 @@ OTHER_SEPARATORS = r"[^\x00-\x7f\pL\pM\pN]"
 # A token's terms are its whole word and its first bytes, which stand in for inflected forms.
 TERM_BYTES = (None, 4, 6)
 
+TRAINING_EXAMPLES = 40_000
 PRIOR_DOCUMENTS = 2.0
 STANDARD_ERRORS = 2.0
 TOKEN_COST = 0.5
@@ -119,7 +120,9 @@ class ToxicityModel:
         return {"score": _logistic(self.intercept + self.slope * np.array(evidence)), "passages": passages}
 
 
-def train_toxicity(labelled: DataFrame, max_examples: int = 40_000, max_terms: int = 200_000) -> ToxicityModel:
+def train_toxicity(
+    labelled: DataFrame, max_examples: int = TRAINING_EXAMPLES, max_terms: int = 200_000
+) -> ToxicityModel:
     """Fit a model to rows of ``text`` and ``toxic`` (0 or 1). Rows with any other label, or none, are ignored.
 
     About ``max_examples`` rows are sampled, and at most ``max_terms`` terms reach the model. Copies of a text
