@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tickloom.functions.sql import exprs, named
 from tickloom.operators.ranking import top_per_key
 from tickloom.operators.reuse import broadcast_if_small, materialize
-from tickloom.session import scratch_folder
 
 # Executors share their memory with Python workers here, so less is broadcast than elsewhere.
 SMALL_SIDE_BYTES = 16 * 1024 * 1024
@@ -20,13 +19,6 @@ def measured(side: DataFrame) -> DataFrame:
     return broadcast_if_small(side, SMALL_SIDE_BYTES)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write the rows to shared storage and read them back. Unlike a checkpoint, a table can be read by column."""
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def own_columns(rows: DataFrame) -> list[Column]:
     """The columns by name, whatever characters the names hold."""
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]

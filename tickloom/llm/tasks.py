@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from tickloom.session import scratch_folder
+from tickloom.sources import files
 
 SLICE_BYTES = 1 << 20
 ROW_OVERHEAD_BYTES = 256
@@ -113,13 +114,9 @@ def _ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in LIBRARY.rglob("*.py"):
             archive.writestr(source.relative_to(LIBRARY.parent).as_posix(), source.read_bytes())
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{scratch_folder(spark)}/{LIBRARY_ARCHIVE}")
-    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(path.toString())
+    path = f"{scratch_folder(spark)}/{LIBRARY_ARCHIVE}"
+    files.create(spark, path, content.getvalue())
+    context.addPyFile(path)
 
 
 def _row_bytes(column: pa.Array) -> np.ndarray | int:

@@ -20,6 +20,7 @@ from tickloom.llm.shards import FRAME_BYTES, ShardReader, ShardWriter
 from tickloom.llm.tasks import arrow_schema, prepare_workers, slices, whole_text
 from tickloom.llm.vocabulary import ENCODING_SLICE_BYTES, Vocabulary
 from tickloom.operators.running import Fold, running
+from tickloom.sources.files import full_uri
 
 MANIFEST = "task int, part int, file string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint"
 DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
@@ -47,7 +48,7 @@ def write_token_files(
     prepare_workers(spark)
     vocabulary = Vocabulary(spark, tokenizer_path)
     vocabulary.require_id(end_id)
-    location, layout = _qualified(spark, folder), arrow_schema(MANIFEST)
+    location, layout = full_uri(spark, folder), arrow_schema(MANIFEST)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:
@@ -89,7 +90,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Iterable[int] |
     no row. A frame that fails its checksum fails the job.
     """
     prepare_workers(spark)
-    location, layout = _qualified(spark, folder), arrow_schema(DOCUMENTS)
+    location, layout = full_uri(spark, folder), arrow_schema(DOCUMENTS)
     requested = None if doc_ids is None else np.unique(np.fromiter(doc_ids, np.int64))
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,9 +114,3 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Iterable[int] |
 
 def _between(ascending: np.ndarray, first: int, last: int) -> np.ndarray:
     return ascending[np.searchsorted(ascending, first) : np.searchsorted(ascending, last, side="right")]
-
-
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """The folder's full URI, so that tasks mean the same storage by it as Spark does."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
