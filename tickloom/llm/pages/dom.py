@@ -5,6 +5,7 @@ markup only tells which text is in links.
 """
 
 import re
+import zlib
 from collections import Counter
 from functools import lru_cache
 from html import unescape
@@ -83,7 +84,10 @@ LABEL_ATTRIBUTE = "data-main"
 
 
 class Node(NamedTuple):
-    """An element or a run of text. Runs with the same ``line`` follow each other without a break."""
+    """An element or a run of text. Runs with the same ``line`` follow each other without a break.
+
+    Elements with the same tag and class have the same ``style``.
+    """
 
     parent: int
     depth: int
@@ -94,6 +98,7 @@ class Node(NamedTuple):
     line: int = 0
     link_characters: int = 0
     inline_tags: int = 0
+    style: int = 0
 
 
 class Page(NamedTuple):
@@ -149,7 +154,7 @@ class _Builder:
             if tag in ("br", "hr"):
                 self._pieces.append(" ")
             return
-        cues, label = _described(tag, attributes)
+        cues, style, label = _described(tag, attributes)
         kind = BLOCK_TAGS.get(tag, INLINE)
         if kind != INLINE:
             while (block := self._stack[-1].block) == "p" or block in IMPLIED_ENDS.get(tag, ()):
@@ -158,7 +163,8 @@ class _Builder:
         if kind != INLINE or cues > CUE_BITS["article"]:
             self.end_run(breaks=kind != INLINE)
             parent = self.nodes[node]
-            self.nodes.append(Node(node, parent.depth + 1, kind, cues, parent.label if label is None else label))
+            label = parent.label if label is None else label
+            self.nodes.append(Node(node, parent.depth + 1, kind, cues, label, style=style))
             node = len(self.nodes) - 1
         else:
             self._inline_tags += 1
@@ -197,8 +203,8 @@ def _decoded(text: str) -> str:
 
 
 @lru_cache(maxsize=1024)
-def _described(tag: str, attributes: str) -> tuple[int, bool | None]:
-    """The cues of a start tag, and its label if it has one."""
+def _described(tag: str, attributes: str) -> tuple[int, int, bool | None]:
+    """The cues and the style of a start tag, and its label if it has one."""
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
     cues = sum(CUE_BITS[name] for name, (tags, _) in CUES.items() if tag in tags.split())
     described = [value for name, value in values.items() if name in DESCRIBING_ATTRIBUTES]
@@ -206,7 +212,8 @@ def _described(tag: str, attributes: str) -> tuple[int, bool | None]:
         cues |= _word_cues(word.lower())
     if "hidden" in values or values.get("aria-hidden") == "true" or INVISIBLE_STYLE.search(values.get("style", "")):
         cues |= CUE_BITS["hidden"]
-    return cues, values[LABEL_ATTRIBUTE] == "1" if LABEL_ATTRIBUTE in values else None
+    style = zlib.crc32(f"{tag} {values.get('class')}".encode())
+    return cues, style, values[LABEL_ATTRIBUTE] == "1" if LABEL_ATTRIBUTE in values else None
 
 
 @lru_cache(maxsize=65_536)

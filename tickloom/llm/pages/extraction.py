@@ -21,7 +21,7 @@ from tickloom.llm.ragged import Ragged
 from tickloom.llm.tasks import Columns, map_slices, sliced_udf, whole_text
 from tickloom.operators.reuse import materialize
 
-TRAINING_PAGES = 1500
+TRAINING_PAGES = 2000
 TRAINING_NODES = 300_000
 LAYOUTS_PER_PAGE = 10
 LONGEST_WORD = 30

@@ -6,6 +6,7 @@ from tickloom.llm.pages.dom import CUE_BITS, KIND_NUMBERS, KINDS, TEXT, Node, Pa
 
 SENTENCE_ENDS = tuple(".!?…。")
 TITLE_CHARACTERS = 300
+LANDMARKS = ("title", "article", "main")
 
 # Cues that mark boilerplate wherever they stand. A header, by contrast, may be the article's own.
 BOILERPLATE_CUES = sum(bit for name, bit in CUE_BITS.items() if name not in ("article", "header"))
@@ -68,7 +69,8 @@ def node_features(forest: Forest) -> np.ndarray:
 
     titles = [page.title[:TITLE_CHARACTERS] for page in forest.pages for _ in page.nodes]
     echoes = np.array([3 * len(run) > len(title) and run in title for run, title in zip(runs, titles, strict=True)])
-    landmarks = [kinds == KIND_NUMBERS[name] for name in ("title", "article", "main")] + [echoes & (own_links == 0)]
+    landmarks = [(kinds == KIND_NUMBERS[name]) & (cues & BOILERPLATE_CUES == 0) for name in LANDMARKS]
+    landmarks.append(echoes & (own_links == 0))
     holds = [forest.subtree_sums(marks) for marks in landmarks]
     holds_landmark = sum(np.minimum(count, 1) for count in holds)
 
@@ -136,10 +138,11 @@ def _family_features(
     following = np.where(forest.ends < forest.ends[parents], forest.ends, -1)
     preceding = np.full(len(parents), -1)
     preceding[following[following >= 0]] = np.flatnonzero(following >= 0)
-    kin = parents * len(KINDS) + kinds
+    kin = np.unique_inverse(parents << 32 | forest.field("style")).inverse_indices
     columns = [
         children[family],
-        np.bincount(kin)[kin][member] / np.maximum(children[family], 1),
+        np.bincount(kin)[kin][member],
+        np.bincount(kin, text)[kin][member] / np.maximum(text[family], 1),
         text[family] / np.maximum(children[family], 1),
         text / np.maximum(text[family], 1),
         forest.child_sums(text * (kinds == KIND_NUMBERS["paragraph"]))[family] / np.maximum(text[family], 1),

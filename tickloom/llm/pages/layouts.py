@@ -19,6 +19,8 @@ SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar
 MAIN = f' {LABEL_ATTRIBUTE}="1"'
 OTHER = f' {LABEL_ATTRIBUTE}="0"'
 
+PARAGRAPHS = (*["<p>{}</p>"] * 6, "<p>{}", *["<div>{}</div>"] * 3, "{}<br><br>")
+
 
 class Layout:
     """One random page made of the given words."""
@@ -43,6 +45,8 @@ class Layout:
         top = self._some(0.65, self._header, self._menu) + self._some(0.3, self._advert, self._notice)
         bottom = self._some(0.15, self._advert, self._form) + self._some(0.9, self._footer)
         body = self._some(0.15, self._notice) + top + self._wrapped(middle.format(*columns)) + bottom
+        if self._chance(0.06):
+            body = "<table><tr><td>{}<tr><td>{}<td>{}<tr><td>{}</table>".format(top, *columns, bottom)
         body = self._wrapped(body) + self._some(0.15, self._notice, self._hidden)
         if self._chance(0.04):
             body = f"<form>{body}</form>"
@@ -50,30 +54,42 @@ class Layout:
 
     def _article(self, headline: str) -> str:
         level = self._random.choice("1111112")
-        heading = f"<h{level}>{headline}</h{level}>" if self._chance(0.92) else ""
+        heading = f"<h{level}{MAIN}>{headline}</h{level}>" if self._chance(0.92) else ""
+        if self._chance(0.1):
+            return heading + "".join(self._blocks(f"<p{MAIN}>{{}}</p>"))
         tag = self._random.choice(("article", "article", "main")) if self._chance(self._semantic) else "div"
         if heading and self._chance(0.15):
             heading = f"<header>{heading}</header>" if tag != "div" else f'<div class="entry-header">{heading}</div>'
-        paragraph = self._random.choice(["<p>{}</p>"] * 7 + ["<p>{}", "<div>{}</div>", "<div>{}</div>", "{}<br><br>"])
-        extras, intrusions = self._random.choice((0, 0.15, 0.4)), self._random.choice((0, 0.1, 0.3))
-        blocks = []
-        for _ in range(self._random.choice((1, 1, 2, 3, 5, 8, 12))):
-            blocks.append(paragraph.format(self._prose()))
-            if self._chance(extras):
-                blocks.append(self._article_extra())
-            if self._chance(intrusions):
-                parts = (self._advert, self._advert, self._social, self._sidebar, self._form, self._notice, self._menu)
-                blocks.append(self._random.choice((*parts, self._hidden))())
+        blocks = self._blocks(self._random.choice(PARAGRAPHS))
         if self._chance(0.15):
             blocks = [f"<section>{''.join(blocks[at : at + 3])}</section>" for at in range(0, len(blocks), 3)]
         body = "".join(blocks)
         if self._chance(0.3):
             body = f"<div{self._name('article')}>{body}</div>"
-        body += self._some(0.08, self._social, self._footer, self._comments)
+        body += self._recognisable(lambda: self._some(0.1, self._social, self._footer, self._comments))
         if heading and self._chance(0.06):
             return f"<div{MAIN}>{heading}<{tag}{self._name('article')}>{body}</{tag}></div>"
         return f"<{tag}{self._name('article')}{MAIN}>{heading}{body}</{tag}>"
 
+    def _blocks(self, paragraph: str) -> list[str]:
+        extras, intrusions = self._random.choice((0, 0.15, 0.4)), self._random.choice((0, 0.1, 0.3))
+        intruders = (self._advert, self._social, self._sidebar, self._form, self._notice, self._menu, self._hidden)
+        blocks = []
+        for _ in range(self._random.choice((1, 1, 2, 3, 5, 8, 12, 25))):
+            styled = paragraph.replace("<p", f"<p{self._wrapper_name(0)}") if self._chance(0.08) else paragraph
+            blocks.append(styled.format(self._prose()))
+            if self._chance(extras):
+                blocks.append(self._article_extra().replace(">", f"{MAIN}>", 1))
+            if self._chance(intrusions):
+                blocks.append(self._recognisable(self._random.choice((self._advert, *intruders))))
+        return blocks
+
+    def _recognisable(self, part: Callable[[], str]) -> str:
+        """A part with descriptive names. Inside an article, prose that nothing marks has to count as article."""
+        usual, self._descriptive = self._descriptive, 1
+        markup, self._descriptive = part(), usual
+        return markup
+
     def _article_extra(self) -> str:
         def row() -> str:
             return f"<tr>{self._several(2, 3, lambda: f'<td>{self._text(1, 5)}</td>')}</tr>"
@@ -150,8 +166,8 @@ class Layout:
         names = CUES[cue][1].split() if always or self._chance(self._descriptive) else NEUTRAL_NAMES
         return f' class="{self._random.choice(names)}{"-content" if self._chance(0.1) else ""}"'
 
-    def _wrapper_name(self) -> str:
-        return f' class="{self._random.choice(MISLEADING_NAMES if self._chance(0.2) else NEUTRAL_NAMES)}"'
+    def _wrapper_name(self, misleading: float = 0.2) -> str:
+        return f' class="{self._random.choice(MISLEADING_NAMES if self._chance(misleading) else NEUTRAL_NAMES)}"'
 
     def _wrapped(self, content: str) -> str:
         while self._chance(0.35):
