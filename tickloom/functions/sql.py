@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 THROUGH_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-THROUGH_TIES = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 Constant = str | bool | int | float | datetime | None
