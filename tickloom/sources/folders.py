@@ -58,17 +58,19 @@ class FolderTree:
 
     def rows(self, pattern: str = "") -> DataFrame:
         """Each row once, with its ``ORIGIN``. Only the folders that match the glob pattern are listed."""
-        if self._runs():
-            return self._rows_of(self.live_files(pattern))
-        return self._scan(self.path, [f"{self.path}/{pattern}"])
+        if not self._runs():
+            return self._scan(self.path, [f"{self.path}/{pattern}"])
+        paths = "if(bool_or(replaced), collect_list(path) FILTER (WHERE NOT replaced), array(directory))"
+        directories = self._files(pattern).groupBy("run", *named(directory="regexp_replace(path, '/[^/]*$', '')"))
+        return self._rows_of(directories.agg(*named(paths=paths)).selectExpr("run", "explode(paths) AS path"))
 
-    def live_files(self, pattern: str = "") -> DataFrame:
+    def live_files(self) -> DataFrame:
         """The ``LISTING`` of the files that readers use, with the ``run`` that wrote each, or an empty one."""
-        return self._files(pattern).join(self._replaced(), ["_folder", "_file"], "left_anti")
+        return self._files("").where("NOT replaced")
 
     def replaced_files(self) -> DataFrame:
         """The ``path`` of every file that no reader needs any more."""
-        return self._files("").join(self._replaced(), ["_folder", "_file"], "left_semi").select("path")
+        return self._files("").where("replaced").select("path")
 
     def merge(self, closed: str, order: Sequence[str], file_bytes: int = MERGED_FILE_BYTES) -> int:
         """Merge the files of each ``_folder`` that meets ``closed``, and return how many were replaced.
@@ -99,21 +101,26 @@ class FolderTree:
     def _runs(self) -> list[str]:
         return [entry.path.split("/")[-2] for entry in files.matching(self.spark, f"{self.path}/_replaced/*/_SUCCESS")]
 
-    def _replaced(self) -> DataFrame:
-        lists = [f"{self.path}/_replaced/{run}" for run in self._runs()]
-        return self.spark.read.schema("_folder string, _file string").parquet(*lists)
-
     def _files(self, pattern: str) -> DataFrame:
+        """Appended and merged files, and whether each is ``replaced``, as of one look at the complete runs."""
+        runs = self._runs()
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         appended, merged = (
             self._load(reader, [f"{top}/{pattern}"], LISTING).select(*LISTING)
             for top in (self.path, f"{self.path}/_merged/run=*")
         )
-        run = f"regexp_extract(path, {literal(r'/_merged/(run=\w+)/')}, 1)"
-        return appended.union(merged).withColumns(exprs(run=run)).where(one_of("run", ["", *self._runs()]))
+        lists = self.spark.read.schema("_folder string, _file string")
+        replaced = lists.parquet(*(f"{self.path}/_replaced/{run}" for run in runs)).withColumns(exprs(replaced="TRUE"))
+        written_by = f"regexp_extract(path, {literal(r'/_merged/(run=\w+)/')}, 1)"
+        return (
+            appended.union(merged)
+            .join(replaced, ["_folder", "_file"], "left")
+            .withColumns(exprs(run=written_by, replaced="replaced IS TRUE"))
+            .where(one_of("run", ["", *runs]))
+        )
 
     def _rows_of(self, listed: DataFrame) -> DataFrame:
-        """Read the listed files. Their paths are collected, as Spark does for any Parquet scan."""
+        """Read the listed files and folders. Their paths are collected, as Spark does for any Parquet scan."""
         paths: dict[str, list[str]] = {}
         for path, run in listed.select("path", "run").collect():
             paths.setdefault(f"{self.path}/_merged" if run else self.path, []).append(files.literal_pattern(path))
