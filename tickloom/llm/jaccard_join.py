@@ -28,7 +28,7 @@ from tickloom.llm.frames import measured, one_per_id, own_columns, split_by_ids,
 from tickloom.llm.hashing import shingle_hashes, split_words, word_alphabet
 from tickloom.llm.ragged import Ragged, ranges
 from tickloom.llm.tasks import Columns, map_groups, map_slices, sliced_udf, whole_text
-from tickloom.llm.tiles import join_in_tiles
+from tickloom.llm.tiles import connect_in_tiles, join_in_tiles
 from tickloom.operators.reuse import materialize
 
 ALPHABET = word_alphabet(b" \t\n\v\f\r")
@@ -69,6 +69,7 @@ def link_documents(
     shingle_words: int = SHINGLE_WORDS,
     min_jaccard: float = MIN_JACCARD,
     *,
+    count_links: bool = True,
     block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """Link all documents whose sets of shingles have a Jaccard similarity of ``min_jaccard`` or more.
@@ -77,6 +78,9 @@ def link_documents(
     ``n_links`` (other documents linked directly). Words lie between ASCII white space, with A-Z in lower case.
     A text of fewer words than a shingle is one shingle. One without words, or null, links with nothing.
     Rows without an id are left out. Rows that share an id count once, with the greatest text.
+
+    Counting links means verifying every pair in a group of near copies. Without ``count_links`` the components are
+    the same, ``n_links`` is left out, and pairs that are connected anyway are mostly skipped.
     """
     if shingle_words < 1 or not 0.0001 <= min_jaccard <= 1:
         raise ValueError("shingle_words must be positive, and min_jaccard between 0.0001 and 1")
@@ -111,17 +115,18 @@ def link_documents(
     members = materialize(_grouped(held, hopeful, threshold))
     load = f"greatest(size(shared), {BLOCK_SHINGLES // block_sets})"
     placed = members.join(_cells(members, threshold), "group")
-    linked = join_in_tiles(placed, ["cell"], load, BLOCK_SHINGLES, similar)
-    classes = distinct.join(linked, "id", "left").where("copies > 1 OR n_links > 0")
+    if count_links:
+        linked = join_in_tiles(placed, ["cell"], load, BLOCK_SHINGLES, similar)
+    else:
+        linked = connect_in_tiles(placed, ["cell"], load, BLOCK_SHINGLES, similar).withColumns(exprs(n_links="0L"))
+    classes = distinct.join(linked, "id", "left").where("copies > 1 OR component IS NOT NULL")
     classes = classes.selectExpr(
         "digest", "coalesce(component, id) AS component", "copies - 1 + coalesce(n_links, 0) AS n_links"
     )
-    return summaries.join(measured(classes), "digest", "left").selectExpr(
-        "id AS doc_id",
-        "size AS n_shingles",
-        "coalesce(component, id) AS component_id",
-        "coalesce(n_links, 0) AS n_links",
+    result = summaries.join(measured(classes), "digest", "left").select(
+        *named(doc_id="id", n_shingles="size", component_id="coalesce(component, id)", n_links="coalesce(n_links, 0)")
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -129,7 +134,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each component of ``link_documents``, the row with the least id, unchanged. Rows without an id all stay."""
     docs = one_per_id(docs, "doc_id", "text")
-    linked = link_documents(docs, shingle_words, min_jaccard)
+    linked = link_documents(docs, shingle_words, min_jaccard, count_links=False)
     surplus = materialize(linked.where("doc_id <> component_id").select("doc_id"))
     doubtful, kept = split_by_ids(docs, surplus, "doc_id")
     return kept.union(doubtful.join(surplus.hint("shuffle_hash"), "doc_id", "left_anti").select(*own_columns(docs)))

@@ -6,6 +6,7 @@ A crowded cell is dealt into blocks, and a *tile* is one block of residents, its
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,13 @@ from tickloom.functions.sql import exprs, named
 from tickloom.llm.components import connected_components, local_components
 from tickloom.llm.frames import measured
 from tickloom.llm.tasks import Columns, map_groups
+from tickloom.operators.ranking import top_per_key
 from tickloom.operators.reuse import materialize
 
+# Cells of more blocks than this are first searched for a core, with this many of their items in every block.
+CROWDED_BLOCKS = 3
+ANCHORS = 16
+
 # Takes a tile with its hosts first, and which host is to meet which row. Returns which of those are linked.
 Matcher = Callable[[pa.Table, np.ndarray], np.ndarray]
 
@@ -28,7 +34,35 @@ def join_in_tiles(placed: DataFrame, cell: Sequence[str], load: str, capacity: i
     ``resident``, the number of ``copies`` that it stands for, and what the matcher needs. A block holds items
     whose ``load`` adds up to about ``capacity``. ``n_links`` counts the copies of the items linked directly.
     """
+    reports = _reports(_tiled(placed, cell, load, capacity), cell, matcher)
+    return (
+        reports.groupBy("node")
+        .agg(*named(n_links="sum(n_links)"))
+        .join(connected_components(reports), "node", "left")
+        .selectExpr("node AS id", "n_links", "coalesce(component, node) AS component")
+    )
+
 
+def connect_in_tiles(placed: DataFrame, cell: Sequence[str], load: str, capacity: int, matcher: Matcher) -> DataFrame:
+    """The same components, as ``id`` and ``component`` of all but their least items, without counting links.
+
+    Items that are known to be connected then need not meet. Each block of a crowded cell is first joined with itself
+    and a few common anchors. The largest component found so is the cell's *core*, which afterwards only visits
+    the rest. A large group of near copies thus costs linear rather than quadratic time.
+    """
+    sizes = placed.groupBy(*cell).agg(*named(blocks=f"int(ceil(sum({load}) / {capacity}))"))
+    crowded = measured(sizes.where(f"blocks > {CROWDED_BLOCKS}"))
+    reports = []
+    if not crowded.isEmpty():
+        crowd = materialize(placed.join(crowded, list(cell)))
+        reports.append(_reports(_with_anchors(crowd, cell), cell, matcher))
+        roles = _outsiders(crowd, cell, connected_components(reports[0]))
+        placed = placed.join(roles, [*cell, "id"], "left").withColumns(exprs(resident="coalesce(outside, resident)"))
+    reports.append(_reports(_tiled(placed, cell, load, capacity), cell, matcher))
+    return connected_components(reduce(DataFrame.union, reports)).withColumnRenamed("node", "id")
+
+
+def _reports(tiled: DataFrame, cell: Sequence[str], matcher: Matcher) -> DataFrame:
     def join_tile(tile: pa.Table) -> Columns:
         tile = tile.sort_by([("host", "descending"), ("id", "ascending")]).combine_chunks()
         hosts = np.count_nonzero(tile["host"])
@@ -38,14 +72,31 @@ def join_in_tiles(placed: DataFrame, cell: Sequence[str], load: str, capacity: i
         firsts, seconds = np.nonzero(matcher(tile, meetings) if meetings.any() else meetings)
         return _summary(tile["id"].to_numpy(), tile["copies"].to_numpy(), firsts, seconds)
 
-    tiled, keys = _tiled(placed, cell, load, capacity), [*cell, "host_block", "guest_block"]
-    reports = materialize(map_groups(tiled, keys, join_tile, "node bigint, other bigint, n_links bigint"))
-    return (
-        reports.groupBy("node")
-        .agg(*named(n_links="sum(n_links)"))
-        .join(connected_components(reports), "node", "left")
-        .selectExpr("node AS id", "n_links", "coalesce(component, node) AS component")
+    keys = [*cell, "host_block", "guest_block"]
+    return materialize(map_groups(tiled, keys, join_tile, "node bigint, other bigint, n_links bigint"))
+
+
+def _with_anchors(crowd: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """One tile per block, in which all meet all."""
+    dealt = crowd.withColumns(exprs(own="int(pmod(xxhash64(id), blocks))"))
+    anchors = top_per_key(dealt, cell, ["xxhash64(id)"], ANCHORS, "rank").drop("rank")
+    lent = anchors.withColumns(exprs(host_block="explode(sequence(0, blocks - 1))")).where("host_block <> own")
+    everyone = dealt.withColumns(exprs(host_block="own")).union(lent)
+    return everyone.withColumns(exprs(guest_block="host_block", host="TRUE"))
+
+
+def _outsiders(crowd: DataFrame, cell: Sequence[str], components: DataFrame) -> DataFrame:
+    """Whether each item is ``outside`` its cell's core, for the cells that have fewer such items than residents."""
+    members = crowd.select(*cell, "id", "resident").join(components.withColumnRenamed("node", "id"), "id", "left")
+    labelled = materialize(members.withColumns(exprs(component="coalesce(component, id)")))
+    cores = (
+        labelled.groupBy(*cell, "component")
+        .agg(*named(items="count(*)", residents="count_if(resident)"))
+        .groupBy(*cell)
+        .agg(*named(core="max(struct(items, component)).component", pays="sum(items) - max(items) < sum(residents)"))
+        .where("pays")
     )
+    return measured(labelled.join(cores, list(cell)).select(*cell, "id", *named(outside="component <> core")))
 
 
 def _tiled(placed: DataFrame, cell: Sequence[str], load: str, capacity: int) -> DataFrame:
