@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 
 BINS = 48
-LEARNING_RATE = 0.3
+LEARNING_RATE = 0.25
 LEAF_PENALTY = 2.0
 FEATURE_SHARE = 0.4
 
@@ -28,7 +28,7 @@ class BoostedTrees:
         return sum(scores, np.zeros(columns.shape[1]))
 
 
-def fit_trees(columns: np.ndarray, labels: np.ndarray, trees: int = 100, depth: int = 6) -> BoostedTrees:
+def fit_trees(columns: np.ndarray, labels: np.ndarray, trees: int = 140, depth: int = 6) -> BoostedTrees:
     """Minimise the logistic loss by Newton steps. The result depends only on the examples and their order."""
     shape = (trees if len(labels) else 0, 1 << depth)
     model = BoostedTrees(np.zeros(shape, np.int64), np.zeros(shape, np.float32), np.zeros(shape))

@@ -23,7 +23,7 @@ CUES = {
     "form": ("form fieldset button label select", "form login newsletter search signin signup subscribe"),
     "comment": ("", "comment commentlist comments discussion feedback replies reply respond responses thread"),
     "social": ("", "follow share sharing social tags toolbar"),
-    "hidden": ("audio canvas object svg template video", "hidden"),
+    "hidden": ("audio canvas object svg video", "hidden"),
 }
 CUE_BITS = {name: 1 << place for place, name in enumerate(CUES)}
 
@@ -60,10 +60,10 @@ IMPLIED_ENDS = {
     **dict.fromkeys(("p", *HEADINGS), HEADINGS),
 }
 
-# Elements whose content is not markup, and is never shown as part of the page.
+# Elements whose content is never shown as part of the page, and is skipped unread.
 RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
-    for tag in ("iframe", "noembed", "noframes", "noscript", "script", "style", "textarea", "title")
+    for tag in ("iframe", "noembed", "noframes", "noscript", "script", "style", "template", "textarea", "title")
 }
 
 # A construct that never ends takes the rest of the page, so no part of it is scanned twice.

@@ -102,6 +102,7 @@ def node_features(forest: Forest) -> np.ndarray:
         prose_rank[meeting],
         depths - depths[meeting],
         *_ancestor_features(forest, kinds, cues, page_share, holds_landmark),
+        *_unmarked_features(forest, cues, own_text, own_links),
         *_headline_features(forest, holds[0] + holds[-1] > 0, page_share, forest.subtree_sums(own_links)),
         *_family_features(forest, kinds, text, link_density, prose_rank, holds_landmark),
     ]
@@ -113,12 +114,29 @@ def _ancestor_features(
 ) -> list[np.ndarray]:
     """Per cue, how much of the page its nearest bearer holds. A wrapper of nearly everything tells nothing."""
     marks = [cues & bit != 0 for bit in (*CUE_BITS.values(), BOILERPLATE_CUES)]
-    marks += [kinds == KIND_NUMBERS[name] for name in ("article", "main", "list", "table")]
+    marks += [kinds == KIND_NUMBERS[name] for name in ("article", "main", "section", "list", "table")]
     bearers = map(forest.nearest, marks)
     weight = page_share + 2 * holds_landmark
     return [np.where(marked[nearest], weight[nearest], -1) for marked, nearest in zip(marks, bearers, strict=True)]
 
 
+def _unmarked_features(
+    forest: Forest, cues: np.ndarray, own_text: np.ndarray, own_links: np.ndarray
+) -> list[np.ndarray]:
+    """Where the text lies that no boilerplate cue covers, and how thoroughly the page marks its links."""
+    marked = cues & ~CUE_BITS["article"] != 0
+    free = ~marked[forest.nearest(marked)]
+    text, links = forest.subtree_sums(own_text * free), forest.subtree_sums(own_links * free)
+    link_density = links / np.maximum(text, 1)
+    return [
+        text / np.maximum(forest.subtree_sums(own_text), 1),
+        text / np.maximum(text[forest.roots], 1),
+        text[forest.parents] / np.maximum(text[forest.roots], 1),
+        link_density[forest.parents],
+        (links[forest.roots] + 1) / (forest.subtree_sums(own_links)[forest.roots] + 2),
+    ]
+
+
 def _headline_features(
     forest: Forest, holds_headline: np.ndarray, page_share: np.ndarray, link_text: np.ndarray
 ) -> list[np.ndarray]:

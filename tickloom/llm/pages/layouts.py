@@ -8,6 +8,7 @@ words, so only structure can tell them apart, and what is learned holds for any
 import random
 from collections.abc import Callable
 from html import escape
+from itertools import batched
 
 from tickloom.llm.pages.dom import CUES, LABEL_ATTRIBUTE
 
@@ -31,11 +32,13 @@ class Layout:
         self._semantic = self._random.choice((0, 0, 0.6, 1, 1))
         self._descriptive = self._random.choice((0, 0.7, 1, 1))
         self._wordiness = self._random.choice((4, 15, 40, 40, 80, 150))
+        self._clutter = self._random.choice((0, 0.5, 1, 1, 1, 1, 1, 1))
+        self._site = self._text(1, 4)
 
     def html(self) -> str:
         """The page, with the label attribute on its article and on the boilerplate inside that."""
         headline = self._text(2, 12)
-        title = self._random.choice((headline, headline, f"{headline} | {self._text(1, 2)}", self._text(2, 8)))
+        title = self._random.choice((headline, headline, f"{headline} | {self._site}", self._site, self._text(2, 8)))
         column = self._article(headline) + self._some(0.3, self._social, self._sidebar, self._advert, self._form)
         column = self._wrapped(self._some(0.15, self._menu, self._advert) + column + self._some(0.45, self._comments))
         if self._chance(self._semantic / 2):
@@ -53,19 +56,18 @@ class Layout:
         return f"<html><head><title>{title}</title></head><body{self._wrapper_name()}>{body}</body></html>"
 
     def _article(self, headline: str) -> str:
-        level = self._random.choice("1111112")
+        if self._chance(0.03):
+            return ""
+        level = self._random.choice("11112")
         heading = f"<h{level}{MAIN}>{headline}</h{level}>" if self._chance(0.92) else ""
-        if self._chance(0.1):
-            return heading + "".join(self._blocks(f"<p{MAIN}>{{}}</p>"))
+        if self._chance(0.15):
+            return heading + self._sections(self._blocks(f"<p{MAIN}>{{}}</p>"))
         tag = self._random.choice(("article", "article", "main")) if self._chance(self._semantic) else "div"
         if heading and self._chance(0.15):
             heading = f"<header>{heading}</header>" if tag != "div" else f'<div class="entry-header">{heading}</div>'
-        blocks = self._blocks(self._random.choice(PARAGRAPHS))
-        if self._chance(0.15):
-            blocks = [f"<section>{''.join(blocks[at : at + 3])}</section>" for at in range(0, len(blocks), 3)]
-        body = "".join(blocks)
+        body = self._sections(self._blocks(self._random.choice(PARAGRAPHS)))
         if self._chance(0.3):
-            body = f"<div{self._name('article')}>{body}</div>"
+            body = f"<div{self._name('article') if self._chance(0.7) else self._wrapper_name()}>{body}</div>"
         body += self._recognisable(lambda: self._some(0.1, self._social, self._footer, self._comments))
         if heading and self._chance(0.06):
             return f"<div{MAIN}>{heading}<{tag}{self._name('article')}>{body}</{tag}></div>"
@@ -84,6 +86,11 @@ class Layout:
                 blocks.append(self._recognisable(self._random.choice((self._advert, *intruders))))
         return blocks
 
+    def _sections(self, blocks: list[str]) -> str:
+        if self._chance(0.8):
+            return "".join(blocks)
+        return "".join(f"<section>{''.join(some)}</section>" for some in batched(blocks, self._random.randint(1, 4)))
+
     def _recognisable(self, part: Callable[[], str]) -> str:
         """A part with descriptive names. Inside an article, prose that nothing marks has to count as article."""
         usual, self._descriptive = self._descriptive, 1
@@ -98,6 +105,7 @@ class Layout:
             lambda: f"<h2>{self._text(1, 8)}</h2>",
             lambda: f"<h3>{self._text(1, 8)}</h3>",
             lambda: f"<ul>{self._several(1, 4, lambda: f'<li>{self._prose(10)}</li>')}</ul>",
+            lambda: f"<p><a href=x>{self._text(1, 8)}</a></p>",
             lambda: f"<blockquote>{self._prose()}</blockquote>",
             lambda: f"<blockquote><p>{self._prose()}</p></blockquote>",
             lambda: f"<pre><code>{self._text(3, 40)}</code></pre>",
@@ -110,9 +118,10 @@ class Layout:
         return self._box("menu", self._links(1, 7, 2))
 
     def _header(self) -> str:
-        brand = self._random.choice(("<div>{}</div>", "<a href=/>{}</a>", "<h1><a href=/>{}</a></h1>", "<p>{}</p>"))
-        extras = self._some(0.4, self._menu, lambda: f"<p>{self._text(3, 14)}</p>") + self._some(0.15, self._form)
-        return self._box("header", brand.format(self._text(1, 4)) + extras)
+        tag = self._random.choice(("div", "span", "p", "h1", "h1", "h2"))
+        brand = f"<a href=/>{self._site}</a>" if self._chance(0.4) else self._site
+        extras = self._some(0.4, self._menu, lambda: f"<p>{self._text(3, 20)}</p>") + self._some(0.15, self._form)
+        return self._box("header", f"<{tag}>{brand}</{tag}>{extras}", always_named="<a" not in brand + extras)
 
     def _footer(self) -> str:
         legal = self._random.choice(("&copy; {}", "<p>&copy; {}</p>", "<p>{}</p>", "{}")).format(self._prose(12))
@@ -124,7 +133,7 @@ class Layout:
 
         def widget() -> str:
             content = self._random.choice((lambda: self._links(2, 5, 9), self._blurb, teaser))()
-            return self._wrapped(self._some(0.6, lambda: f"<h3>{self._text(1, 3)}</h3>") + content)
+            return self._wrapped(self._some(0.6, self._caption) + content)
 
         return self._box("sidebar", self._several(1, 2, widget))
 
@@ -136,7 +145,7 @@ class Layout:
         def comment() -> str:
             return f"<{tag}{name}>{author.format(self._text(1, 3))}{body.format(self._prose(length))}</{tag}>"
 
-        heading = self._some(0.6, lambda: f"<h3>{self._text(1, 3)}</h3>")
+        heading = self._some(0.6, self._caption)
         return self._box("comment", heading + self._several(1, 6, comment) + self._some(0.3, self._form))
 
     def _form(self) -> str:
@@ -153,14 +162,17 @@ class Layout:
         return self._box("social", self._some(0.3, lambda: self._text(1, 2)) + self._links(2, 4, 1))
 
     def _hidden(self) -> str:
-        return f'<div style="display:none"{OTHER}>{self._blurb()}</div>'
+        """An invisible element. It starts by ending a paragraph that was left open."""
+        tag = self._random.choice(("div", "span", "p"))
+        return f"</p><{tag} hidden{OTHER}>{self._blurb() if tag == 'div' else self._prose(15)}</{tag}>"
 
     def _box(self, cue: str, content: str, always_named: bool = False) -> str:
         if cue in SEMANTIC_TAGS and self._chance(self._semantic):
             return f"<{SEMANTIC_TAGS[cue]}{OTHER}>{content}</{SEMANTIC_TAGS[cue]}>"
-        bare_tags = () if "<" in content else ("p", "span") if always_named else ("p",)
-        tag = self._random.choice(("div", "div", "div", "div", "section", *bare_tags))
-        return f"<{tag}{self._name(cue, always_named)}{OTHER}>{content}</{tag}>"
+        named = always_named or self._chance(self._descriptive)
+        tags = ["div"] * 4 + (["section"] if "<" in content else ["section", "p", "span"]) * named
+        tag = self._random.choice(tags)
+        return f"<{tag}{self._name(cue, always=True) if named else self._wrapper_name(0)}{OTHER}>{content}</{tag}>"
 
     def _name(self, cue: str, always: bool = False) -> str:
         names = CUES[cue][1].split() if always or self._chance(self._descriptive) else NEUTRAL_NAMES
@@ -178,6 +190,10 @@ class Layout:
         item, around = self._random.choice((("<li>{}</li>", "<ul>{}</ul>"), ("{} ", "{}"), ("<div>{}</div>", "{}")))
         return around.format(self._several(least, most, lambda: item.format(f"<a href=x>{self._text(1, words)}</a>")))
 
+    def _caption(self) -> str:
+        level = self._random.choice("234")
+        return f"<h{level}>{self._text(1, 3)}</h{level}>"
+
     def _blurb(self) -> str:
         return self._random.choice(("<p>{}</p>", "{}")).format(self._prose(self._random.choice((8, 15, 40))))
 
@@ -196,7 +212,7 @@ class Layout:
         return "".join(part() for _ in range(self._random.randint(least, most)))
 
     def _some(self, probability: float, *parts: Callable[[], str]) -> str:
-        return "".join(part() for part in parts if self._chance(probability))
+        return "".join(part() for part in parts if self._chance(probability * self._clutter))
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability

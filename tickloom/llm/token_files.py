@@ -10,7 +10,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +57,7 @@ def write_token_files(
                 yield from zip(doc_ids.to_pylist(), ids, strict=True)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = pa.fs.FileSystem.from_uri(location)
+        storage, root = FileSystem.from_uri(location)
         task, documents = TaskContext.get().partitionId(), encoded(batches)
         for part, first in enumerate(documents):
             name = f"shards/{task:06d}-{part:04d}-{uuid.uuid4().hex}.zst"
@@ -94,7 +94,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Iterable[int] |
     requested = None if doc_ids is None else np.unique(np.fromiter(doc_ids, np.int64))
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = pa.fs.FileSystem.from_uri(location)
+        storage, root = FileSystem.from_uri(location)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             wanted = None if requested is None else _between(requested, entry["first_doc_id"], entry["last_doc_id"])
             if wanted is not None and not len(wanted):
