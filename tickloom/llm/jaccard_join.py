@@ -40,7 +40,7 @@ MIN_JACCARD = 0.8
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 1 << 19
 
-BUCKET_SHINGLES = 1 << 20
+BUCKET_SHINGLES = 3_000_000
 SCREENING_SLICE_BYTES = 4 << 20
 
 
@@ -187,8 +187,7 @@ def _unshared_counts(texts: DataFrame, shingle_words: int, total: int) -> DataFr
 
     def count_alone(packets: pa.Table) -> Columns:
         keys, sizes = _unpacked(packets, "keys", np.uint32), _unpacked(packets, "sizes", np.int32)
-        numbers = np.asarray(pa.array(keys.values).dictionary_encode().indices)
-        alone_before = np.concatenate([[0], np.cumsum(np.bincount(numbers)[numbers] == 1)])
+        alone_before = np.cumulative_sum(_occurs_once(keys.values), dtype=np.int32, include_initial=True)
         running = np.concatenate([[0], np.cumsum(sizes.values)])
         starts = running[:-1] + np.repeat(keys.offsets[:-1] - running[sizes.offsets[:-1]], sizes.lengths)
         counts = Ragged(alone_before[starts + sizes.values] - alone_before[starts], sizes.offsets)
@@ -206,6 +205,17 @@ def _unshared_counts(texts: DataFrame, shingle_words: int, total: int) -> DataFr
     return counts.groupBy("id").agg(*named(unshared="sum(unshared)"))
 
 
+def _occurs_once(keys: np.ndarray) -> np.ndarray:
+    """Whether each 32-bit key is the only one of its value. Sorting it together with its place needs no hash table."""
+    placed = np.stack([np.arange(len(keys), dtype="<u4"), keys], axis=1)
+    placed.view("<u8").ravel().sort()
+    places, ascending = placed.T
+    differs = np.pad(ascending[1:] != ascending[:-1], 1, constant_values=True)
+    once = np.empty(len(keys), bool)
+    once[places] = differs[:-1] & differs[1:]
+    return once
+
+
 def _unpacked(packets: pa.Table, column: str, dtype: type) -> Ragged:
     return Ragged.of_bytes(packets[column].combine_chunks(), dtype)
 
