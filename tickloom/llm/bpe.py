@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from tickloom.functions.sql import exprs, named
 from tickloom.llm.ragged import Ragged, starts_character
 from tickloom.llm.tasks import Columns, map_slices, sliced_udf, whole_text
-from tickloom.llm.vocabulary import ENCODING_SLICE_BYTES, Vocabulary, splits_at_spaces
+from tickloom.llm.vocabulary import Vocabulary, splits_at_spaces
 
 LEAF_CHARACTERS = 16_384
 
@@ -70,7 +70,7 @@ class ByteLevelCodec:
             return {**finished(doc_ids, self._concatenated(leaves)), "copies": copies}
 
         long = texts.where(~is_leaf).select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), "text")
-        encode_leaves = sliced_udf(self._encode_leaves, "binary", ENCODING_SLICE_BYTES)
+        encode_leaves = sliced_udf(self._encode_leaves, "binary")
         trees = (
             map_slices(long, halve, "doc_id bigint, digest binary, leaf int, text string")
             .hint("rebalance", "doc_id", "digest", "leaf")
@@ -79,7 +79,7 @@ class ByteLevelCodec:
             .agg(*named(copies="count_if(leaf = 0)", leaves="sort_array(collect_set(struct(leaf, ids))).ids"))
         )
         schema = "doc_id bigint, ids array<int>" + (", decoded string" if decoded else "")
-        whole = map_slices(texts.where(is_leaf), encode_whole, schema, ENCODING_SLICE_BYTES)
+        whole = map_slices(texts.where(is_leaf), encode_whole, schema)
         joined = map_slices(trees.drop("digest"), concatenate, f"{schema}, copies bigint")
         return whole.union(joined.withColumns(exprs(copy="explode(sequence(1, copies))")).select(*whole.columns))
 

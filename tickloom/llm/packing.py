@@ -13,7 +13,7 @@ from tickloom.functions.sql import exprs, named
 from tickloom.llm.hashing import mix
 from tickloom.llm.ragged import Ragged, count_pairs, ranges
 from tickloom.llm.tasks import Columns, map_slices, whole_text
-from tickloom.llm.vocabulary import ENCODING_SLICE_BYTES, Vocabulary
+from tickloom.llm.vocabulary import Vocabulary
 from tickloom.operators.reuse import stored
 from tickloom.operators.running import Fold, running, with_even_spans
 
@@ -78,7 +78,7 @@ def pack_along_curve(
     schema = "doc_id bigint, curve_key bigint, doc_tokens bigint, ids binary"
     # Row numbers differ between evaluations, so they are used only once they are stored.
     located = stored(
-        map_slices(texts, locate, schema, ENCODING_SLICE_BYTES).withColumns(
+        map_slices(texts, locate, schema).withColumns(
             exprs(row="monotonically_increasing_id()", content="xxhash64(ids)")
         )
     )

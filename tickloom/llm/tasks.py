@@ -1,6 +1,8 @@
 """Running numpy code in Spark tasks, on slices of bounded size."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
@@ -38,6 +40,13 @@ def prepare_workers(spark: SparkSession) -> None:
     _ship_library(spark)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A reused worker would otherwise keep the peak of every job it has run."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def whole_text(column: str | Column = "text") -> Column:
     """A text as the operators see it: null is empty, and bytes that aren't UTF-8 are U+FFFD."""
     text = F.col(column) if isinstance(column, str) else column
@@ -66,6 +75,7 @@ def sliced_udf(
 
     def apply(*columns: pa.Array) -> pa.Array:
         results = [typed(function(*piece)) for piece in slices(columns, slice_bytes)]
+        release_memory()
         return pa.chunked_array(results, kind).combine_chunks()
 
     apply.__name__ = function.__name__
@@ -83,6 +93,7 @@ def map_slices(
         for batch in batches:
             for piece in slices(batch.columns, slice_bytes):
                 yield pa.record_batch(dict(function(*piece)), layout)
+            release_memory()
 
     apply.__name__ = function.__name__
     return rows.mapInArrow(apply, schema)

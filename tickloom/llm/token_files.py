@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.sql import exprs
 from tickloom.llm.shards import FRAME_BYTES, ShardReader, ShardWriter
-from tickloom.llm.tasks import arrow_schema, prepare_workers, slices, whole_text
-from tickloom.llm.vocabulary import ENCODING_SLICE_BYTES, Vocabulary
+from tickloom.llm.tasks import arrow_schema, prepare_workers, release_memory, slices, whole_text
+from tickloom.llm.vocabulary import Vocabulary
 from tickloom.operators.running import Fold, running
 from tickloom.sources.files import full_uri
 
@@ -52,9 +52,10 @@ def write_token_files(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:
-            for doc_ids, texts in slices(batch.columns, ENCODING_SLICE_BYTES):
+            for doc_ids, texts in slices(batch.columns):
                 ids = vocabulary.encoder.encode(texts).each_ending_with(end_id)
                 yield from zip(doc_ids.to_pylist(), ids, strict=True)
+            release_memory()
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(location)

@@ -20,8 +20,7 @@ from tickloom.llm.tasks import slices
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 CACHE_SLOTS = 1 << 22
-CACHE_BYTES = 28 << 20
-ENCODING_SLICE_BYTES = 2 << 20
+CACHE_BYTES = 16 << 20
 LIBRARY_CALL_BYTES = 64 << 10
 
 # Steps that give the same tokens whether or not a text is cut where a word meets white space, a comma or a stop.
@@ -71,12 +70,12 @@ class WordEncoder:
 
     def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.by_words = splits_at_spaces(json.loads(definition))
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.id_type = _id_type(self.tokenizer)
-        self.by_words = splits_at_spaces(json.loads(definition))
-        self._forget()
+        self._cache = _WordCache(self.id_type)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
@@ -89,16 +88,15 @@ class WordEncoder:
         return per_word.merged(np.searchsorted(cuts, utf8.offsets))
 
     def _encode_distinct(self, words: pa.Array) -> Ragged:
-        if self._words.nbytes > CACHE_BYTES:
-            self._forget()
         spelled = Ragged.of_bytes(words)
         slots = span_hashes(spelled.values, spelled.offsets[:-1], spelled.offsets[1:]).view(np.int64) % CACHE_SLOTS
-        entries = self._entries[slots]
-        unknown = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
-        entries[unknown] = self._entries[slots[unknown]] = len(self._words) + np.arange(len(unknown))
-        self._ids = self._ids.followed_by(self._encode_directly(words.take(unknown).cast(pa.string())))
-        self._words = pa.concat_arrays([self._words, words.take(unknown)])
-        return self._ids.take(entries)
+        cached_words, cached_ids = self._cache.lookup(slots)
+        unknown = np.flatnonzero(pc.not_equal(cached_words.to_bytes(), words))
+        new_ids = self._encode_directly(words.take(unknown).cast(pa.string()))
+        self._cache.add(slots[unknown], spelled.take(unknown), new_ids)
+        rows = np.arange(len(words))
+        rows[unknown] = len(words) + np.arange(len(unknown))
+        return cached_ids.followed_by(new_ids).take(rows)
 
     def _encode_directly(self, texts: pa.Array) -> Ragged:
         values, lengths = [], []
@@ -108,11 +106,36 @@ class WordEncoder:
                 lengths.append(len(encoding))
         return Ragged.of_lengths(np.array(values, self.id_type), lengths)
 
-    def _forget(self) -> None:
-        """Start with the empty word alone, to which all unused slots point."""
-        self._entries = np.zeros(CACHE_SLOTS, np.int32)
-        self._words = pa.array([b""])
-        self._ids = Ragged.of_rows([()], self.id_type)
+
+class _WordCache:
+    """Words and their ids in fixed buffers. A slot points to the last word added to it, at first the empty one."""
+
+    def __init__(self, id_type: np.dtype) -> None:
+        self._entries, self._count = np.zeros(CACHE_SLOTS, np.int32), 1
+        self._columns = [
+            Ragged(np.empty(CACHE_BYTES, kind), np.zeros(CACHE_BYTES + 2, np.int32)) for kind in (np.uint8, id_type)
+        ]
+
+    def lookup(self, slots: np.ndarray) -> list[Ragged]:
+        """The words in the slots, and their ids."""
+        return [column.take(self._entries[slots]) for column in self._columns]
+
+    def add(self, slots: np.ndarray, words: Ragged, ids: Ragged) -> None:
+        """Remember non-empty words. When full, forget the latest quarter: frequent words were nearly all seen early."""
+        if not self._has_room(words, ids):
+            self._count = max(3 * self._count // 4, 1)
+            self._entries[self._entries >= self._count] = 0
+        if self._has_room(words, ids):
+            for column, rows in zip(self._columns, (words, ids), strict=True):
+                used = column.offsets[self._count]
+                column.values[used : used + len(rows.values)] = rows.values
+                column.offsets[self._count : self._count + len(rows.offsets)] = used + rows.offsets
+            self._entries[slots] = self._count + np.arange(len(slots))
+            self._count += len(slots)
+
+    def _has_room(self, *added: Ragged) -> bool:
+        pairs = zip(self._columns, added, strict=True)
+        return all(len(rows.values) <= CACHE_BYTES - column.offsets[self._count] for column, rows in pairs)
 
 
 def splits_at_spaces(settings: dict) -> bool:
