@@ -1,14 +1,24 @@
 """Chunking against a byte-by-byte loop, and passage removal on planted repeats."""
 
 import random
+import string
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import rows_of
-from tickloom.llm.chunk_dedup import GEAR, LARGEST_CHUNK, chunk_bounds, drop_repeats, gear_hashes, remove_repeats
+from tickloom.llm.chunk_dedup import (
+    CUT_RADIUS,
+    GEAR,
+    LARGEST_CHUNK,
+    chunk_bounds,
+    drop_repeats,
+    gear_hashes,
+    remove_repeats,
+)
 from tickloom.llm.ragged import Ragged
 
 
@@ -17,6 +27,16 @@ def pieces(*texts):
     return [batch.values[start:end].tobytes() for start, end in pairwise(chunk_bounds(batch))]
 
 
+def without_a_cut(length):
+    """Letters chosen so that every 16th hash is a new low, and so none is the least among its neighbours."""
+    text, state, low = "", 0, 50_000
+    for place in range(length):
+        options = [((2 * state + int(GEAR[ord(letter)])) % 2**16, letter) for letter in string.ascii_letters]
+        state, letter = max(option for option in options if place % 16 or option[0] < low)
+        text, low = text + letter, min(low, state)
+    return text
+
+
 def test_the_gear_hash_equals_its_recurrence():
     data, state, expected = random.Random(1).randbytes(200), 0, []
     for byte in data:
@@ -26,7 +46,7 @@ def test_the_gear_hash_equals_its_recurrence():
 
 
 def test_chunks_tile_each_text_whatever_its_neighbours():
-    texts = [" ".join(prose(1, 300)), "", "short", "a" * 1000, " ".join(prose(2, 50))]
+    texts = [" ".join(prose(1, 300)), "", "short", "a" * 1000, without_a_cut(300), " ".join(prose(2, 50))]
     assert pieces(*texts) == [piece for text in texts for piece in pieces(text)]
     assert b"".join(pieces(*texts)).decode() == "".join(texts)
     assert max(map(len, pieces(*texts))) == LARGEST_CHUNK
@@ -37,6 +57,14 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert len(set(pieces(text)) - set(pieces(f"{text[:777]}inserted{text[777:]}"))) <= 3 < len(pieces(text)) / 100
 
 
+@pytest.mark.parametrize("period", [1, 2, 3, 7, 12, 13, 24, 25, 48, 49, 60])
+def test_a_periodic_stretch_has_the_same_chunks_wherever_it_starts(period):
+    stretch = "".join(prose(period, 40))[:period] * (3000 // period)
+    inner = [set(pieces(" ".join([*prose(seed, 3), stretch]))[4:-1]) for seed in range(5)]
+    assert all(chunks == inner[0] for chunks in inner)
+    assert 1 <= len(inner[0]) <= 2 and min(map(len, inner[0])) > CUT_RADIUS
+
+
 def test_planted_passages_are_cut_exactly_and_the_first_stays(spark):
     texts, expected = [], []
     for number in range(600):
@@ -64,6 +92,15 @@ def test_copies_own_repeats_and_scripts_without_spaces(spark):
     assert [row["text"] for row in rows_of(drop_repeats(docs), "doc_id")] == list(filter(None, expected))
 
 
+def test_a_phrase_said_over_and_over_keeps_only_its_beginning(spark):
+    phrases = ["a ", "ab ", "again ", "once more, ", "größer und größer "]
+    texts = [f"first {phrase * times}last" for times in (400, 12) for phrase in phrases]
+    found = [row["text"] for row in rows_of(remove_repeats(documents(spark, texts)), "doc_id")]
+    for phrase, text in zip(phrases, found, strict=False):
+        assert text.startswith(f"first {phrase}") and text.endswith("last") and len(text) < 3 * CUT_RADIUS
+    assert found[len(phrases) :] == texts[len(phrases) :]
+
+
 def test_odd_rows_come_back_as_they_were(spark):
     docs = odd_documents(spark)
     not_periodic = "(length(text) BETWEEN 200 AND 5000) IS NOT TRUE"

@@ -5,8 +5,8 @@ them, so an insertion moves the later chunks without changing them. A chunk is a
 earlier in the corpus. A run of repeats misses the partial chunks at the two ends of its passage, so each end is
 compared with the text around its chunk's first occurrence and moved out to where the two really part.
 
-A stretch that only repeats a few bytes over and over has no cut of its own, and is found only as part of a
-longer repeated passage or where its fixed-length pieces happen to be equal.
+In a stretch that says a few bytes over and over, the least hash recurs in every period. Cuts are made a whole number
+of periods apart there, so its chunks are equal too, and all but its beginning is a repeat.
 """
 
 from itertools import batched
@@ -74,14 +74,7 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 def chunk_bounds(texts: Ragged) -> np.ndarray:
     """All places in the batch where a chunk begins or ends. Stretches without a cut are split at a fixed length."""
-    hashes = gear_hashes(texts.values)
-    least = sliding_minimum(hashes, CUT_RADIUS)
-    centres = hashes[CUT_RADIUS:-CUT_RADIUS]
-    cuts = np.flatnonzero((centres < least[: len(centres)]) & (centres <= least[CUT_RADIUS + 1 :])) + CUT_RADIUS
-    rows = np.searchsorted(texts.offsets, cuts, side="right")
-    before, after = cuts - texts.offsets[rows - 1], texts.offsets[rows] - cuts
-    own_context = (before >= CUT_RADIUS + GEAR_WINDOW) & (after > CUT_RADIUS)
-    bounds = np.unique_counts(np.concatenate([cuts[own_context], texts.offsets])).values
+    bounds = np.unique_counts(np.concatenate([_spaced(_local_minima(texts)), texts.offsets])).values
     pieces = -(-np.diff(bounds) // LARGEST_CHUNK)
     starts = np.repeat(bounds[:-1], pieces) + LARGEST_CHUNK * ranges(np.zeros_like(pieces), pieces)
     return np.append(starts, bounds[-1])
@@ -105,6 +98,25 @@ def chunks(docs: DataFrame) -> DataFrame:
     return map_slices(texts, cut, "doc_id bigint, start int, size int, digest bigint")
 
 
+def _local_minima(texts: Ragged) -> np.ndarray:
+    """The places that have no lesser hash within the radius, and far enough inside their text to depend on it alone."""
+    hashes = gear_hashes(texts.values)
+    is_least = np.zeros(len(hashes) + 1, bool)
+    centres = slice(CUT_RADIUS, max(len(hashes) - CUT_RADIUS, 0))
+    is_least[centres] = hashes[centres] == sliding_minimum(hashes, 2 * CUT_RADIUS + 1)
+    heads, tails = np.minimum(texts.lengths, CUT_RADIUS + GEAR_WINDOW), np.minimum(texts.lengths, CUT_RADIUS)
+    is_least[ranges(texts.offsets[:-1], heads)] = is_least[ranges(texts.offsets[1:] - tails, tails)] = False
+    return np.flatnonzero(is_least).astype(np.int32)
+
+
+def _spaced(minima: np.ndarray) -> np.ndarray:
+    """Of minima that tie within the radius, every n-th: as few periods apart as exceed the radius."""
+    strides = CUT_RADIUS // np.diff(minima, prepend=np.int32(0)) + 1
+    numbers = np.arange(len(minima), dtype=np.int32)
+    numbers -= np.maximum.accumulate(numbers * (strides == 1))
+    return minima[numbers % strides == 0]
+
+
 def _cleaned(docs: DataFrame, min_words: int, min_bytes: int) -> tuple[DataFrame, str]:
     """The documents with a ``RESULT``, whose text is null if unchanged, and the name of that column."""
 
