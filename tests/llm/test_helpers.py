@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 from tests.llm.corpus import components, documents
 from tests.support import rows_of
 from tickloom.llm.components import connected_components, local_components
-from tickloom.llm.frames import one_per_id
+from tickloom.llm.frames import join_in_lanes, one_per_id
 from tickloom.llm.hashing import sliding_minimum, split_words, word_alphabet
 from tickloom.llm.ragged import Ragged
 from tickloom.llm.tasks import slices, whole_text
+from tickloom.session import scoped_settings
 
 quick = settings(deadline=None, database=None, derandomize=True)
 
@@ -62,3 +63,14 @@ def test_one_row_per_id_stays(spark):
 
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     assert spark.sql("SELECT string(X'61FF62') AS text").select(whole_text()).first()[0] == "a�b"
+
+
+def test_a_key_with_a_third_of_all_rows_is_joined_in_many_tasks(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id div 4) AS key")
+    summary = rows.groupBy("key").count().where("count > 2")
+    settings = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with scoped_settings(spark, settings):
+        joined = join_in_lanes(rows, summary, "key", lane_rows=50)
+        assert rows_of(joined, "id") == rows_of(rows.join(summary, "key"), "id")
+        tasks = rows_of(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count())
+    assert max(task["count"] for task in tasks) < 2500

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tickloom.functions.sql import exprs, named, window_spec
-from tickloom.llm.frames import one_per_id, own_columns, split_by_ids, unused_name, with_fields
+from tickloom.llm.frames import join_in_lanes, one_per_id, own_columns, split_by_ids, unused_name, with_fields
 from tickloom.llm.hashing import mix, sliding_minimum, span_hashes
 from tickloom.llm.ragged import Ragged, ranges, starts_character
 from tickloom.llm.tasks import Columns, map_slices, sliced_udf, whole_text
@@ -139,10 +139,9 @@ def _cleaned(docs: DataFrame, min_words: int, min_bytes: int) -> tuple[DataFrame
 
 
 def _repeats(chunked: DataFrame) -> DataFrame:
-    """The chunks that occur earlier, each with its ``first`` occurrence. Tasks reduce a hot digest to one row."""
-    occurrences = chunked.groupBy("digest").agg(*named(first="min(struct(doc_id, start))", copies="count(*)"))
-    repeated = occurrences.where("copies > 1").drop("copies")
-    return chunked.join(repeated.hint("shuffle_hash"), "digest").where("struct(doc_id, start) > first")
+    """The chunks that occur earlier, each with its ``first`` occurrence. No task gets all of a hot digest."""
+    occurrences = chunked.groupBy("digest").agg(*named(first="min(struct(doc_id, start))", count="count(*)"))
+    return join_in_lanes(chunked, occurrences.where("count > 1"), "digest").where("struct(doc_id, start) > first")
 
 
 def _run_edges(repeats: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.sql import exprs, named
 from tickloom.operators.ranking import top_per_key
-from tickloom.operators.reuse import broadcast_if_small, materialize
+from tickloom.operators.reuse import broadcast_if_small, materialize, stored
 
 # Executors share their memory with Python workers here, so less is broadcast than elsewhere.
 SMALL_SIDE_BYTES = 16 * 1024 * 1024
@@ -13,6 +13,10 @@ SMALL_SIDE_BYTES = 16 * 1024 * 1024
 # A prime, so that ids in any regular pattern spread evenly. The bitmap has at most a million words.
 ID_FILTER_BITS = 2**26 - 5
 
+# A key is hot if it has more than so many rows, and so large a share of all that at most so many keys can.
+LANE_ROWS = 2000
+MOST_HOT_KEYS = 100_000
+
 
 def measured(side: DataFrame) -> DataFrame:
     """Store a join side, and mark it for broadcast only if it turns out to be small."""
@@ -59,6 +63,22 @@ def split_by_ids(rows: DataFrame, side: DataFrame, id_column: str) -> tuple[Data
     return maybe.select(*own_columns(rows)), surely_not.select(*own_columns(rows))
 
 
+def join_in_lanes(rows: DataFrame, summary: DataFrame, key: str, lane_rows: int = LANE_ROWS) -> DataFrame:
+    """Join each row with its key's one row of ``summary``, whose ``count`` says how many rows have that key.
+
+    Adaptive execution can't split a join that directly follows an aggregate. So the rows of a hot key are dealt
+    into lanes here, and each lane gets a copy of the key's summary.
+    """
+    summary = stored(summary)
+    lane_rows = max(lane_rows, summary.selectExpr("coalesce(sum(count), 0)").first()[0] // MOST_HOT_KEYS)
+    lanes = f"int(ceil(count / {lane_rows}))"
+    hot = F.broadcast(summary.where(f"count > {lane_rows}").select(key, *named(_lanes=lanes)))
+    lane = F.pmod(F.xxhash64(*own_columns(rows)), F.expr("coalesce(_lanes, 1)")).cast("int")
+    dealt = rows.join(hot, key, "left").select(*own_columns(rows), lane.alias("_lane"))
+    copies = summary.withColumns(exprs(_lane=f"explode(sequence(0, {lanes} - 1))"))
+    return dealt.join(copies.hint("shuffle_hash"), [key, "_lane"]).drop("_lane")
+
+
 def one_per_id(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
     """Of rows that share an id, only the one with the greatest ``content``. Rows without an id all stay.
 
