@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tickloom.functions.sql import named
+from tickloom.llm.frames import join_in_lanes
 from tickloom.operators.reuse import stored
 
 
@@ -12,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``node`` and ``other``. Large-star and small-star steps (Kiveris and others, 2014)
     turn the graph into stars. They take a minimum per node and join it back, so tasks reduce a hub's links
-    before the shuffle, and adaptive execution splits its join. Each step's links are written to shared storage.
+    before the shuffle, and its join is dealt into lanes. Each step's links are written to shared storage.
     """
     downward = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS parent")
     edges = stored(downward.where("node <> parent").distinct())
@@ -32,19 +33,16 @@ def local_components(count: int, firsts: np.ndarray, seconds: np.ndarray) -> np.
     return roots
 
 
-def _least_parents(edges: DataFrame, of: str) -> DataFrame:
-    return edges.groupBy(*named(**{of: "node"})).agg(*named(lowest="min(parent)"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours on its least one."""
-    raised = edges.join(_least_parents(edges, "parent"), "parent", "left")
-    return raised.selectExpr("node", "coalesce(lowest, parent) AS parent")
+    ends = edges.selectExpr("explode(array(node, parent)) AS centre", "parent AS lesser")
+    stars = ends.groupBy(*named(parent="centre")).agg(*named(lowest="min(lesser)", count="count_if(centre = lesser)"))
+    return join_in_lanes(edges, stars.where("count > 0"), "parent").selectExpr("node", "lowest AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its lesser neighbours on the least of them."""
-    joined = edges.join(_least_parents(edges, "node"), "node")
+    joined = edges.join(edges.groupBy("node").agg(*named(lowest="min(parent)")), "node")
     return joined.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
 
 

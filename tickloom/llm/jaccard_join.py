@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.sql import exprs, named
-from tickloom.llm.frames import measured, one_per_id, own_columns, split_by_ids, with_fields
+from tickloom.llm.frames import join_in_lanes, measured, one_per_id, own_columns, split_by_ids, with_fields
 from tickloom.llm.hashing import shingle_hashes, split_words, word_alphabet
 from tickloom.llm.ragged import Ragged, ranges
 from tickloom.llm.tasks import Columns, map_groups, map_slices, sliced_udf, whole_text
@@ -228,7 +228,7 @@ def _grouped(held: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFram
     """
     frequencies = held.groupBy("shingle").count().where("count > 1")
     ordered = (
-        held.join(frequencies.hint("shuffle_hash"), "shingle")
+        join_in_lanes(held, frequencies, "shingle")
         .groupBy("id")
         .agg(*named(shared="sort_array(collect_list(struct(count, shingle))).shingle"))
     )
@@ -243,7 +243,8 @@ def _grouped(held: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFram
 def _cells(members: DataFrame, threshold: Threshold) -> DataFrame:
     """A row for each ``group`` in each ``cell`` where it is ``resident`` or visits.
 
-    Groups are matched against a summary per shingle and cell, so those in one cell are never paired here.
+    Groups are matched against a summary per shingle and cell, so those in one cell are never paired here. It is
+    stored first, which lets adaptive execution split that join.
     """
     groups = members.selectExpr("group", "size", "size(shared) AS shared", "slice(shared, 1, prefix_size) AS prefix")
     largest = threshold.largest_partner("size", "bigint(shared - position)")
@@ -252,14 +253,14 @@ def _cells(members: DataFrame, threshold: Threshold) -> DataFrame:
         .selectExpr("group", "size", "shared", "posexplode(prefix) AS (position, shingle)")
         .select("group", "size", "shingle", *named(largest=largest))
     )
-    popularity = entries.groupBy("shingle").count()
-    homes = entries.join(popularity, "shingle").groupBy("group").agg(*named(home="max(struct(count, shingle))"))
+    with_popularity = join_in_lanes(entries, entries.groupBy("shingle").count(), "shingle")
+    homes = with_popularity.groupBy("group").agg(*named(home="max(struct(count, shingle))"))
     housed = materialize(entries.join(homes, "group"))
     offers = housed.groupBy("shingle", *named(host="home")).agg(
         *named(least_size="min(size)", largest_welcome="max(largest)")
     )
     return materialize(
-        housed.join(offers, "shingle")
+        housed.join(materialize(offers), "shingle")
         .where("host = home OR host > home AND least_size <= largest AND size <= largest_welcome")
         .selectExpr("group", "host.shingle AS cell", "host = home AS resident")
         .distinct()
