@@ -37,6 +37,23 @@ def without_a_cut(length):
     return text
 
 
+def words_outside_repeated_windows(texts, width=50):
+    seen, kept = set(), []
+    for words in map(str.split, texts):
+        repeated = set()
+        for start in range(len(words) - width + 1):
+            window = tuple(words[start : start + width])
+            if window in seen:
+                repeated.update(range(start, start + width))
+            seen.add(window)
+        kept.append([word for place, word in enumerate(words) if place not in repeated])
+    return kept
+
+
+def words_left(spark, texts, width=50):
+    return [row["text"].split() for row in rows_of(remove_repeats(documents(spark, texts), width), "doc_id")]
+
+
 def test_the_gear_hash_equals_its_recurrence():
     data, state, expected = random.Random(1).randbytes(200), 0, []
     for byte in data:
@@ -82,6 +99,23 @@ def test_planted_passages_are_cut_exactly_and_the_first_stays(spark):
         assert all(text[: span["start"]] + text[span["end"] :] == row["text"] for span in row["removed_spans"])
 
 
+def test_passages_whose_parts_occur_still_earlier_are_cut_whole(spark):
+    line, texts = prose(0, 20), []
+    for number in range(1, 201):
+        passage = prose(number, 31 + number % 10)
+        passage[number % 32 : number % 32] = line
+        for copy, part in enumerate([line, passage[5:-5], passage, passage]):
+            own = prose(1000 * number + copy, 40)
+            texts.append(" ".join([*own[:20], *part, *own[20:]]))
+    assert words_left(spark, texts) == words_outside_repeated_windows(texts)
+
+
+def test_short_repeats_that_adjoin_are_no_passage(spark):
+    words = prose(1, 70)
+    texts = [" ".join(part) for part in (words[:49], words[21:], words)]
+    assert words_left(spark, texts) == [text.split() for text in texts]
+
+
 def test_copies_own_repeats_and_scripts_without_spaces(spark):
     passage, other = " ".join(prose(1, 80)), " ".join(prose(2, 80))
     unspaced = "".join(prose(3, 80, "".join(map(chr, range(0x4E00, 0x4F00)))))

@@ -1,25 +1,25 @@
 """Removing repeated passages by content-defined chunking.
 
 A text is cut where its gear rolling hash is least among its neighbours. Cuts depend only on the bytes around
-them, so an insertion moves the later chunks without changing them. A chunk is a *repeat* if its digest occurs
-earlier in the corpus. A run of repeats misses the partial chunks at the two ends of its passage, so each end is
-compared with the text around its chunk's first occurrence and moved out to where the two really part.
+them, so an insertion moves the later chunks without changing them. In a stretch that says a few bytes over and over,
+the least hash recurs in every period, and cuts are made a whole number of periods apart.
 
-In a stretch that says a few bytes over and over, the least hash recurs in every period. Cuts are made a whole number
-of periods apart there, so its chunks are equal too, and all but its beginning is a repeat.
+A *window* is a span just long enough to be a passage, and every repeated passage is a union of repeated windows.
+A chunk that the corpus has only once clears each window that holds it and the bytes that decide its cuts, since a
+copy of the window would have that chunk too. This settles most of the text. Every other window, whether its chunks
+are all shared or it holds none, is compared by its own digest, and cut unless it is the first with that digest.
 """
 
-from itertools import batched
-
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tickloom.functions.sql import exprs, named, window_spec
-from tickloom.llm.frames import join_in_lanes, one_per_id, own_columns, split_by_ids, unused_name, with_fields
-from tickloom.llm.hashing import mix, sliding_minimum, span_hashes
+from tickloom.functions.sql import named, window_spec
+from tickloom.llm.frames import one_per_id, own_columns, split_by_ids, unused_name, with_fields
+from tickloom.llm.hashing import mix, sliding_minimum, span_hashes, split_words, word_alphabet
 from tickloom.llm.ragged import Ragged, ranges, starts_character
 from tickloom.llm.tasks import Columns, map_slices, sliced_udf, whole_text
 from tickloom.operators.reuse import materialize
@@ -31,8 +31,13 @@ GEAR_WINDOW = 16
 CUT_RADIUS = 24
 LARGEST_CHUNK = 256
 
-EDGE_BYTES = 192
+# The bytes around a cut that decide it, unless it ties with the minimum before it.
+CONTEXT_BEFORE = 2 * CUT_RADIUS + GEAR_WINDOW
+CONTEXT_AFTER = CUT_RADIUS + 1
+
+ALPHABET = word_alphabet(b"\t\n\v\f\r")
 LONGEST_WORD = 40
+WINDOW_SLICE_BYTES = 256 << 10
 
 PASSAGE_WORDS = 50
 PASSAGE_BYTES = 800
@@ -80,22 +85,57 @@ def chunk_bounds(texts: Ragged) -> np.ndarray:
     return np.append(starts, bounds[-1])
 
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """The chunks of each text: ``doc_id``, ``start`` and ``size`` in bytes, and a 64-bit ``digest``."""
+def windows(texts: Ragged, min_words: int, min_bytes: int) -> tuple[Ragged, np.ndarray]:
+    """Per text, where in the batch its windows start, and where they all end. Both ascend.
+
+    A window is long enough to be a passage, but not from its next possible start or not up to its previous possible
+    end. It starts and ends with a word, or with a character if it has ``LONGEST_WORD`` bytes of that word.
+    """
+    words = split_words(texts, ALPHABET)
+    spare = np.maximum(words.ends - words.starts - LONGEST_WORD, 0)
+    numbers = np.repeat(np.arange(len(spare)), spare + 1)
+    starts, ends = ranges(words.starts, spare + 1), ranges(words.ends - spare, spare + 1)
+    is_bound = np.append(starts_character(texts.values), True)
+    first_words, starts = numbers[is_bound[starts]], starts[is_bound[starts]]
+    last_words, ends = numbers[is_bound[ends]], ends[is_bound[ends]]
+    enough_words = np.searchsorted(last_words, first_words + min_words - 1)
+    nearest = np.minimum(enough_words, np.searchsorted(ends, starts + min_bytes))
+    if min_words < 2:
+        nearest = np.maximum(nearest, np.searchsorted(ends, np.minimum(starts + LONGEST_WORD, words.ends[first_words])))
+    limits = np.searchsorted(ends, texts.offsets[1:], side="right")
+    limits = np.repeat(limits, np.diff(np.searchsorted(starts, texts.offsets)))
+    counts = np.minimum(np.diff(nearest, append=len(ends)).clip(1), limits - nearest).clip(0)
+    starts = np.repeat(starts, counts)
+    return Ragged(starts, np.searchsorted(starts, texts.offsets)), ends[ranges(nearest, counts)]
+
+
+def chunks(docs: DataFrame, min_words: int = PASSAGE_WORDS, min_bytes: int = PASSAGE_BYTES) -> DataFrame:
+    """The chunks that windows decide: ``doc_id``, a 64-bit ``digest``, and those windows from ``low`` up to ``high``.
+
+    Each text also has a row without a digest, whose empty range follows its last window.
+    """
 
     def cut(doc_ids: pa.Array, column: pa.Array) -> Columns:
         texts = Ragged.of_bytes(column)
+        starts, ends = windows(texts, min_words, min_bytes)
         bounds = chunk_bounds(texts)
-        rows = np.searchsorted(texts.offsets, bounds[:-1], side="right") - 1
+        context_starts, context_ends = _contexts(texts, bounds)
+        low, high = np.searchsorted(ends, context_ends), np.searchsorted(starts.values, context_starts, side="right")
+        held = np.flatnonzero(low < high)
+        rows = np.searchsorted(texts.offsets, bounds[held], side="right") - 1
+        digests = pa.array(span_hashes(texts.values, bounds[held], bounds[held + 1]).view(np.int64))
         return {
-            "doc_id": doc_ids.take(rows),
-            "start": bounds[:-1] - texts.offsets[rows],
-            "size": np.diff(bounds),
-            "digest": span_hashes(texts.values, bounds[:-1], bounds[1:]).view(np.int64),
+            "doc_id": pa.concat_arrays([doc_ids.take(rows), doc_ids]),
+            "digest": pa.concat_arrays([digests, pa.nulls(len(texts), pa.int64())]),
+            "low": np.append(low[held] - starts.offsets[rows], starts.lengths),
+            "high": np.append(high[held] - starts.offsets[rows], starts.lengths),
         }
 
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return map_slices(texts, cut, "doc_id bigint, start int, size int, digest bigint")
+    return map_slices(_texts(docs), cut, "doc_id bigint, digest bigint, low int, high int", WINDOW_SLICE_BYTES)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
 
 
 def _local_minima(texts: Ragged) -> np.ndarray:
@@ -117,103 +157,86 @@ def _spaced(minima: np.ndarray) -> np.ndarray:
     return minima[numbers % strides == 0]
 
 
+def _contexts(texts: Ragged, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per chunk, a span that has this chunk wherever it stands.
+
+    Cuts among ties and at fixed lengths are counted from an earlier one, so the span reaches past them.
+    """
+    minima = _local_minima(texts)
+    firm = np.concatenate([[0], minima[np.diff(minima, prepend=0) > CUT_RADIUS], bounds[-1:]])
+    before, after = np.searchsorted(firm, bounds[:-1], side="right") - 1, np.searchsorted(firm, bounds[1:])
+    return firm[before] - CONTEXT_BEFORE, firm[after] + CONTEXT_AFTER
+
+
 def _cleaned(docs: DataFrame, min_words: int, min_bytes: int) -> tuple[DataFrame, str]:
     """The documents with a ``RESULT``, whose text is null if unchanged, and the name of that column."""
 
-    def cut_passages(texts: pa.Array, edges: pa.Array) -> Columns:
-        results = []
-        for text, own in zip(texts.cast(pa.binary()).to_pylist(), edges.to_pylist(), strict=True):
-            results.append(_without(text, _passages(text, own, min_words, min_bytes)) if own else (None, 0, []))
+    def cut_passages(column: pa.Array, repeats: pa.Array) -> Columns:
+        texts, results = Ragged.of_bytes(column), []
+        starts, ends = windows(texts, min_words, min_bytes)
+        for row, own in enumerate(repeats.to_pylist()):
+            offset, first = texts.offsets[row], starts.offsets[row]
+            spans = [(starts[row][run["low"]] - offset, ends[first + run["high"] - 1] - offset) for run in own or ()]
+            results.append(_without(texts[row].tobytes(), _merged(spans)))
         return dict(zip(("text", "removed_chars", "removed_spans"), map(list, zip(*results, strict=True)), strict=True))
 
-    name = unused_name(docs, "edges")
-    edges = _with_excerpts(materialize(_run_edges(_repeats(chunks(docs)))), docs)
-    listed = named(**{name: "sort_array(collect_list(struct(place, excerpt)))"})
-    per_document = materialize(edges.groupBy("doc_id").agg(*listed))
+    name = unused_name(docs, "repeats")
+    per_document = _listed(_repeats(docs, min_words, min_bytes), name)
     touched, untouched = split_by_ids(docs, per_document, "doc_id")
     # Coming out of a generator, the result is computed once rather than again for a filter on it.
-    result = F.explode(F.array(sliced_udf(cut_passages, RESULT)(whole_text(), name)))
+    result = F.explode(F.array(sliced_udf(cut_passages, RESULT, WINDOW_SLICE_BYTES)(whole_text(), name)))
     cut = touched.join(per_document, "doc_id", "left").select(*own_columns(docs), result.alias(name))
     unchanged = F.expr("struct(NULL, 0, array())").cast(DataType.fromDDL(RESULT))
     return cut.union(untouched.withColumn(name, unchanged)), name
 
 
-def _repeats(chunked: DataFrame) -> DataFrame:
-    """The chunks that occur earlier, each with its ``first`` occurrence. No task gets all of a hot digest."""
-    occurrences = chunked.groupBy("digest").agg(*named(first="min(struct(doc_id, start))", count="count(*)"))
-    return join_in_lanes(chunked, occurrences.where("count > 1"), "digest").where("struct(doc_id, start) > first")
-
-
-def _run_edges(repeats: DataFrame) -> DataFrame:
-    """Both ends of each run of repeats, and which bytes of which ``source`` lie beyond that end's first occurrence."""
-    in_document = window_spec(["doc_id"], ["start"])
-    before = f"greatest(first.start - {EDGE_BYTES}, 0)"
-    opening = f"named_struct('place', start, 'offset', {before}, 'size', first.start - {before})"
-    closing = f"named_struct('place', start + size, 'offset', first.start + size, 'size', {EDGE_BYTES})"
-    return (
-        repeats.withColumns(
-            exprs(
-                opening=f"if(lag(start + size) OVER ({in_document}) <=> start, NULL, {opening})",
-                closing=f"if(lead(start) OVER ({in_document}) <=> start + size, NULL, {closing})",
-            )
-        )
-        .selectExpr("doc_id", "first.doc_id AS source", "inline(array(opening, closing))")
-        .where("place IS NOT NULL")
-    )
-
-
-def _with_excerpts(edges: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add those bytes. Each is cut out once, however many documents repeat the passage."""
-    wanted = edges.groupBy("source").agg(*named(parts="collect_set(struct(offset, size))"))
-    texts, _ = split_by_ids(docs.select(F.col("doc_id").alias("source"), "text"), edges, "source")
-    sources = texts.join(wanted, "source")
-    excerpt = "named_struct('offset', at.offset, 'size', at.size, 'excerpt', substring(utf8, at.offset + 1, at.size))"
-    excerpts = sources.select("source", "parts", F.explode(F.array(whole_text().cast("binary"))).alias("utf8"))
-    excerpts = excerpts.selectExpr("source", f"inline(transform(parts, at -> {excerpt}))")
-    return edges.join(excerpts, ["source", "offset", "size"])
-
-
-def _passages(text: bytes, edges: list[dict], min_words: int, min_bytes: int) -> list[tuple[int, int]]:
-    """The byte spans of the runs, extended, merged, trimmed to whole words, and long enough."""
-    extended = []
-    for opening, closing in batched(edges, 2):
-        start, end = opening["place"], closing["place"]
-        start -= _common_length(text[max(start - EDGE_BYTES, 0) : start][::-1], opening["excerpt"][::-1])
-        extended.append((start, end + _common_length(text[end : end + EDGE_BYTES], closing["excerpt"])))
-    merged: list[list[int]] = []
-    for start, end in sorted(extended):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    return [
-        (start, end)
-        for start, end in (_whole_words(text, *span) for span in merged)
-        if end - start >= min_bytes or len(text[start:end].split()) >= min_words
-    ]
-
-
-def _common_length(first: bytes, second: bytes) -> int:
-    length = min(len(first), len(second))
-    difference = int.from_bytes(first[:length]) ^ int.from_bytes(second[:length])
-    return length - (difference.bit_length() + 7) // 8
-
-
-def _whole_words(text: bytes, start: int, end: int) -> tuple[int, int]:
-    """Move both ends inwards to a word bound, or to a character bound where no space is near."""
-
-    def is_bound(place: int) -> bool:
-        return place in (0, len(text)) or text[place - 1 : place].isspace() or text[place : place + 1].isspace()
-
-    start = next(filter(is_bound, range(start, min(start + LONGEST_WORD, end))), start)
-    end = next(filter(is_bound, range(end, max(end - LONGEST_WORD, start), -1)), end)
-    while start < end and not starts_character(text[start]):
-        start += 1
-    while start < end < len(text) and not starts_character(text[end]):
-        end -= 1
-    passage = text[start:end]
-    start += len(passage) - len(passage.lstrip())
-    return start, start + len(passage.strip())
+def _suspects(chunked: DataFrame) -> DataFrame:
+    """The ranges of windows that no unique chunk clears. A hot digest is counted in each task before the shuffle."""
+    occurrences = chunked.groupBy("digest", *named(end_of="if(digest IS NULL, doc_id, NULL)"))
+    counted = occurrences.agg(*named(doc_id="min(doc_id)", low="min(low)", high="min(high)", count="count(*)"))
+    return _gaps(counted.where("count = 1"))
+
+
+def _repeats(docs: DataFrame, min_words: int, min_bytes: int) -> DataFrame:
+    """The ranges of windows that occur earlier: the suspects without the first of each digest."""
+
+    def digest_windows(doc_ids: pa.Array, column: pa.Array, lows: pa.Array, highs: pa.Array) -> Columns:
+        texts, low, high = Ragged.of_bytes(column), Ragged.of_lists(lows), Ragged.of_lists(highs)
+        starts, ends = windows(texts, min_words, min_bytes)
+        counts = high.values - low.values
+        rows, numbers = np.repeat(low.owners(), counts), ranges(low.values, counts)
+        chosen, data = starts.offsets[rows] + numbers, texts.values.tobytes()
+        spans = zip(starts.values[chosen].data, ends[chosen].data, strict=True)
+        digests = np.fromiter((xxhash.xxh3_64_intdigest(data[start:end]) for start, end in spans), np.uint64)
+        return {"doc_id": doc_ids.take(rows), "number": numbers, "digest": digests.view(np.int64)}
+
+    listed = _listed(_suspects(chunks(docs, min_words, min_bytes)), "runs")
+    texts, _ = split_by_ids(_texts(docs), listed, "doc_id")
+    wanted = texts.join(listed, "doc_id").select("doc_id", "text", "runs.low", "runs.high")
+    digested = map_slices(wanted, digest_windows, "doc_id bigint, number int, digest bigint", WINDOW_SLICE_BYTES)
+    firsts = digested.groupBy("digest").agg(*named(first="min(struct(doc_id, number))"))
+    suspects = listed.selectExpr("doc_id", "inline(runs)")
+    cleared = _gaps(suspects).union(suspects.selectExpr("doc_id", "high AS low", "high"))
+    return _gaps(cleared.union(firsts.selectExpr("first.doc_id", "first.number", "first.number + 1")))
+
+
+def _gaps(runs: DataFrame) -> DataFrame:
+    """Per document, the ranges from ``low`` up to ``high`` that the given ones leave out before the last of them."""
+    earlier = f"{window_spec(['doc_id'], ['low'])} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    gaps = runs.select("doc_id", *named(reached=f"coalesce(max(high) OVER ({earlier}), 0)"), "low")
+    return gaps.where("reached < low").toDF("doc_id", "low", "high")
+
+
+def _listed(runs: DataFrame, name: str) -> DataFrame:
+    return materialize(runs.groupBy("doc_id").agg(*named(**{name: "sort_array(collect_list(struct(low, high)))"})))
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans whose starts and ends ascend, joined where they meet."""
+    merged: list[tuple[int, int]] = []
+    for start, end in spans:
+        merged.append((merged.pop()[0] if merged and start <= merged[-1][1] else start, end))
+    return merged
 
 
 def _without(text: bytes, passages: list[tuple[int, int]]) -> tuple[str | None, int, list[tuple[int, int]]]:
