@@ -110,6 +110,15 @@ def test_passages_whose_parts_occur_still_earlier_are_cut_whole(spark):
     assert words_left(spark, texts) == words_outside_repeated_windows(texts)
 
 
+def test_passages_too_short_to_hold_a_chunk_are_cut(spark):
+    chance, texts = random.Random(1), []
+    for number in range(300):
+        digits = chance.choices(string.digits, k=(49, 50, 51, 60, 80)[number % 5])
+        for own in (prose(2 * number, 40), prose(2 * number + 1, 40)):
+            texts.append(" ".join([*own[: number % 3 * 10], *digits, *own[20 + number % 2 * 20 :]]))
+    assert words_left(spark, texts) == words_outside_repeated_windows(texts)
+
+
 def test_short_repeats_that_adjoin_are_no_passage(spark):
     words = prose(1, 70)
     texts = [" ".join(part) for part in (words[:49], words[21:], words)]
