@@ -66,6 +66,15 @@ def test_the_filter_keeps_the_wanted_languages(spark, model):
     assert [row.doc_id for row in keep_languages(docs, model, ["back"]).collect()] == [1]
 
 
+def test_the_filter_drops_unknown_languages_however_confident_the_choice(spark, model):
+    # Made-up texts: random letters, a language that shares some letters, a mix of known ones, and each known one.
+    unknown = [" ".join(prose(1, 2000)), " ".join(prose(2, 300, "aeiklyhvjä"))]
+    known = [f"{text('greek', 200, 300)} {text('front', 201, 200)}", *(text(name, 202, 2000) for name in ALPHABETS)]
+    docs = documents(spark, [*unknown, *known])
+    assert min(row.score for row in identify_languages(docs, model).collect()) > 0.9
+    assert sorted(row.doc_id for row in keep_languages(docs, model).collect()) == [2, 3, 4, 5]
+
+
 def test_no_examples_and_too_many_languages(spark):
     model = train_languages(documents(spark, []).selectExpr("*", "'en' AS lang"))
     assert identify_languages(documents(spark, ["text"]), model).first().lang_pred == "und"

@@ -24,6 +24,9 @@ BUCKET_BITS = 18
 MULTIPLIER = np.uint32(0x9E3779B1)
 UNSEEN_SHARE = 0.01
 
+# Standard errors by which a text may fall short of a language's floor, as a few words say little.
+FIT_TOLERANCE = 3
+
 # Characters whose n-grams are counted at once. This bounds memory however long a text is.
 BLOCK_CHARACTERS = 1 << 16
 TRAINING_SLICE_BYTES = 4 << 20
@@ -33,29 +36,41 @@ SPACE = ord(" ")
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, its log prior and a row of log probabilities, one for each hash bucket."""
+    """Per language, its log prior and a row of log probabilities, one for each hash bucket.
+
+    ``log_mixture`` is such a row for an even mix of the languages. ``floors`` has the least mean log probability of
+    the n-grams of a text in each language, and ``spreads`` the standard deviation for one n-gram.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    log_mixture: np.ndarray
+    floors: np.ndarray
+    spreads: np.ndarray
 
     def predict(self, texts: pa.Array) -> Columns:
-        """The likeliest language of each text, and the confidence in it."""
+        """The likeliest language of each text, the confidence in it, and whether the text ``fits`` it or the mix."""
         if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
+            return {"lang_pred": [UNDETERMINED] * len(texts), "score": [0.0] * len(texts), "fits": [False] * len(texts)}
         code_points = Ragged.of_code_points(texts)
-        likelihoods = np.repeat(self.log_priors[:, None], len(texts), axis=1)
+        sums, grams = np.zeros((len(self.languages) + 1, len(texts))), np.zeros(len(texts))
         for rows, buckets, counts in _gram_counts(code_points):
             firsts = np.flatnonzero(np.diff(rows, prepend=-1))
-            for likelihood, log_probabilities in zip(likelihoods, self.log_probabilities, strict=True):
-                likelihood[rows[firsts]] += np.add.reduceat(counts * log_probabilities[buckets], firsts)
+            grams[rows[firsts]] += np.add.reduceat(counts, firsts)
+            for total, log_probabilities in zip(sums, [*self.log_probabilities, self.log_mixture], strict=True):
+                total[rows[firsts]] += np.add.reduceat(counts * log_probabilities[buckets], firsts)
+        likelihoods, grams = sums[:-1] + self.log_priors[:, None], np.maximum(grams, 1)
+        best = likelihoods.argmax(axis=0)
+        tolerance = FIT_TOLERANCE * self.spreads[best] * np.sqrt(LONGEST_GRAM / grams)
+        fits = sums.max(axis=0) / grams >= self.floors[best] - tolerance
         # Overlapping n-grams aren't independent, and the untempered posterior is nearly always 1.
         temperature = np.sqrt(LONGEST_GRAM * np.maximum(code_points.lengths, 1))
         confidence = 1 / np.exp((likelihoods - likelihoods.max(axis=0)) / temperature).sum(axis=0)
         letters = np.flatnonzero(_character_tables()[0][code_points.values])
         has_letter = np.diff(np.searchsorted(letters, code_points.offsets)) > 0
-        choices = np.where(has_letter, likelihoods.argmax(axis=0), len(self.languages))
-        return {"lang_pred": pa.array([*self.languages, UNDETERMINED]).take(choices), "score": confidence * has_letter}
+        names = pa.array([*self.languages, UNDETERMINED]).take(np.where(has_letter, best, len(self.languages)))
+        return {"lang_pred": names, "score": confidence * has_letter, "fits": fits & has_letter}
 
 
 def train_languages(labelled: DataFrame, max_languages: int = 256) -> LanguageModel:
@@ -88,7 +103,9 @@ def train_languages(labelled: DataFrame, max_languages: int = 256) -> LanguageMo
     counts = np.zeros((len(sizes), 1 << BUCKET_BITS), np.float32)
     counts.flat[summed["cell"].to_numpy()] = summed["total"].to_numpy()
     documents = np.array(list(sizes.values()), float)
-    return LanguageModel(list(sizes), np.log(documents / documents.sum()), _smoothed_log_shares(counts))
+    log_priors, log_probabilities = np.log(documents / documents.sum()), _smoothed_log_shares(counts)
+    log_mixture = np.logaddexp.reduce(log_probabilities) - np.log(max(len(sizes), 1), dtype=np.float32)
+    return LanguageModel(list(sizes), log_priors, log_probabilities, log_mixture, *_floors_and_spreads(counts))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -98,16 +115,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Of equally likely languages the first by name wins. Each row is judged alone, so repeated rows agree.
     Columns of those names are replaced.
     """
-    return with_fields(docs, _prediction(docs, model))
+    return with_fields(docs, _prediction(docs, model).dropFields("fits"))
 
 
 def keep_languages(
     docs: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows that are confidently in one of the languages (by default, any that the model knows), unchanged."""
+    """The rows that are confidently in one of the languages (by default, any that the model knows), unchanged.
+
+    Confidence only compares the known languages with each other. So a text must also be likely enough in itself,
+    in its language or a mix of the known ones, which random letters and unlike languages are not.
+    """
     prediction = _prediction(docs, model)
     wanted = list(model.languages if languages is None else languages)
-    return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))
+    return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score) & prediction["fits"])
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
@@ -116,7 +137,7 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     def predict(texts: pa.Array) -> Columns:
         return shared.value.predict(texts)
 
-    return sliced_udf(predict, "lang_pred string, score double")(whole_text())
+    return sliced_udf(predict, "lang_pred string, score double, fits boolean")(whole_text())
 
 
 def _smoothed_log_shares(counts: np.ndarray) -> np.ndarray:
@@ -125,6 +146,21 @@ def _smoothed_log_shares(counts: np.ndarray) -> np.ndarray:
     return np.log((1 - UNSEEN_SHARE) * shares + UNSEEN_SHARE / counts.shape[1])
 
 
+def _floors_and_spreads(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A language's floor lies halfway from the mean log probability of its own n-grams to that of the uniform law.
+
+    Each n-gram is judged with itself left out, so a language with little text expects the unseen ones of new texts.
+    """
+    floors, spreads = np.zeros((2, len(counts)))
+    for number, own in enumerate(counts):
+        total = max(own.sum(), 1)
+        left_out = np.log((1 - UNSEEN_SHARE) * np.maximum(own - 1, 0) / total + UNSEEN_SHARE / len(own))
+        mean = (own * left_out).sum() / total
+        floors[number] = min(mean, (mean - np.log(len(own))) / 2)
+        spreads[number] = np.sqrt((own * (left_out - mean) ** 2).sum() / total)
+    return floors, spreads
+
+
 @cache
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     """Per code point: whether it is a letter, and its lower case, or a space unless it is a letter or a mark."""
