@@ -17,7 +17,7 @@ from tickloom.operators.ranking import latest_per_key
 from tickloom.operators.reuse import broadcast_if_small
 from tickloom.schemas import Schema
 from tickloom.session import scoped_settings
-from tickloom.sources import files
+from tickloom.sources import files, mounted
 from tickloom.sources.folders import ORIGIN, WRITE_OPTIONS, WRITE_SETTINGS, FolderTree, conform, no_rows
 from tickloom.sources.tables import FILES_PER_BATCH, file_stream
 
@@ -50,6 +50,7 @@ class Dataset:
     ``order`` inside each file, so that Parquet statistics can skip most of them. A folder's rows
     are dealt out to up to ``lanes`` tasks, and to more once these get too large. A retry recognises
     a row by its ``identity`` columns, or else by all of them. ``time_column`` narrows lookups.
+    ``many_folders`` says that the number of folders grows with the data, so that most files are small.
     """
 
     spark: SparkSession
@@ -61,12 +62,13 @@ class Dataset:
     identity: Sequence[str] = ()
     settings: Mapping[str, str] = field(default_factory=dict)
     time_column: str | None = None
+    many_folders: bool = False
 
     @cached_property
     def tree(self) -> FolderTree:
         """The dataset's files."""
         placed = no_rows(self.spark, self.schema).withColumns(exprs(**self.folders))
-        return FolderTree(self.spark, self.path, dict(placed.dtypes), list(self.folders))
+        return FolderTree(self.spark, self.path, dict(placed.dtypes), list(self.folders), self.many_folders)
 
     def append(self, rows: DataFrame, retry_since: datetime | None = None, *, file_key: str | None = None) -> None:
         """Add rows. When repeating an attempt begun at ``retry_since``, add only what it didn't.
@@ -75,6 +77,11 @@ class Dataset:
         """
         rows = self.missing(rows, retry_since) if retry_since else conform(rows, self.schema)
         placed = rows.withColumns(exprs(**self.folders))
+        if mount := self.tree.mount:
+            arranged = self._by_file(placed, file_key) if file_key else self._in_lanes(placed)
+            with scoped_settings(rows.sparkSession, {**WRITE_SETTINGS, **self.settings}):
+                mounted.write_folders(arranged, mount, list(self.folders), self.order, ["_key"] if file_key else [])
+            return
         arranged = self._kept_apart(placed, file_key) if file_key else self._in_lanes(placed)
         # Writes that share a staging folder would publish what a crashed one left behind in it.
         options = {**WRITE_OPTIONS, "mapreduce.job.application.attempt.id": secrets.randbelow(2**31 - 1) + 1}
@@ -142,8 +149,12 @@ class Dataset:
             .sortWithinPartitions(*self.folders, *self.order)
         )
 
+    def _by_file(self, placed: DataFrame, file_key: str) -> DataFrame:
+        file = [*self.folders, "_key"]
+        return placed.withColumns(exprs(_key=file_key)).repartition(*file).sortWithinPartitions(*file, *self.order)
+
     def _kept_apart(self, placed: DataFrame, file_key: str) -> DataFrame:
-        """A task writes one file per folder, so the keys of a folder are numbered and sent to consecutive tasks."""
+        """Spark writes one file per task and folder, so a folder's keys are numbered and sent to consecutive tasks."""
         keyed, file = placed.withColumns(exprs(_key=file_key)), [*self.folders, "_key"]
         number = f"row_number() OVER ({window_spec(list(self.folders), ['_key'])})"
         numbers = broadcast_if_small(keyed.select(*file).distinct().withColumns(exprs(_number=number)))
