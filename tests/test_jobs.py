@@ -14,6 +14,7 @@ from tickloom.functions.ohlc import Tolerance
 from tickloom.jobs import analytics, chains, fetching, maintenance, reconciling, signalling
 from tickloom.market import (
     CALCULATED,
+    CALCULATED_TOPIC,
     ERROR_TOPIC,
     OFFICIAL,
     OFFICIAL_TOPIC,
@@ -234,3 +235,15 @@ def test_the_whole_chain_resumes_and_serves_the_features_of_its_candles(spark, s
     )
     for row in rows_of(resumed):
         assert sum(row[name] is not None for name in FEATURE_NAMES) == row["features_written"]
+
+
+def test_the_whole_chain_files_every_candle_with_a_single_file_per_folder(spark, store, awkward_dir):
+    streams = (stream_table(spark, awkward_dir, name) for name in ("feed_messages", "fetched_bars"))
+    chains.catch_up(store, *streams, configured_symbols(read_table(spark, awkward_dir, "watchlists")), NOW)
+    for source, topic in ((OFFICIAL, OFFICIAL_TOPIC), (CALCULATED, CALCULATED_TOPIC)):
+        lake = store.candle_lake(source)
+        filed = rows_of(lake.read(), "message_id")
+        sent = validate(store.topics.read(topic), CANDLE).where("strictly_valid").select(*lake.schema)
+        folders = {row.pop("folder") for row in filed}
+        assert filed == rows_of(sent, "message_id")
+        assert len(list(Path(lake.path).rglob("source=*/*"))) == len(folders) > 0
