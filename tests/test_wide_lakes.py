@@ -7,11 +7,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import START, assert_as_defined, at, frame, rows_of, write_table
+from tests.support import START, assert_as_defined, at, candle, frame, rows_of, write_table
 from tickloom.functions.sql import EPOCH
+from tickloom.jobs.maintenance import archived_candles
+from tickloom.market import CALCULATED, OFFICIAL
+from tickloom.messages.encoding import candle_messages
 from tickloom.plans.ticks.queries import tick_lake_compaction
 from tickloom.session import scoped_settings
 from tickloom.sources.store import Store
+from tickloom.sources.tables import stream_table
+from tickloom.streaming.archives import candle_archiver
 
 HOUR, DAY = 3_600, 86_400
 
@@ -71,3 +76,22 @@ def test_a_wide_lake_survives_retries_an_interrupted_merge_and_expiry(spark, sto
         Path(expired.removeprefix("file:")).unlink()
     assert rows_of(lake.read(), "symbol", "ts") == before
     assert rows_of(lake.read_range(START, at(2 * DAY)), "symbol", "ts") == before
+
+
+def test_a_wide_candle_archive_is_filed_and_read_back_by_tasks(spark, store, tmp_path, capsys):
+    candles = [
+        candle(0, symbol=symbol, source=source, bar_interval=interval)
+        for symbol in PLAIN_SYMBOLS
+        for source in (OFFICIAL, CALCULATED)
+        for interval in ("1m", "5m")
+    ]
+    sent = candle_messages(frame(spark, "market_candles", candles), message_id="xxhash64(symbol, source, bar_interval)")
+    write_table(tmp_path, "topic_messages", rows_of(sent))
+    candle_archiver(store, stream_table(spark, str(tmp_path), "topic_messages")).drain()
+    archived = archived_candles(store)
+    assert_as_defined(archived, "candle_archive", tmp_path)
+    assert len(list(Path(store.root, "lake").rglob("source=*/*"))) == len(candles)
+    assert not [file for file in archived.inputFiles() if "/lake/" in file]
+
+    store.candle_lake(OFFICIAL).read().join(store.candle_lake(CALCULATED).read(), "symbol").explain()
+    assert "Broadcast" not in capsys.readouterr().out
