@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from tests.support import assert_as_defined, at, candle, differences, frame, rows_of, write_table
 from tickloom import schemas
 from tickloom.candles.reads import IS_RECONCILED
+from tickloom.candles.vendor import normalized_bars
 from tickloom.features.indicators import FEATURE_NAMES
 from tickloom.functions.ohlc import Tolerance
 from tickloom.jobs import analytics, chains, fetching, maintenance, reconciling, signalling
@@ -23,12 +24,14 @@ from tickloom.market import (
     SIGNAL_TOPIC,
 )
 from tickloom.messages.decoding import validate
+from tickloom.messages.encoding import bad_bar_messages, candle_messages
 from tickloom.messages.formats import CANDLE, SIGNAL
 from tickloom.plans.features.queries import feed_to_features
 from tickloom.plans.snapshot import NOW
 from tickloom.quality.report import QualityLimits
 from tickloom.sources.store import Store
-from tickloom.sources.tables import configured_symbols, listed_symbols, read_table, stream_table
+from tickloom.sources.tables import configured_symbols, file_stream, listed_symbols, read_table, stream_table
+from tickloom.streaming.ingestion import bar_ingestor
 
 
 def assert_published(store, topic, message_format, count):
@@ -247,3 +250,28 @@ def test_the_whole_chain_files_every_candle_with_a_single_file_per_folder(spark,
         folders = {row.pop("folder") for row in filed}
         assert filed == rows_of(sent, "message_id")
         assert len(list(Path(lake.path).rglob("source=*/*"))) == len(folders) > 0
+
+
+def test_bars_are_read_once_for_both_candles_and_errors(spark, store, awkward_dir):
+    bars = normalized_bars(read_table(spark, awkward_dir, "fetched_bars"))
+    assert bar_ingestor(store, stream_table(spark, awkward_dir, "fetched_bars")).drain().input_rows == bars.count()
+    candles = candle_messages(bars.where("valid"), message_id="bar_id", published_at="created_at")
+    for topic, expected in ((OFFICIAL_TOPIC, candles), (ERROR_TOPIC, bad_bar_messages(bars))):
+        assert rows_of(store.topics.read(topic), "message_id") == rows_of(expected, "message_id") != []
+
+
+def test_a_backlog_of_many_files_is_filed_and_reconciled_in_one_pass(spark, store, tmp_path, monkeypatch):
+    def one_file_if_bounded(session, schema, files_per_batch):
+        return file_stream(session, schema, files_per_batch and 1)
+
+    for module in ("topics", "datasets"):
+        monkeypatch.setattr(f"tickloom.sources.{module}.file_stream", one_file_if_bounded)
+    for minute in (0, 1):
+        bars = [candle(minute + 1440 * day, bar_id=minute + day, fetched_at=NOW) for day in (0, 40)]
+        write_table(tmp_path, "fetched_bars", [{**bar, "bar_time": bar["ts"].isoformat()} for bar in bars])
+    write_table(tmp_path, "feed_messages", [])
+    streams = (stream_table(spark, str(tmp_path), name, 1) for name in ("feed_messages", "fetched_bars"))
+    chains.catch_up(store, *streams, listed_symbols(spark, ["TEST"]), NOW)
+    assert store.candles.read().where(IS_RECONCILED).count() == store.candle_lake(OFFICIAL).read().count() == 4
+    assert len(list(Path(store.candle_lake(OFFICIAL).path).rglob("source=*/*"))) == 2
+    assert len(list(Path(store.checkpoints, "reconcile_arrivals", "commits").glob("[0-9]*"))) == 1

@@ -95,3 +95,10 @@ def test_a_wide_candle_archive_is_filed_and_read_back_by_tasks(spark, store, tmp
 
     store.candle_lake(OFFICIAL).read().join(store.candle_lake(CALCULATED).read(), "symbol").explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_only_long_lake_files_pay_for_dictionaries(spark, store):
+    store.tick_lake.append(frame(spark, "market_ticks", hourly_ticks(["RARE"] + ["BUSY"] * 300)))
+    for symbol, has_dictionary in (("RARE", False), ("BUSY", True)):
+        files = Path(store.tick_lake.path, f"symbol={symbol}").rglob("*.parquet")
+        assert {pq.read_metadata(file).row_group(0).column(0).has_dictionary_page for file in files} == {has_dictionary}

@@ -67,14 +67,17 @@ def load_and_reconcile(store: Store, frames: DataFrame, fetched: DataFrame, now:
 
 
 def reconcile_arrivals(store: Store, now: datetime) -> None:
-    """Reconcile the bars that have got an official or calculated version since the last call."""
+    """Reconcile the bars that have got an official or calculated version since the last call.
+
+    They are taken in one batch, since each batch reads all stored versions of the times that it touches.
+    """
     name = "reconcile_arrivals"
 
     def reconcile(batch: Batch) -> None:
         with cached(batch.rows.distinct()) as touched:
             reconcile_versions(store, store.candles.versions_of(touched), now, name)
 
-    arrivals = of_intervals(store.candles.stream(), LIVE_INTERVALS).where(f"NOT {IS_RECONCILED}")
+    arrivals = of_intervals(store.candles.stream(files_per_batch=None), LIVE_INTERVALS).where(f"NOT {IS_RECONCILED}")
     Service(name, arrivals.select(*BAR_KEY), reconcile, store.checkpoints).drain()
 
 
@@ -83,11 +86,14 @@ def catch_up(store: Store, frames: DataFrame, fetched: DataFrame, symbols: DataF
 
     The streaming stages resume from their checkpoints and the later ones can be repeated, so after
     a stop at any point, calling this again with the same store finishes the work.
+
+    The archiver takes its backlog in one batch. Every batch adds a file to nearly every lake folder, so with
+    batches of a fixed size the number of files would grow with the square of the backlog.
     """
     tick_ingestor(store, frames).drain()
     bar_ingestor(store, of_intervals(fetched, LIVE_INTERVALS)).drain()
     candle_builder(store, store.topics.stream(TICK_TOPIC, subscription=WHOLE_BACKLOG)).drain()
-    candle_archiver(store, store.topics.stream(OFFICIAL_TOPIC, CALCULATED_TOPIC)).drain()
+    candle_archiver(store, store.topics.stream(OFFICIAL_TOPIC, CALCULATED_TOPIC, subscription=WHOLE_BACKLOG)).drain()
     reconcile_arrivals(store, now)
     summary = hourly_run(store, store.candles.versions(), symbols, now)
     vectors = newest_vectors(of_intervals(store.features.read(), ["1m"]).where(f"computed_at = {literal(now)}"))

@@ -1,20 +1,24 @@
 """From JSON payloads to typed columns, with or without validation. No message is ever lost."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from tickloom.functions.sql import all_of, exprs, literal, named
 from tickloom.functions.times import read_time
 from tickloom.market import TICK_TOPIC
+from tickloom.messages.flat import FlatObjects
 from tickloom.messages.formats import TICK, Field, Format
-from tickloom.messages.parsing import WELL_FORMED, field_as, field_type, is_type, parse_payloads
+from tickloom.messages.parsing import PARSED, WELL_FORMED, is_type, read_fields, type_column
 from tickloom.operators.reuse import evaluate_once
 
 
-def decode(messages: DataFrame, message_format: Format) -> DataFrame:
-    """Add ``well_formed`` and a column per field, which is null unless the field has the right type."""
-    values = {field.column: field_as(field.name, _json_kind(field)) for field in message_format}
-    raw = evaluate_once(parse_payloads(messages), well_formed=WELL_FORMED, **values)
-    return _with_times(raw, message_format).drop("_fields")
+def decode(messages: DataFrame, message_format: Format, names: Collection[str] | None = None) -> DataFrame:
+    """Add ``well_formed`` and a column per field, or per named field, which is null unless it has the right type."""
+    wanted = tuple(field for field in message_format if names is None or field.name in names)
+    columns = {field.name: field.column for field in wanted}
+    raw = read_fields(messages, _flat_objects(message_format, allow_extra=True), columns)
+    return _with_times(raw.select(*messages.columns, *named(well_formed=WELL_FORMED), *columns.values()), wanted)
 
 
 def decode_own(messages: DataFrame, message_format: Format) -> DataFrame:
@@ -32,11 +36,9 @@ def validate(messages: DataFrame, message_format: Format, *, allow_extra: bool =
     * ``valid``: there is no breach;
     * ``strictly_valid``: it is valid and all its times are readable, so it can be stored.
     """
-    types = {field: f"_type_{field.name}" for field in message_format}
-    typed = evaluate_once(parse_payloads(messages), **{found: field_type(field.name) for field, found in types.items()})
-    raw = evaluate_once(
-        typed, **{field.column: field_as(field.name, _json_kind(field), found) for field, found in types.items()}
-    )
+    types = {field: type_column(field.name) for field in message_format}
+    columns = {field.name: field.column for field in message_format}
+    raw = read_fields(messages, _flat_objects(message_format, allow_extra=allow_extra), columns)
     breaches = f"array({', '.join(_breach(field, found) for field, found in types.items())})"
     if not allow_extra:
         known = ", ".join(literal(field.name) for field in message_format)
@@ -48,7 +50,7 @@ def validate(messages: DataFrame, message_format: Format, *, allow_extra: bool =
     return (
         _with_times(checked, message_format)
         .withColumns(exprs(valid="errors = ''", strictly_valid=all_of(["errors = ''", *readable])))
-        .drop("_fields", *types.values())
+        .drop(*PARSED, *types.values())
     )
 
 
@@ -62,8 +64,7 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 def priced_ticks(messages: DataFrame) -> DataFrame:
     """The tick topic's messages that have a symbol, a time and a price; nothing else is checked."""
-    needed = tuple(field for field in TICK if field.name in ("symbol", "timestamp", "price", "volume"))
-    ticks = decode(messages.where(f"topic = {literal(TICK_TOPIC)}"), needed)
+    ticks = decode(messages.where(f"topic = {literal(TICK_TOPIC)}"), TICK, ("symbol", "timestamp", "price", "volume"))
     return ticks.where("symbol IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL")
 
 
@@ -71,6 +72,11 @@ def _json_kind(field: Field) -> str:
     return "text" if field.kind == "time" else field.kind
 
 
+def _flat_objects(message_format: Format, *, allow_extra: bool) -> FlatObjects:
+    nullable = [field.name for field in message_format if field.nullable and not field.required]
+    return FlatObjects({field.name: _json_kind(field) for field in message_format}, nullable, allow_extra)
+
+
 def _with_times(rows: DataFrame, message_format: Format) -> DataFrame:
     """Replace the text of each time field by its instant."""
     texts = {field.column: f"_text_{field.column}" for field in message_format if field.kind == "time"}

@@ -19,6 +19,8 @@ from tickloom.messages.formats import CANDLE, Field, Format
 TOPIC_OF_SOURCE = lookup("source", {RECONCILED: RECONCILED_TOPIC, CALCULATED: CALCULATED_TOPIC}, OFFICIAL_TOPIC)
 SOURCE_OF_TOPIC = lookup("topic", {CALCULATED_TOPIC: CALCULATED}, OFFICIAL)
 
+BAD_BAR = "the bar breaks the candle schema"
+
 
 def payload_of(message_format: Format, columns: list[str]) -> str:
     """A row with these columns as JSON, with ISO-8601 UTC times and without null fields."""
@@ -80,8 +82,20 @@ def quarantine_messages(
 
 def bad_bar_messages(bars: DataFrame) -> DataFrame:
     """Error messages for the vendor bars that aren't ``valid``. A bar's message is the same whenever it is made."""
-    reason = "the bar breaks the candle schema"
-    return quarantine_messages(bars.where("NOT valid"), CANDLE, reason, message_id="bar_id", rejected_at="created_at")
+    return quarantine_messages(bars.where("NOT valid"), CANDLE, BAD_BAR, message_id="bar_id", rejected_at="created_at")
+
+
+def bar_messages(bars: DataFrame) -> DataFrame:
+    """A candle message for each ``valid`` vendor bar, and ``bad_bar_messages`` for the others, in one pass."""
+    return bars.select("*", *named(original=payload_of(CANDLE, bars.columns))).select(
+        *named(
+            message_id="bar_id",
+            topic=f"if(valid, {TOPIC_OF_SOURCE}, {literal(ERROR_TOPIC)})",
+            message_key="if(valid, symbol, NULL)",
+            payload=f"if(valid, original, {error_payload('created_at', literal(BAD_BAR), 'original')})",
+            published_at="created_at",
+        )
+    )
 
 
 def _wire_value(field: Field) -> str:

@@ -7,8 +7,9 @@ from tickloom.functions.sql import exprs, literal, lookup, named
 from tickloom.functions.symbols import event_id
 from tickloom.market import ERROR_TOPIC, OFFICIAL, TICK_TOPIC
 from tickloom.messages.encoding import error_payload, payload_of
+from tickloom.messages.flat import FlatObjects
 from tickloom.messages.formats import TICK, Field
-from tickloom.messages.parsing import WELL_FORMED, field_as, field_type, field_value, is_type, parse_payloads
+from tickloom.messages.parsing import PARSED, WELL_FORMED, is_type, read_fields, type_column
 from tickloom.operators.reuse import evaluate_once
 
 WHOLE_MILLIS_TEXT = r"\A\d{1,14}\z"
@@ -17,6 +18,12 @@ YEAR_10000_MILLIS = 253_402_300_800_000
 
 NUMBERS = tuple(field.name for field in TICK if field.kind == "number")
 
+FLAT_FRAMES = FlatObjects(
+    {"id": "text", "symbol": "text", "time": "numeral", **dict.fromkeys(NUMBERS, "number")},
+    nullable=("id", "symbol", *NUMBERS),
+    allow_extra=True,
+)
+
 # Why a frame is rejected, by the stage at which it fails.
 REJECTIONS = {
     "malformed": "the frame is not one strict JSON object",
@@ -30,8 +37,9 @@ def read_frames(frames: DataFrame) -> DataFrame:
 
     The outcome is ``tick``, ``heartbeat`` for a frame without a price, or a key of ``REJECTIONS``.
     """
-    types = {name: f"_type_{name}" for name in ("id", "symbol", "time", *NUMBERS)}
-    typed = evaluate_once(parse_payloads(frames), **{found: field_type(name) for name, found in types.items()})
+    types = {name: type_column(name) for name in FLAT_FRAMES.kinds}
+    texts = {"id": "_id", "symbol": "_symbol", "time": "_millis"}
+    typed = read_fields(frames, FLAT_FRAMES, {**texts, **{name: name for name in NUMBERS}})
 
     def is_blank(name: str) -> str:
         return f"({is_type(types[name], 'null')}) IS NOT FALSE"
@@ -40,13 +48,7 @@ def read_frames(frames: DataFrame) -> DataFrame:
         excused = is_blank(field.name) if field.nullable else "FALSE"
         return f"if({field.rule.holds(field.column)} OR {excused}, NULL, {literal(field.name)})"
 
-    vendor_id = field_as("id", "text", types["id"])
-    values = evaluate_once(
-        typed,
-        symbol=f"if({vendor_id} = '' OR {is_blank('id')}, {field_as('symbol', 'text', types['symbol'])}, {vendor_id})",
-        _millis=f"try_cast({field_value('time')} AS STRING)",
-        **{name: field_as(name, "number", types[name]) for name in NUMBERS},
-    )
+    values = typed.withColumns(exprs(symbol=f"if(_id = '' OR {is_blank('id')}, _symbol, _id)"))
     faults = ", ".join(fault(field) for field in TICK if field.name in types)
     judged = evaluate_once(values, ts=_frame_time("_millis", types["time"]), _faults=f"concat_ws(', ', {faults})")
     outcome = f"""CASE WHEN NOT {WELL_FORMED} THEN 'malformed'
@@ -60,7 +62,7 @@ def read_frames(frames: DataFrame) -> DataFrame:
         .withColumns(
             exprs(reason=reason, event_id=event_id(), ingestion_timestamp="received_at", source=literal(OFFICIAL))
         )
-        .drop("_fields", "_millis", "_faults", *types.values())
+        .drop(*PARSED, "_faults", *texts.values(), *types.values())
     )
 
 

@@ -2,14 +2,19 @@
 
 ``from_json`` cannot tell ``7`` from ``"7"``, nor an absent field from a null one. Payloads are
 therefore parsed once into a map of variants, in the column ``_fields``, and read from there.
+``read_fields`` spares flat payloads that cost, as their types are known beforehand.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from tickloom.functions.sql import literal
+from tickloom.messages.flat import FlatObjects
 from tickloom.operators.reuse import evaluate_once
 
-WELL_FORMED = "_fields IS NOT NULL"
+WELL_FORMED = "(_flat IS NOT NULL OR _fields IS NOT NULL)"
+PARSED = ("_flat", "_fields")
 
 # How ``schema_of_variant`` names the JSON types; numbers are BIGINT, DECIMAL or DOUBLE.
 TYPE_TESTS = {
@@ -25,17 +30,39 @@ MANY_DIGITS = 300
 STRING_OR_NUMBER = r'"(?:[^"\\]++|\\.)*+"|(\d[\d.eE+-]*+)'
 
 
-def parse_payloads(messages: DataFrame) -> DataFrame:
-    """Add ``_fields``, which is null unless ``payload`` is exactly one strict JSON object.
+def read_fields(messages: DataFrame, expected: FlatObjects, columns: Mapping[str, str]) -> DataFrame:
+    """Add each named field's value, as ``field_as`` gives it, in its column, and its type in its ``type_column``.
+
+    A well-formed payload is held in one of the ``PARSED`` columns. In a flat one, a null counts as absent and
+    a numeral as text.
+    """
+    parsed = parse_payloads(evaluate_once(messages, _flat=expected.read(columns)), only="_flat IS NULL")
+    types, values = {}, {}
+    for name, column in columns.items():
+        kind, flat = expected.kinds[name], f"_flat.`{name}`"
+        declared = literal("DOUBLE" if kind == "number" else "STRING")
+        types[type_column(name)] = f"if({flat} IS NULL, {field_type(name)}, {declared})"
+        values[column] = f"coalesce({flat}, {field_as(name, kind, type_column(name))})"
+    return evaluate_once(evaluate_once(parsed, **types), **values)
+
+
+def type_column(name: str) -> str:
+    """The column in which ``read_fields`` leaves a field's type."""
+    return f"_type_{name}"
+
+
+def parse_payloads(messages: DataFrame, only: str = "TRUE") -> DataFrame:
+    """Add ``_fields``, which is null unless the row meets ``only`` and ``payload`` is exactly one strict JSON object.
 
     Spark's parser stops after the first value and would overlook trailing text. So the payload
     is parsed as the first element of a list, and must be followed directly by its own checksum.
     """
     seal = "string(xxhash64(payload))"
     sealed = f"""concat('[', payload, ',{{"', {seal}, '":0}}]')"""
-    parsed = evaluate_once(messages, _list=f"try_cast(try_parse_json({sealed}) AS ARRAY<MAP<STRING, VARIANT>>)")
+    objects = f"try_cast(try_parse_json({sealed}) AS ARRAY<MAP<STRING, VARIANT>>)"
+    parsed = evaluate_once(messages, _list=f"if({only}, {objects}, NULL)")
     is_object = f"size(_list) = 2 AND map_contains_key(get(_list, 1), {seal}) AND ({_overflows()}) IS NOT TRUE"
-    return evaluate_once(parsed, _fields=f"if({is_object}, get(_list, 0), NULL)").drop("_list")
+    return evaluate_once(parsed, _fields=f"if(_list IS NOT NULL AND {is_object}, get(_list, 0), NULL)").drop("_list")
 
 
 def field_value(name: str) -> str:
@@ -54,7 +81,12 @@ def is_type(found: str, kind: str) -> str:
 
 
 def field_as(name: str, kind: str, found: str | None = None) -> str:
-    """A field's value if it is of the JSON type ``kind``, else null. Objects come as JSON text."""
+    """A field's value if it is of the JSON type ``kind``, else null. Objects come as JSON text.
+
+    A ``numeral`` is a number that may be in quotes. It comes as text, whatever its type is.
+    """
+    if kind == "numeral":
+        return f"try_cast({field_value(name)} AS STRING)"
     sql_type = "DOUBLE" if kind == "number" else "STRING"
     return f"if({is_type(found or field_type(name), kind)}, try_cast({field_value(name)} AS {sql_type}), NULL)"
 

@@ -39,6 +39,10 @@ ARROW_CODECS = {"uncompressed": "none", "lz4_raw": "lz4"}
 BATCHES_PER_ROW_GROUP = 16
 ROWS_PER_BATCH = 10_000
 READ_TASKS_PER_CORE = 2
+WRITE_BUFFER_BYTES = 64 * 1024
+
+# In a file of fewer rows, setting up a dictionary for each column takes longer than writing them.
+ROWS_FOR_DICTIONARY = 500
 
 
 def write_folders(
@@ -70,9 +74,11 @@ def write_folders(
             name = f"part-{number:05d}-{attempt}.parquet"
             groups = map(pa.Table.from_batches, batched((piece for _, piece in pieces), BATCHES_PER_ROW_GROUP))
             group = next(groups)
-            with pq.ParquetWriter(
-                f"{staging}/{attempt}/{name}", group.schema, write_page_checksum=True, **options
-            ) as writer:
+            encoding = {"use_dictionary": len(group) >= ROWS_FOR_DICTIONARY, **options}
+            with (
+                pa.output_stream(f"{staging}/{attempt}/{name}", None, WRITE_BUFFER_BYTES) as sink,
+                pq.ParquetWriter(sink, group.schema, write_page_checksum=True, **encoding) as writer,
+            ):
                 while group is not None:
                     writer.write_table(group)
                     group = next(groups, None)
@@ -151,7 +157,7 @@ def read_files(listed: DataFrame, schema: Schema, levels: Sequence[str], carried
     def contents(path: str) -> Iterator[pa.RecordBatch]:
         with pa.OSFile(path.removeprefix("file:")) as source:
             file = pq.ParquetFile(source, coerce_int96_timestamp_unit="us", page_checksum_verification=True)
-            for batch in file.iter_batches(ROWS_PER_BATCH, use_threads=False):
+            for batch in file.iter_batches(ROWS_PER_BATCH, columns=layout.names, use_threads=False):
                 if batch.schema != layout:
                     found = dict(zip(batch.schema.names, batch.columns))
                     batch = pa.record_batch({name: found.get(name, pa.nulls(len(batch))) for name in layout.names})

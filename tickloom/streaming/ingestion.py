@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tickloom.candles.vendor import normalized_bars
-from tickloom.messages.encoding import bad_bar_messages, candle_messages
+from tickloom.messages.encoding import bar_messages
 from tickloom.messages.feed import outgoing_messages, read_frames
 from tickloom.sources.store import Store
 from tickloom.streaming.service import Batch, Service
@@ -27,8 +27,6 @@ def bar_ingestor(store: Store, fetched: DataFrame) -> Service:
     name = "bar_ingestor"
 
     def publish(batch: Batch) -> None:
-        bars = normalized_bars(batch.rows)
-        candles = candle_messages(bars.where("valid"), message_id="bar_id", published_at="created_at")
-        store.topics.publish(candles.unionByName(bad_bar_messages(bars)), name, batch.retry_since)
+        store.topics.publish(bar_messages(normalized_bars(batch.rows)), name, batch.retry_since)
 
     return Service(name, fetched, publish, store.checkpoints)
