@@ -1,5 +1,6 @@
 """Lakes of many symbols: tasks write, list and read the files, which stay interchangeable with Spark's own."""
 
+import re
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -102,3 +103,14 @@ def test_only_long_lake_files_pay_for_dictionaries(spark, store):
     for symbol, has_dictionary in (("RARE", False), ("BUSY", True)):
         files = Path(store.tick_lake.path, f"symbol={symbol}").rglob("*.parquet")
         assert {pq.read_metadata(file).row_group(0).column(0).has_dictionary_page for file in files} == {has_dictionary}
+
+
+def test_the_folders_of_archived_candles_are_found_without_reading_their_prices(spark, store, capsys):
+    candles = frame(spark, "market_candles", [candle(0, symbol=symbol, source=OFFICIAL) for symbol in PLAIN_SYMBOLS])
+    lake = store.candle_lake(OFFICIAL)
+    lake.append(candles)
+    store.candles.upsert(candles)
+    archived_candles(store).explain()
+    (reading,) = re.findall(r"MapInArrow.*", capsys.readouterr().out)
+    assert "message_id#" in reading and "close#" not in reading
+    assert rows_of(lake.read("ts", "source"), "folder") == rows_of(lake.read()["ts", "source", "folder"], "folder")

@@ -80,8 +80,8 @@ def republish_candles(store: Store, candles: DataFrame) -> None:
 
 def archived_candles(store: Store) -> DataFrame:
     """The current candles, each with the lake ``folder`` that holds the message it came in."""
-    areas = reduce(DataFrame.unionByName, (store.candle_lake(source).read() for source in (OFFICIAL, CALCULATED)))
-    folders = areas.select(*CANDLE_KEY, "folder", *named(revision="message_id")).distinct()
+    areas = (store.candle_lake(source).read(*CANDLE_KEY, "message_id") for source in (OFFICIAL, CALCULATED))
+    folders = reduce(DataFrame.unionByName, areas).withColumnRenamed("message_id", "revision").distinct()
     current = current_candles(store.candles.versions())
     return current.join(folders, [*CANDLE_KEY, "revision"], "left").select(*CANDLES, "folder")
 
