feature_store_backfill: store features where they are computed

Symptom: A backfill over 0.03 GB of candles and features shuffled 215 MB.
Evidence: Computed features were shuffled twice: 39 MB to meet their stored times, and 126 MB, fifteen rows a bar, to be written.
Fix: Stored times join the narrow bars in the shuffle that resolves candle versions, and tasks sized from the number of bars compute, sort and write the features; the write still gathers rows that would make oversized tasks or small files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 851 -> 742 s, shuffle 2.28 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.32 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 3384 -> 3153 s, shuffle 14.33 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 1.88 GB, longest task 89 -> 8 s, peak JVM execution memory of a task 419 -> 352 MB; with hot keys, at 1 GB of input CPU 793 -> 683 s, shuffle 2.27 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.32 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.sql import exprs, literal, named, one_of, window_spec
 from tickloom.functions.times import interval_length
-from tickloom.market import CANDLE_KEY, CANDLE_VERSION, OFFICIAL, RECONCILED, SERIES, SOURCE_SERIES
+from tickloom.market import BAR_KEY, CANDLE_KEY, CANDLE_VERSION, OFFICIAL, RECONCILED, SERIES, SOURCE_SERIES
 from tickloom.operators.chunks import locate, ordinal, span_offsets, span_sizes
 from tickloom.operators.ranking import latest_per_key, top_per_key
 from tickloom.sources.datasets import within
@@ -26,9 +26,9 @@ def of_intervals(candles: DataFrame, intervals: Sequence[str]) -> DataFrame:
     return candles.where(one_of("bar_interval", intervals))
 
 
-def current_candles(candles: DataFrame) -> DataFrame:
-    """The newest version of each candle."""
-    return latest_per_key(candles, CANDLE_KEY, version_columns(candles))
+def current_candles(candles: DataFrame, key: Sequence[str] = CANDLE_KEY) -> DataFrame:
+    """The newest version of each candle, partitioned by the ``key`` that tells candles apart."""
+    return latest_per_key(candles, key, version_columns(candles))
 
 
 def newest_candles(candles: DataFrame, limit: int) -> DataFrame:
@@ -52,15 +52,18 @@ def newest_trusted(candles: DataFrame, limit: int) -> DataFrame:
     return _newest(usable, _trusted_spans(usable), limit).withColumns(exprs(fallback=IS_OFFICIAL))
 
 
-def trusted_bars(candles: DataFrame) -> DataFrame:
+def trusted_bars(candles: DataFrame, key: Sequence[str] = CANDLE_KEY) -> DataFrame:
     """The whole history of each series' trusted source, located for ``operators.chunks``."""
     usable = _trustworthy(candles)
-    return _located(usable, _trusted_spans(usable))
+    return _located(usable, _trusted_spans(usable), key)
 
 
 def reconciled_bars(candles: DataFrame) -> DataFrame:
-    """Like ``trusted_bars``, but without falling back to official candles."""
-    return trusted_bars(candles.where(IS_RECONCILED))
+    """Like ``trusted_bars``, but without falling back to official candles.
+
+    With a single source the bar is the whole key, so a join on it shares the shuffle that resolves the versions.
+    """
+    return trusted_bars(candles.where(IS_RECONCILED), BAR_KEY)
 
 
 def trusted_minutes(candles: DataFrame) -> DataFrame:
@@ -83,8 +86,8 @@ def _trusted_spans(candles: DataFrame) -> DataFrame:
     return span_offsets(chosen.drop("trusted"), SOURCE_SERIES)
 
 
-def _located(candles: DataFrame, spans: DataFrame) -> DataFrame:
-    return current_candles(locate(candles, spans, SOURCE_SERIES, interval_length()))
+def _located(candles: DataFrame, spans: DataFrame, key: Sequence[str] = CANDLE_KEY) -> DataFrame:
+    return current_candles(locate(candles, spans, SOURCE_SERIES, interval_length()), key)
 
 
 def _newest(candles: DataFrame, spans: DataFrame, limit: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """The features that the store lacks, or holds in a version older than their candles."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,20 @@ from tickloom.features.history import indicator_history
 from tickloom.features.indicators import FEATURE_NAMES, HISTORY_BARS, OWN_FEATURES, own_features
 from tickloom.functions.sql import exprs, literal, named
 from tickloom.market import BAR_KEY
+from tickloom.operators.chunks import CHUNK_ROWS
+from tickloom.session import task_rows
 
+STORED_AT = {name: f"{name}_at" for name in FEATURE_NAMES}
 
-def due_features(
-    bars: DataFrame, market: DataFrame, stored: DataFrame, now: datetime, history: int = HISTORY_BARS
-) -> DataFrame:
-    """The defined features at every located bar that are ``missing`` from the stored ones, or ``outdated`` there.
+
+def with_stored_times(bars: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add the ``STORED_AT`` columns: when each feature of a bar was last computed, if ever."""
+    newest = {column: f"max(computed_at) FILTER (WHERE feature_name = '{name}')" for name, column in STORED_AT.items()}
+    return bars.join(stored.groupBy(*BAR_KEY).agg(*named(**newest)), list(BAR_KEY), "left")
+
+
+def due_features(bars: DataFrame, market: DataFrame, now: datetime, history: int = HISTORY_BARS) -> DataFrame:
+    """The defined features that are ``missing`` or ``outdated`` at located, materialized bars ``with_stored_times``.
 
     ``market`` has the context symbols' bars. A feature is outdated if a candle of its window was created after its
     last computation. New values are dated no earlier than their candles, so storing them leaves nothing due.
@@ -24,13 +33,11 @@ def due_features(
         aged = chunk.withColumns(exprs(inputs_at=f"max(created_at) OVER ({series} ROWS {history - 1} PRECEDING)"))
         return own_features(aged, series, history)
 
-    fresh = with_context(indicator_history(bars, with_age, [*OWN_FEATURES, "inputs_at"], history=history), bars, market)
-    last_computed = stored.groupBy(*BAR_KEY).agg(
-        *named(**{f"{name}_at": f"max(computed_at) FILTER (WHERE feature_name = '{name}')" for name in FEATURE_NAMES})
-    )
-    entries = ", ".join(f"'{name}', {name}, {name}_at" for name in FEATURE_NAMES)
+    columns = [*OWN_FEATURES, "inputs_at", *STORED_AT.values()]
+    fresh = indicator_history(bars, with_age, columns, history=history, tasks=_tasks_for(bars))
+    entries = ", ".join(f"'{name}', {name}, {column}" for name, column in STORED_AT.items())
     return (
-        fresh.join(last_computed, list(BAR_KEY), "left")
+        with_context(fresh, bars, market)
         .selectExpr(
             *BAR_KEY, "inputs_at", f"stack({len(FEATURE_NAMES)}, {entries}) AS (feature_name, feature_value, stored_at)"
         )
@@ -42,3 +49,10 @@ def due_features(
             *named(computed_at=f"greatest({literal(now)}, inputs_at)", reason="nvl2(stored_at, 'outdated', 'missing')"),
         )
     )
+
+
+def _tasks_for(bars: DataFrame) -> int:
+    """Enough tasks for each to store its own features. They are planned half full, since chunks are not cut."""
+    spark = bars.sparkSession
+    bars_per_task = max(task_rows(spark) // (2 * len(FEATURE_NAMES)), CHUNK_ROWS)
+    return max(math.ceil(bars.count() / bars_per_task), spark.sparkContext.defaultParallelism)

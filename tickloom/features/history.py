@@ -12,14 +12,19 @@ from tickloom.operators.recurrences import decayed_sums
 
 
 def indicator_history(
-    bars: DataFrame, step: WindowStep, names: Sequence[str], chunk_rows: int = CHUNK_ROWS, history: int = HISTORY_BARS
+    bars: DataFrame,
+    step: WindowStep,
+    names: Sequence[str],
+    chunk_rows: int = CHUNK_ROWS,
+    history: int = HISTORY_BARS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The named columns of an indicator step at every bar but each series' first."""
 
     def computed(chunk: DataFrame, series: str) -> DataFrame:
         return step(with_previous_close(chunk, series), series)
 
-    everywhere = in_chunks(bars, SERIES, history - 1, computed, chunk_rows=max(chunk_rows, history - 1))
+    everywhere = in_chunks(bars, SERIES, history - 1, computed, chunk_rows=max(chunk_rows, history - 1), tasks=tasks)
     return everywhere.where("bar_count >= 2").select(*BAR_KEY, *names)
 
 

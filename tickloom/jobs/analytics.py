@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tickloom.candles.reads import IS_RECONCILED, newest_trusted, of_intervals, reconciled_bars
-from tickloom.features.backfill import due_features
+from tickloom.features.backfill import due_features, with_stored_times
 from tickloom.features.indicators import HISTORY_BARS
 from tickloom.features.live import feature_rows, newest_indicators
 from tickloom.functions.sql import exprs, literal, named
@@ -116,12 +116,13 @@ def backfill_features(
 ) -> FeatureBackfill:
     """Append the features that are missing or outdated at any reconciled candle. A second run appends nothing."""
     needed = _with_context_symbols(candles if intervals is None else of_intervals(candles, intervals), symbols)
-    bars = materialize(reconciled_bars(needed))
-    due = materialize(due_features(only_symbols(bars, symbols), bars, store.features.read(), now, history))
+    current = reconciled_bars(needed).drop("event_id", "source", "reconciliation_status")
+    bars = materialize(with_stored_times(current, store.features.read()))
+    due = materialize(due_features(only_symbols(bars, symbols), bars, now, history))
     series = only_symbols(needed.groupBy(*SERIES).agg(*named(usable=f"bool_or({IS_RECONCILED})")), symbols)
     run = FeatureBackfill(due, due.count(), materialize(series.where("NOT usable").select(*SERIES)))
     if run.written:
-        store.features.append(due)
+        store.features.append(due, materialized=True)
     logger.info("wrote %d features", run.written)
     _record_unreconciled(store, run.left_out, now, "left out")
     return run

@@ -50,17 +50,19 @@ def in_chunks(
     *,
     ahead: bool = False,
     chunk_rows: int = CHUNK_ROWS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Apply window functions that see up to ``reach`` earlier rows, or later ones with ``ahead``.
 
-    The result equals that of one window over each whole series.
+    The result equals that of one window over each whole series. ``tasks`` asks for so many partitions of about
+    equal size, in which chunks with the same last key and place in their series lie together.
     """
     if not 0 < reach <= chunk_rows:
         raise ValueError(f"reach must be between 1 and {chunk_rows}, not {reach}")
     start = "_rows_after" if ahead else "_rows_before"
     end = f"{start} + _span_rows"
     home, *readers = (f"({place}) div {chunk_rows}" for place in (start, end, f"{end} + {reach - 1}"))
-    return _overlapping(located, keys, home, readers, step)
+    return _overlapping(located, keys, home, readers, step, tasks)
 
 
 def on_grid(
@@ -78,8 +80,10 @@ def on_grid(
 
 
 def _overlapping(
-    rows: DataFrame, keys: Sequence[str], home: str, readers: Sequence[str], step: WindowStep
+    rows: DataFrame, keys: Sequence[str], home: str, readers: Sequence[str], step: WindowStep, tasks: int | None = None
 ) -> DataFrame:
     """Copy each row to the chunks that read it, and keep its result in its home chunk only."""
     copies = rows.withColumns(exprs(_chunk=f"explode(array_distinct(array({', '.join([home, *readers])})))"))
+    if tasks:
+        copies = copies.repartitionByRange(tasks, keys[-1], "_chunk", *keys[:-1])
     return step(copies, window_spec([*keys, "_chunk"], ["ts"])).where(f"_chunk = {home}").drop("_chunk")

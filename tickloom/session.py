@@ -9,6 +9,10 @@ from urllib.parse import urlparse
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+# Roughly what a record of a few names, times and numbers takes in a compressed shuffle.
+SHUFFLED_ROW_BYTES = 32
 
 # No result depends on these; they make jobs faster, their output easier to read, and checkpoints short-lived.
 RECOMMENDED_SETTINGS = {
@@ -48,6 +52,16 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(name, value)
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """How many shuffled bytes the session wants one task to take."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(TASK_BYTES_SETTING))
+
+
+def task_rows(spark: SparkSession) -> int:
+    """About how many records a rebalance gives one task."""
+    return max(task_bytes(spark) // SHUFFLED_ROW_BYTES, 1)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -11,12 +11,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.sql import any_of, exprs, literal, named, struct_of, window_spec
+from tickloom.functions.sql import all_of, any_of, exprs, literal, named, struct_of, window_spec
 from tickloom.functions.times import in_range, utc_month
 from tickloom.operators.ranking import latest_per_key
 from tickloom.operators.reuse import broadcast_if_small
 from tickloom.schemas import Schema
-from tickloom.session import scoped_settings
+from tickloom.session import scoped_settings, task_rows
 from tickloom.sources import files, mounted
 from tickloom.sources.folders import ORIGIN, WRITE_OPTIONS, WRITE_SETTINGS, FolderTree, conform, no_rows
 from tickloom.sources.tables import FILES_PER_BATCH, file_stream
@@ -26,6 +26,10 @@ MONTH_COLUMN = "store_month"
 # A lookup filters by a time range for each of its newest months, and by one range for all older ones.
 SEPARATE_RANGES = 16
 
+# Rows are gathered before a write if their tasks would, on average, leave more or shorter files than this.
+FILES_PER_TASK = 4
+ROWS_PER_FILE = 1_000
+
 
 def by_month(time_column: str = "ts") -> dict[str, str]:
     """The folder layout of a table that is divided by UTC month."""
@@ -70,19 +74,27 @@ class Dataset:
         placed = no_rows(self.spark, self.schema).withColumns(exprs(**self.folders))
         return FolderTree(self.spark, self.path, dict(placed.dtypes), list(self.folders), self.many_folders)
 
-    def append(self, rows: DataFrame, retry_since: datetime | None = None, *, file_key: str | None = None) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        retry_since: datetime | None = None,
+        *,
+        file_key: str | None = None,
+        materialized: bool = False,
+    ) -> None:
         """Add rows. When repeating an attempt begun at ``retry_since``, add only what it didn't.
 
-        Rows that differ in the expression ``file_key`` never share a file.
+        Rows that differ in the expression ``file_key`` never share a file. Rows that are ``materialized`` are cheap
+        to measure, and are written without a shuffle if their partitions already make good files.
         """
         rows = self.missing(rows, retry_since) if retry_since else conform(rows, self.schema)
         placed = rows.withColumns(exprs(**self.folders))
         if mount := self.tree.mount:
-            arranged = self._by_file(placed, file_key) if file_key else self._in_lanes(placed)
+            arranged = self._by_file(placed, file_key) if file_key else self._in_lanes(placed, materialized)
             with scoped_settings(rows.sparkSession, {**WRITE_SETTINGS, **self.settings}):
                 mounted.write_folders(arranged, mount, list(self.folders), self.order, ["_key"] if file_key else [])
             return
-        arranged = self._kept_apart(placed, file_key) if file_key else self._in_lanes(placed)
+        arranged = self._kept_apart(placed, file_key) if file_key else self._in_lanes(placed, materialized)
         # Writes that share a staging folder would publish what a crashed one left behind in it.
         options = {**WRITE_OPTIONS, "mapreduce.job.application.attempt.id": secrets.randbelow(2**31 - 1) + 1}
         with scoped_settings(rows.sparkSession, {**WRITE_SETTINGS, **self.settings}):
@@ -139,15 +151,24 @@ class Dataset:
         month = f"try_cast(regexp_extract(_folder, '{MONTH_COLUMN}=([0-9]+)', 1) AS INT)"
         return self.tree.merge(f"{month} < {first_open.year * 100 + first_open.month}", self.order)
 
-    def _in_lanes(self, placed: DataFrame) -> DataFrame:
+    def _in_lanes(self, placed: DataFrame, materialized: bool) -> DataFrame:
         if not self.order:
             return placed
-        return (
-            placed.withColumns(exprs(_lane=f"pmod(xxhash64(*), {self.lanes})"))
-            .hint("rebalance", *self.folders, "_lane")
-            .drop("_lane")
-            .sortWithinPartitions(*self.folders, *self.order)
+        if not (materialized and self._is_well_spread(placed)):
+            lane = exprs(_lane=f"pmod(xxhash64(*), {self.lanes})")
+            placed = placed.withColumns(lane).hint("rebalance", *self.folders, "_lane").drop("_lane")
+        return placed.sortWithinPartitions(*self.folders, *self.order)
+
+    def _is_well_spread(self, placed: DataFrame) -> bool:
+        """Whether no partition is too large to sort, and together they would not leave many small files."""
+        sizes = placed.groupBy(*named(task="spark_partition_id()"), *self.folders).count()
+        tasks = sizes.groupBy("task").agg(*named(records="sum(count)", files="count(*)"))
+        conditions = (
+            f"max(records) <= {task_rows(placed.sparkSession)}",
+            f"count(*) <= {self.lanes} OR avg(files) <= {FILES_PER_TASK}",
+            f"sum(records) >= {ROWS_PER_FILE} * sum(files)",
         )
+        return bool(tasks.selectExpr(all_of(conditions)).first()[0])
 
     def _by_file(self, placed: DataFrame, file_key: str) -> DataFrame:
         file = [*self.folders, "_key"]
