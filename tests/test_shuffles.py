@@ -1,13 +1,14 @@
 """Jobs leave rows in the tasks that hold them, unless that would make large tasks or small files."""
 
 import re
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_as_defined, at, candle, differences, frame, rows_of, write_table
+from tests.support import assert_as_defined, at, candle, differences, frame, rows_of, tick, write_table
 from tickloom.jobs.analytics import backfill_features
 from tickloom.plans.snapshot import NOW
 from tickloom.session import scoped_settings
@@ -93,3 +94,30 @@ def test_materialized_rows_are_gathered_only_if_badly_spread(spark, store, plans
         store.ticks.append(ticks.checkpoint(), materialized=True)
     (writing,) = plans(path="tables/ticks")
     assert (bool(shuffles(writing)), store.ticks.read().count()) == (gathered, count)
+
+
+def test_lake_files_are_merged_without_shuffling_their_ticks(spark, store, plans):
+    # Made up for the test: enough symbols for a wide lake, odd ones, a repeated tick, and ticks without a time.
+    symbols = [*(f"S{number}" for number in range(40)), "", "007", "A/b", None]
+    ticks = [tick(seconds, symbol=symbol) for symbol in symbols for seconds in (7200, 0, 0, 3600)]
+    ticks += [tick(1, symbol="S0", ingestion_timestamp=None), tick(1, symbol="S0", ts=None)]
+    lake, given = store.tick_lake, frame(spark, "market_ticks", ticks)
+    lake.append(given, file_key="hour(ingestion_timestamp)")
+    assert lake.merge_days(date(2026, 1, 6)) == 3 * len(symbols) + 1
+
+    filing, merging = plans("MapInArrow", path="/moves")
+    assert " AS year#" not in filing.partition("Exchange")[2]
+    assert not shuffles(merging)
+    assert not differences(lake.read().select(*given.columns).toArrow(), given.toArrow())
+    assert lake.dataset.tree.live_files().count() == len(symbols) + 1
+    assert_files_sorted(f"{lake.path}/_merged", "ts")
+
+
+def test_a_large_folder_is_merged_in_pieces_by_more_tasks(spark, store):
+    quiet = [tick(0, symbol=f"S{number}") for number in range(40)]
+    lake, ticks = store.tick_lake, frame(spark, "market_ticks", quiet + [tick(60 * minute) for minute in range(60)])
+    lake.append(ticks, file_key="minute(ingestion_timestamp)")
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "1", TASK_SIZE: "8k"}):
+        assert lake.dataset.tree.merge("TRUE", lake.dataset.order, file_bytes=16_000) == 60
+    assert 1 < len(list(Path(lake.path, "_merged").rglob("*.parquet"))) < 20
+    assert not differences(lake.read().select(*ticks.columns).toArrow(), ticks.toArrow())

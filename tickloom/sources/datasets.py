tick_lake_compaction: shuffle only what tasks cannot read or derive

Symptom: Filing and compacting 0.04 GB of ticks shuffled 171 MB.
Evidence: The merge scattered a folder's files over tasks and then shuffled 52 MB of ticks back together, and the 117 MB of the first write carried five columns that follow from each tick.
Fix: On a wide, mounted lake the merge deals out file names by folder and piece to tasks that grow in number with the bytes, and each reads, sorts and writes its own files; folder columns are added after the write's shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 759 -> 645 s, shuffle 1.44 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 2824 -> 2734 s, shuffle 8.57 -> 4.96 GB, spill 0.19 -> 0.18 GB, read 2.59 -> 2.59 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 778 -> 668 s, shuffle 1.49 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 403 -> 436 MB.

@@ -90,7 +90,7 @@ class Dataset:
         rows = self.missing(rows, retry_since) if retry_since else conform(rows, self.schema)
         placed = rows.withColumns(exprs(**self.folders))
         if mount := self.tree.mount:
-            arranged = self._by_file(placed, file_key) if file_key else self._in_lanes(placed, materialized)
+            arranged = self._by_file(rows, file_key) if file_key else self._in_lanes(placed, materialized)
             with scoped_settings(rows.sparkSession, {**WRITE_SETTINGS, **self.settings}):
                 mounted.write_folders(arranged, mount, list(self.folders), self.order, ["_key"] if file_key else [])
             return
@@ -170,9 +170,10 @@ class Dataset:
         )
         return bool(tasks.selectExpr(all_of(conditions)).first()[0])
 
-    def _by_file(self, placed: DataFrame, file_key: str) -> DataFrame:
-        file = [*self.folders, "_key"]
-        return placed.withColumns(exprs(_key=file_key)).repartition(*file).sortWithinPartitions(*file, *self.order)
+    def _by_file(self, rows: DataFrame, file_key: str) -> DataFrame:
+        """Folder and key follow from a row, so they are added after the shuffle instead of being sent along."""
+        file = exprs(**self.folders, _key=file_key)
+        return rows.repartition(*file.values()).withColumns(file).sortWithinPartitions(*file, *self.order)
 
     def _kept_apart(self, placed: DataFrame, file_key: str) -> DataFrame:
         """Spark writes one file per task and folder, so a folder's keys are numbered and sent to consecutive tasks."""

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from tickloom.functions.sql import exprs, literal, named, one_of
 from tickloom.operators.reuse import broadcast_if_small, materialize
 from tickloom.schemas import Schema, ddl
-from tickloom.session import scoped_settings
+from tickloom.session import scoped_settings, task_bytes
 from tickloom.sources import files, mounted
 
 MERGED_FILE_BYTES = 256 * 1024 * 1024
@@ -34,6 +34,10 @@ FEW_FOLDERS = 32
 WRITE_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Outside a fused stage, a sort takes all its input before the next step starts. A task that reads, sorts and writes
+# files then reuses one Python worker instead of holding two in memory.
+MOUNTED_MERGE_SETTINGS = {**WRITE_SETTINGS, "spark.sql.codegen.wholeStage": "false"}
+
 # Where a row is stored: its folder below the top, as spelled on disk, its file's name, and that file's age.
 ORIGIN: Schema = {"_folder": "string", "_file": "string", "_written_at": "timestamp"}
 LISTING: Schema = {"path": "string", "length": "bigint", **ORIGIN}
@@ -102,15 +106,9 @@ class FolderTree:
         replaced = listed.join(crowded, "_folder", "left_semi")
         if count := replaced.count():
             run = f"run={uuid.uuid4().hex}"
-            merged = (
-                self._rows_of(replaced, wide)
-                .join(crowded, "_folder")
-                .withColumns(exprs(_piece="pmod(xxhash64(_file), _pieces)"))
-                .repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), "_folder", "_piece")
-                .select(*self.schema)
-                .sortWithinPartitions(*self.levels, *order)
-            )
-            with scoped_settings(self.spark, WRITE_SETTINGS):
+            rows = self._rows_by_piece(replaced, crowded, wide)
+            merged = rows.select(*self.schema).sortWithinPartitions(*self.levels, *order)
+            with scoped_settings(self.spark, MOUNTED_MERGE_SETTINGS if wide else WRITE_SETTINGS):
                 if self.mount:
                     mounted.write_folders(merged, f"{self.mount}/_merged/{run}", self.levels, order)
                 else:
@@ -118,6 +116,20 @@ class FolderTree:
             replaced.select("_folder", "_file").write.options(**WRITE_OPTIONS).parquet(f"{self.path}/_replaced/{run}")
         return count
 
+    def _rows_by_piece(self, listed: DataFrame, folders: DataFrame, wide: bool) -> DataFrame:
+        """The rows of the listed files, with each of the ``_pieces`` of the folders whole in one partition.
+
+        A piece is made of whole files. So where tasks read the files, only the names are shuffled, not the rows.
+        """
+        by_size = listed.selectExpr(f"ceil(sum(length) / {task_bytes(self.spark)})").first()[0]
+        tasks = max(by_size, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+
+        def by_piece(items: DataFrame) -> DataFrame:
+            numbered = items.join(folders, "_folder").withColumns(exprs(_piece="pmod(xxhash64(_file), _pieces)"))
+            return numbered.repartition(tasks, "_folder", "_piece")
+
+        return self._rows_of(by_piece(listed), wide, dealt=True) if wide else by_piece(self._rows_of(listed))
+
     def _runs(self) -> list[str]:
         return [entry.path.split("/")[-2] for entry in files.matching(self.spark, f"{self.path}/_replaced/*/_SUCCESS")]
 
@@ -149,10 +161,10 @@ class FolderTree:
             .where(one_of("run", ["", *runs]))
         )
 
-    def _rows_of(self, listed: DataFrame, wide: bool = False) -> DataFrame:
+    def _rows_of(self, listed: DataFrame, wide: bool = False, *, dealt: bool = False) -> DataFrame:
         """Read the listed files and folders. For Spark's own scan their paths are collected, as it always does."""
         if wide:
-            return mounted.read_files(listed, self.schema, self.levels, list(ORIGIN))
+            return mounted.read_files(listed, self.schema, self.levels, list(ORIGIN), dealt=dealt)
         paths: dict[str, list[str]] = {}
         for path, run in listed.select("path", "run").collect():
             paths.setdefault(f"{self.path}/_merged" if run else self.path, []).append(files.literal_pattern(path))

@@ -145,14 +145,20 @@ def list_files(spark: SparkSession, tops: Sequence[str]) -> DataFrame:
     return listed.select("*", *named(_written_at="timestamp_millis(millis)")).drop("millis")
 
 
-def read_files(listed: DataFrame, schema: Schema, levels: Sequence[str], carried: Sequence[str]) -> DataFrame:
-    """The rows of the listed files, with their folders' values and the ``carried`` columns of the list."""
+def read_files(
+    listed: DataFrame, schema: Schema, levels: Sequence[str], carried: Sequence[str], *, dealt: bool = False
+) -> DataFrame:
+    """The rows of the listed files, with their folders' values and the ``carried`` columns of the list.
+
+    A list that is already ``dealt`` out to tasks keeps its partitions, so files that lie together are read together.
+    """
     stored = StructType.fromDDL(ddl({name: kind for name, kind in schema.items() if name not in levels}))
     layout = to_arrow_schema(stored)
     values = {name: _folder_value(len(levels) - depth, schema[name]) for depth, name in enumerate(levels)}
-    tasks = READ_TASKS_PER_CORE * listed.sparkSession.sparkContext.defaultParallelism
+    if not dealt:
+        listed = listed.repartition(READ_TASKS_PER_CORE * listed.sparkSession.sparkContext.defaultParallelism, "path")
     # The checkpoint fixes which files are read, and hides the list's small size from adaptive execution.
-    dealt = materialize(listed.select("path", *named(**values), *carried).repartition(tasks, "path"))
+    fixed = materialize(listed.select("path", *named(**values), *carried))
 
     def contents(path: str) -> Iterator[pa.RecordBatch]:
         with pa.OSFile(path.removeprefix("file:")) as source:
@@ -182,7 +188,7 @@ def read_files(listed: DataFrame, schema: Schema, levels: Sequence[str], carried
             if held:
                 yield joined(pieces, places, files)
 
-    return dealt.mapInArrow(read, StructType([*stored, *dealt.drop("path").schema])).select(*schema, *carried)
+    return fixed.mapInArrow(read, StructType([*stored, *fixed.drop("path").schema])).select(*schema, *carried)
 
 
 def _folder_value(height: int, kind: str) -> str:
