@@ -1,5 +1,6 @@
 """Jobs leave rows in the tasks that hold them, unless that would make large tasks or small files."""
 
+import json
 import re
 from datetime import date
 from pathlib import Path
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_as_defined, at, candle, differences, frame, rows_of, tick, write_table
 from tickloom.jobs.analytics import backfill_features
+from tickloom.jobs.chains import load_and_reconcile
+from tickloom.market import BAR_KEY, OHLCV
 from tickloom.plans.snapshot import NOW
 from tickloom.session import scoped_settings
 from tickloom.sources.tables import read_table
@@ -121,3 +124,29 @@ def test_a_large_folder_is_merged_in_pieces_by_more_tasks(spark, store):
         assert lake.dataset.tree.merge("TRUE", lake.dataset.order, file_bytes=16_000) == 60
     assert 1 < len(list(Path(lake.path, "_merged").rglob("*.parquet"))) < 20
     assert not differences(lake.read().select(*ticks.columns).toArrow(), ticks.toArrow())
+
+
+def test_a_load_stores_ticks_and_candles_without_shuffling_them_again(spark, store, plans, tmp_path):
+    # Made up for the test: quotes that each come twice, frames that are null or broken, and repeated or unfit bars.
+    quotes = [{"id": f"S{n % 3}", "time": int(at(20 * n).timestamp()) * 1000, "price": 1.0 + n} for n in range(6000)]
+    payloads = [*map(json.dumps, quotes * 2), None, "", "{", '{"id": null, "price": 1.0}']
+    for part in range(2):
+        numbered = list(enumerate(payloads))[part::2]
+        frames = [{"message_id": number, "received_at": NOW, "payload": payload} for number, payload in numbered]
+        write_table(tmp_path, "feed_messages", frames)
+    bar = {"symbol": "S0", "bar_interval": "1m", **dict.fromkeys(OHLCV, 1.0), "fetched_at": NOW}
+    bars = [{**bar, "bar_time": at(60 * minute).isoformat()} for minute in range(2000)] * 2
+    bars += [{**bars[0], "close": None}, {**bar, "bar_time": None}]
+    write_table(tmp_path, "fetched_bars", [{**bar, "bar_id": number} for number, bar in enumerate(bars)])
+    inputs = [spark.read.parquet(str(tmp_path / f"{name}.parquet")) for name in ("feed_messages", "fetched_bars")]
+    task_size = spark.conf.get(TASK_SIZE)
+
+    first = load_and_reconcile(store, *inputs, NOW)
+    assert [shuffles(plan) for plan in plans(path="store/tables/")] == [[], [], []]
+    assert spark.conf.get(TASK_SIZE) == task_size
+    assert_files_sorted(store.ticks.path, "symbol", "ts")
+    assert_files_sorted(store.candles.path, *BAR_KEY)
+    for run in (first, load_and_reconcile(store, *inputs, NOW)):
+        result = run.candles.select(*BAR_KEY, *OHLCV, "reconciliation_status")
+        assert_as_defined(result, "feed_to_reconciled_candles", tmp_path)
+    assert store.ticks.read().count() == 2 * len(quotes)

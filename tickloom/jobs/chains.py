feed_to_reconciled_candles: store rows from the tasks that hold them

Symptom: Loading and reconciling 0.02 GB of frames and bars shuffled 109 MB.
Evidence: 64 MB of it only dealt out ticks, candles and reconciled candles for their writes, though all were already materialized and evenly spread.
Fix: The load works in smaller partitions, which sort and write their own rows; a write still gathers rows that would make oversized tasks or small files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 520 -> 527 s, shuffle 1.17 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 84 -> 75 MB; at 6 GB of input CPU 1523 -> 1587 s, shuffle 6.99 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 352 -> 235 MB; with hot keys, at 1 GB of input CPU 483 -> 562 s, shuffle 1.17 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 84 -> 75 MB.

@@ -17,6 +17,7 @@ from tickloom.market import BAR_KEY, CALCULATED_TOPIC, INTERVAL_MINUTES, LIVE_IN
 from tickloom.messages.encoding import bad_bar_messages, error_messages
 from tickloom.messages.feed import carried_ticks, dead_letters, read_frames
 from tickloom.operators.reuse import broadcast_if_small, cached, materialize
+from tickloom.session import small_tasks
 from tickloom.sources.folders import conform
 from tickloom.sources.store import Store
 from tickloom.sources.topics import WHOLE_BACKLOG
@@ -44,25 +45,28 @@ def load_and_reconcile(store: Store, frames: DataFrame, fetched: DataFrame, now:
     answer for a bar withdraws the good ones of the same load, but not a candle that an earlier load has stored.
     """
     writer = "batch_load"
-    read = materialize(read_frames(frames).withColumns(exprs(payload="if(reason IS NULL, NULL, payload)")))
-    bars = materialize(final_bars(of_intervals(fetched, LIVE_INTERVALS)))
-    ticks = conform(carried_ticks(read), store.ticks.schema)
-    new_ticks = store.ticks.missing(ticks, EPOCH)
-    complete = new_ticks.unionByName(_stored_neighbours(store, ticks)) if store.ticks.exists() else new_ticks
-
-    calculated = build_candles(complete, LIVE_INTERVALS, ("ts", "message_id"))
-    layout = store.candles.version_log().schema
-    candles = materialize(
-        conform(calculated.withColumns(exprs(created_at=literal(now), revision="tick_count")), layout).union(
-            conform(bars.where("valid").withColumns(exprs(revision="bar_id")), layout)
+    with small_tasks(store.spark):
+        read = materialize(read_frames(frames).withColumns(exprs(payload="if(reason IS NULL, NULL, payload)")))
+        bars = materialize(final_bars(of_intervals(fetched, LIVE_INTERVALS)))
+        ticks = conform(carried_ticks(read), store.ticks.schema)
+        new_ticks = complete = store.ticks.missing(ticks, EPOCH)
+        if store.ticks.exists():
+            new_ticks = materialize(new_ticks)
+            complete = new_ticks.unionByName(_stored_neighbours(store, ticks))
+
+        calculated = build_candles(complete, LIVE_INTERVALS, ("ts", "message_id"))
+        layout = store.candles.version_log().schema
+        candles = materialize(
+            conform(calculated.withColumns(exprs(created_at=literal(now), revision="tick_count")), layout).union(
+                conform(bars.where("valid").withColumns(exprs(revision="bar_id")), layout)
+            )
         )
-    )
     versions = candles.union(store.candles.versions_of(candles.select(*BAR_KEY))) if store.candles.exists() else candles
     if not (read.isEmpty() and bars.isEmpty()):
         errors = error_messages(dead_letters(read)).union(bad_bar_messages(bars))
         store.topics.publish(errors, writer, retry_since=EPOCH)
-        store.ticks.append(new_ticks)
-        store.candles.upsert(candles, writer)
+        store.ticks.append(new_ticks, materialized=True)
+        store.candles.upsert(candles, writer, materialized=True)
     return reconcile_versions(store, versions, now, writer)
 
 

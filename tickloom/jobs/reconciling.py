@@ -70,7 +70,7 @@ def reconcile_versions(
     valid = results.where("valid").select(*CANDLES)
     summary = outcome_counts(results).first().asDict()
     if any(summary[status] for status in RECONCILIATION_STATUSES):
-        store.candles.upsert(valid, writer)
+        store.candles.upsert(valid, writer, materialized=True)
     if summary["missing"]:
         reason = "the reconciled candle breaks the candle schema"
         store.topics.publish(quarantine_messages(results.where("NOT valid"), CANDLE, reason), writer)

@@ -3,17 +3,21 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+SPLIT_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
 
 # Roughly what a record of a few names, times and numbers takes in a compressed shuffle.
 SHUFFLED_ROW_BYTES = 32
 
+# Allowance for rows that grow from a Parquet file or a narrow shuffle into whole records.
+RECORD_GROWTH = 4
+
 # No result depends on these; they make jobs faster, their output easier to read, and checkpoints short-lived.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,7 +58,7 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 
 def task_bytes(spark: SparkSession) -> int:
     """How many shuffled bytes the session wants one task to take."""
-    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(TASK_BYTES_SETTING))
+    return _bytes_of(spark, TASK_BYTES_SETTING)
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -62,6 +66,13 @@ def task_rows(spark: SparkSession) -> int:
     return max(task_bytes(spark) // SHUFFLED_ROW_BYTES, 1)
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Cut the scans and shuffles of a block finely enough for each task to sort and store its own records."""
+    size = task_bytes(spark) // RECORD_GROWTH
+    split = min(size, _bytes_of(spark, SPLIT_BYTES_SETTING))
+    return scoped_settings(spark, {TASK_BYTES_SETTING: str(size), SPLIT_BYTES_SETTING: str(split)})
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -88,3 +99,7 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """The path of a new, unused folder on shared storage."""
     return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+
+
+def _bytes_of(spark: SparkSession, setting: str) -> int:
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(setting))

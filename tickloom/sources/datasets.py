@@ -206,9 +206,10 @@ class KeyedTable:
     version: Sequence[str] = ("revision",)
     time_column: str | None = None
 
-    def upsert(self, rows: DataFrame, writer: str = "main") -> None:
-        """Add rows as new versions of their keys."""
-        self._dataset(f"generation={self._generation()}/writer={writer}").append(_with_revision(rows))
+    def upsert(self, rows: DataFrame, writer: str = "main", *, materialized: bool = False) -> None:
+        """Add rows as new versions of their keys. See ``Dataset.append`` for ``materialized``."""
+        versions = self._dataset(f"generation={self._generation()}/writer={writer}")
+        versions.append(_with_revision(rows), materialized=materialized)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content, in one atomic step."""
